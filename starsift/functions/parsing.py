@@ -10,8 +10,7 @@ _YEAR = r"(?!0000)\d{4}"
 
 def split_fields(line: Column | str, n_fields: int) -> Column:
     """Cut a line at ASCII white space into ``n_fields`` fields and then its single-spaced rest."""
-    single_spaced = F.regexp_replace(line, r"\s\s+|[\t\n\x0B\f\r]", " ")
-    return F.split(F.trim(single_spaced), " ", n_fields + 1)
+    return F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ", n_fields + 1)
 
 
 def parse_id(field: Column | str) -> Column:

@@ -5,6 +5,7 @@ Every step is an upsert, so the load can be rerun, or restarted after any failur
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from starsift.operators.restaurants import (
     restaurant_zip_codes,
 )
 from starsift.operators.rows import union_all
+from starsift.session import run_together
 from starsift.sources import dumps
 from starsift.sources.store import Store
 from starsift.sources.tables import BUSINESS, CORE_TABLES, INCOME, REVIEW, USER
@@ -38,14 +40,22 @@ class DumpPaths(NamedTuple):
         return cls(*(f"{folder}/{name}" for name in names))
 
 
-def run_load(store: Store, paths: DumpPaths, full_county_names: bool = False) -> None:
+def run_load(
+    store: Store,
+    paths: DumpPaths,
+    full_county_names: bool = False,
+    signup_field: str = dumps.SIGNUP_FIELD,
+) -> None:
     """Load all four tables. Reviews come after the two tables that decide which of them to keep."""
     for spec in CORE_TABLES:
         store.table(spec)
-    load_income(store, paths.income, paths.zip_codes, full_county_names)
-    load_businesses(store, paths.businesses)
+    independent_loads = [
+        partial(load_income, store, paths.income, paths.zip_codes, full_county_names),
+        partial(load_businesses, store, paths.businesses),
+        partial(load_users, store, paths.users, signup_field),
+    ]
+    run_together(store.spark, independent_loads)
     load_reviews(store, paths.reviews)
-    load_users(store, paths.users)
 
 
 def load_income(
@@ -68,9 +78,9 @@ def load_reviews(store: Store, path: str) -> None:
     store.table(REVIEW).upsert(restaurant_reviews(reviews, stored_zip_codes(store)))
 
 
-def load_users(store: Store, path: str) -> None:
+def load_users(store: Store, path: str, signup_field: str = dumps.SIGNUP_FIELD) -> None:
     """Store every user."""
-    store.table(USER).upsert(dumps.read_user_dump(store.spark, path))
+    store.table(USER).upsert(dumps.read_user_dump(store.spark, path, signup_field))
 
 
 def stored_zip_codes(store: Store) -> DataFrame:

@@ -9,6 +9,7 @@ the writes that are missing, and the ledger ends up as in an unbroken run.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from itertools import batched, islice
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.rows import union_all
 from starsift.scratch import materialize
+from starsift.session import run_together
 from starsift.sources.feed import ARRIVAL_ORDER, ID_FIELDS, inspect_lines, read_records
 from starsift.sources.store import KeyedTable, Store, TableSpec
 
@@ -51,10 +53,10 @@ def start_mirrors(
     store: Store, reviews: DataFrame, businesses: DataFrame, users: DataFrame
 ) -> None:
     """Fill each copy from its dump, unless an earlier run already has."""
-    for kind, dump in {"review": reviews, "business": businesses, "user": users}.items():
-        table = store.table(MIRRORS[kind])
-        if table.is_new():
-            table.upsert(dump)
+    dumps = {"review": reviews, "business": businesses, "user": users}
+    tables = {kind: store.table(spec) for kind, spec in MIRRORS.items()}
+    fills = (partial(table.upsert, dumps[kind]) for kind, table in tables.items() if table.is_new())
+    run_together(store.spark, fills)
 
 
 def apply_feed(
@@ -68,11 +70,13 @@ def apply_feed(
     ledger = store.table(LEDGER)
     tables = {kind: store.table(spec) for kind, spec in MIRRORS.items()}
 
+    def advance(kind: str, last_day: date) -> None:
+        if (done := _last_day(tables[kind])) != last_day:
+            records = read_records(_arrived(lines, after=done, through=last_day), kind)
+            tables[kind].upsert(records, latest_by=ARRIVAL_ORDER, progress=last_day.isoformat())
+
     def catch_up(last_day: date) -> None:
-        for kind, table in tables.items():
-            if (done := _last_day(table)) != last_day:
-                records = read_records(_arrived(lines, after=done, through=last_day), kind)
-                table.upsert(records, latest_by=ARRIVAL_ORDER, progress=last_day.isoformat())
+        run_together(store.spark, (partial(advance, kind, last_day) for kind in tables))
 
     if booked := _last_day(ledger):
         catch_up(booked)

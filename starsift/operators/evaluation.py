@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import batched
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import is_deceptive, is_genuine, stable_draw
 from starsift.operators.classifier import Settings, apply_model, fit_hashed
 from starsift.operators.examples import SEED
-
-_CONCURRENT_FITS = 8
+from starsift.session import run_together
 
 
 def has_both_classes(examples: DataFrame) -> bool:
@@ -90,10 +89,11 @@ def cross_validate(
     splits = [(hashed.where(fold_of != k), hashed.where(fold_of == k)) for k in range(n_folds)]
     usable = [split for split in splits if all(map(has_both_classes, split))]
 
-    @inheritable_thread_target(hashed.sparkSession)
     def fold_area(settings: Settings, train: DataFrame, test: DataFrame) -> float | None:
         return roc_area(apply_model(fit_hashed(train, settings), test))
 
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        trials = {s: [pool.submit(fold_area, s, *split) for split in usable] for s in grid}
-    return {s: fmean(t.result() for t in folds) if folds else None for s, folds in trials.items()}
+    if not usable:
+        return dict.fromkeys(grid)
+    trials = (partial(fold_area, settings, *split) for settings in grid for split in usable)
+    areas = batched(run_together(hashed.sparkSession, trials), len(usable))
+    return dict(zip(grid, map(fmean, areas), strict=True))

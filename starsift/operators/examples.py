@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_deceptive, stable_draw
 from starsift.functions.parsing import parse_id
+from starsift.operators.rows import first_per_key
 
 SEED = 100
 TEST_FRACTION = 0.1
@@ -36,9 +35,9 @@ def labelled_examples(
     when = ["date", "prod_id"] if match_product else ["date"]
     keys = ["user_id", *when]
     texts = _with_product(texts) if match_product else texts
-    first_texts = _earliest(texts, keys, ["line_id"]).drop("line_id")
-    first_labels = _earliest(labels, keys, ["line_id"]).drop("line_id")
-    examples = _earliest(first_texts.join(first_labels, keys), ["user_id"], when)
+    first_texts = first_per_key(texts, keys, ["line_id"]).drop("line_id")
+    first_labels = first_per_key(labels, keys, ["line_id"]).drop("line_id")
+    examples = first_per_key(first_texts.join(first_labels, keys), ["user_id"], when)
     return examples.select("user_id", "date", "prod_id", "rating", "review", "label")
 
 
@@ -65,9 +64,3 @@ def oversample(examples: DataFrame, weight: int = DECEPTIVE_WEIGHT) -> DataFrame
 
 def _with_product(texts: DataFrame) -> DataFrame:
     return texts.withColumn("prod_id", parse_id("name")).drop("name").dropna(subset="prod_id")
-
-
-def _earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # The order is unique within a key, so columns can be picked one by one and unused ones pruned.
-    others = (name for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*(F.min_by(c, F.struct(*order)).alias(c) for c in others))

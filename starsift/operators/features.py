@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import tokenize
 from starsift.operators.joins import lookup_join
+from starsift.operators.rows import count_items
 
 N_BUCKETS = 65_536
 
@@ -50,8 +51,7 @@ def tfidf_weights(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     The weights of ``vocabulary`` are applied as they are, so no review affects another.
     """
-    tokens = reviews.select("review_id", F.explode(tokenize("text")).alias("token"))
-    counts = tokens.groupBy("review_id", "token").agg(F.count("*").alias("tf"))
+    counts = count_items(reviews, tokenize("text"), item="token", count="tf")
     return lookup_join(counts, vocabulary.select("token", "idf"), "token").select(
         "review_id", "token", "tf", (F.col("tf") * F.col("idf")).alias("weight")
     )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starsift.operators.joins import HotKeys
-from starsift.scratch import materialize
+from starsift.operators.sizing import fits_broadcast
+from starsift.scratch import cached, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 3
 
@@ -31,38 +34,33 @@ def alternate(
     """Update ``first`` and then ``second``, ``iterations`` times, and return both node tables.
 
     ``start`` is the aggregate that gives ``second`` its initial values. ``edges`` should be a
-    stored table. It is shuffled once per side, and after that only node values move.
+    stored table. It is shuffled at most once per side, with hot nodes salted, and after that only
+    node values move.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     seconds = edges.groupBy(second.node).agg(start.alias("value"))
-    with _Outlet(edges, first.node) as from_first, _Outlet(edges, second.node) as from_second:
+    with _outlet(edges, first.node) as from_first, _outlet(edges, second.node) as from_second:
         for remaining in reversed(range(iterations)):
-            firsts = from_second.send(seconds, first)
+            firsts = from_second(seconds).groupBy(first.node).agg(*first.aggregates)
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 firsts = materialize(firsts, "node-values")
-            seconds = from_first.send(firsts, second)
+            seconds = from_first(firsts).groupBy(second.node).agg(*second.aggregates)
     return firsts, seconds
 
 
-class _Outlet:
-    """The edges, cached in join order for one side, with the edges of hot nodes split by salt."""
-
-    def __init__(self, edges: DataFrame, node: str):
-        self._node = node
-        self._hot = HotKeys(edges, node)
-        columns = self._hot.join_columns
-        self._edges = self._hot.split(edges).repartition(*columns).sortWithinPartitions(*columns)
-
-    def __enter__(self) -> _Outlet:
-        # Spark relies on a cache's partitioning only once the cache is filled.
-        self._edges.persist().count()
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._edges.unpersist()
-
-    def send(self, nodes: DataFrame, target: Side) -> DataFrame:
-        values = self._hot.replicate(nodes.select(self._node, "value"))
-        messages = self._edges.join(values.hint("merge"), self._hot.join_columns)
-        return messages.groupBy(target.node).agg(*target.aggregates)
+@contextmanager
+def _outlet(edges: DataFrame, node: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that puts the ``value`` of each node of one side on that node's edges."""
+    if fits_broadcast(edges):
+        # There are no more nodes than edges, so the values fit as well.
+        yield lambda nodes: edges.join(F.broadcast(nodes.select(node, "value")), node)
+        return
+    hot = HotKeys(edges, node)
+    keys = hot.join_columns
+    with cached(hot.split(edges).repartition(*keys).sortWithinPartitions(*keys)) as arranged:
+        # Spark relies on a cache's partitioning and order only once the cache is filled.
+        arranged.count()
+        yield lambda nodes: arranged.join(
+            hot.replicate(nodes.select(node, "value")).hint("merge"), keys
+        )

@@ -1,4 +1,4 @@
-"""Small row-level tools: one row per key, and columns that are computed only once."""
+"""Small row-level tools: one row per key, counts within a row, and columns computed once."""
 
 from __future__ import annotations
 
@@ -9,25 +9,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """The row of each key that is lowest in ``order``; the remaining columns break ties."""
-    return _extreme_per_key(rows, keys, order, F.min)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is lowest in ``order``, which must tell its rows apart."""
+    return _pick_per_key(rows, keys, order, F.min_by)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is highest in ``order``. Null is lower than any value."""
-    return _extreme_per_key(rows, keys, order, F.max)
+    return _pick_per_key(rows, keys, order, F.max_by)
 
 
-def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
-    # As an aggregate, this sends one candidate per key and task through the shuffle.
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("_winner"))
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of each key, chosen by its values alone so that every run chooses the same."""
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    winners = rows.groupBy(*keys).agg(F.max(values).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
+def _pick_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[str, Column], Column],
+) -> DataFrame:
+    # Unlike a window, an aggregate sends one candidate per key and task through the shuffle.
+    # Columns are picked one by one so that Spark can drop the unused ones.
+    rank = F.struct(*order)
+    picked = (pick(name, rank).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+
+
+def count_items(rows: DataFrame, items: Column, item: str, count: str) -> DataFrame:
+    """Turn each row into one row per distinct ``item`` of an array, with its ``count`` there.
+
+    The array is sorted and its runs are measured within the row, which needs no aggregation.
+    """
+
+    def at(position: Column) -> Column:
+        return F.get("_items", position)
+
+    gaps = F.sequence(F.lit(0), F.size("_items"))
+    run_edges = F.filter(gaps, lambda gap: ~at(gap - 1).eqNullSafe(at(gap)))
+    runs = with_column_once(rows, "_items", F.sort_array(items))
+    runs = runs.withColumn("_edges", run_edges).select("*", F.posexplode("_edges").alias("_run", "_end"))
+    start = F.get("_edges", F.col("_run") - 1)
+    return runs.where(F.col("_run") > 0).select(
+        *rows.columns, at(start).alias(item), (F.col("_end") - start).cast("bigint").alias(count)
+    )
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row, however often it is used.
 

@@ -18,19 +18,21 @@ CLOUD_SIZE = 100
 class Lexicon:
     """How text becomes terms.
 
-    ``dictionary`` has one ``lemma`` per ``form`` and ``stop_words`` has a ``word`` per row.
-    ``lowercase`` folds the text before it is looked up. ``keep_breaks`` lets a line break
-    separate two words.
+    ``dictionary``, if there is one, has one ``lemma`` per ``form``, and ``stop_words`` has a
+    ``word`` per row. ``lowercase`` folds the text before it is looked up. ``keep_breaks`` lets a
+    line break separate two words.
     """
 
-    dictionary: DataFrame
+    dictionary: DataFrame | None
     stop_words: DataFrame
     lowercase: bool = True
     keep_breaks: bool = False
 
 
-def lemmatize(words: DataFrame, dictionary: DataFrame) -> DataFrame:
+def lemmatize(words: DataFrame, dictionary: DataFrame | None) -> DataFrame:
     """Add ``term``: the lemma of ``word``, or the word itself if the dictionary lacks it."""
+    if dictionary is None:
+        return words.withColumn("term", F.col("word"))
     lemmas = dictionary.select(F.col("form").alias("word"), F.col("lemma").alias("term"))
     return lookup_join(words, lemmas, "word", "left").withColumn("term", F.coalesce("term", "word"))
 

@@ -54,6 +54,11 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """A table's folder as a stream of the files that are, or will be, put there."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+
     @cached_property
     def businesses(self) -> DataFrame:
         """All businesses, with the nested price class as ``price_raw``."""

@@ -7,10 +7,11 @@ import logging
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.labels import is_deceptive, is_genuine
+from starsift.functions.labels import GENUINE, is_deceptive, is_genuine
 from starsift.functions.ratings import pooled_mean
 from starsift.functions.text import tokenize
 from starsift.operators.classifier import cached_for_solver
@@ -18,11 +19,12 @@ from starsift.operators.evaluation import has_both_classes
 from starsift.operators.features import MIN_DOC_FREQ
 from starsift.operators.joins import lookup_join
 from starsift.operators.reviews import distinct_reviews
+from starsift.scratch import cached
 
 logger = logging.getLogger(__name__)
 
 _WHOLE_VOCABULARY = 2**31 - 1
-_MAX_SOLVER_STEPS = 20_000
+_MAX_SOLVER_STEPS = 1_000
 
 
 def token_contrast(examples: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
@@ -84,22 +86,45 @@ def _fit_weights(examples: DataFrame, penalty: float, min_doc_freq: int) -> pa.T
     schema = pa.schema({"token": pa.string(), "weight": pa.float64()})
     if not has_both_classes(examples):
         return schema.empty_table()
-    tokenized = examples.select("user_id", "label", tokenize("review").alias("tokens"))
-    with cached_for_solver(tokenized) as cached:
+    with cached(examples.select("user_id", "label", tokenize("review").alias("tokens"))) as texts:
         presence = CountVectorizer(
             inputCol="tokens",
             outputCol="features",
             minDF=min_doc_freq,
             vocabSize=_WHOLE_VOCABULARY,
             binary=True,
-        ).fit(cached)
+        ).fit(texts)
         vocabulary = presence.vocabulary
         if not vocabulary:
             return schema.empty_table()
+        rows = presence.transform(texts).drop("tokens").withColumn("weight", F.lit(1.0))
         # MLlib halves its penalty, so the strength is doubled.
-        model = LogisticRegression(
-            regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=_MAX_SOLVER_STEPS
-        ).fit(presence.transform(cached))
+        regression = LogisticRegression(
+            regParam=2 * penalty,
+            standardization=False,
+            weightCol="weight",
+            tol=1e-14,
+            maxIter=_MAX_SOLVER_STEPS,
+        )
+        with cached_for_solver(rows.unionByName(_ballast(texts, len(vocabulary)))) as weighted:
+            model = regression.fit(weighted)
     if model.summary.totalIterations >= _MAX_SOLVER_STEPS:
         logger.warning("token weights did not converge in %d steps", _MAX_SOLVER_STEPS)
     return pa.table([vocabulary, model.coefficients.toArray()], schema=schema)
+
+
+def _ballast(examples: DataFrame, n_features: int) -> DataFrame:
+    """A row that speeds up the solver without moving the optimum.
+
+    MLlib divides each feature by its deviation even when told not to standardise. That makes the
+    penalty on rare tokens very steep, so the solver's steps grow with the corpus. This row adds 0.1
+    to every variance, which evens the scales out, yet it is so light that its pull on any weight
+    is below 1e-20. It sorts after all real rows.
+    """
+    size = 1e20
+    return examples.agg(
+        (F.max("user_id") + 1).alias("user_id"),
+        F.lit(GENUINE).alias("label"),
+        array_to_vector(F.array_repeat(F.lit(size), n_features)).alias("features"),
+        (F.count("*") * 0.1 / size**2).alias("weight"),
+    )

@@ -90,15 +90,19 @@ def unknown_words(
     reviews: DataFrame, known_words: DataFrame, stop_words: DataFrame, k: int = 1000
 ) -> DataFrame:
     """The ``k`` most frequent words without digits that are neither known nor stop words."""
-    counts = (
-        distinct_reviews(reviews, "text")
-        .select("review_id", F.explode(tokenize_words("text")).alias("word"))
+    words = distinct_reviews(reviews, "text").select(
+        "review_id", F.explode(tokenize_words("text")).alias("word")
+    )
+    expected = known_words.union(stop_words.select(F.lower("word"))).distinct()
+    order = [F.desc("n"), "word"]
+    return (
+        lookup_join(words, expected, "word", "left_anti")
         .groupBy("review_id", "word")
         .count()
         .groupBy("word")
         .agg(F.sum("count").alias("n"), F.count("*").alias("n_reviews"))
+        .where(~F.col("word").rlike(r"\d"))
+        .orderBy(*order)
+        .limit(k)
+        .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     )
-    unknown = counts.where(~F.col("word").rlike(r"\d")).join(known_words, "word", "left_anti")
-    order = [F.desc("n"), "word"]
-    top = remove_stop_words(unknown, stop_words, "word").orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

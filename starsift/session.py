@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.starsift.broadcastBytes"
 ROWS_PER_TASK = "spark.starsift.rowsPerTask"
 
+_CONCURRENT_JOBS = 12
+
 _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,6 +38,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark jobs side by side, so that one's idle cores serve another.
+
+    All have ended when this returns their results in order, or raises the first one's error.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the earlier ones back after it."""

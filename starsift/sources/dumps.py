@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # The member of a business's attributes that holds its price class.
 PRICE_FIELD = "RestaurantsPriceRange2"
 
+SIGNUP_FIELD = "member_since"
+
 # The fields that are read from each kind of JSON line.
 BUSINESS_JSON = (
     "business_id string, name string, city string, state string, postal_code string, "
@@ -40,9 +42,10 @@ def read_review_dump(spark: SparkSession, path: str) -> DataFrame:
     return reviews.withColumn("stars", F.when(whole == F.col("stars"), whole))
 
 
-def read_user_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Every user, whether or not they wrote a review."""
-    return spark.read.schema(USER_JSON).json(path).dropna(subset="user_id")
+def read_user_dump(spark: SparkSession, path: str, signup_field: str = SIGNUP_FIELD) -> DataFrame:
+    """Every user. Sites name the day of sign-up differently; here it becomes ``member_since``."""
+    users = spark.read.schema(USER_JSON.replace(SIGNUP_FIELD, f"`{signup_field}`")).json(path)
+    return users.dropna(subset="user_id").withColumnRenamed(signup_field, SIGNUP_FIELD)
 
 
 def read_income_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -11,12 +11,13 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starsift.folders import Folder
-from starsift.operators.rows import last_per_key, union_all
+from starsift.operators.rows import last_per_key, one_per_key, union_all
+from starsift.operators.sizing import fits_broadcast
 
 # Once a read would have to merge more folders than this, an upsert compacts them.
 MAX_COMMITS = 12
@@ -33,13 +34,15 @@ class TableSpec:
     """A table's name, typed columns and key.
 
     Of two rows with one key, the one with the higher ``version`` columns wins, and without such
-    columns the one written later. Files are sorted by ``sort_by`` so that filters can skip data.
+    columns the one written later. In an ``additive`` table their values add up instead. Files are
+    sorted by ``sort_by`` so that filters can skip data.
     """
 
     name: str
     columns: str
     key: tuple[str, ...]
     version: tuple[str, ...] = ()
+    additive: bool = False
     sort_by: tuple[str, ...] = ()
 
 
@@ -100,7 +103,7 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``. Only those rows are merged."""
         wanted = keys.select(*self._key).distinct()
-        return self._winners(self._scan(self._live_commits()).join(wanted, self._key, "left_semi"))
+        return self._settle(self._scan(self._live_commits()).join(wanted, self._key, "left_semi"))
 
     def is_new(self) -> bool:
         """Whether no write has been completed yet."""
@@ -109,19 +112,16 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, latest_by: Sequence[str] = (), progress: str | None = None
     ) -> None:
-        """Add ``rows``, each replacing the whole stored row with its key. Null keys are an error.
+        """Merge ``rows`` into the table by key, as its spec says. Null keys are an error.
 
         Columns are matched by name and cast to the table's types. Within ``rows``, the highest in
         ``latest_by`` stands for its key. ``progress`` is a mark that is committed together with
         the rows, by which a restarted job can tell how far it got.
         """
         order = latest_by or self.spec.version
-        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        conformed = rows.select(*typed, *(name for name in order if name not in self._schema.names))
-        for name in self._key:
-            refusal = F.raise_error(f"table {self.spec.name} cannot store a null {name}")
-            conformed = conformed.withColumn(name, F.coalesce(name, refusal))
-        self._commit(last_per_key(conformed, self._key, order), progress)
+        extra = (name for name in order if name not in self._schema.names)
+        conformed = rows.select(*map(self._conform, self._schema), *extra)
+        self._commit(self._combine(conformed, order), progress)
         if len(self._live_commits()) > MAX_COMMITS:
             self.compact(full=False)
 
@@ -150,6 +150,13 @@ class KeyedTable:
         unused = (c for c in self._all_commits() if c.number < newest and c not in live)
         return [f"{self._folder.path}/{commit.name}" for commit in unused]
 
+    def _conform(self, field: StructField) -> Column:
+        value = F.col(field.name).cast(field.dataType)
+        if field.name in self._key:
+            refusal = F.raise_error(f"table {self.spec.name} cannot store a null {field.name}")
+            value = F.coalesce(value, refusal)
+        return value.alias(field.name)
+
     def _commit(self, rows: DataFrame, progress: str | None, oldest: int | None = None) -> None:
         number = max((commit.number for commit in self._all_commits()), default=0) + 1
         commit = _Commit(number, oldest or number, progress)
@@ -186,17 +193,29 @@ class KeyedTable:
             for commit in commits
         )
 
-    def _winners(self, rivals: DataFrame) -> DataFrame:
-        return last_per_key(rivals, self._key, [*self.spec.version, "_commit"]).drop("_commit")
+    def _combine(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Reduce ``rows`` to one per key."""
+        if self.spec.additive:
+            sums = (F.sum(name).alias(name) for name in self._schema.names if name not in self._key)
+            return rows.groupBy(*self._key).agg(*sums)
+        return last_per_key(rows, self._key, order) if order else one_per_key(rows, self._key)
+
+    def _settle(self, scanned: DataFrame) -> DataFrame:
+        return self._combine(scanned, [*self.spec.version, "_commit"]).select(*self._schema.names)
 
     def _merge(self, commits: list[_Commit]) -> DataFrame:
         """Overlay the oldest folder with the later ones, regrouping only the keys they touch."""
         base = self._scan(commits[:1])
         if len(commits) <= 1:
             return base.drop("_commit")
-        rivals = self._scan(commits[1:])
-        touched = rivals.select(*self._key)
-        if self.spec.version:
-            rivals = rivals.unionByName(base.join(touched, self._key, "left_semi"))
+        changes = self._scan(commits[1:])
+        touched = changes.select(*self._key)
+        old_rows_matter = self.spec.version or self.spec.additive
+        if fits_broadcast(touched):
+            touched = F.broadcast(touched)
+        elif old_rows_matter:
+            return self._settle(base.unionByName(changes))
+        if old_rows_matter:
+            changes = changes.unionByName(base.join(touched, self._key, "left_semi"))
         untouched = base.join(touched, self._key, "left_anti").select(*self._schema.names)
-        return untouched.unionByName(self._winners(rivals))
+        return untouched.unionByName(self._settle(changes))

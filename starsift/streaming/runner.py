@@ -12,13 +12,14 @@ from starsift.folders import Folder
 from starsift.session import using_settings
 from starsift.sources.store import Store, TableSpec
 
-# No job here drops late data, so state only grows. RocksDB keeps it off the heap, and changelogs
-# make a batch upload only what it changed.
+# No job here drops late data, so state only grows. RocksDB keeps it off the heap, changelogs make a
+# batch upload only what it changed, and not counting the keys saves a read on every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a mounted disk the default manager starts several processes for each file that it renames.

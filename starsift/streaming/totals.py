@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.ratings import is_rated, star_counts
 from starsift.operators.joins import lookup_join
 from starsift.operators.reviews import distinct_reviews, rated_reviews
-from starsift.operators.rows import last_per_key, union_all
 from starsift.operators.terms import Lexicon, term_counts
 from starsift.scratch import cached
 from starsift.sources.feed import ARRIVAL_ORDER, read_records
@@ -23,6 +22,7 @@ TERM_COUNTS = TableSpec(
     "term_counts",
     "business_id string, term string, n bigint",
     key=("business_id", "term"),
+    additive=True,
     sort_by=("business_id",),
 )
 
@@ -43,14 +43,30 @@ REVIEW_VERSIONS = TableSpec(
 )
 
 RATING_TOTALS = TableSpec(
-    "rating_totals", "business_id string, n_reviews bigint, star_sum bigint", key=("business_id",)
+    "rating_totals",
+    "business_id string, n_reviews bigint, star_sum bigint",
+    key=("business_id",),
+    additive=True,
 )
 
 
 def start_term_counts(runner: StreamRunner, reviews: DataFrame, lexicon: Lexicon) -> StreamingQuery:
-    """Keep the occurrences of each term in each business's reviews current."""
-    texts = distinct_reviews(reviews.select("review_id", "business_id", "text"), "business_id", "text")
-    return runner.keep_current(term_counts(texts, lexicon), TERM_COUNTS)
+    """Keep the occurrences of each term in each business's reviews current.
+
+    There are far more counts than reviews, so they are not held as stream state. Each batch adds
+    its own to the stored table, marked with the batch number so that a repeat adds nothing.
+    """
+    counts = runner.store.table(TERM_COUNTS)
+
+    def write(new_reviews: DataFrame, batch_id: int) -> None:
+        if counts.progress() == str(batch_id):
+            # A repeated batch must still be read, or its ids would not be remembered.
+            new_reviews.count()
+        else:
+            counts.upsert(term_counts(new_reviews, lexicon), progress=str(batch_id))
+
+    texts = reviews.select("review_id", "business_id", "text")
+    return runner.each_batch(TERM_COUNTS.name, distinct_reviews(texts, *texts.columns), write)
 
 
 def start_monthly_ratings(
@@ -78,18 +94,16 @@ def start_current_ratings(runner: StreamRunner, feed: DataFrame, dump: DataFrame
     if versions.is_new():
         versions.upsert(dump.withColumns(dict.fromkeys(ARRIVAL_ORDER, F.lit(None))))
     if totals.is_new():
-        totals.upsert(_add_up([_contributions(versions.read(), sign=1)]))
+        totals.upsert(_contributions(versions.read().withColumn("sign", F.lit(1))))
 
     def write(records: DataFrame, batch_id: int) -> None:
-        with cached(records), cached(versions.lookup(records)) as before:
-            after = last_per_key(before.unionByName(records), ["review_id"], ARRIVAL_ORDER)
+        with cached(records.select("review_id", "business_id", "stars", *ARRIVAL_ORDER)) as edits:
             if totals.progress() != str(batch_id):
-                changes = _contributions(before, sign=-1).union(_contributions(after, sign=1))
-                totals.upsert(_add_up([totals.lookup(changes), changes]), progress=str(batch_id))
-            versions.upsert(records)
+                swaps = _swap_versions(versions.lookup(edits), edits)
+                totals.upsert(_contributions(swaps), progress=str(batch_id))
+            versions.upsert(edits)
 
-    records = read_records(feed, "review").select("review_id", "business_id", "stars", *ARRIVAL_ORDER)
-    return runner.each_batch(RATING_TOTALS.name, records, write)
+    return runner.each_batch(RATING_TOTALS.name, read_records(feed, "review"), write)
 
 
 def current_ratings(store: Store) -> DataFrame:
@@ -101,12 +115,19 @@ def current_ratings(store: Store) -> DataFrame:
     )
 
 
-def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    return versions.where(is_rated() & F.col("business_id").isNotNull()).select(
-        "business_id", F.lit(sign).alias("n_reviews"), (F.col("stars") * sign).alias("star_sum")
+def _swap_versions(stored: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each edited review's stored rating with ``sign`` -1, and its newest with ``sign`` 1."""
+    rivals = stored.withColumn("sign", F.lit(-1)).unionByName(edits.withColumn("sign", F.lit(1)))
+    former = F.max(F.when(F.col("sign") == -1, F.struct("business_id", "stars", "sign")))
+    newest = F.max_by(
+        F.struct("business_id", "stars", F.lit(1).alias("sign")), F.struct(*ARRIVAL_ORDER)
     )
+    swaps = rivals.groupBy("review_id").agg(F.array(former, newest).alias("swap"))
+    return swaps.select(F.inline("swap"))
 
 
-def _add_up(parts: list[DataFrame]) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_reviews", "star_sum"))
-    return union_all(parts).groupBy("business_id").agg(*sums)
+def _contributions(ratings: DataFrame) -> DataFrame:
+    sign = F.col("sign")
+    return ratings.where(is_rated() & F.col("business_id").isNotNull()).select(
+        "business_id", sign.alias("n_reviews"), (sign * F.col("stars")).alias("star_sum")
+    )
