@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -63,10 +65,16 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
-    def make_temporary(self, name: str) -> Folder:
-        """Create a new subfolder that is removed again when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.path)
-        self._system.deleteOnExit(child.make()._path)
-        return child
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent``. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/starsift-{uuid.uuid4().hex}")
+        self.make()
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder ahead of time."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -26,15 +26,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
-    small = fits_broadcast(lookup)
-    if not small:
+    if not fits_broadcast(lookup):
+        if rows.isStreaming or fits_broadcast(rows):
+            # No key of a small table, or of one batch of a stream, can outgrow a task.
+            return rows.join(lookup, key, how)
+        # The estimate may be far too high, so the lookup is measured before it is ruled out.
         lookup = materialize(lookup, "lookup")
-        small = fits_broadcast(lookup)
-    if small:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    if rows.isStreaming:
-        # A stream's keys cannot be counted ahead; the batch size bounds each group instead.
-        return rows.join(lookup, key, how)
     hot = HotKeys(rows, key)
     return hot.split(rows).join(hot.replicate(lookup), hot.join_columns, how).drop(SALT)
 

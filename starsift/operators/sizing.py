@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsift.session import broadcast_bytes
 
@@ -19,6 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it fits, and else leave it to be shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that is too small to occupy every core, ahead of costly work on each row.
 

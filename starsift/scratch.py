@@ -9,20 +9,37 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.folders import Folder
+from starsift.folders import TemporaryFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach and that lasts until the application ends."""
-    own = Folder(spark, _shared_root(spark)).make_temporary(f"starsift-{uuid.uuid4().hex}")
+    own = TemporaryFolder(spark, shared_root(spark))
+    _short_lived.get([]).append(own)
     return f"{own.path}/{label}"
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside a ``with`` block as it ends, as a stream needs to."""
+    made: list[TemporaryFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
@@ -45,7 +62,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if root:

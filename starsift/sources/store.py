@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from starsift.folders import Folder
 from starsift.operators.rows import last_per_key, one_per_key, union_all
-from starsift.operators.sizing import fits_broadcast
+from starsift.operators.sizing import broadcast_if_small, fits_broadcast
 
 # Once a read would have to merge more folders than this, an upsert compacts them.
 MAX_COMMITS = 12
@@ -102,7 +102,7 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``. Only those rows are merged."""
-        wanted = keys.select(*self._key).distinct()
+        wanted = broadcast_if_small(keys.select(*self._key).distinct())
         return self._settle(self._scan(self._live_commits()).join(wanted, self._key, "left_semi"))
 
     def is_new(self) -> bool:
@@ -209,13 +209,11 @@ class KeyedTable:
         if len(commits) <= 1:
             return base.drop("_commit")
         changes = self._scan(commits[1:])
-        touched = changes.select(*self._key)
-        old_rows_matter = self.spec.version or self.spec.additive
-        if fits_broadcast(touched):
-            touched = F.broadcast(touched)
-        elif old_rows_matter:
-            return self._settle(base.unionByName(changes))
-        if old_rows_matter:
+        touched = broadcast_if_small(changes.select(*self._key))
+        if self.spec.version or self.spec.additive:
+            # Old rows still have a say here. Picking them out pays only if it takes no shuffle.
+            if not fits_broadcast(touched):
+                return self._settle(base.unionByName(changes))
             changes = changes.unionByName(base.join(touched, self._key, "left_semi"))
         untouched = base.join(touched, self._key, "left_anti").select(*self._schema.names)
         return untouched.unionByName(self._settle(changes))

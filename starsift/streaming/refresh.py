@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.labels import is_deceptive
-from starsift.jobs.training import train_model
-from starsift.operators.classifier import Settings, load_model, save_model, score_reviews
+from starsift.jobs.training import score_holdout, train_model
+from starsift.operators.classifier import Settings, load_model, save_model
 from starsift.operators.evaluation import roc_area
 from starsift.operators.examples import join_review_labels, mark_holdout
 from starsift.operators.rows import first_per_key
-from starsift.scratch import cached
+from starsift.scratch import materialize
 from starsift.sources.corpus import read_labels, read_texts
 from starsift.sources.store import Store, TableSpec
 from starsift.streaming.classification import SCORE_COLUMNS, score_feed
@@ -71,20 +71,23 @@ def start_refitting(
     label_lines: DataFrame,
     policy: RefreshPolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
-    """Fit and judge a new version, numbered like its batch, whenever labelled pairs arrive."""
+    """Fit and judge a new version, numbered like its batch, whenever labelled pairs arrive.
+
+    Each version is fitted on the whole corpus, so give this job a long interval, such as a day.
+    """
     store = runner.store
     corpus, versions = store.table(CORPUS), store.table(MODEL_VERSIONS)
 
-    def refit(pairs: DataFrame, version: int) -> None:
-        with cached(pairs):
-            # Counting runs the whole batch, which the join needs in order to commit its state.
-            if pairs.count() == 0 or versions.progress() == str(version):
-                return
-            rivals = corpus.lookup(pairs).unionByName(pairs)
-            earliest = ["date", "content_line_id", "label_line_id"]
-            corpus.upsert(first_per_key(rivals, ["user_id"], earliest))
-        with cached(mark_holdout(corpus.read())) as examples:
-            versions.upsert(_try_candidate(store, examples, version, policy), progress=str(version))
+    def refit(batch: DataFrame, version: int) -> None:
+        # Even a repeated batch is read in full, which the join needs in order to save its state.
+        arrived = materialize(batch, "pairs")
+        if versions.progress() == str(version) or arrived.isEmpty():
+            return
+        rivals = corpus.lookup(arrived).unionByName(arrived)
+        earliest = ["date", "content_line_id", "label_line_id"]
+        corpus.upsert(first_per_key(rivals, ["user_id"], earliest))
+        examples = materialize(corpus.read().select("user_id", "review", "label"), "examples")
+        versions.upsert(_try_candidate(store, examples, version, policy), progress=str(version))
 
     pairs = join_review_labels(read_texts(content_lines), read_labels(label_lines))
     return runner.each_batch(MODEL_VERSIONS.name, pairs, refit)
@@ -132,15 +135,16 @@ def _try_candidate(
     store: Store, examples: DataFrame, version: int, policy: RefreshPolicy
 ) -> DataFrame:
     """Fit a candidate, save it if it passes, and return its row of the version table."""
-    holdout = examples.where("is_test")
     candidate = train_model(examples, policy.settings)
-    auc = roc_area(score_reviews(candidate, holdout, "review"))
+    auc = roc_area(score_holdout(candidate, examples))
     live_auc = None
     if (live := live_version(store)) is not None:
-        live_auc = roc_area(score_reviews(load_model(model_path(store, live)), holdout, "review"))
+        live_auc = roc_area(score_holdout(load_model(model_path(store, live)), examples))
     promoted = policy.accepts(auc, live_auc)
     if promoted:
         save_model(store.spark, candidate, model_path(store, version))
-    sizes = examples.agg(F.count("*").alias("n_examples"), F.count_if("is_test").alias("n_holdout"))
+    sizes = mark_holdout(examples).agg(
+        F.count("*").alias("n_examples"), F.count_if("is_test").alias("n_holdout")
+    )
     verdict = {"version": version, "auc": auc, "live_auc": live_auc, "promoted": promoted}
     return sizes.withColumns({name: F.lit(value) for name, value in verdict.items()})

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.folders import Folder
+from starsift.scratch import short_lived_scratch
 from starsift.session import using_settings
 from starsift.sources.store import Store, TableSpec
 
@@ -48,7 +49,7 @@ class StreamRunner:
         self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each batch of new rows to ``write``, which must be safe to repeat."""
-        return self._start(name, rows.writeStream.foreachBatch(write))
+        return self._start(name, rows.writeStream.foreachBatch(short_lived_scratch()(write)))
 
     def keep_current(self, totals: DataFrame, spec: TableSpec) -> StreamingQuery:
         """Upsert the aggregates that each batch changes. A repeated batch writes the same totals."""

@@ -13,7 +13,7 @@ from starsift.functions.ratings import is_rated, star_counts
 from starsift.operators.joins import lookup_join
 from starsift.operators.reviews import distinct_reviews, rated_reviews
 from starsift.operators.terms import Lexicon, term_counts
-from starsift.scratch import cached
+from starsift.scratch import materialize
 from starsift.sources.feed import ARRIVAL_ORDER, read_records
 from starsift.sources.store import Store, TableSpec
 from starsift.streaming.runner import StreamRunner
@@ -97,11 +97,12 @@ def start_current_ratings(runner: StreamRunner, feed: DataFrame, dump: DataFrame
         totals.upsert(_contributions(versions.read().withColumn("sign", F.lit(1))))
 
     def write(records: DataFrame, batch_id: int) -> None:
-        with cached(records.select("review_id", "business_id", "stars", *ARRIVAL_ORDER)) as edits:
-            if totals.progress() != str(batch_id):
-                swaps = _swap_versions(versions.lookup(edits), edits)
-                totals.upsert(_contributions(swaps), progress=str(batch_id))
-            versions.upsert(edits)
+        ratings = records.select("review_id", "business_id", "stars", *ARRIVAL_ORDER)
+        edits = materialize(ratings, "edits")
+        if totals.progress() != str(batch_id):
+            swaps = _swap_versions(versions.lookup(edits), edits)
+            totals.upsert(_contributions(swaps), progress=str(batch_id))
+        versions.upsert(edits)
 
     return runner.each_batch(RATING_TOTALS.name, read_records(feed, "review"), write)
 

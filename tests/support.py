@@ -5,15 +5,18 @@ from __future__ import annotations
 import json
 import math
 import os
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.plans.dataset import SCHEMAS
+from starsift.sources.store import KeyedTable
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -69,6 +72,23 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stopping_at(table_name: str, after_write: bool = False):
+    """Expect a job to stop at its next upsert of one table: just before it, or just after."""
+    upsert = KeyedTable.upsert
+
+    def interrupted(table, *args, **options):
+        if table.spec.name != table_name or after_write:
+            upsert(table, *args, **options)
+        if table.spec.name == table_name:
+            raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "upsert", interrupted)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
