@@ -15,6 +15,8 @@ ROWS_PER_TASK = "spark.starsift.rowsPerTask"
 _CONCURRENT_JOBS = 12
 
 _SESSION_DEFAULTS = {
+    # Recording each expression's Python call site costs several extra JVM calls apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

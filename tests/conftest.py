@@ -11,7 +11,7 @@ _TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.retainedExecutions": "10",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.memory": "4g",
     # A zone with daylight saving, so that nothing can quietly rely on UTC.
     "spark.sql.session.timeZone": "America/Chicago",
 }
