@@ -10,10 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs import load, mirror, scoring, training, updates
+from starsift.jobs import dashboards, load, mirror, scoring, training, updates
 from starsift.operators.classifier import DEFAULT_SETTINGS, Settings, load_model
 from starsift.operators.evaluation import evaluate_holdout, has_both_classes
 from starsift.operators.examples import labelled_examples
+from starsift.operators.restaurants import as_dump_columns
 from starsift.operators.terms import CLOUD_SIZE, Lexicon
 from starsift.plans.catalog import PLANS
 from starsift.plans.dataset import Dataset
@@ -124,6 +125,11 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     scoring.export_scored_reviews(Store(spark, args.store), args.model, args.export)
 
 
+def _dashboards(spark: SparkSession, args: Namespace) -> None:
+    """Write the dashboards' tables from the stored reviews and a saved model."""
+    dashboards.publish_dashboards(Store(spark, args.store), args.model, args.output)
+
+
 def _word_cloud(spark: SparkSession, args: Namespace) -> None:
     """Find the most frequent terms in the stored reviews of one business."""
     dictionary = lemma_dictionary(read_lines(spark, args.lemmas)) if args.lemmas else None
@@ -132,7 +138,7 @@ def _word_cloud(spark: SparkSession, args: Namespace) -> None:
     else:
         stop_words = english_stop_words(spark)
     lexicon = Lexicon(dictionary, stop_words, args.lowercase, args.keep_breaks)
-    reviews = Store(spark, args.store).read(REVIEW).withColumnRenamed("review", "text")
+    reviews = as_dump_columns(Store(spark, args.store).read(REVIEW))
     _deliver(word_cloud(reviews, lexicon, args.business_id, args.size), args)
 
 
@@ -219,6 +225,10 @@ def _build_parser() -> ArgumentParser:
     add("model", help="folder of the saved model")
     add("export", help="folder for the CSV files")
 
+    add = command("dashboards", _dashboards, store)
+    add("model", help="folder of the saved model")
+    add("output", help="folder for the Parquet tables")
+
     add = command("word-cloud", _word_cloud, store, output)
     add("business_id", help="put -- before an id that starts with a dash")
     add("--lemmas", help="lemma dictionary file; without it words stay as they are")

@@ -14,7 +14,7 @@ TEST_FRACTION = 0.1
 DECEPTIVE_WEIGHT = 4
 
 
-def join_review_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
+def pair_with_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """Pair each text with the labels of the same user, day and product. Works on streams too."""
     return (
         _with_product(texts)

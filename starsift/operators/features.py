@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import tokenize
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import vocabulary_join
 from starsift.operators.rows import count_items
 
 N_BUCKETS = 65_536
@@ -52,6 +52,6 @@ def tfidf_weights(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
     The weights of ``vocabulary`` are applied as they are, so no review affects another.
     """
     counts = count_items(reviews, tokenize("text"), item="token", count="tf")
-    return lookup_join(counts, vocabulary.select("token", "idf"), "token").select(
+    return vocabulary_join(counts, vocabulary, "token", "doc_freq").select(
         "review_id", "token", "tf", (F.col("tf") * F.col("idf")).alias("weight")
     )

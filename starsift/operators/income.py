@@ -28,7 +28,10 @@ def county_incomes(areas: DataFrame, full_names: bool = False) -> DataFrame:
         areas.withColumns({"state": state_code("c2"), "county": name("c2")})
         .dropna(subset="state")
         .groupBy(COUNTY_KEY)
-        .agg(F.max(parse_income("c7")).alias("avg_income"), F.count_distinct("c2").alias("n_areas"))
+        .agg(
+            F.max(parse_income("c7")).alias("avg_income"),
+            F.count_distinct(F.lower("c2")).alias("n_areas"),
+        )
     )
 
 

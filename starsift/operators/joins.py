@@ -15,6 +15,9 @@ from starsift.session import rows_per_task
 # joined like any other key.
 MAX_HOT_KEYS = 100_000
 
+# A word is common if it has this share of all occurrences, which at most a million words can.
+COMMON_WORD_SHARE = 1e-6
+
 SALT = "_salt"
 
 
@@ -38,6 +41,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return hot.split(rows).join(hot.replicate(lookup), hot.join_columns, how).drop(SALT)
 
 
+def vocabulary_join(
+    rows: DataFrame, vocabulary: DataFrame, key: str, frequency: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left :func:`lookup_join` of word occurrences to a vocabulary of any size.
+
+    A vocabulary grows with the text, but its common words stay few and make up nearly all
+    occurrences. They are joined by broadcast, and only the occurrences of other words are shuffled.
+    """
+    if not fits_broadcast(vocabulary):
+        vocabulary = materialize(vocabulary, "vocabulary")
+    if fits_broadcast(vocabulary):
+        return lookup_join(rows, vocabulary, key, how)
+    threshold = vocabulary.agg(F.sum(frequency) * COMMON_WORD_SHARE).scalar()
+    common = materialize(vocabulary.where(F.col(frequency) >= threshold), "common-words")
+    uncommon = lookup_join(rows, common.select(key), key, "left_anti")
+    return lookup_join(rows, common, key).unionByName(lookup_join(uncommon, vocabulary, key, how))
+
+
 class HotKeys:
     """The values of a column that are too frequent for one task, and a salt that splits them.
 

@@ -12,6 +12,9 @@ from starsift.functions.geography import STATE_CODES
 from starsift.functions.parsing import price_range
 from starsift.operators.joins import lookup_join
 
+# What the review table calls three of the dump's columns.
+_STORED_NAMES = {"text": "review", "stars": "r_stars", "date": "r_date"}
+
 
 def _requirements() -> dict[str, Column]:
     """What a business must meet, under the name of the failure to meet it."""
@@ -55,6 +58,9 @@ def restaurant_reviews(reviews: DataFrame, zip_codes: DataFrame) -> DataFrame:
 
     Repeated reviews stay repeated, and extra columns pass through.
     """
-    return lookup_join(reviews, zip_codes, "business_id").withColumnsRenamed(
-        {"text": "review", "stars": "r_stars", "date": "r_date"}
-    )
+    return lookup_join(reviews, zip_codes, "business_id").withColumnsRenamed(_STORED_NAMES)
+
+
+def as_dump_columns(stored_reviews: DataFrame) -> DataFrame:
+    """Review table rows under the dump's column names, which most reports expect."""
+    return stored_reviews.withColumnsRenamed({new: old for old, new in _STORED_NAMES.items()})

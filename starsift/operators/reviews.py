@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +20,23 @@ def distinct_reviews(reviews: DataFrame, *required: str) -> DataFrame:
     """
     for name in required:
         reviews = reviews.where(F.col(name).isNotNull())
+    if reviews.isStreaming:
+        reviews = _drop_nearby_copies(reviews)
     return reviews.dropDuplicates(["review_id"])
 
 
 def rated_reviews(reviews: DataFrame, *required: str) -> DataFrame:
     """:func:`distinct_reviews` with one to five stars."""
     return distinct_reviews(reviews.where(is_rated()), *required)
+
+
+def _drop_nearby_copies(reviews: DataFrame) -> DataFrame:
+    """Merge copies ahead of the shuffle, which Spark's stateful deduplication does not do."""
+
+    # Nested, so that it is shipped by value and executors need not have this package.
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["review_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return reviews.mapInArrow(first_copies, reviews.schema)

@@ -17,8 +17,8 @@ WITH counties AS (
     WHERE county IS NOT NULL GROUP BY 1, 2
 )
 SELECT state, county, n_zips,
-       count(DISTINCT c2) FILTER (short_name = county) AS n_short,
-       count(DISTINCT c2) FILTER (full_name = county) AS n_full,
+       count(DISTINCT area) FILTER (short_name = county) AS n_short,
+       count(DISTINCT area) FILTER (full_name = county) AS n_full,
        max(avg_income) FILTER (short_name = county) AS income_short,
        max(avg_income) FILTER (full_name = county) AS income_full
 FROM counties LEFT JOIN {data.AREAS} ON code = state GROUP BY ALL

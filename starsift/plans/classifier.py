@@ -12,7 +12,7 @@ from starsift.jobs import scoring, training
 from starsift.operators.classifier import load_model, save_model, score_reviews
 from starsift.operators.evaluation import evaluate_holdout, sweep_cutoffs
 from starsift.operators.examples import mark_holdout
-from starsift.operators.restaurants import restaurant_reviews
+from starsift.operators.restaurants import as_dump_columns, restaurant_reviews
 from starsift.operators.reviews import distinct_reviews
 from starsift.operators.sizing import use_all_cores
 from starsift.plans.dataset import Dataset, scratch_store
@@ -61,6 +61,15 @@ def score_reviews_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.export_scored_reviews(store, store.path("model"), scratch_path(spark, "scored"))
 
 
+def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored review, with its original text, beside the verdict stored under its id."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    store.table(REVIEW).upsert(data.kept_reviews)
+    model = training.train_model(data.stored_examples)
+    scoring.store_predictions(store, model, as_dump_columns(store.read(REVIEW)))
+    return scoring.attach_predictions(store.read(REVIEW), store)
+
+
 def rescore_changed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored verdicts after only the feed's new and edited reviews are scored again."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)

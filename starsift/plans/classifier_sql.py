@@ -21,6 +21,8 @@ SELECT review_id, business_id, zip_code, user_id, {data.cleaned("review")} AS re
 FROM {_STORED}
 """
 
+ATTACH_PREDICTIONS_FROM_SCORES = f"SELECT * EXCLUDE (scored_text, p_genuine) FROM {_STORED}"
+
 RESCORE_CHANGED_REVIEWS_FROM_SCORES = f"""
 SELECT coalesce(r.review_id, e.review_id) AS review_id,
        CASE WHEN r.review_id IS NULL THEN 'new'

@@ -115,9 +115,10 @@ class Dataset:
         """The examples, written out once for the many passes that training makes."""
         return materialize(self.examples.select("user_id", "review", "label"), "examples")
 
-    def lexicon(self, lowercase: bool = True) -> Lexicon:
+    def lexicon(self, lowercase: bool = True, keep_breaks: bool = False) -> Lexicon:
         """The dataset's lemma dictionary and stop words."""
-        return Lexicon(lemma_dictionary(self["lemma_lines"]), self["stop_words"], lowercase)
+        dictionary = lemma_dictionary(self["lemma_lines"])
+        return Lexicon(dictionary, self["stop_words"], lowercase, keep_breaks)
 
 
 def scratch_store(spark: SparkSession) -> Store:

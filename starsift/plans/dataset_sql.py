@@ -35,7 +35,7 @@ RESTAURANTS = f"""(
 )"""
 
 AREAS = rf"""(
-    SELECT c2, code,
+    SELECT lower(c2) AS area, code,
            lower(split_part(split_part(c2, ',', 1), ' ', 1)) AS short_name,
            regexp_replace(lower(trim(split_part(c2, ',', 1), ' ')), ' county$', '') AS full_name,
            CASE WHEN regexp_full_match(c7, ' *[+-]?[0-9]{{1,9}}(\.[0-9]+)? *')
@@ -171,7 +171,12 @@ TEXTS = f"(SELECT * FROM {CONTENT_LINES} WHERE well_formed)"
 
 LABELLED_REVIEWS = f"(SELECT DISTINCT user_id, prod_id, rating, label, date FROM {LABELS})"
 
-SAME_PRODUCT = f"regexp_full_match(name, '{_ID}') AND try_cast(name AS BIGINT) = prod_id"
+LABELLED_PAIRS = f"""(
+    SELECT t.line_id AS content_line_id, l.line_id AS label_line_id, user_id, prod_id, date, review,
+           (l.label = 1)::DOUBLE AS label
+    FROM {TEXTS} t JOIN {LABELS} l USING (user_id, date)
+    WHERE regexp_full_match(name, '{_ID}') AND try_cast(name AS BIGINT) = prod_id
+)"""
 
 EXAMPLES = f"""(
     SELECT user_id, date, prod_id, rating, review, (l.label = 1)::DOUBLE AS label
@@ -190,9 +195,17 @@ def tokens(text: str) -> str:
     return f"coalesce(regexp_extract_all(lower({cleaned(text)}), '[^ ]+'), [])"
 
 
-CASED_WORDS = f"coalesce(regexp_extract_all({cleaned('text')}, '[[:alnum:]]+'), [])"
+def _words(clean_text: str) -> str:
+    return f"coalesce(regexp_extract_all({clean_text}, '[[:alnum:]]+'), [])"
+
+
+SPACED_TEXT = r"regexp_replace(text, '[\t\n\x0B\f\r]', ' ', 'g')"
+
+CASED_WORDS = _words(cleaned("text"))
+
+WORDS = _words(f"lower({cleaned('text')})")
 
-WORDS = f"coalesce(regexp_extract_all(lower({cleaned('text')}), '[[:alnum:]]+'), [])"
+SPACED_WORDS = _words(f"lower({cleaned(SPACED_TEXT)})")
 
 LEMMA_FORMS = """(
     SELECT lemma, trim(form, ' ') AS form

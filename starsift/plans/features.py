@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.text import clean_text, tokenize
-from starsift.operators.examples import mark_holdout, oversample
+from starsift.operators.examples import mark_holdout, oversample, pair_with_labels
 from starsift.operators.features import bucket_counts, idf_weights, known_tokens, tfidf_weights
 from starsift.operators.reviews import distinct_reviews
 from starsift.plans.dataset import Dataset
 from starsift.reports import tokens
 
 
+def join_review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training text with the labels of the same user, day and product."""
+    data = Dataset(spark, data_dir)
+    return pair_with_labels(data.texts, data.labels)
+
+
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training texts joined to their labels, one example per user."""
     return Dataset(spark, data_dir).examples

@@ -2,6 +2,8 @@
 
 from starsift.plans import dataset_sql as data
 
+JOIN_REVIEW_LABELS = f"SELECT * FROM {data.LABELLED_PAIRS}"
+
 TRAINING_EXAMPLES = f"SELECT * FROM {data.EXAMPLES}"
 
 SPLIT_TRAIN_TEST = f"""
@@ -14,11 +16,9 @@ SELECT user_id, unnest(if(label = 0, [0, 1, 2, 3], [0])) AS copy_no, label, revi
 FROM {data.EXAMPLES}
 """
 
-_SPACED_TEXT = r"regexp_replace(text, '[\t\n\x0B\f\r]', ' ', 'g')"
-
 CLEAN_AND_TOKENIZE_REVIEWS = f"""
 SELECT review_id, {data.cleaned("text")} AS cleaned, {data.tokens("text")} AS tokens,
-       {data.tokens(_SPACED_TEXT)} AS spaced_tokens
+       {data.tokens(data.SPACED_TEXT)} AS spaced_tokens
 FROM {data.REVIEWS}
 """
 

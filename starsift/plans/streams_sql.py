@@ -29,8 +29,4 @@ FROM (SELECT business_id, stars FROM edits
 WHERE business_id IS NOT NULL AND stars BETWEEN 1 AND 5 GROUP BY business_id
 """
 
-STREAM_LABEL_JOIN = f"""
-SELECT t.line_id AS content_line_id, l.line_id AS label_line_id, user_id, prod_id, date, review,
-       (l.label = 1)::DOUBLE AS label
-FROM {data.TEXTS} t JOIN {data.LABELS} l USING (user_id, date) WHERE {data.SAME_PRODUCT}
-"""
+STREAM_LABEL_JOIN = f"SELECT * FROM {data.LABELLED_PAIRS}"

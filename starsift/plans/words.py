@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.extracts import publish_word_profiles
+from starsift.operators import terms
 from starsift.operators.reviews import distinct_reviews
-from starsift.operators.terms import lemma_sequences
 from starsift.plans.dataset import Dataset
 from starsift.reports import words
 from starsift.scratch import scratch_path
@@ -30,6 +30,13 @@ def all_word_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_word_profiles(data["reviews"], data.lexicon(), scratch_path(spark, "profiles"))
 
 
+def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each business's reviews use each term, with line breaks separating words."""
+    data = Dataset(spark, data_dir)
+    reviews = distinct_reviews(data["reviews"], "business_id", "text")
+    return terms.term_counts(reviews, data.lexicon(keep_breaks=True))
+
+
 def concat_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's reviews as one document, delivered in pieces of 200 reviews."""
     return words.concat_reviews(Dataset(spark, data_dir)["reviews"])
@@ -38,7 +45,7 @@ def concat_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's words in order, their lemmas, and the lemmas that are not stop words."""
     data = Dataset(spark, data_dir)
-    return lemma_sequences(distinct_reviews(data["reviews"]), data.lexicon(lowercase=False))
+    return terms.lemma_sequences(distinct_reviews(data["reviews"]), data.lexicon(lowercase=False))
 
 
 def business_term_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ BUSINESS_WORD_CLOUD = _cloud(data.terms(_REVIEWS_OF_BUSIEST, data.CASED_WORDS))
 
 ALL_WORD_PROFILES = _cloud(data.terms(data.REVIEWS))
 
+TERM_COUNTS = f"""
+SELECT business_id, term, count(*) AS n FROM {data.terms(data.REVIEWS, data.SPACED_WORDS)}
+GROUP BY ALL
+"""
+
 CONCAT_BUSINESS_REVIEWS = f"""
 SELECT business_id, ((place - 1) // 200)::INT AS piece, count(*) AS n_reviews,
        string_agg(text, ', ' ORDER BY review_id) AS document

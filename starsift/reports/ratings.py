@@ -186,11 +186,11 @@ def review_facts(
     area = ["county", "avg_income"]
     author = ["member_since", "user_review_count"]
     authors = users.withColumnRenamed("review_count", "user_review_count")
-    places = restaurants.withColumnRenamed("b_id", "business_id")
+    places = restaurants.withColumnsRenamed({"b_id": "business_id", "postal_code": "zip_code"})
+    places = lookup_join(places, income.select("zip_code", *area), "zip_code", "left")
     facts = stored_reviews.select(*review)
     facts = lookup_join(facts, authors.select("user_id", *author), "user_id", "left")
-    facts = lookup_join(facts, places.select("business_id", *restaurant), "business_id", "left")
-    facts = lookup_join(facts, income.select("zip_code", *area), "zip_code", "left")
+    facts = lookup_join(facts, places.select("business_id", *restaurant, *area), "business_id")
     return facts.select(*review, F.year("r_date").alias("year"), *restaurant, *area, *author)
 
 

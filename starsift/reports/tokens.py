@@ -17,7 +17,7 @@ from starsift.functions.text import tokenize
 from starsift.operators.classifier import cached_for_solver
 from starsift.operators.evaluation import has_both_classes
 from starsift.operators.features import MIN_DOC_FREQ
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import vocabulary_join
 from starsift.operators.reviews import distinct_reviews
 from starsift.scratch import cached
 
@@ -66,11 +66,10 @@ def unseen_tokens_by_year(reviews: DataFrame, vocabulary: DataFrame) -> DataFram
     tokens = distinct_reviews(reviews, "date").select(
         "review_id", F.year("date").alias("year"), F.explode_outer(tokenize("text")).alias("token")
     )
-    known = vocabulary.select("token", F.lit(True).alias("known"))
     per_review = (
-        lookup_join(tokens, known, "token", "left")
+        vocabulary_join(tokens, vocabulary, "token", "doc_freq", "left")
         .groupBy("review_id", "year")
-        .agg(F.count("token").alias("n"), (F.count("token") - F.count("known")).alias("unseen"))
+        .agg(F.count("token").alias("n"), (F.count("token") - F.count("doc_freq")).alias("unseen"))
     )
     return per_review.groupBy("year").agg(
         F.count("*").alias("n_reviews"),

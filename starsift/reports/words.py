@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_genuine
 from starsift.functions.text import tokenize_words
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import lookup_join, vocabulary_join
 from starsift.operators.ranking import top_per_group, total_before
 from starsift.operators.reviews import distinct_reviews, rated_reviews
-from starsift.operators.terms import (
-    CLOUD_SIZE,
-    Lexicon,
-    remove_stop_words,
-    review_terms,
-    term_counts,
-    top_terms,
-)
+from starsift.operators.terms import CLOUD_SIZE, Lexicon, review_terms, term_counts, top_terms
 from starsift.scratch import materialize
 
 
@@ -66,7 +59,7 @@ def distinctive_terms(reviews: DataFrame, lexicon: Lexicon, k: int = 10) -> Data
     counts = materialize(term_counts(texts, lexicon), "term-counts")
     n_all = counts.agg(F.count_distinct("business_id")).scalar()
     spread = counts.groupBy("term").agg(F.count("*").alias("n_businesses"))
-    scored = lookup_join(counts, spread, "term").select(
+    scored = vocabulary_join(counts, spread, "term", "n_businesses").select(
         "business_id",
         "term",
         "n",

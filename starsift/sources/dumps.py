@@ -6,7 +6,9 @@ without an id, such as one that is cut off, gives no row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 # The member of a business's attributes that holds its price class.
@@ -28,6 +30,14 @@ USER_JSON = "user_id string, average_stars double, review_count bigint, member_s
 # The income file is addressed by position: c2 names the area and c7 is its household income.
 INCOME_CSV = ", ".join(f"c{position} string" for position in range(9))
 
+# Standard CSV: quotes are doubled, a backslash means nothing, and white space is part of a value.
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_business_dump(spark: SparkSession, path: str) -> DataFrame:
     """Businesses, with the nested price class as the text column ``price_raw``."""
@@ -50,12 +60,19 @@ def read_user_dump(spark: SparkSession, path: str, signup_field: str = SIGNUP_FI
 
 def read_income_csv(spark: SparkSession, path: str) -> DataFrame:
     """The income file as text columns ``c0`` to ``c8``. Its header lines arrive as rows."""
-    return spark.read.schema(INCOME_CSV).csv(path, escape='"', multiLine=True)
+    return csv_reader(spark).schema(INCOME_CSV).load(path)
 
 
 def read_zip_csv(spark: SparkSession, path: str) -> DataFrame:
     """The ZIP code file under its own header, all as text so that leading zeros stay."""
-    return spark.read.csv(path, header=True, escape='"', multiLine=True)
+    return csv_reader(spark).load(path, header=True)
+
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader of standard CSV, in which an empty field is null and ``""`` is empty text."""
+    # By default Spark takes both for null. A null marker that occurs nowhere keeps them apart.
+    reader = spark.read.format("csv").options(**CSV_DIALECT)
+    return reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

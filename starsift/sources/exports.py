@@ -3,22 +3,12 @@
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.folders import Folder
-
-# Standard CSV: quotes are doubled, a backslash means nothing, and white space is part of a value.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from starsift.sources.dumps import CSV_DIALECT, csv_reader
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -27,14 +17,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Null is an empty field and empty text is ``""``, so no text can be mistaken for null.
     """
     refuse_foreign_files(rows.sparkSession, path, own=r"part-.*\.csv")
-    rows.write.options(**_CSV_DIALECT).mode("overwrite").csv(path)
+    rows.write.options(**CSV_DIALECT).mode("overwrite").csv(path, header=True, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back exactly what :func:`write_csv` wrote."""
-    # By default Spark takes "" for null too. A marker that occurs nowhere keeps the two apart.
-    options = {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return csv_reader(spark).schema(schema).load(path, header=True, lineSep="\n")
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.classifier import score_reviews
-from starsift.operators.examples import join_review_labels
+from starsift.operators.examples import pair_with_labels
 from starsift.sources.corpus import read_labels, read_texts
 from starsift.sources.feed import read_records
 from starsift.sources.store import Store
@@ -47,7 +47,7 @@ def start_label_join(
 
     Either may come first, by any length of time, so both sides stay in the join's state.
     """
-    pairs = join_review_labels(read_texts(content_lines), read_labels(label_lines))
+    pairs = pair_with_labels(read_texts(content_lines), read_labels(label_lines))
     return runner.append(_PAIRS, pairs)
 
 

@@ -19,7 +19,7 @@ from starsift.functions.labels import is_deceptive
 from starsift.jobs.training import score_holdout, train_model
 from starsift.operators.classifier import Settings, load_model, save_model
 from starsift.operators.evaluation import roc_area
-from starsift.operators.examples import join_review_labels, mark_holdout
+from starsift.operators.examples import mark_holdout, pair_with_labels
 from starsift.operators.rows import first_per_key
 from starsift.scratch import materialize
 from starsift.sources.corpus import read_labels, read_texts
@@ -89,7 +89,7 @@ def start_refitting(
         examples = materialize(corpus.read().select("user_id", "review", "label"), "examples")
         versions.upsert(_try_candidate(store, examples, version, policy), progress=str(version))
 
-    pairs = join_review_labels(read_texts(content_lines), read_labels(label_lines))
+    pairs = pair_with_labels(read_texts(content_lines), read_labels(label_lines))
     return runner.each_batch(MODEL_VERSIONS.name, pairs, refit)
 
 

@@ -72,15 +72,19 @@ def start_term_counts(runner: StreamRunner, reviews: DataFrame, lexicon: Lexicon
 def start_monthly_ratings(
     runner: StreamRunner, reviews: DataFrame, restaurants: DataFrame
 ) -> StreamingQuery:
-    """Keep each restaurant's star distribution current for the month of each review's own date."""
+    """Keep each restaurant's star distribution current for the month of each review's own date.
+
+    The restaurants are joined to the changed months and not to the reviews, so the busiest
+    business is only a few rows by then.
+    """
     wanted = restaurants.select(F.col("b_id").alias("business_id"))
     ratings = reviews.select("review_id", "business_id", "stars", "date")
     months = (
-        rated_reviews(lookup_join(ratings, wanted, "business_id"), "date")
+        rated_reviews(ratings, "business_id", "date")
         .groupBy("business_id", F.trunc("date", "month").alias("month"))
         .agg(*star_counts(), F.avg("stars").alias("avg_stars"))
     )
-    return runner.keep_current(months, MONTHLY_RATINGS)
+    return runner.keep_current(lookup_join(months, wanted, "business_id"), MONTHLY_RATINGS)
 
 
 def start_current_ratings(runner: StreamRunner, feed: DataFrame, dump: DataFrame) -> StreamingQuery:

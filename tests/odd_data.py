@@ -40,6 +40,7 @@ COUNTY_INCOME = [
     ("Wake County, North Carolina", "71200.75"),
     ("DANE COUNTY,  WISCONSIN ", " 64000 "),
     ("Green County, Wisconsin", "52000"),
+    ("GREEN COUNTY, WISCONSIN", "51000"),
     ("Green Lake County, Wisconsin", "58000"),
     ("La Paz County, Arizona", "36000"),
     ("Pima County, Arizona", "(X)"),
@@ -67,6 +68,7 @@ ZIP_CODES = [
     ("60601", "IL", "Cook"),
     ("36507", "AL", "Baldwin"),
     (None, "NC", "Wake"),
+    ("", "NC", "Wake"),
     ("11111", None, "Wake"),
     ("22222", "NC", None),
 ]

@@ -1,7 +1,7 @@
 """The classifier and everything built on its scores, against brute force and held-out data."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -184,6 +184,11 @@ def test_the_model_finds_deception_in_held_out_examples(spark):
     assert middle.n_flagged == metrics.caught + metrics.false_alarms
 
 
+def test_a_plausible_share_of_unlabelled_reviews_is_flagged(spark):
+    scored = plans.score_reviews_export(spark, sample_dir("sf0.1"))
+    assert 0.05 <= scored.agg(F.avg(1 - F.col("prediction"))).first()[0] <= 0.4
+
+
 def test_cross_validation_finds_a_better_setting(spark):
     rows = plans.tune_deception_model(spark, sample_dir("sf0.1")).collect()
     assert [(row.reg, row.deceptive_weight) for row in rows] == [(0, 1), (0, 4), (0.1, 1), (0.1, 4)]
@@ -227,6 +232,7 @@ def test_token_odds_need_both_classes_and_a_common_token(spark, labels):
     "plan",
     [
         plans.score_reviews_export,
+        plans.attach_predictions,
         plans.rescore_changed_reviews,
         plans.deceptive_high_vs_genuine_low,
         plans.genuine_rating_patterns,

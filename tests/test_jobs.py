@@ -150,7 +150,7 @@ def test_merging_again_or_compacting_changes_nothing(spark, inputs, tmp_path, ca
     assert f"{path}/review/" in capsys.readouterr().out
 
 
-def test_training_and_scoring_hand_over_through_the_saved_model(inputs, loaded, tmp_path):
+def test_training_and_scoring_hand_over_through_the_saved_model(spark, inputs, loaded, tmp_path):
     model, export = str(tmp_path / "model"), str(tmp_path / "export")
     main(["train", model, "--labels", f"{inputs}/labels.txt", "--texts", f"{inputs}/texts.txt"])
     main(["score", model, export, "--store", loaded])
@@ -158,7 +158,12 @@ def test_training_and_scoring_hand_over_through_the_saved_model(inputs, loaded,
     assert (first["review"], first["prediction"]) == ("The pizzas were amazingBest Pizza", "0.0")
     assert (second["review"], second["prediction"]) == ("Slow, plain pizza", "1.0")
     assert (third["review_id"], third["review"]) == ("r3", "")
-    assert third["prediction"] in ("0.0", "1.0")
+
+    main(["dashboards", model, str(tmp_path), "--store", loaded])
+    n_flagged = [first["prediction"], third["prediction"]].count("0.0")
+    praise = spark.read.parquet(str(tmp_path / "deceptive_vs_genuine"))
+    assert rows_of(praise) == [("green", 3, 3, 0, n_flagged, 0)]
+    assert spark.read.parquet(str(tmp_path / "review_facts" / "state=WI")).count() == 3
 
 
 def test_word_cloud_of_a_stored_business(inputs, loaded, tmp_path):

@@ -8,12 +8,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators import joins
 from starsift.operators.components import connected_components
-from starsift.operators.joins import SALT, HotKeys, lookup_join
+from starsift.operators.joins import SALT, HotKeys, lookup_join, vocabulary_join
 from starsift.operators.ranking import top_per_group, total_before
 from starsift.operators.rings import find_rings
 from starsift.operators.rows import count_items, last_per_key
-from starsift.session import ROWS_PER_TASK, using_settings
+from starsift.session import BROADCAST_BYTES, ROWS_PER_TASK, using_settings
 from tests.support import frame, plan_of, rows_of
 
 POSTS = "user_id string, business_id string, date date, stars int"
@@ -51,6 +52,17 @@ def test_a_small_lookup_is_broadcast(spark, skewed):
     assert "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_vocabulary_is_joined_through_its_common_words(spark, skewed, monkeypatch, how):
+    monkeypatch.setattr(joins, "COMMON_WORD_SHARE", 0.01)
+    frequency = F.when(F.col("id") < 5, 1000).otherwise(1).alias("frequency")
+    vocabulary = spark.range(2000).select(F.col("id").alias("key"), frequency)
+    with using_settings(spark, {BROADCAST_BYTES: "5000"}):
+        joined = vocabulary_join(skewed, vocabulary, "key", "frequency", how)
+    assert "Union" in plan_of(joined)
+    assert rows_of(joined) == rows_of(skewed.join(vocabulary, "key", how))
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, ["key"], ["id"], 100))
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]
