@@ -105,15 +105,15 @@ def _arrived(lines: DataFrame, after: date | None, through: date | None = None)
 def _ledger_entries(lines: DataFrame, tables: dict[str, KeyedTable]) -> DataFrame:
     """An id that its table lacks is inserted on the day of its first record; all else replaces."""
     day = F.col("arrived_at").cast("date").alias("day")
-    judged = materialize(inspect_lines(lines).select(day, "kind", "record_id"), "feed-ids")
+    seen = materialize(inspect_lines(lines).select(day, "kind", "record_id"), "feed-ids")
     stored = union_all(
         table.lookup(
-            judged.where(F.col("kind") == kind).select(F.col("record_id").alias(ID_FIELDS[kind]))
+            seen.where(F.col("kind") == kind).select(F.col("record_id").alias(ID_FIELDS[kind]))
         ).select(F.lit(kind).alias("kind"), F.col(ID_FIELDS[kind]).alias("record_id"))
         for kind, table in tables.items()
     )
     inserts = (
-        judged.dropna(subset="record_id")
+        seen.dropna(subset="record_id")
         .groupBy("kind", "record_id")
         .agg(F.min("day").alias("day"))
         .join(stored, ["kind", "record_id"], "left_anti")
@@ -121,7 +121,7 @@ def _ledger_entries(lines: DataFrame, tables: dict[str, KeyedTable]) -> DataFram
         .agg(F.count("*").alias("n_inserted"))
     )
     return (
-        judged.groupBy("day", "kind")
+        seen.groupBy("day", "kind")
         .agg(F.count("*").alias("n_lines"), F.count_if(F.isnull("record_id")).alias("n_rejected"))
         .join(inserts, ["day", "kind"], "left")
         .fillna({"n_inserted": 0})

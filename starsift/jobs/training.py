@@ -40,7 +40,7 @@ def train_and_save(
 def tune_and_save(
     examples: DataFrame, model_path: str, grid: Sequence[Settings] = DEFAULT_GRID
 ) -> DataFrame:
-    """Cross-validate ``grid``, save the best setting refitted on all examples, and report on each."""
+    """Cross-validate ``grid``, save the best setting refitted on all examples, and report."""
     spark = examples.sparkSession
     with classifier.hashed_examples(examples) as hashed:
         n_examples = hashed.count()

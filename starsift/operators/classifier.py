@@ -49,7 +49,7 @@ DEFAULT_SETTINGS = Settings()
 
 
 def train_classifier(examples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> PipelineModel:
-    """Fit a model on all ``examples``, which have a unique ``user_id``, ``review`` and ``label``."""
+    """Fit a model on all ``examples``: a ``review`` and its ``label`` per ``user_id``."""
     with hashed_examples(examples) as hashed:
         return complete_model(fit_hashed(hashed, settings))
 
@@ -123,7 +123,8 @@ def complete_model(fitted: PipelineModel) -> PipelineModel:
 
 def apply_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``p_genuine`` and ``prediction`` to rows that have the model's input column."""
-    scored = with_column_once(model.transform(rows), "p_genuine", vector_to_array("_probability")[1])
+    p_genuine = vector_to_array("_probability")[1]
+    scored = with_column_once(model.transform(rows), "p_genuine", p_genuine)
     prediction = F.when(F.col("p_genuine") > 0.5, GENUINE).otherwise(DECEPTIVE)
     return scored.select(*rows.columns, "p_genuine", prediction.alias("prediction"))
 

@@ -16,15 +16,15 @@ from starsift.scratch import materialize
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
-    """Each ``node`` that has an edge to another, with its ``component``: the smallest node in it."""
+    """Each ``node`` with an edge to another, and its ``component``: the smallest node in it."""
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")
     )
-    for contract in cycle([_skip_to_grandparents, _gather_parents]):
+    for shorten in cycle([_skip_to_grandparents, _gather_parents]):
         links = materialize(links.distinct(), "links")
         if _is_all_stars(links):
             break
-        links = contract(links)
+        links = shorten(links)
     roots = links.select("parent", "parent").distinct()
     return links.union(roots).toDF("node", "component")
 

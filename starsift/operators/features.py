@@ -33,7 +33,7 @@ def bucket_counts(reviews: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
 
 
 def idf_weights(texts: DataFrame, column: str, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
-    """Each ``token`` with its ``doc_freq`` and smoothed ``idf``. Every row of ``texts`` is a text."""
+    """Each ``token`` with its ``doc_freq`` and smoothed ``idf``. Every row counts as a text."""
     n_texts = texts.agg(F.count("*")).scalar()
     doc_freq = F.col("doc_freq")
     idf = F.when(doc_freq >= min_doc_freq, F.ln((n_texts + 1) / (doc_freq + 1))).otherwise(0.0)

@@ -50,8 +50,8 @@ def count_items(rows: DataFrame, items: Column, item: str, count: str) -> DataFr
 
     gaps = F.sequence(F.lit(0), F.size("_items"))
     run_edges = F.filter(gaps, lambda gap: ~at(gap - 1).eqNullSafe(at(gap)))
-    runs = with_column_once(rows, "_items", F.sort_array(items))
-    runs = runs.withColumn("_edges", run_edges).select("*", F.posexplode("_edges").alias("_run", "_end"))
+    runs = with_column_once(rows, "_items", F.sort_array(items)).withColumn("_edges", run_edges)
+    runs = runs.select("*", F.posexplode("_edges").alias("_run", "_end"))
     start = F.get("_edges", F.col("_run") - 1)
     return runs.where(F.col("_run") > 0).select(
         *rows.columns, at(start).alias(item), (F.col("_end") - start).cast("bigint").alias(count)

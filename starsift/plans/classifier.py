@@ -1,4 +1,4 @@
-"""Training, judging and applying the deception classifier.
+"""Training, evaluating and applying the deception classifier.
 
 Each plan starts from the raw corpus. Training is repeatable, so they all use the same model.
 """
@@ -43,7 +43,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_deception_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regularisation and class weight compared by cross-validation; the best is refitted and saved."""
+    """Regularisation and class weight, cross-validated. The best is refitted and saved."""
     examples = Dataset(spark, data_dir).stored_examples
     return training.tune_and_save(examples, scratch_path(spark, "model"))
 

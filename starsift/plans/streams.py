@@ -61,7 +61,8 @@ def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's score for every review record, as it arrives."""
     data, model_path = Dataset(spark, data_dir), scratch_path(spark, "model")
     train_and_save(data.stored_examples, model_path)
-    store = _backfill(classification.start_scoring, data["feed_lines"], model=load_model(model_path))
+    model = load_model(model_path)
+    store = _backfill(classification.start_scoring, data["feed_lines"], model=model)
     return classification.read_scores(store)
 
 

@@ -40,7 +40,8 @@ WITH split AS (SELECT review_id, {data.CASED_WORDS} AS words FROM {data.REVIEWS}
 placed AS (
     SELECT review_id, place, coalesce(lemma, word) AS term,
            lower(coalesce(lemma, word)) IN {data.STOP_WORDS} AS is_stop
-    FROM (SELECT review_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    FROM (SELECT review_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM split)
     LEFT JOIN {data.DICTIONARY} ON form = word
 ), lists AS (
     SELECT review_id, list(term ORDER BY place) AS lemmas,

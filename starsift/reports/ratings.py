@@ -42,7 +42,7 @@ def successful_restaurant_years(
 
 
 def ratings_by_category(reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Restaurants, reviews and mean rating per state and tag. A restaurant counts under each tag."""
+    """Restaurants, reviews and mean rating per state and tag. A restaurant may have many tags."""
     tags = F.transform(F.split("categories", ","), lambda tag: F.trim(tag))
     return (
         _with_totals(restaurants, reviews)
@@ -124,17 +124,20 @@ def signup_cohorts(reviews: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def income_correlation(stored_reviews: DataFrame, restaurants: DataFrame, income: DataFrame) -> DataFrame:
+def income_correlation(
+    stored_reviews: DataFrame, restaurants: DataFrame, income: DataFrame
+) -> DataFrame:
     """Per state, how restaurants' mean ratings vary with area income, in stars per $10,000."""
     means = (
         stored_reviews.where(is_rated("r_stars"))
         .groupBy(F.col("business_id").alias("b_id"), "zip_code")
         .agg(F.avg("r_stars").alias("y"))
+        .join(restaurants.select("b_id", "state"), "b_id")
     )
     wealth = income.dropna(subset="avg_income").select(
         "zip_code", (F.col("avg_income") / INCOME_BAND_WIDTH).alias("x")
     )
-    points = lookup_join(means.join(restaurants.select("b_id", "state"), "b_id"), wealth, "zip_code")
+    points = lookup_join(means, wealth, "zip_code")
     # Tested on the values themselves, since a computed variance of equal values may not be 0.
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     covariance = F.covar_pop("x", "y")

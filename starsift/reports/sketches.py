@@ -95,6 +95,6 @@ def vocabulary_growth(reviews: DataFrame) -> DataFrame:
 
 
 def _distinct_to_date(*group: str) -> Column:
-    """The estimate from a year's sketch merged with all earlier ones: a window of one row a year."""
+    """The estimate from a year's sketch merged with all earlier ones, a row for each year."""
     so_far = Window.partitionBy(*group).orderBy("year")
     return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far))

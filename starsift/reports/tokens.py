@@ -62,7 +62,7 @@ def token_odds(
 
 
 def unseen_tokens_by_year(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per year, how many token occurrences lie outside ``vocabulary``, and how many reviews wholly."""
+    """Per year, the token occurrences outside ``vocabulary``, and the reviews with none in it."""
     tokens = distinct_reviews(reviews, "date").select(
         "review_id", F.year("date").alias("year"), F.explode_outer(tokenize("text")).alias("token")
     )

@@ -70,7 +70,7 @@ def distinctive_terms(reviews: DataFrame, lexicon: Lexicon, k: int = 10) -> Data
 
 
 def genuine_terms(scored: DataFrame, lexicon: Lexicon, min_count: int = 5) -> DataFrame:
-    """Each business's term counts over all reviews and over those whose ``prediction`` is genuine."""
+    """Each business's term counts over distinct ``scored`` reviews, and over the genuine ones."""
     return (
         review_terms(scored.dropna(subset="business_id"), lexicon)
         .groupBy("business_id", "term")

@@ -6,7 +6,6 @@ Intermediate tables live there and not on executors, so losing an executor never
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar

@@ -26,7 +26,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a Parquet table, with a subfolder per value of ``partition_by``, and return its rows."""
+    """Write a Parquet table, with a folder per value of ``partition_by``, and return it."""
     spark = rows.sparkSession
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:

@@ -78,7 +78,7 @@ def read_records(feed: DataFrame, kind: str) -> DataFrame:
 
 
 def inspect_lines(feed: DataFrame) -> DataFrame:
-    """Judge every line, of whatever kind, with a single parse.
+    """Check every line, of whatever kind, with a single parse.
 
     Adds ``record_id`` and ``review_date`` to records, and to all other lines the ``reason`` for
     rejecting them: ``unknown_kind``, ``blank``, ``not_object`` or ``no_id``.

@@ -3,7 +3,7 @@
 Two streams share a store. The first adds each batch of labelled pairs to the corpus, fits a
 candidate, and promotes it if it passes the hold-out check. The second scores each batch of the
 feed with the newest promoted version. A user's side of the hold-out never changes, so no version
-has been trained on the examples by which it is judged.
+has been trained on the examples by which it is checked.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def start_refitting(
     label_lines: DataFrame,
     policy: RefreshPolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
-    """Fit and judge a new version, numbered like its batch, whenever labelled pairs arrive.
+    """Fit and check a new version, numbered like its batch, whenever labelled pairs arrive.
 
     Each version is fitted on the whole corpus, so give this job a long interval, such as a day.
     """

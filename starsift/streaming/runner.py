@@ -52,7 +52,7 @@ class StreamRunner:
         return self._start(name, rows.writeStream.foreachBatch(short_lived_scratch()(write)))
 
     def keep_current(self, totals: DataFrame, spec: TableSpec) -> StreamingQuery:
-        """Upsert the aggregates that each batch changes. A repeated batch writes the same totals."""
+        """Upsert the aggregates that each batch changes. A repeat writes the same totals."""
         table = self.store.table(spec)
         writer = totals.writeStream.outputMode("update")
         return self._start(spec.name, writer.foreachBatch(lambda batch, _: table.upsert(batch)))

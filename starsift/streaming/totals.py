@@ -116,7 +116,8 @@ def current_ratings(store: Store) -> DataFrame:
     return (
         store.read(RATING_TOTALS)
         .where(F.col("n_reviews") > 0)
-        .select("business_id", "n_reviews", F.try_divide("star_sum", "n_reviews").alias("avg_stars"))
+        .withColumn("avg_stars", F.try_divide("star_sum", "n_reviews"))
+        .drop("star_sum")
     )
 
 

@@ -15,8 +15,8 @@ import pyarrow.parquet as pq
 from starsift.plans.dataset import SCHEMAS
 from tests.support import arrow_table
 
-PLAIN_WORDS = "pizza Pizza pizzas was were good better the The it's don't soup, 42 tasty slow".split()
-GUSHING_WORDS = "amazing BEST ever!!! trust me".split()
+PLAIN_WORDS = "pizza Pizza pizzas was were good better the The it's don't soup, 42 tasty slow"
+GUSHING_WORDS = "amazing BEST ever!!! trust me"
 ODD_TEXTS = [
     None,
     "",
@@ -26,7 +26,7 @@ ODD_TEXTS = [
     '"',
     ' "quoted", back\\slash\\ ',
     "line\nbreak\r\nand\rreturn\x0bor\x0cfeed",
-    "Café crème 🍕 ビア",
+    "Café\xa0crème 🍕 ビア",
     ",,, ,",
 ]
 
@@ -131,7 +131,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "county_income": [
             (None, "", area, "a", '"', None, "", income, "x") for area, income in COUNTY_INCOME
         ],
-        "zip_codes": [(code, "1", None, "A, B", state, county) for code, state, county in ZIP_CODES],
+        "zip_codes": [(code, "1", None, "A, B", *area) for code, *area in ZIP_CODES],
         "lemma_lines": _numbered(rng, LEMMA_LINES),
         "stop_words": [("the",), ("THE",), ("Be",), ("it's",), ("me",)],
     }
@@ -146,12 +146,13 @@ def _mostly(rng: random.Random, usual, *odd):
 
 
 def _text(rng: random.Random, gushing: bool = False) -> str:
-    words = PLAIN_WORDS + GUSHING_WORDS * (8 if gushing else 1)
+    words = PLAIN_WORDS.split() + GUSHING_WORDS.split() * (8 if gushing else 1)
     return " ".join(rng.choices(words, k=rng.randint(1, 12)) + [f"rare{rng.randrange(500)}"])
 
 
 def _businesses(rng: random.Random) -> list[tuple]:
-    prices = [None, *({"restaurantspricerange2": p} for p in (None, "None", "2.5", " 2 ", "-1", "3"))]
+    raw_prices = (None, "None", "2.5", " 2 ", "-1", "3")
+    prices = [None, *({"restaurantspricerange2": price} for price in raw_prices)]
     rows = [("b0", "Busy", "Raleigh", "NC", "27601", 1.0, 2.0, 4.0, 20, 1, "Restaurants", None)]
     for business_id in _BUSINESS_IDS[1:]:
         tags = rng.choice(["Pizza, Restaurants", "Restaurant Supplies", "Thai,,Thai , Restaurants"])
@@ -237,7 +238,8 @@ def _feed(rng: random.Random) -> list[tuple]:
         }
         line = json.dumps({name: value for name, value in fields.items() if rng.random() > 0.03})
         # These hours span the night on which North American clocks skip 02:00.
-        arrived_at = datetime(2018, 3, rng.choice([11] * 6 + [*range(2, 12)]), rng.randint(1, 3), 30)
+        arrival_day = rng.choice([11] * 6 + [*range(2, 12)])
+        arrived_at = datetime(2018, 3, arrival_day, rng.randint(1, 3), 30)
         rows.append((line_id, arrived_at, kind, _mostly(rng, line, f" {line}\t", *BROKEN_LINES)))
     late = datetime(2018, 3, 12, 23, 59, 59)
     return rows + [(1000 + n, late, "review", line) for n, line in enumerate(BROKEN_LINES)]

@@ -126,4 +126,4 @@ def _same(got, wanted) -> bool:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(v is not None, round(v, 6) if isinstance(v, float) else v) for v in row]

@@ -98,7 +98,8 @@ def test_scores_follow_from_training_frequencies_and_coefficients(spark, data, m
     intercept, *weights = coefficients(model)
     expected = []
     for example in examples:
-        margin = intercept + sum(weights[i] * idf.get(i, 0) for i in map(bucket.get, example.tokens))
+        indices = map(bucket.get, example.tokens)
+        margin = intercept + sum(weights[i] * idf.get(i, 0) for i in indices)
         p_genuine = float(1 / (1 + np.exp(-margin)))
         verdict = float(p_genuine > 0.5)
         expected.append((example.user_id, example.label, example.is_test, p_genuine, verdict))

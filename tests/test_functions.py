@@ -67,7 +67,7 @@ def test_hand_picked_values(spark, function):
 
 def test_line_breaks_can_separate_words(spark):
     words = text.tokenize_words("value", lowercase=False, keep_breaks=True)
-    assert evaluate(spark, words, ["Go\nnow\tor never"]) == [["Go", "now", "ornever"]]
+    assert evaluate(spark, words, ["Go\nnow\tor\xa0never"]) == [["Go", "now", "ornever"]]
 
 
 def test_income_bands_go_down_for_negative_incomes_too(spark):

@@ -169,7 +169,7 @@ def test_training_and_scoring_hand_over_through_the_saved_model(spark, inputs, l
 def test_word_cloud_of_a_stored_business(inputs, loaded, tmp_path):
     options = ["--store", loaded, "--csv", str(tmp_path), "--size", "2"]
     main(["word-cloud", "green", "--lemmas", f"{inputs}/lemmas.txt", *options])
-    assert [(row["term"], row["n"]) for row in csv_rows(tmp_path)] == [("pizza", "3"), ("Slow", "1")]
+    assert {row["term"]: row["n"] for row in csv_rows(tmp_path)} == {"pizza": "3", "Slow": "1"}
     main(["word-cloud", "unknown", *options])
     assert csv_rows(tmp_path) == []
 

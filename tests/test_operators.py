@@ -130,7 +130,7 @@ def rings_by_brute_force(posts):
             neighbours[other].append(one)
     ring_of = smallest_reachable(neighbours)
     sizes = Counter(ring_of.values())
-    return sorted((user, ring, sizes[ring], len(neighbours[user])) for user, ring in ring_of.items())
+    return sorted((u, ring, sizes[ring], len(neighbours[u])) for u, ring in ring_of.items())
 
 
 def test_rings_match_brute_force_from_sparse_to_dense(spark):

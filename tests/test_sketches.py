@@ -38,7 +38,8 @@ def data_dir(spark, reviews, tmp_path_factory):
         (name, None, None, state, None, None, None, None, None, is_open, "Restaurants", None)
         for name, state, is_open in [("nc", "NC", 1), ("wi", "WI", 1), ("closed", "NC", 0)]
     ]
-    tables = {"reviews": reviews + reviews[:9000], "businesses": businesses, "stop_words": [("The",)]}
+    repeated = reviews + reviews[:9000]
+    tables = {"reviews": repeated, "businesses": businesses, "stop_words": [("The",)]}
     return write_dataset(tmp_path_factory.mktemp("sketches"), tables)
 
 

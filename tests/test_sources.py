@@ -37,11 +37,11 @@ def test_each_rejected_line_gets_its_reason(spark):
         '{"review_id": true}': "no_id",
         '{"nested": {"review_id": "r"}}': "no_id",
     }
-    judged = inspect_lines(review_feed(spark, reasons))
-    assert dict(judged.select("line", "reason").collect()) == reasons
+    inspected = inspect_lines(review_feed(spark, reasons))
+    assert dict(inspected.select("line", "reason").collect()) == reasons
 
 
-def test_damaged_lines_are_judged_like_a_strict_parser_does(spark):
+def test_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
     def refuse(constant):
         raise ValueError(constant)
 
@@ -88,9 +88,9 @@ def test_corpus_lines_keep_their_good_fields(spark):
         (2, 7, None, 5.0, None, None, False),
         (3, None, None, None, None, None, False),
     ]
-    texts = lines_frame(spark, ["7 12 2014-10-11 Great \t food here ", "7 12", " "])
+    texts = lines_frame(spark, ["7 12 2014-10-11 Great \t food\xa0here ", "7 12", " "])
     assert rows_of(parse_content_lines(texts)) == [
-        (1, 7, "12", date(2014, 10, 11), "Great food here", True),
+        (1, 7, "12", date(2014, 10, 11), "Great food\xa0here", True),
         (2, 7, "12", None, "", False),
         (3, None, None, None, "", False),
     ]
@@ -140,10 +140,10 @@ def test_line_ids_follow_the_file_however_it_is_split(spark, tmp_path):
 
 def test_csv_keeps_every_text_exactly(spark, tmp_path):
     rng = random.Random(2)
-    alphabet = ",\"\\\t\r\n aN#'é😀\x00\x1a\x85 ﻿"
+    alphabet = ",\"\\\t\r\n aN#'é😀\x00\x1a\x85\u2028\ufeff"
     texts = [None, "", "NULL", "\\N", "x" * 100_000, *alphabet]
     texts += ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(5000)]
-    rows = frame(spark, "first string, n int, last string", [(t, n, t) for n, t in enumerate(texts)])
+    rows = frame(spark, "a string, n int, z string", [(t, n, t) for n, t in enumerate(texts)])
     write_csv(rows, str(tmp_path))
     assert rows_of(read_csv(spark, str(tmp_path), rows.schema)) == rows_of(rows)
 

@@ -130,7 +130,8 @@ def test_a_job_with_an_interval_keeps_running(inbox, store):
     query = ingest.start_feed_health(runner, inbox.stream("feed_lines"))
     try:
         for line_id, day in enumerate(["2018-07-02", "2018-07-03"]):
-            inbox.add_reviews_to_feed((line_id, "2018-07-10 09:59", {"review_id": "r", "date": day}))
+            line = {"review_id": "r", "date": day}
+            inbox.add_reviews_to_feed((line_id, "2018-07-10 09:59", line))
             query.processAllAvailable()
             hour = (datetime(2018, 7, 10, 9), "review", line_id + 1, 0, 1)
             assert rows_of(store.read(ingest.FEED_HEALTH)) == [hour]
@@ -146,7 +147,13 @@ def test_a_stream_can_be_run_from_the_command_line(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("auc", "live_auc", "accepted"),
-    [(None, None, False), (0.55, None, False), (0.7, None, True), (0.895, 0.9, True), (0.8, 0.9, False)],
+    [
+        (None, None, False),
+        (0.55, None, False),
+        (0.7, None, True),
+        (0.895, 0.9, True),
+        (0.8, 0.9, False),
+    ],
 )
 def test_the_holdout_check(auc, live_auc, accepted):
     assert refresh.DEFAULT_POLICY.accepts(auc, live_auc) is accepted
@@ -182,7 +189,7 @@ def test_live_scoring_switches_only_to_versions_that_pass(inbox, runner, store):
     finally:
         scoring.stop()
     history = refresh.version_history(store)
-    assert rows_of(history.select("version", "n_examples", "promoted", "n_scored", "n_flagged")) == [
+    assert rows_of(history.drop("n_holdout", "auc", "live_auc")) == [
         (0, 90, False, 0, 0),
         (1, 390, True, 1, 0),
         (2, 890, True, 1, 1),
