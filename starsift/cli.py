@@ -18,7 +18,7 @@ from starsift.operators.restaurants import as_dump_columns
 from starsift.operators.terms import CLOUD_SIZE, Lexicon
 from starsift.plans.catalog import PLANS
 from starsift.plans.dataset import Dataset
-from starsift.reports.words import word_cloud
+from starsift.reports.words import word_clouds
 from starsift.scratch import materialize
 from starsift.session import build_session
 from starsift.sources.corpus import read_labels, read_texts
@@ -26,7 +26,7 @@ from starsift.sources.dumps import SIGNUP_FIELD, read_lines
 from starsift.sources.exports import publish, write_csv
 from starsift.sources.lemmas import english_stop_words, lemma_dictionary
 from starsift.sources.store import Store
-from starsift.sources.tables import CORE_TABLES, REVIEW
+from starsift.sources.tables import REVIEW
 from starsift.streaming import classification, ingest, refresh, totals
 from starsift.streaming.runner import StreamRunner
 
@@ -98,9 +98,14 @@ def _mirror(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Compact the four tables, and list the folders that are no longer needed."""
-    for table in map(Store(spark, args.store).table, CORE_TABLES):
+    """Merge the upserts of each table into one folder. No other job may be writing."""
+    for table in Store(spark, args.store).tables():
         table.compact()
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table needs any more, for a retention job to delete."""
+    for table in Store(spark, args.store).tables():
         for path in table.superseded():
             print(path)
 
@@ -131,7 +136,7 @@ def _dashboards(spark: SparkSession, args: Namespace) -> None:
 
 
 def _word_cloud(spark: SparkSession, args: Namespace) -> None:
-    """Find the most frequent terms in the stored reviews of one business."""
+    """Find the most frequent terms in the stored reviews of some businesses, or of each."""
     dictionary = lemma_dictionary(read_lines(spark, args.lemmas)) if args.lemmas else None
     if args.stop_words:
         stop_words = read_lines(spark, args.stop_words).select(F.trim("line").alias("word"))
@@ -139,7 +144,7 @@ def _word_cloud(spark: SparkSession, args: Namespace) -> None:
         stop_words = english_stop_words(spark)
     lexicon = Lexicon(dictionary, stop_words, args.lowercase, args.keep_breaks)
     reviews = as_dump_columns(Store(spark, args.store).read(REVIEW))
-    _deliver(word_cloud(reviews, lexicon, args.business_id, args.size), args)
+    _deliver(word_clouds(reviews, lexicon, args.business_ids or None, args.size), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -179,8 +184,8 @@ def _build_parser() -> ArgumentParser:
     store.add_argument("--store", default="store", help="folder of the keyed tables (%(default)s)")
     output = ArgumentParser(add_help=False)
     formats = output.add_mutually_exclusive_group()
-    formats.add_argument("--parquet", metavar="DIR", help="write the result here, as Parquet")
-    formats.add_argument("--csv", metavar="DIR", help="write the result here, as CSV")
+    formats.add_argument("--parquet", metavar="DIR", help="write to this new Parquet folder")
+    formats.add_argument("--csv", metavar="DIR", help="write to this new CSV folder")
 
     def command(name: str, run: Callable, *parents: ArgumentParser, epilog: str = "") -> Callable:
         subparser = commands.add_parser(
@@ -209,6 +214,7 @@ def _build_parser() -> ArgumentParser:
     add("--max-steps", type=int, help="stop after this many steps of seven days")
 
     command("compact", _compact, store)
+    command("superseded", _superseded, store)
 
     add = command("train", _train)
     add("model", help="folder in which to save the model")
@@ -227,10 +233,10 @@ def _build_parser() -> ArgumentParser:
 
     add = command("dashboards", _dashboards, store)
     add("model", help="folder of the saved model")
-    add("output", help="folder for the Parquet tables")
+    add("output", help="new folder for the Parquet tables")
 
     add = command("word-cloud", _word_cloud, store, output)
-    add("business_id", help="put -- before an id that starts with a dash")
+    add("business_ids", nargs="*", help="put -- before an id that starts with a dash")
     add("--lemmas", help="lemma dictionary file; without it words stay as they are")
     add("--stop-words", help="file with a word per line; by default Spark's English list")
     add("--size", type=int, default=CLOUD_SIZE)

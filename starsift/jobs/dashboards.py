@@ -13,7 +13,7 @@ from starsift.sources.tables import BUSINESS, INCOME, REVIEW, USER
 
 
 def publish_dashboards(store: Store, model_path: str, folder: str) -> None:
-    """Score the stored reviews once, keep the verdicts, and write each table under ``folder``."""
+    """Score the stored reviews once, keep the verdicts, and write tables to a new ``folder``."""
     reviews, restaurants = store.read(REVIEW), store.read(BUSINESS)
     store_predictions(store, load_model(model_path), as_dump_columns(reviews))
     scored = attach_predictions(reviews, store)

@@ -5,25 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starsift.operators.reviews import distinct_reviews
-from starsift.operators.terms import CLOUD_SIZE, Lexicon, term_counts, top_terms
+from starsift.operators.terms import CLOUD_SIZE, Lexicon
+from starsift.reports.words import word_clouds
 from starsift.sources.exports import publish, read_csv, write_csv
 
 
 def export_reviews(reviews: DataFrame, path: str) -> DataFrame:
-    """Each review once, untouched, as CSV that ascends by ``review_id`` within and across files."""
+    """Each review once, untouched, as CSV that ascends by ``review_id`` within and across files.
+
+    A rerun replaces the earlier export.
+    """
     ordered = distinct_reviews(reviews).orderBy("review_id")
-    write_csv(ordered, path)
+    write_csv(ordered, path, replace=True)
     return read_csv(reviews.sparkSession, path, ordered.schema)
 
 
 def publish_review_facts(facts: DataFrame, path: str) -> DataFrame:
-    """The wide review table with a folder per state, in even files however large one state is."""
-    return publish(facts.hint("rebalance", "state"), path, partition_by="state")
+    """The wide review table with a folder per state, in even files however large one state is.
+
+    A rerun replaces the earlier table.
+    """
+    return publish(facts.hint("rebalance", "state"), path, partition_by="state", replace=True)
 
 
 def publish_word_profiles(
     reviews: DataFrame, lexicon: Lexicon, path: str, k: int = CLOUD_SIZE
 ) -> DataFrame:
     """Every business's top terms, sorted by business so that a lookup skips most of the data."""
-    counts = term_counts(distinct_reviews(reviews, "business_id", "text"), lexicon)
-    return publish(top_terms(counts, k).sortWithinPartitions("business_id", "rank"), path)
+    profiles = word_clouds(reviews, lexicon, k=k)
+    return publish(profiles.sortWithinPartitions("business_id", "rank"), path)

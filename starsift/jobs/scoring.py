@@ -24,13 +24,13 @@ PREDICTION = TableSpec(
 def export_scored_reviews(store: Store, model_path: str, export_path: str) -> DataFrame:
     """Export every stored review, cleaned and with its ``prediction``, as CSV in key order.
 
-    Returns the export as read back.
+    It replaces an earlier export, and is returned as read back.
     """
     # Sorting samples its input first, so it goes before the scoring, which would else run twice.
     reviews = store.read(REVIEW).orderBy("review_id")
     scored = score_reviews(load_model(model_path), reviews, "review")
     export = scored.withColumn("review", clean_text("review")).drop("p_genuine")
-    write_csv(export, export_path)
+    write_csv(export, export_path, replace=True)
     return read_csv(store.spark, export_path, export.schema)
 
 

@@ -13,7 +13,7 @@ from starsift.operators import classifier
 from starsift.operators.classifier import DEFAULT_SETTINGS, Settings
 from starsift.operators.evaluation import cross_validate
 from starsift.operators.examples import mark_holdout
-from starsift.scratch import materialize
+from starsift.scratch import cached, materialize
 
 # Listed from the simplest on, since the first of equally good settings wins.
 DEFAULT_GRID = tuple(Settings(reg, weight) for reg in (0.0, 0.1) for weight in (1, 4))
@@ -42,11 +42,11 @@ def tune_and_save(
 ) -> DataFrame:
     """Cross-validate ``grid``, save the best setting refitted on all examples, and report."""
     spark = examples.sparkSession
-    with classifier.hashed_examples(examples) as hashed:
+    with cached(classifier.hashed_examples(examples)) as hashed:
         n_examples = hashed.count()
         areas = cross_validate(hashed, grid)
         best = max(grid, key=lambda settings: areas[settings] or 0.0)
-        model = classifier.complete_model(classifier.fit_hashed(hashed, best))
+        model = classifier.complete_model(classifier.TrainingSet(hashed).fit(best))
     classifier.save_model(spark, model, model_path)
     report = {
         "reg": pa.array([settings.reg for settings in grid], pa.float64()),

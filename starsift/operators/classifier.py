@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 import math
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -23,7 +22,7 @@ from starsift.functions.text import tokenize_sql
 from starsift.operators.examples import DECEPTIVE_WEIGHT
 from starsift.operators.features import MIN_DOC_FREQ, N_BUCKETS
 from starsift.operators.rows import with_column_once
-from starsift.scratch import cached
+from starsift.scratch import cached, checkpoint
 from starsift.sources.exports import refuse_foreign_files
 
 logger = logging.getLogger(__name__)
@@ -50,8 +49,9 @@ DEFAULT_SETTINGS = Settings()
 
 def train_classifier(examples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> PipelineModel:
     """Fit a model on all ``examples``: a ``review`` and its ``label`` per ``user_id``."""
-    with hashed_examples(examples) as hashed:
-        return complete_model(fit_hashed(hashed, settings))
+    with cached(hashed_examples(examples)) as hashed:
+        training_set = TrainingSet(hashed)
+    return complete_model(training_set.fit(settings))
 
 
 def score_reviews(model: PipelineModel, reviews: DataFrame, text: str) -> DataFrame:
@@ -70,11 +70,11 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def cached_for_solver(examples: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Keep examples cached inside a ``with`` block, laid out by ``user_id``.
+def arrange_for_solver(examples: DataFrame) -> DataFrame:
+    """Partition and sort examples by ``user_id``, in as many partitions as their number warrants.
 
-    The fixed layout fixes the order of floating-point sums, so a refit gives the same model
-    however the input happened to be ordered.
+    The fixed layout fixes the order of floating-point sums within each task, so a refit gives the
+    same model however the input happened to be ordered.
     """
     n_examples = examples.count()
     cores = examples.sparkSession.sparkContext.defaultParallelism
@@ -83,41 +83,49 @@ def cached_for_solver(examples: DataFrame) -> AbstractContextManager[DataFrame]:
         math.ceil(n_examples / _MOST_EXAMPLES_PER_TASK),
         1,
     )
-    return cached(examples.repartition(n_partitions, "user_id").sortWithinPartitions("user_id"))
+    return examples.repartition(n_partitions, "user_id").sortWithinPartitions("user_id")
 
 
-def hashed_examples(examples: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Replace ``review`` by its bucket counts, cached so that several fits can share them."""
+def hashed_examples(examples: DataFrame) -> DataFrame:
+    """The examples with bucket counts in place of ``review``, arranged for the solver."""
     hashed = _hashing().transform(examples.withColumnRenamed("review", MODEL_INPUT))
-    return cached_for_solver(hashed.select("user_id", "label", "_counts"))
-
-
-def fit_hashed(hashed: DataFrame, settings: Settings) -> PipelineModel:
-    """Fit feature weights and coefficients on rows of :func:`hashed_examples`."""
-    if hashed.isEmpty():
-        logger.warning("there are no training examples, so the model will flag nothing")
-        blank = hashed.sparkSession.range(1).select(
-            F.lit("").alias(MODEL_INPUT), F.lit(GENUINE).alias("label")
-        )
-        hashed = _hashing().transform(blank)
-    weight = F.when(is_deceptive(), float(settings.deceptive_weight)).otherwise(1.0)
-    idf = IDF(inputCol="_counts", outputCol="_features", minDocFreq=MIN_DOC_FREQ).fit(hashed)
-    regression = LogisticRegression(
-        family="binomial",
-        featuresCol="_features",
-        weightCol="_weight",
-        rawPredictionCol="_margin",
-        probabilityCol="_probability",
-        predictionCol="_class",
-        regParam=settings.reg,
-        elasticNetParam=settings.elastic_net,
-        maxIter=settings.max_iterations,
-    )
-    return PipelineModel([idf, regression.fit(idf.transform(hashed).withColumn("_weight", weight))])
+    return arrange_for_solver(hashed.select("user_id", "label", "_counts"))
+
+
+class TrainingSet:
+    """Hashed examples weighted by their own document frequencies, ready for any number of fits."""
+
+    def __init__(self, hashed: DataFrame):
+        if hashed.isEmpty():
+            logger.warning("there are no training examples, so the model will flag nothing")
+            blank = hashed.sparkSession.range(1).select(
+                F.lit("").alias(MODEL_INPUT), F.lit(GENUINE).alias("label")
+            )
+            hashed = _hashing().transform(blank)
+        idf = IDF(inputCol="_counts", outputCol="_features", minDocFreq=MIN_DOC_FREQ)
+        self._idf = idf.fit(hashed)
+        # The solver ships its input's lineage with every step, and replays it for a lost executor.
+        self._features = checkpoint(self._idf.transform(hashed).select("label", "_features"))
+
+    def fit(self, settings: Settings) -> PipelineModel:
+        """A model that scores hashed rows."""
+        weight = F.when(is_deceptive(), float(settings.deceptive_weight)).otherwise(1.0)
+        regression = LogisticRegression(
+            family="binomial",
+            featuresCol="_features",
+            weightCol="_weight",
+            rawPredictionCol="_margin",
+            probabilityCol="_probability",
+            predictionCol="_class",
+            regParam=settings.reg,
+            elasticNetParam=settings.elastic_net,
+            maxIter=settings.max_iterations,
+        ).fit(self._features.withColumn("_weight", weight))
+        return PipelineModel([self._idf, regression])
 
 
 def complete_model(fitted: PipelineModel) -> PipelineModel:
-    """Put the cleaning and hashing stages before the result of :func:`fit_hashed`."""
+    """Put the cleaning and hashing stages before the result of :meth:`TrainingSet.fit`."""
     return PipelineModel([*_hashing().stages, *fitted.stages])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_deceptive, is_genuine, stable_draw
-from starsift.operators.classifier import Settings, apply_model, fit_hashed
+from starsift.operators.classifier import Settings, TrainingSet, apply_model
 from starsift.operators.examples import SEED
 from starsift.session import run_together
 
@@ -85,15 +85,21 @@ def cross_validate(
     Feature weights are refitted for every fold. A fold counts only if both of its sides hold both
     classes; with no such fold the mean is None.
     """
+    spark = hashed.sparkSession
     fold_of = F.floor(stable_draw("user_id", seed) * n_folds)
-    splits = [(hashed.where(fold_of != k), hashed.where(fold_of == k)) for k in range(n_folds)]
-    usable = [split for split in splits if all(map(has_both_classes, split))]
 
-    def fold_area(settings: Settings, train: DataFrame, test: DataFrame) -> float | None:
-        return roc_area(apply_model(fit_hashed(train, settings), test))
+    def prepare(fold: int) -> tuple[TrainingSet, DataFrame] | None:
+        train, test = hashed.where(fold_of != fold), hashed.where(fold_of == fold)
+        usable = has_both_classes(train) and has_both_classes(test)
+        return (TrainingSet(train), test) if usable else None
 
-    if not usable:
+    def fold_area(settings: Settings, train: TrainingSet, test: DataFrame) -> float | None:
+        return roc_area(apply_model(train.fit(settings), test))
+
+    prepared = run_together(spark, (partial(prepare, fold) for fold in range(n_folds)))
+    splits = [split for split in prepared if split]
+    if not splits:
         return dict.fromkeys(grid)
-    trials = (partial(fold_area, settings, *split) for settings in grid for split in usable)
-    areas = batched(run_together(hashed.sparkSession, trials), len(usable))
+    trials = (partial(fold_area, settings, *split) for settings in grid for split in splits)
+    areas = batched(run_together(spark, trials), len(splits))
     return dict(zip(grid, map(fmean, areas), strict=True))

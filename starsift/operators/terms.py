@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.text import tokenize_words
 from starsift.operators.joins import lookup_join
 from starsift.operators.ranking import top_per_group
+from starsift.operators.rows import with_column_once
 
 CLOUD_SIZE = 100
 
@@ -81,7 +82,12 @@ def lemma_sequences(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     marked = mark_stop_words(lemmatize(placed, lexicon.dictionary), lexicon.stop_words, "term")
     kept = F.when(~F.col("is_stop"), F.col("term")).alias("kept")
     entry = F.when(F.col("word").isNotNull(), F.struct("position", "word", "term", kept))
-    ordered = marked.groupBy("review_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    # Built apart from the aggregate, which would interpret the expression instead of compiling it.
+    ordered = (
+        with_column_once(marked, "entry", entry)
+        .groupBy("review_id")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    )
     return ordered.select(
         "review_id",
         F.col("entries.word").alias("words"),

@@ -46,7 +46,8 @@ def stream_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's monthly star distribution, despite late and repeated reviews."""
     data = Dataset(spark, data_dir)
-    store = _backfill(totals.start_monthly_ratings, data["reviews"], restaurants=data.restaurants)
+    ratings = data["reviews"].drop("text", "user_id")
+    store = _backfill(totals.start_monthly_ratings, ratings, restaurants=data.restaurants)
     return store.read(totals.MONTHLY_RATINGS)
 
 

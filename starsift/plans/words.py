@@ -19,9 +19,8 @@ def business_word_cloud(
 ) -> DataFrame:
     """The 100 most frequent terms, case kept, of one business: by default the most reviewed."""
     data = Dataset(spark, data_dir)
-    if business_id is None:
-        business_id = _most_reviewed(data["reviews"])
-    return words.word_cloud(data["reviews"], data.lexicon(lowercase=False), business_id)
+    chosen = _most_reviewed(data["reviews"]) if business_id is None else [business_id]
+    return words.word_clouds(data["reviews"], data.lexicon(lowercase=False), chosen)
 
 
 def all_word_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def lemma_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.unknown_words(data["reviews"], known, data["stop_words"])
 
 
-def _most_reviewed(reviews: DataFrame) -> str | None:
-    """Fetched as a value, so that the filter on it reaches the scan of the texts."""
+def _most_reviewed(reviews: DataFrame) -> list[str]:
+    """The busiest business, if any, as a value so that the filter on it reaches the scan."""
     counts = distinct_reviews(reviews, "business_id").groupBy("business_id").count()
-    return counts.agg(F.min_by("business_id", F.struct(-F.col("count"), "business_id"))).first()[0]
+    return [row.business_id for row in counts.orderBy(F.desc("count"), "business_id").take(1)]

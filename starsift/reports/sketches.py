@@ -16,8 +16,11 @@ from starsift.operators.terms import remove_stop_words
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 kB.
 _REGISTER_BITS = 14
 
-# With this many counters, a word's count is off by less than 1/4,000 of all occurrences.
-_WORD_COUNTERS = 10_000
+# At the default share that makes 10,000 counters, and a count is off by under 1/4,000 of the total.
+_COUNTERS_PER_CANDIDATE = 25
+
+# Word summaries are large, so those of all tasks are first merged in this many places per rating.
+_MERGERS = 256
 
 # A quantile's position is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
@@ -30,12 +33,16 @@ def frequent_words(reviews: DataFrame, stop_words: DataFrame, share: float = 0.0
     """
     words = rated_reviews(reviews).select("stars", F.explode(tokenize_words("text")).alias("word"))
     n_candidates = math.ceil(2 / share)
-    counters = max(_WORD_COUNTERS, 25 * n_candidates)
-    top = F.call_function("approx_top_k", F.col("word"), F.lit(n_candidates), F.lit(counters))
+    counters = _COUNTERS_PER_CANDIDATE * n_candidates
+    summary = F.expr(f"approx_top_k_accumulate(word, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary), {n_candidates})")
     return (
         remove_stop_words(words, stop_words, "word")
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("stars", "merger")
+        .agg(summary.alias("summary"), F.count("*").alias("n"))
         .groupBy("stars")
-        .agg(top.alias("top"), F.count("*").alias("total"))
+        .agg(top.alias("top"), F.sum("n").alias("total"))
         .select("stars", F.inline("top").alias("word", "n_estimate"), "total")
         .where(F.col("n_estimate") >= 0.75 * share * F.col("total"))
     )

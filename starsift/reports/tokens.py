@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import GENUINE, is_deceptive, is_genuine
 from starsift.functions.ratings import pooled_mean
 from starsift.functions.text import tokenize
-from starsift.operators.classifier import cached_for_solver
+from starsift.operators.classifier import arrange_for_solver
 from starsift.operators.evaluation import has_both_classes
 from starsift.operators.features import MIN_DOC_FREQ
 from starsift.operators.joins import vocabulary_join
 from starsift.operators.reviews import distinct_reviews
-from starsift.scratch import cached
+from starsift.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -85,28 +85,29 @@ def _fit_weights(examples: DataFrame, penalty: float, min_doc_freq: int) -> pa.T
     schema = pa.schema({"token": pa.string(), "weight": pa.float64()})
     if not has_both_classes(examples):
         return schema.empty_table()
-    with cached(examples.select("user_id", "label", tokenize("review").alias("tokens"))) as texts:
-        presence = CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            minDF=min_doc_freq,
-            vocabSize=_WHOLE_VOCABULARY,
-            binary=True,
-        ).fit(texts)
-        vocabulary = presence.vocabulary
-        if not vocabulary:
-            return schema.empty_table()
-        rows = presence.transform(texts).drop("tokens").withColumn("weight", F.lit(1.0))
-        # MLlib halves its penalty, so the strength is doubled.
-        regression = LogisticRegression(
-            regParam=2 * penalty,
-            standardization=False,
-            weightCol="weight",
-            tol=1e-14,
-            maxIter=_MAX_SOLVER_STEPS,
-        )
-        with cached_for_solver(rows.unionByName(_ballast(texts, len(vocabulary)))) as weighted:
-            model = regression.fit(weighted)
+    texts = examples.select("user_id", "label", tokenize("review").alias("tokens"))
+    presence = CountVectorizer(
+        inputCol="tokens",
+        outputCol="features",
+        minDF=min_doc_freq,
+        vocabSize=_WHOLE_VOCABULARY,
+        binary=True,
+    ).fit(texts)
+    vocabulary = presence.vocabulary
+    if not vocabulary:
+        return schema.empty_table()
+    # The column's metadata has an entry per token, and would travel with every task.
+    rows = presence.transform(texts).withMetadata("features", {})
+    rows = rows.select("user_id", "label", "features", F.lit(1.0).alias("weight"))
+    rows = checkpoint(arrange_for_solver(rows.unionByName(_ballast(examples, len(vocabulary)))))
+    # MLlib halves its penalty, so the strength is doubled.
+    model = LogisticRegression(
+        regParam=2 * penalty,
+        standardization=False,
+        weightCol="weight",
+        tol=1e-14,
+        maxIter=_MAX_SOLVER_STEPS,
+    ).fit(rows)
     if model.summary.totalIterations >= _MAX_SOLVER_STEPS:
         logger.warning("token weights did not converge in %d steps", _MAX_SOLVER_STEPS)
     return pa.table([vocabulary, model.coefficients.toArray()], schema=schema)

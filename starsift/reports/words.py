@@ -14,12 +14,16 @@ from starsift.operators.terms import CLOUD_SIZE, Lexicon, review_terms, term_cou
 from starsift.scratch import materialize
 
 
-def word_cloud(
-    reviews: DataFrame, lexicon: Lexicon, business_id: str | None, k: int = CLOUD_SIZE
+def word_clouds(
+    reviews: DataFrame, lexicon: Lexicon, business_ids: list[str] | None = None, k: int = CLOUD_SIZE
 ) -> DataFrame:
-    """The ``k`` most frequent terms of one business, with weights. An unknown id gives no rows."""
-    own = distinct_reviews(reviews.where(F.col("business_id") == business_id), "text")
-    return top_terms(term_counts(own, lexicon), k)
+    """The ``k`` most frequent terms of the given businesses, or of all, with drawing weights.
+
+    An unknown id gives no rows.
+    """
+    if business_ids is not None:
+        reviews = reviews.where(F.col("business_id").isin(business_ids))
+    return top_terms(term_counts(distinct_reviews(reviews, "business_id", "text"), lexicon), k)
 
 
 def concat_reviews(reviews: DataFrame, piece_size: int = 200, separator: str = ", ") -> DataFrame:

@@ -1,23 +1,23 @@
-"""Outputs for other tools. A rerun replaces the earlier output at the same path."""
+"""Outputs for other tools. Writing to a path that is in use fails, unless told to ``replace``."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.folders import Folder
 from starsift.sources.dumps import CSV_DIALECT, csv_reader
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
     """Write a CSV folder in the order of ``rows``, with a header in every file.
 
     Null is an empty field and empty text is ``""``, so no text can be mistaken for null.
     """
-    refuse_foreign_files(rows.sparkSession, path, own=r"part-.*\.csv")
-    rows.write.options(**CSV_DIALECT).mode("overwrite").csv(path, header=True, lineSep="\n")
+    writer = _replacing(rows, path, own=r"part-.*\.csv") if replace else rows.write
+    writer.options(**CSV_DIALECT).csv(path, header=True, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -25,16 +25,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return csv_reader(spark).schema(schema).load(path, header=True, lineSep="\n")
 
 
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, partition_by: str | None = None, replace: bool = False
+) -> DataFrame:
     """Write a Parquet table, with a folder per value of ``partition_by``, and return it."""
-    spark = rows.sparkSession
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
     own = f"{partition_by}=.*" if partition_by else r"part-.*\.parquet"
-    refuse_foreign_files(spark, path, own)
-    writer.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    writer = _replacing(rows, path, own) if replace else rows.write
+    writer.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def refuse_foreign_files(spark: SparkSession, path: str, own: str) -> None:
@@ -46,3 +44,8 @@ def refuse_foreign_files(spark: SparkSession, path: str, own: str) -> None:
     foreign = [name for name in Folder(spark, path).names() if not expected.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]!r}")
+
+
+def _replacing(rows: DataFrame, path: str, own: str) -> DataFrameWriter:
+    refuse_foreign_files(rows.sparkSession, path, own)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

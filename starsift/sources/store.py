@@ -7,9 +7,10 @@ place. Reading lets later folders override earlier ones by key. A table takes on
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ MAX_COMMITS = 12
 # Compaction leaves the oldest folder alone until the later ones reach this share of its size.
 REWRITE_SHARE = 0.25
 
-_DEFINITION_FILE = "_definition"
+_DEFINITION_FILE = "_definition.json"
 _COMMIT_NAME = re.compile(r"(?P<number>\d+)_(?P<oldest>\d+)(?:_(?P<progress>[\w-]+))?")
 
 
@@ -45,6 +46,12 @@ class TableSpec:
     additive: bool = False
     sort_by: tuple[str, ...] = ()
 
+    @classmethod
+    def stored_in(cls, folder: Folder) -> TableSpec:
+        """The spec with which the table in ``folder`` was created."""
+        fields = json.loads(folder.read_note(_DEFINITION_FILE)).items()
+        return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in fields})
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -75,6 +82,12 @@ class Store:
         """Open a table, creating it and the store if absent. Existing rows are kept."""
         return KeyedTable(self._folder / spec.name, spec)
 
+    def tables(self) -> list[KeyedTable]:
+        """Every table that has been created in this store."""
+        folders = (self._folder / name for name in self._folder.names())
+        defined = (folder for folder in folders if (folder / _DEFINITION_FILE).exists())
+        return [KeyedTable(folder, TableSpec.stored_in(folder)) for folder in defined]
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table that must already exist."""
         if not (self._folder / spec.name).exists():
@@ -90,11 +103,10 @@ class KeyedTable:
         self._folder = folder
         self._key = list(spec.key)
         self._schema = StructType.fromDDL(spec.columns)
-        definition = f"{self._schema.simpleString()} keyed by {', '.join(spec.key)}"
         if not (folder / _DEFINITION_FILE).exists():
-            folder.make().write_note(_DEFINITION_FILE, definition)
-        elif (found := folder.read_note(_DEFINITION_FILE)) != definition:
-            raise ValueError(f"{folder.path} holds {found}, not {definition}")
+            folder.make().write_note(_DEFINITION_FILE, json.dumps(asdict(spec)))
+        elif (found := TableSpec.stored_in(folder)) != spec:
+            raise ValueError(f"{folder.path} holds {found}, not {spec}")
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""

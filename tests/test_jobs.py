@@ -10,7 +10,7 @@ from starsift.cli import main
 from starsift.jobs import load, mirror, updates
 from starsift.plans import storage_sql
 from starsift.plans.dataset import Dataset
-from starsift.reports.words import word_cloud
+from starsift.reports.words import word_clouds
 from starsift.sources.store import Store
 from starsift.sources.tables import BUSINESS, CORE_TABLES, INCOME, REVIEW, USER
 from tests.odd_data import write_dataset
@@ -147,6 +147,7 @@ def test_merging_again_or_compacting_changes_nothing(spark, inputs, tmp_path, ca
     main(["merge", data_dir, "--store", path])
     main(["compact", "--store", path])
     assert contents(store) == merged
+    main(["superseded", "--store", path])
     assert f"{path}/review/" in capsys.readouterr().out
 
 
@@ -167,27 +168,28 @@ def test_training_and_scoring_hand_over_through_the_saved_model(spark, inputs, l
 
 
 def test_word_cloud_of_a_stored_business(inputs, loaded, tmp_path):
-    options = ["--store", loaded, "--csv", str(tmp_path), "--size", "2"]
-    main(["word-cloud", "green", "--lemmas", f"{inputs}/lemmas.txt", *options])
-    assert {row["term"]: row["n"] for row in csv_rows(tmp_path)} == {"pizza": "3", "Slow": "1"}
-    main(["word-cloud", "unknown", *options])
-    assert csv_rows(tmp_path) == []
+    options = ["--store", loaded, "--lemmas", f"{inputs}/lemmas.txt", "--size", "2"]
+    for business_id, counts in [("green", {"pizza": "3", "Slow": "1"}), ("unknown", {})]:
+        main(["word-cloud", business_id, *options, "--csv", str(tmp_path / business_id)])
+        assert {row["term"]: row["n"] for row in csv_rows(tmp_path / business_id)} == counts
 
 
 def test_word_cloud_reads_only_its_business(spark, odd_dir):
     data = Dataset(spark, odd_dir)
-    assert "EqualTo(business_id,b3)" in plan_of(word_cloud(data["reviews"], data.lexicon(), "b3"))
+    cloud = word_clouds(data["reviews"], data.lexicon(), ["b3"])
+    assert "EqualTo(business_id,b3)" in plan_of(cloud)
 
 
 def test_a_query_can_be_written_from_the_command_line(spark, odd_dir, tmp_path):
-    main(["query", "export_reviews_csv", odd_dir, "--parquet", str(tmp_path)])
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), storage_sql.EXPORT_REVIEWS_CSV, odd_dir)
+    path = str(tmp_path / "result")
+    main(["query", "export_reviews_csv", odd_dir, "--parquet", path])
+    assert_matches_sql(spark.read.parquet(path), storage_sql.EXPORT_REVIEWS_CSV, odd_dir)
 
 
 def test_every_line_is_filed_exactly_once(spark, odd_dir, tmp_path):
     feed = Dataset(spark, odd_dir)["feed_lines"]
-    updates.sort_out_lines(feed, str(tmp_path))
-    filed = spark.read.parquet(str(tmp_path))
+    updates.sort_out_lines(feed, path := str(tmp_path / "lines"))
+    filed = spark.read.parquet(path)
     assert rows_of(filed.select(*feed.columns)) == rows_of(feed)
     assert filed.where("outcome <> if(reason IS NULL, kind, 'quarantine')").isEmpty()
 

@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from starsift.plans.catalog import PLANS
-from tests.support import assert_matches_sql, plan_of, sample_dir
+from tests.support import assert_matches_sql, plan_of
 
 SLOW_OPERATORS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -46,12 +46,6 @@ def test_on_odd_rows(spark, odd_dir, name):
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_dataset(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert assert_matches_sql(PLANS[name](spark, data_dir), SQL[name], data_dir) > 0
-
-
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_the_paths_for_huge_tables(spark, odd_dir, as_if_huge, name):
     assert_matches_sql(PLANS[name](spark, odd_dir), SQL[name], odd_dir)

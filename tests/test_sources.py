@@ -6,6 +6,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starsift.jobs.extracts import export_reviews
@@ -144,8 +145,8 @@ def test_csv_keeps_every_text_exactly(spark, tmp_path):
     texts = [None, "", "NULL", "\\N", "x" * 100_000, *alphabet]
     texts += ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(5000)]
     rows = frame(spark, "a string, n int, z string", [(t, n, t) for n, t in enumerate(texts)])
-    write_csv(rows, str(tmp_path))
-    assert rows_of(read_csv(spark, str(tmp_path), rows.schema)) == rows_of(rows)
+    write_csv(rows, path := str(tmp_path / "texts"))
+    assert rows_of(read_csv(spark, path, rows.schema)) == rows_of(rows)
 
 
 def test_export_replaces_the_last_one_with_sorted_files_that_others_can_read(
@@ -168,9 +169,12 @@ def test_export_replaces_the_last_one_with_sorted_files_that_others_can_read(
 def test_publishing_again_drops_partitions_that_are_gone(spark, tmp_path):
     rows = frame(spark, "state string, n int", [("NC", 1), ("WI", 2)])
     with using_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        publish(rows, str(tmp_path), "state")
+        publish(rows, str(tmp_path), "state", replace=True)
         assert rows_of(spark.read.parquet(str(tmp_path / "state=NC"))) == [(1,)]
-        assert rows_of(publish(rows.where(F.col("n") == 2), str(tmp_path), "state")) == [("WI", 2)]
+        rerun = publish(rows.where(F.col("n") == 2), str(tmp_path), "state", replace=True)
+    assert rows_of(rerun) == [("WI", 2)]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        publish(rows, str(tmp_path), "state")
 
 
 @pytest.mark.parametrize("write", [write_csv, publish])
@@ -178,5 +182,5 @@ def test_an_output_never_replaces_someone_elses_files(spark, tmp_path, write):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
-            write(spark.range(1), str(path))
+            write(spark.range(1), str(path), replace=True)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
