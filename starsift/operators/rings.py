@@ -123,16 +123,24 @@ def _link_counts(seats: DataFrame) -> DataFrame:
         F.min("user").alias("user"), F.count("*").alias("n_twins")
     )
     seated = materialize(lookup_join(seats, delegates, "user"), "delegates")
-    others = seated.select("clique", F.col("user").alias("other"), "n_twins")
-    away = seated.where(F.col("clique") != F.col("home.clique")).select("clique", "twins", "home")
-    met_only_away = (
-        lookup_join(others, away, "clique")
-        .select("twins", "home.clique", "other", "n_twins")
-        .distinct()
-        .join(others, ["clique", "other"], "left_anti")
-        .groupBy("twins")
-        .agg(F.sum("n_twins").alias("n_away"))
-    )
     n_links = F.col("home.size") - 1 + F.zeroifnull("n_away")
-    counted = lookup_join(profiles, met_only_away, "twins", "left")
+    counted = lookup_join(profiles, _links_away_from_home(seated), "twins", "left")
     return counted.select("user", n_links.alias("n_links"))
+
+
+def _links_away_from_home(seated: DataFrame) -> DataFrame:
+    """``n_away``: for each set of twins, the users in its other cliques who are not in its home.
+
+    Who in a clique is a stranger to a home is worked out once, for all visitors from that home.
+    """
+    members = seated.select("clique", F.col("user").alias("other"), "n_twins")
+    trips = seated.where(F.col("clique") != F.col("home.clique")).select(
+        "twins", F.struct("clique", F.col("home.clique").alias("home")).alias("trip")
+    )
+    strangers = (
+        lookup_join(members, trips.select("trip.*").distinct(), "clique")
+        .join(members.withColumnRenamed("clique", "home"), ["home", "other"], "left_anti")
+        .select(F.struct("clique", "home").alias("trip"), "other", "n_twins")
+    )
+    met = lookup_join(trips, strangers, "trip").drop("trip").distinct()
+    return met.groupBy("twins").agg(F.sum("n_twins").alias("n_away"))

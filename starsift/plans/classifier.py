@@ -113,7 +113,7 @@ def genuine_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_restaurant_reviews(data: Dataset) -> DataFrame:
-    """The review table's rows with verdicts. Repeats are dropped last, so no text is shuffled."""
+    """The review table's rows with verdicts. Repeats are dropped once the text is gone."""
     model = training.train_model(data.stored_examples)
     reviews = restaurant_reviews(use_all_cores(data["reviews"]), data.restaurant_zip_codes)
     return distinct_reviews(score_reviews(model, reviews, "review").drop("review"))

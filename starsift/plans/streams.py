@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.jobs.training import train_and_save
 from starsift.operators.classifier import load_model
 from starsift.plans.dataset import Dataset, scratch_store
-from starsift.scratch import scratch_path
+from starsift.scratch import scratch_path, short_lived_scratch
 from starsift.sources.feed import ARRIVAL_ORDER
 from starsift.sources.store import Store
 from starsift.streaming import classification, ingest, refresh, totals
@@ -89,9 +89,10 @@ def stream_refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(start: Callable[..., StreamingQuery], *tables: DataFrame, **options: object) -> Store:
-    replay = Replay(*tables)
     store = scratch_store(tables[0].sparkSession)
-    runner = StreamRunner(store, state_partitions=replay.state_partitions)
-    for _ in replay.deliveries():
-        start(runner, *replay.streams, **options).awaitTermination()
+    with short_lived_scratch():
+        replay = Replay(*tables)
+        runner = StreamRunner(store, state_partitions=replay.state_partitions)
+        for _ in replay.deliveries():
+            start(runner, *replay.streams, **options).awaitTermination()
     return store

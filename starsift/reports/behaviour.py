@@ -24,6 +24,7 @@ def burst_days(
             F.count_if(is_low()).alias("n_low"),
         )
     )
+    # Even the busiest business has only a row per day by now.
     timeline = Window.partitionBy("business_id").orderBy(F.unix_date("date"))
     n_before = F.zeroifnull(F.sum("n_reviews").over(timeline.rangeBetween(-lookback_days, -1)))
     n_reviews = F.col("n_reviews")

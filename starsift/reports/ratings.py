@@ -90,6 +90,7 @@ def monthly_trend(reviews: DataFrame) -> DataFrame:
         .groupBy("business_id", F.trunc("date", "month").alias("month"))
         .agg(F.count("*").alias("n_reviews"), F.sum("stars").alias("star_sum"))
     )
+    # Even the busiest business has only a row per month by now.
     timeline = Window.partitionBy("business_id").orderBy(F.year("month") * 12 + F.month("month"))
 
     def mean_over(frame: WindowSpec) -> Column:

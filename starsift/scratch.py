@@ -28,7 +28,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders made inside a ``with`` block as it ends, as a stream needs to."""
+    """Remove the scratch folders made inside a ``with`` block as it ends.
+
+    Nothing that is read after the block may depend on them.
+    """
     made: list[TemporaryFolder] = []
     token = _short_lived.set(made)
     try:
@@ -55,7 +58,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage in the shared folder while keeping the partitions and their row order."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, shared_root(spark)).path)
     return rows.checkpoint()
 
 

@@ -127,8 +127,9 @@ class KeyedTable:
         """Merge ``rows`` into the table by key, as its spec says. Null keys are an error.
 
         Columns are matched by name and cast to the table's types. Within ``rows``, the highest in
-        ``latest_by`` stands for its key. ``progress`` is a mark that is committed together with
-        the rows, by which a restarted job can tell how far it got.
+        ``latest_by`` stands for its key; that one shuffle also spreads them evenly over the files.
+        ``progress`` is a mark that is committed together with the rows, by which a restarted job
+        can tell how far it got.
         """
         order = latest_by or self.spec.version
         extra = (name for name in order if name not in self._schema.names)

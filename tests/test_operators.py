@@ -155,6 +155,7 @@ def test_a_huge_farm_and_a_huge_crowd_are_handled_without_pairing_them_up(spark)
     """Listing the pairs of either group would take over a billion rows."""
     size = 50_000
     posts = [(f"bot{n:05}", business, DAY, 5) for n in range(size) for business in "abc"]
+    posts += [(f"bot{n:05}", f"side job {n // 2}", DAY, 5) for n in range(size)]
     posts += [(f"guest{n}", business, DAY, 5) for n in range(size) for business in ("a", f"own{n}")]
     rings = find_rings(frame(spark, POSTS, posts))
     summary = rings.groupBy("ring_id", "ring_size", "n_links").count()

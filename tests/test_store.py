@@ -1,5 +1,6 @@
 """Keyed tables: upserts, failed writes and compaction."""
 
+import gzip
 import random
 from collections import Counter
 from dataclasses import replace
@@ -58,6 +59,14 @@ def test_columns_are_matched_by_name_and_cast(spark, store):
     assert rows_of(store.read(PLAIN)) == [("1", 10)]
 
 
+def test_rows_from_one_unsplittable_file_are_spread_evenly(spark, store, tmp_path, as_if_huge):
+    dump = tmp_path / "rows.csv.gz"
+    dump.write_bytes(gzip.compress("".join(f"{n},1\n" for n in range(4000)).encode()))
+    store.table(PLAIN).upsert(spark.read.csv(str(dump), schema=PLAIN.columns))
+    sizes = [spark.read.parquet(file).count() for file in store.read(PLAIN).inputFiles()]
+    assert sizes == pytest.approx([1000] * 4, rel=0.1)
+
+
 def test_a_failed_write_changes_nothing(store, batch):
     table = store.table(PLAIN)
     table.upsert(batch(("a", 1)), progress="first")
