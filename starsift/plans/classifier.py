@@ -13,7 +13,7 @@ from starsift.operators.classifier import load_model, save_model, score_reviews
 from starsift.operators.evaluation import evaluate_holdout, sweep_cutoffs
 from starsift.operators.examples import mark_holdout
 from starsift.operators.restaurants import as_dump_columns, restaurant_reviews
-from starsift.operators.reviews import distinct_reviews
+from starsift.operators.reviews import business_texts, distinct_reviews
 from starsift.operators.sizing import use_all_cores
 from starsift.plans.dataset import Dataset, scratch_store
 from starsift.reports import tokens, verdicts, words
@@ -108,8 +108,8 @@ def genuine_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's term counts with and without flagged reviews, for clouds free of fakes."""
     data = Dataset(spark, data_dir)
     model = training.train_model(data.stored_examples)
-    reviews = distinct_reviews(data["reviews"], "business_id", "text")
-    return words.genuine_terms(score_reviews(model, reviews, "text"), data.lexicon())
+    scored = score_reviews(model, business_texts(data["reviews"]), "text")
+    return words.genuine_terms(scored, data.lexicon())
 
 
 def _scored_restaurant_reviews(data: Dataset) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.jobs.extracts import publish_word_profiles
 from starsift.operators import terms
-from starsift.operators.reviews import distinct_reviews
+from starsift.operators.reviews import business_texts, distinct_reviews
 from starsift.plans.dataset import Dataset
 from starsift.reports import words
 from starsift.scratch import scratch_path
@@ -32,8 +32,7 @@ def all_word_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each business's reviews use each term, with line breaks separating words."""
     data = Dataset(spark, data_dir)
-    reviews = distinct_reviews(data["reviews"], "business_id", "text")
-    return terms.term_counts(reviews, data.lexicon(keep_breaks=True))
+    return terms.term_counts(business_texts(data["reviews"]), data.lexicon(keep_breaks=True))
 
 
 def concat_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_genuine
+from starsift.functions.ratings import is_rated
 from starsift.functions.text import tokenize_words
 from starsift.operators.joins import lookup_join, vocabulary_join
 from starsift.operators.ranking import top_per_group, total_before
-from starsift.operators.reviews import distinct_reviews, rated_reviews
+from starsift.operators.reviews import business_texts, distinct_reviews, rated_reviews
 from starsift.operators.terms import CLOUD_SIZE, Lexicon, review_terms, term_counts, top_terms
 from starsift.scratch import materialize
 
@@ -23,7 +24,7 @@ def word_clouds(
     """
     if business_ids is not None:
         reviews = reviews.where(F.col("business_id").isin(business_ids))
-    return top_terms(term_counts(distinct_reviews(reviews, "business_id", "text"), lexicon), k)
+    return top_terms(term_counts(business_texts(reviews), lexicon), k)
 
 
 def concat_reviews(reviews: DataFrame, piece_size: int = 200, separator: str = ", ") -> DataFrame:
@@ -45,22 +46,22 @@ def concat_reviews(reviews: DataFrame, piece_size: int = 200, separator: str = "
 
 def term_ratings(reviews: DataFrame, lexicon: Lexicon, min_reviews: int = 5) -> DataFrame:
     """The mean rating of a business's reviews that mention a term, beside its overall mean."""
-    rated = rated_reviews(reviews, "business_id")
-    mentions = review_terms(rated.select("review_id", "business_id", "stars", "text"), lexicon)
+    texts = reviews.where(is_rated()).select("business_id", "review_id", "stars", "text")
     frequent = (
-        mentions.distinct()
+        review_terms(business_texts(texts), lexicon)
+        .distinct()
         .groupBy("business_id", "term")
         .agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("avg_stars"))
         .where(F.col("n_reviews") >= min_reviews)
     )
+    rated = rated_reviews(reviews, "business_id")
     overall = rated.groupBy("business_id").agg(F.avg("stars").alias("business_avg_stars"))
     return lookup_join(materialize(frequent, "term-ratings"), overall, "business_id")
 
 
 def distinctive_terms(reviews: DataFrame, lexicon: Lexicon, k: int = 10) -> DataFrame:
     """The ``k`` terms with the highest TF-IDF for each business, taking businesses as documents."""
-    texts = distinct_reviews(reviews, "business_id", "text")
-    counts = materialize(term_counts(texts, lexicon), "term-counts")
+    counts = materialize(term_counts(business_texts(reviews), lexicon), "term-counts")
     n_all = counts.agg(F.count_distinct("business_id")).scalar()
     spread = counts.groupBy("term").agg(F.count("*").alias("n_businesses"))
     scored = vocabulary_join(counts, spread, "term", "n_businesses").select(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.ratings import is_rated, star_counts
 from starsift.operators.joins import lookup_join
-from starsift.operators.reviews import distinct_reviews, rated_reviews
+from starsift.operators.reviews import business_texts, rated_reviews
 from starsift.operators.terms import Lexicon, term_counts
 from starsift.scratch import materialize
 from starsift.sources.feed import ARRIVAL_ORDER, read_records
@@ -66,7 +66,7 @@ def start_term_counts(runner: StreamRunner, reviews: DataFrame, lexicon: Lexicon
             counts.upsert(term_counts(new_reviews, lexicon), progress=str(batch_id))
 
     texts = reviews.select("review_id", "business_id", "text")
-    return runner.each_batch(TERM_COUNTS.name, distinct_reviews(texts, *texts.columns), write)
+    return runner.each_batch(TERM_COUNTS.name, business_texts(texts), write)
 
 
 def start_monthly_ratings(
