@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +94,7 @@ def _mirror(spark: SparkSession, args: Namespace) -> None:
     """Bring unfiltered copies of the dumps up to date from the feed, and show the ledger."""
     store, data = Store(spark, args.store), Dataset(spark, args.data_dir)
     mirror.start_mirrors(store, data["reviews"], data.businesses, data["reviewers"])
-    mirror.apply_feed(store, data["feed_lines"], max_steps=args.max_steps)
+    mirror.apply_feed(store, data["feed_lines"], args.through, max_steps=args.max_steps)
     store.read(mirror.LEDGER).orderBy(F.desc("day"), "kind").show(_PREVIEW_ROWS)
 
 
@@ -211,6 +212,8 @@ def _build_parser() -> ArgumentParser:
 
     add = command("mirror", _mirror, store)
     add("data_dir")
+    yesterday = date.today() - timedelta(days=1)
+    add("--through", type=date.fromisoformat, default=yesterday, help="last day (yesterday)")
     add("--max-steps", type=int, help="stop after this many steps of seven days")
 
     command("compact", _compact, store)

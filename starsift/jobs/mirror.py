@@ -60,11 +60,15 @@ def start_mirrors(
 
 
 def apply_feed(
-    store: Store, feed: DataFrame, days_per_step: int = 7, max_steps: int | None = None
+    store: Store,
+    feed: DataFrame,
+    through: date | None = None,
+    days_per_step: int = 7,
+    max_steps: int | None = None,
 ) -> None:
     """Apply the arrival days that are not in the ledger yet, in at most ``max_steps`` steps.
 
-    A day is applied once, so ``feed`` should hold only days that are over.
+    A day is applied once, so on a live feed ``through`` must name a day that is over.
     """
     lines = feed.where(F.col("kind").isin(*MIRRORS))
     ledger = store.table(LEDGER)
@@ -80,7 +84,7 @@ def apply_feed(
 
     if booked := _last_day(ledger):
         catch_up(booked)
-    pending = _arrived(lines, after=booked).select(F.to_date("arrived_at")).distinct()
+    pending = _arrived(lines, booked, through).select(F.to_date("arrived_at")).distinct()
     days = sorted(day for (day,) in pending.collect())
     for *_, last_day in islice(batched(days, days_per_step), max_steps):
         entries = _ledger_entries(_arrived(lines, _last_day(ledger), last_day), tables)
@@ -93,7 +97,7 @@ def _last_day(table: KeyedTable) -> date | None:
     return date.fromisoformat(mark) if mark else None
 
 
-def _arrived(lines: DataFrame, after: date | None, through: date | None = None) -> DataFrame:
+def _arrived(lines: DataFrame, after: date | None, through: date | None) -> DataFrame:
     day = F.col("arrived_at").cast("date")
     if after:
         lines = lines.where(day > after.isoformat())

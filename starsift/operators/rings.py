@@ -112,6 +112,7 @@ def _link_counts(seats: DataFrame) -> DataFrame:
     A farm of accounts is counted without listing its links. Users with the same cliques are twins
     and are handled as one, and a user's largest clique, the *home*, counts by its size alone.
     """
+    # A 128-bit digest of the set stands in for a list of cliques, which could be any length.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "clique")) for half in (0, 1)))
     profiles = materialize(
         seats.groupBy("user").agg(

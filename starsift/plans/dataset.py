@@ -55,9 +55,10 @@ class Dataset:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A table's folder as a stream of the files that are, or will be, put there."""
+        """A table as a stream of the files that are, or will be, in its folder."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        # Given as a pattern, the path may also be a single file.
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}[.]parquet")
 
     @cached_property
     def businesses(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -200,6 +201,8 @@ def test_the_ledger_survives_stops_within_a_step(spark, odd_dir, tmp_path):
     for table, after_write in [("feed_ledger", True), ("all_users", False), ("feed_ledger", False)]:
         with stopping_at(table, after_write):
             mirror.apply_feed(store, data["feed_lines"])
+    main(["mirror", odd_dir, "--store", str(tmp_path), "--through", "2018-03-11"])
+    assert max(rows_of(store.read(mirror.LEDGER)))[0] == date(2018, 3, 11)
     main(["mirror", odd_dir, "--store", str(tmp_path)])
     assert_matches_sql(store.read(mirror.LEDGER), storage_sql.RESUME_INCREMENTAL_LOAD, odd_dir)
     assert_matches_sql(store.read(mirror.MIRRORS["user"]), storage_sql.UPSERT_REVIEWERS, odd_dir)

@@ -16,7 +16,15 @@ from starsift.sources.store import Store
 from starsift.streaming import classification, ingest, refresh, totals
 from starsift.streaming.runner import StreamRunner
 from tests.odd_data import write_dataset
-from tests.support import arrow_table, assert_matches_sql, feed_row, frame, rows_of, stopping_at
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    feed_row,
+    frame,
+    rows_of,
+    sample_dir,
+    stopping_at,
+)
 
 
 class Inbox:
@@ -139,10 +147,12 @@ def test_a_job_with_an_interval_keeps_running(inbox, store):
         query.stop()
 
 
-def test_a_stream_can_be_run_from_the_command_line(spark, odd_dir, tmp_path):
-    main(["stream", "feed-health", odd_dir, "--store", str(tmp_path)])
+@pytest.mark.parametrize("layout", ["folders", "single files"])
+def test_a_stream_can_be_run_from_the_command_line(spark, odd_dir, tmp_path, layout):
+    data_dir = odd_dir if layout == "folders" else sample_dir("sf0.001")
+    main(["stream", "feed-health", data_dir, "--store", str(tmp_path)])
     health = Store(spark, str(tmp_path)).read(ingest.FEED_HEALTH)
-    assert_matches_sql(health, streams_sql.STREAM_FEED_HEALTH, odd_dir)
+    assert_matches_sql(health, streams_sql.STREAM_FEED_HEALTH, data_dir)
 
 
 @pytest.mark.parametrize(
