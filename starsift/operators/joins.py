@@ -3,88 +3,126 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.sizing import fits_broadcast
+from starsift.operators.sizing import fits_broadcast, is_scan, looks_small
 from starsift.scratch import materialize
 from starsift.session import rows_per_task
 
-# Bounds the broadcast list of hot keys. A key beyond it holds at most one row in this many, and is
-# joined like any other key.
-MAX_HOT_KEYS = 100_000
+# Hot keys are listed by class, which bounds the broadcast list without leaving any key out.
+KEY_CLASSES = 1 << 19
 
-# A word is common if it has this share of all occurrences, which at most a million words can.
-COMMON_WORD_SHARE = 1e-6
+# A word is common if it has this share of all occurrences, which at most 200,000 words can.
+COMMON_WORD_SHARE = 5e-6
 
 SALT = "_salt"
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join many, possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
-    The lookup is broadcast if its size allows. Otherwise both sides are shuffled, with the hot
-    keys of ``rows`` split over several tasks. ``how`` is inner, left, left_semi or left_anti.
+    See :meth:`Lookup.join`.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
-    if not fits_broadcast(lookup):
-        if rows.isStreaming or fits_broadcast(rows):
-            # No key of a small table, or of one batch of a stream, can outgrow a task.
-            return rows.join(lookup, key, how)
-        # The estimate may be far too high, so the lookup is measured before it is ruled out.
-        lookup = materialize(lookup, "lookup")
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    hot = HotKeys(rows, key)
-    return hot.split(rows).join(hot.replicate(lookup), hot.join_columns, how).drop(SALT)
+    return Lookup(lookup, key).join(rows, how, hot)
 
 
 def vocabulary_join(
     rows: DataFrame, vocabulary: DataFrame, key: str, frequency: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left :func:`lookup_join` of word occurrences to a vocabulary of any size.
+    """An inner or left join of word occurrences to a vocabulary of any size.
 
     A vocabulary grows with the text, but its common words stay few and make up nearly all
     occurrences. They are joined by broadcast, and only the occurrences of other words are shuffled.
+    ``rows`` are computed once either way.
     """
-    if not fits_broadcast(vocabulary):
-        vocabulary = materialize(vocabulary, "vocabulary")
-    if fits_broadcast(vocabulary):
-        return lookup_join(rows, vocabulary, key, how)
-    threshold = vocabulary.agg(F.sum(frequency) * COMMON_WORD_SHARE).scalar()
-    common = materialize(vocabulary.where(F.col(frequency) >= threshold), "common-words")
-    uncommon = lookup_join(rows, common.select(key), key, "left_anti")
-    return lookup_join(rows, common, key).unionByName(lookup_join(uncommon, vocabulary, key, how))
+    whole = Lookup(vocabulary, key)
+    if whole.is_broadcast:
+        return whole.join(rows, how)
+    threshold = whole.table.agg(F.sum(frequency) * COMMON_WORD_SHARE).scalar()
+    common = materialize(whole.table.where(F.col(frequency) >= threshold), "common-words")
+    marked = rows.join(F.broadcast(common), key, "left")
+    marked = materialize(marked, "occurrences")
+    uncommon = marked.where(F.col(frequency).isNull()).select(*rows.columns)
+    return marked.where(F.col(frequency).isNotNull()).unionByName(whole.join(uncommon, how))
+
+
+class Lookup:
+    """A table with few rows per ``key``, measured once for any number of joins."""
+
+    def __init__(self, table: DataFrame, key: str):
+        if not looks_small(table) and not is_scan(table):
+            # The estimate may be far too high, so the table is stored before it is ruled out.
+            table = materialize(table, "lookup")
+        self.table = table
+        self.key = key
+        self.is_broadcast = fits_broadcast(table)
+
+    def join(self, rows: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
+        """Join ``rows`` to the table. ``how`` is inner, left, left_semi or left_anti.
+
+        The table is broadcast if its size allows. Otherwise both sides are shuffled, with the hot
+        keys of ``rows`` split over several tasks. Finding those computes ``rows`` a second time,
+        unless ``hot`` has counted them in a cheaper table with the same keys.
+        """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
+        if self.is_broadcast:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        if rows.isStreaming:
+            # No key can outgrow a task within one bounded batch of a stream.
+            return rows.join(self.table, self.key, how)
+        hot = hot or HotKeys(rows, self.key)
+        if not hot.has_any(self.key):
+            return rows.join(self.table, self.key, how)
+        table = hot.replicate(self.table, self.key)
+        return hot.split(rows, self.key).join(table, [self.key, SALT], how).drop(SALT)
 
 
 class HotKeys:
-    """The values of a column that are too frequent for one task, and a salt that splits them.
+    """The values of some columns that are too frequent for one task, and a salt that splits them.
 
-    Each hot value gets a number of salts in proportion to its rows. All other values keep a single
-    salt, so the other side of a join hardly grows. Null counts as a value like any other.
+    All the columns are counted in one pass, when first needed. Each hot value gets a number of
+    salts in proportion to its rows. Nearly all other values keep a single salt, so the other side
+    of a join hardly grows. Null counts as a value like any other.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._key_hash = F.xxhash64(key)
-        n_salts = F.ceil(F.count("*") / rows_per_task(rows.sparkSession))
-        counts = rows.groupBy(self._key_hash.alias("_hot")).agg(n_salts.alias("_n_salts"))
-        hottest = counts.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts"), "_hot")
-        self._salts = materialize(hottest.limit(MAX_HOT_KEYS), "hot-keys")
-        self._any_hot = not self._salts.isEmpty()
-        self.join_columns = [key, SALT] if self._any_hot else [key]
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows = rows
+        self._keys = keys
+
+    def has_any(self, key: str) -> bool:
+        """Whether any value of the column is hot."""
+        return not self._salts_of(key).isEmpty()
 
-    def split(self, rows: DataFrame) -> DataFrame:
+    def split(self, rows: DataFrame, key: str) -> DataFrame:
         """Give each row one salt. It follows the input partition, so even exact copies spread."""
-        return self._add_salt(rows, lambda n_salts: F.spark_partition_id() % n_salts)
+        return self._add_salt(rows, key, lambda n_salts: F.spark_partition_id() % n_salts)
 
-    def replicate(self, lookup: DataFrame) -> DataFrame:
+    def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat each row once for every salt of its key."""
-        return self._add_salt(lookup, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
-
-    def _add_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        if not self._any_hot:
-            return rows
-        counted = rows.join(F.broadcast(self._salts), self._key_hash == F.col("_hot"), "left")
+        return self._add_salt(lookup, key, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+
+    @cached_property
+    def _salts(self) -> DataFrame:
+        hashes = F.posexplode(F.array(*map(F.xxhash64, self._keys))).alias("_column", "_hash")
+        n_salts = F.ceil(F.col("count") / rows_per_task(self._rows.sparkSession))
+        hot = self._rows.select(hashes).groupBy("_column", "_hash").count().where(n_salts > 1)
+        classes = hot.groupBy("_column", _key_class(F.col("_hash")).alias("_class"))
+        return materialize(classes.agg(F.max(n_salts).alias("_n_salts")), "hot-keys")
+
+    def _salts_of(self, key: str) -> DataFrame:
+        return self._salts.where(F.col("_column") == self._keys.index(key)).drop("_column")
+
+    def _add_salt(self, rows: DataFrame, key: str, salt: Callable[[Column], Column]) -> DataFrame:
+        in_class = _key_class(F.xxhash64(key)) == F.col("_class")
+        counted = rows.join(F.broadcast(self._salts_of(key)), in_class, "left")
         return counted.select(*rows.columns, salt(F.coalesce("_n_salts", F.lit(1))).alias(SALT))
+
+
+def _key_class(key_hash: Column) -> Column:
+    return F.pmod(key_hash, F.lit(KEY_CLASSES))

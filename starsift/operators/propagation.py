@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import HotKeys
+from starsift.operators.joins import SALT, HotKeys
 from starsift.operators.sizing import fits_broadcast
 from starsift.scratch import cached, materialize
 
@@ -57,10 +57,10 @@ def _outlet(edges: DataFrame, node: str) -> Iterator[Callable[[DataFrame], DataF
         yield lambda nodes: edges.join(F.broadcast(nodes.select(node, "value")), node)
         return
     hot = HotKeys(edges, node)
-    keys = hot.join_columns
-    with cached(hot.split(edges).repartition(*keys).sortWithinPartitions(*keys)) as arranged:
+    keys = [node, SALT]
+    with cached(hot.split(edges, node).repartition(*keys).sortWithinPartitions(*keys)) as arranged:
         # Spark relies on a cache's partitioning and order only once the cache is filled.
         arranged.count()
         yield lambda nodes: arranged.join(
-            hot.replicate(nodes.select(node, "value")).hint("merge"), keys
+            hot.replicate(nodes.select(node, "value"), node).hint("merge"), keys
         )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from starsift.session import broadcast_bytes
 
 _SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
+_WORD_BYTES = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -15,11 +17,31 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is small enough to be sent whole to every executor."""
+def is_scan(rows: DataFrame) -> bool:
+    """Whether a table only selects from stored files, so that storing it again gains nothing."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString().lower() == "parquet"
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the estimate, which costs no job, is within the limit for a broadcast."""
     return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is small enough to be sent whole to every executor.
+
+    Files can be many times smaller than their rows, so one that looks small is measured unpacked.
+    That bounds its number of rows too.
+    """
+    if not looks_small(rows):
+        return False
+    unpacked = rows.agg(F.sum(_unpacked_bytes(F.struct("*"), rows.schema))).first()[0]
+    return (unpacked or 0) <= broadcast_bytes(rows.sparkSession)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it fits, and else leave it to be shuffled."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
@@ -34,3 +56,15 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     if estimated_bytes(rows) >= cores * _SMALLEST_FILE_SPLIT:
         return rows
     return rows.repartition(cores)
+
+
+def _unpacked_bytes(value: Column, data_type: DataType) -> Column:
+    size = F.lit(_WORD_BYTES).cast("bigint")
+    if isinstance(data_type, StructType):
+        return sum((_unpacked_bytes(value[f.name], f.dataType) for f in data_type), size)
+    if isinstance(data_type, ArrayType):
+        total = F.aggregate(value, size, lambda n, v: n + _unpacked_bytes(v, data_type.elementType))
+        return F.coalesce(total, size)
+    if isinstance(data_type, StringType | BinaryType | MapType):
+        return size + F.zeroifnull(F.octet_length(value.cast("string")))
+    return size

@@ -35,7 +35,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The stored size up to which a lookup table is sent whole to every executor."""
+    """The unpacked size up to which a lookup table is sent whole to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 

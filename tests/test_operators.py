@@ -39,9 +39,10 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_huge, how):
 def test_salt_splits_hot_keys_evenly_and_no_others(spark, skewed):
     with using_settings(spark, {ROWS_PER_TASK: "200"}):
         hot = HotKeys(skewed, "key")
-    groups = hot.split(skewed).groupBy(*hot.join_columns).count()
+        assert hot.has_any("key")
+    groups = hot.split(skewed, "key").groupBy("key", SALT).count()
     assert groups.agg(F.max("count")).first()[0] == 200
-    copies = hot.replicate(frame(spark, "key bigint", [(0,), (4,)])).groupBy("key").count()
+    copies = hot.replicate(frame(spark, "key bigint", [(0,), (4,)]), "key").groupBy("key").count()
     assert rows_of(copies) == [(0, 5), (4, 1)]
 
 
