@@ -124,7 +124,11 @@ def number_rows(sharded: DataFrame, order: list[str], name: str = "position") ->
 
     No task gets a whole shard. Rows that tie take consecutive numbers.
     """
-    return total_before(sharded.drop(name), "shard", ["virtual_slot", *order], F.lit(1), name)
+    columns = ["shard", "virtual_slot", *order]
+    keys = [f"_{place}" for place in range(len(columns))]
+    packed = sharded.drop(name).select(F.struct("*"), *columns).toDF("row", *keys)
+    numbered = total_before(packed, keys[0], keys[1:], F.lit(1), "number")
+    return numbered.select("row.*", F.col("number").alias(name))
 
 
 def write_shards(sharded: DataFrame, slot_map: SlotMap, path: str) -> None:
