@@ -34,7 +34,7 @@ from starsift.operators.rows import union_all
 from starsift.scratch import short_lived_scratch
 from starsift.session import using_settings
 
-# A suffix lies ``lead`` bytes into the span from ``start`` to ``end`` of the windows that picked it.
+# A suffix lies ``lead`` bytes into the span, ``start`` to ``end``, of the windows that picked it.
 _PLACE = "key binary, start int, end int, lead int"
 _PLACE_COLUMNS = ("key", "start", "end", "lead")
 _ENTRY = f"head binary, n_suffixes bigint, {_PLACE}"
@@ -163,7 +163,7 @@ class SuffixIndex:
             sampled = map_batches(texts, self.sampling.suffixes, f"head binary, {_PLACE}")
             sampled = pin(sampled, "suffixes")
             suffixes = sampled.where(F.col("head").isNotNull())
-            newest = self._write_level(_collapse(suffixes.withColumn("n_suffixes", F.lit(1))))
+            newest = self._write_level(_collapse(suffixes))
             shared = pin(self._merge_scan(newest, levels), "shared-heads")
             new = lookup_join(suffixes, shared.select("head"), "head", "left_semi").drop("head")
             earlier = shared.where(F.col("earlier").isNotNull()).select("earlier.*")
@@ -212,7 +212,7 @@ class SuffixIndex:
     def _merge_equal_levels(self, levels: list[dict]) -> list[dict]:
         while len(levels) > 1 and levels[-2]["size"] <= _GROWTH * levels[-1]["size"]:
             older, newer = map(self._read_level, levels[-2:])
-            levels = [*levels[:-2], self._write_level(_collapse(older.union(newer)))]
+            levels = [*levels[:-2], self._write_level(_merge(older, newer))]
         return [level for level in levels if level["size"]]
 
     def _write_level(self, entries: DataFrame) -> dict:
@@ -245,8 +245,19 @@ class SuffixIndex:
             self._spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def _collapse(entries: DataFrame) -> DataFrame:
+def _collapse(suffixes: DataFrame) -> DataFrame:
     """One entry per head. Only a lone suffix needs its place: the others are among the matches."""
-    n_suffixes = F.sum("n_suffixes")
+    n_suffixes = F.count("*")
     places = (F.when(n_suffixes == 1, F.first(name)).alias(name) for name in _PLACE_COLUMNS)
-    return entries.groupBy("head").agg(n_suffixes.alias("n_suffixes"), *places)
+    return suffixes.groupBy("head").agg(n_suffixes.alias("n_suffixes"), *places)
+
+
+def _merge(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """The entries of two levels as one, by streaming through both in order."""
+    n_suffixes = F.zeroifnull(older["n_suffixes"]) + F.zeroifnull(newer["n_suffixes"])
+    places = (
+        F.when(n_suffixes == 1, F.coalesce(older[name], newer[name])).alias(name)
+        for name in _PLACE_COLUMNS
+    )
+    both = older.join(newer.hint("merge"), "head", "full")
+    return both.select("head", n_suffixes.alias("n_suffixes"), *places)
