@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import cached_property
 
@@ -45,10 +46,35 @@ def vocabulary_join(
         return whole.join(rows, how)
     threshold = whole.table.agg(F.sum(frequency) * COMMON_WORD_SHARE).scalar()
     common = materialize(whole.table.where(F.col(frequency) >= threshold), "common-words")
-    marked = rows.join(F.broadcast(common), key, "left")
-    marked = materialize(marked, "occurrences")
-    uncommon = marked.where(F.col(frequency).isNull()).select(*rows.columns)
-    return marked.where(F.col(frequency).isNotNull()).unionByName(whole.join(uncommon, how))
+    marked = rows.join(F.broadcast(common), key, "left").withColumn("_rare", F.isnull(frequency))
+    marked = materialize(marked, "occurrences", partition_by="_rare")
+    rare = marked.where("_rare").select(*rows.columns)
+    return marked.where("NOT _rare").drop("_rare").unionByName(whole.join(rare, how))
+
+
+def expanding_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join with many rows per key on both sides, divided by the size of its output.
+
+    The distinct ``left`` rows of a key are dealt over as many tasks as its pairs fill, and each of
+    those gets all of the key's ``right`` rows. Both sides are read twice, so they should be cheap.
+    """
+    spark = left.sparkSession
+    sides = left.select(key, F.lit(True)).union(right.select(key, F.lit(False))).toDF(key, "_left")
+    n_pairs = F.count_if("_left") * F.greatest(F.count_if(~F.col("_left")), F.lit(1))
+    loads = sides.groupBy(key).agg((n_pairs / rows_per_task(spark)).alias("_load"))
+    loads = materialize(loads, "join-loads")
+    total, heaviest = loads.agg(F.sum("_load"), F.max("_load")).fillna(0).first()
+    keys = [key]
+    if heaviest > 1:
+        heavy, keys = Lookup(loads.where(F.col("_load") > 1), key), [key, SALT]
+        n_salts = F.coalesce(F.ceil("_load"), F.lit(1))
+        dealt = F.pmod(F.xxhash64(*left.columns), n_salts)
+        repeated = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        left = heavy.join(left, "left").withColumn(SALT, dealt).drop("_load")
+        right = heavy.join(right, "left").withColumn(SALT, repeated).drop("_load")
+    # With an explicit count, Spark does not merge partitions for their small input.
+    n_tasks = max(math.ceil(total), spark.sparkContext.defaultParallelism)
+    return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys), keys).drop(SALT)
 
 
 class Lookup:
@@ -88,12 +114,14 @@ class HotKeys:
 
     All the columns are counted in one pass, when first needed. Each hot value gets a number of
     salts in proportion to its rows. Nearly all other values keep a single salt, so the other side
-    of a join hardly grows. Null counts as a value like any other.
+    of a join hardly grows. Null counts as a value like any other. If ``rows`` are counts already,
+    ``weight`` names the column that holds them.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    def __init__(self, rows: DataFrame, *keys: str, weight: str | None = None):
         self._rows = rows
         self._keys = keys
+        self._weight = F.col(weight) if weight else F.lit(1)
 
     def has_any(self, key: str) -> bool:
         """Whether any value of the column is hot."""
@@ -110,8 +138,9 @@ class HotKeys:
     @cached_property
     def _salts(self) -> DataFrame:
         hashes = F.posexplode(F.array(*map(F.xxhash64, self._keys))).alias("_column", "_hash")
-        n_salts = F.ceil(F.col("count") / rows_per_task(self._rows.sparkSession))
-        hot = self._rows.select(hashes).groupBy("_column", "_hash").count().where(n_salts > 1)
+        n_salts = F.ceil(F.col("_n") / rows_per_task(self._rows.sparkSession))
+        values = self._rows.select(hashes, self._weight.alias("_n")).groupBy("_column", "_hash")
+        hot = values.agg(F.sum("_n").alias("_n")).where(n_salts > 1)
         classes = hot.groupBy("_column", _key_class(F.col("_hash")).alias("_class"))
         return materialize(classes.agg(F.max(n_salts).alias("_n_salts")), "hot-keys")
 

@@ -42,7 +42,7 @@ def short_lived_scratch() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts lineage, lets several readers share one computation, and replaces Spark's size
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

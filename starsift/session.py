@@ -35,8 +35,14 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The unpacked size up to which a lookup table is sent whole to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    """The unpacked size up to which a lookup table is sent whole to every executor.
+
+    It is 32 MB, unless the session has set this limit or Spark's own.
+    """
+    default = 32 * 1024 * 1024
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        default = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(spark.conf.get(BROADCAST_BYTES, str(default)))
 
 
 def rows_per_task(spark: SparkSession) -> int:
