@@ -32,7 +32,7 @@ from starsift.llm.arrays import (
     sums_between,
     word_hashes,
 )
-from starsift.llm.tables import attach, pin, row_key, unused_name, whole_text
+from starsift.llm.tables import attach, pin, unused_name, whole_text
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -169,7 +169,7 @@ def judge(
     by_stratum = calibration.select(F.struct("stratum"), "cutoffs").toDF("key", cutoffs)
     broken = (F.when(rule.rejects(F.col(cutoffs)[rule.name]), rule.name) for rule in rules)
     return (
-        attach(measured, F.struct(F.col(stratum).alias("stratum")), by_stratum)
+        attach(measured, F.struct(F.col(stratum).alias("stratum")), by_stratum, skewed=True)
         .withColumn("broken_rules", F.array_compact(F.array(*broken)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
         .drop(cutoffs)
@@ -185,13 +185,15 @@ def drop_low_quality(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that pass the base rules and the calibrated ones."""
-    key = F.struct(row_key(id_column, text).alias("row"), F.col(stratum).alias("stratum"))
-    narrow = docs.select(key, id_column, stratum, text).toDF("key", "doc_id", "stratum", "text")
-    measured = pin(measure(narrow).drop("text"), "measured")
+    """The rows of ``docs``, unchanged, that pass the base rules and the calibrated ones.
+
+    The texts are measured once to calibrate and once to filter, so that none is ever shuffled.
+    """
+    packed = docs.select(F.struct("*"), id_column, stratum, text)
+    measured = measure(packed.toDF("row", "doc_id", "stratum", "text"))
     known = labels.select(F.col(id_column).alias("doc_id"), "quality")
-    verdicts = judge(measured, calibrate(measured, known, "stratum", risk, confidence), "stratum")
-    return attach(docs, key, verdicts.where(~F.col("kept")).select("key").distinct(), "left_anti")
+    calibration = calibrate(measured, known, "stratum", risk, confidence)
+    return judge(measured, calibration, "stratum").where("kept").select("row.*")
 
 
 def binomial_cdf(k: int, n: int, p: float) -> float:

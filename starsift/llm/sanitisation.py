@@ -84,7 +84,9 @@ def sanitise(
     found = mentions.unionByName(terms.join(verdicts, ["key", "term"]), allowMissingColumns=True)
 
     name = unused_name(docs, "edits")
-    marked = attach(docs, digest(whole_text(text)), _edits(found).toDF("key", name))
+    wanted, edits = _is_of_interest(whole_text(text), policy), _edits(found).toDF("key", name)
+    marked = attach(docs.where(wanted), digest(whole_text(text)), edits, skewed=True)
+    marked = marked.union(docs.where(~wanted).withColumn(name, F.lit(None)))
     added = {output: F.coalesce(_apply_edits(whole_text(text), F.col(name)), F.col(text))}
     if spans:
         added[spans] = F.coalesce(F.col(name)["span"], F.array())
@@ -102,11 +104,15 @@ def disclosures(docs: DataFrame, policy: Policy = Policy(), text: str = "text")
     return _disclosures(corpus, texts, mentioned, policy)
 
 
+def _is_of_interest(text: Column, policy: Policy) -> Column:
+    if policy.protected_words:
+        return may_hold_identifiers(text) | F.arrays_overlap(_terms(text), _protected(policy))
+    return may_hold_identifiers(text)
+
+
 def _texts_of_interest(corpus: DataFrame, policy: Policy) -> DataFrame:
     """The distinct texts that may mention an entity, each with its ``key`` and ``n_copies``."""
-    wanted = may_hold_identifiers(F.col("text"))
-    if policy.protected_words:
-        wanted |= F.arrays_overlap(_terms(), _protected(policy))
+    wanted = _is_of_interest(F.col("text"), policy)
     copies = corpus.where(wanted).groupBy("text").agg(F.count("*").alias("n_copies"))
     return pin(copies.withColumn("key", digest(F.col("text"))), "texts")
 
@@ -219,8 +225,8 @@ def _apply_edits(text: Column, edits: Column) -> Column:
     return F.when(edits.isNotNull(), F.get(F.transform(F.array(text.cast("binary")), edited), 0))
 
 
-def _terms() -> Column:
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), 0))
+def _terms(text: Column | str = "text") -> Column:
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0))
     return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
 
 

@@ -48,14 +48,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def attach(docs: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
+def attach(
+    docs: DataFrame, key: Column, results: DataFrame, how: str = "left", skewed: bool = False
+) -> DataFrame:
     """Join ``docs`` to ``results`` where the expression ``key`` equals their column ``key``.
 
     The caller's columns pass through under neutral names, so they may be called anything. One that
-    is named like a result column is replaced by it.
+    is named like a result column is replaced by it. A key that is ``skewed`` by nature is salted;
+    the rare pile of repeated rows under any other is left to Spark's adaptive split.
     """
     neutral = [f"_{place}" for place in range(len(docs.columns))]
-    joined = lookup_join(docs.select("*", key).toDF(*neutral, "key"), results, "key", how)
+    join = lookup_join if skewed else DataFrame.join
+    joined = join(docs.select("*", key).toDF(*neutral, "key"), results, "key", how)
     added = [name for name in results.columns if name != "key" and name in joined.columns]
     replaced = {name.lower() for name in added}
     own = zip(neutral, docs.columns, strict=True)
