@@ -6,7 +6,8 @@ shuffle. A task never lists the pairs it compares: it returns one number for eac
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import bounds_of, map_batches
 from starsift.llm.tables import pin
-from starsift.operators.joins import lookup_join
+from starsift.operators.components import connected_components
+from starsift.operators.joins import HotKeys, lookup_join
 
 # Given one item of a block and some others, by their places: which of the others match it?
 Matches = Callable[[int, np.ndarray], np.ndarray]
@@ -29,6 +31,7 @@ _LARGEST_BLOCK_BYTES = 2 * 1024 * 1024
 _ITEM_OVERHEAD_BYTES = 512
 _FEWEST_ITEMS = 16
 _PIVOTS = 6
+_BATCHES_PER_CONTRACTION = 100
 
 
 def shared_buckets(placed: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +43,8 @@ def shared_buckets(placed: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]
     pivot = F.min_by("id", F.xxhash64("bucket", "id"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("size"), pivot.alias("pivot"))
     sizes = pin(sizes.where(F.col("size") > 1), "buckets")
-    small = lookup_join(placed, sizes.where(F.col("size") <= limit).select("bucket"), "bucket")
+    small = sizes.where(F.col("size") <= limit).select("bucket")
+    small = lookup_join(placed, small, "bucket", hot=HotKeys(sizes, "bucket", weight="size"))
     lists = small.groupBy("bucket").agg(F.sort_array(F.collect_set("id")).alias("ids"))
     members = lists.select("ids").distinct().select(F.xxhash64("ids"), F.explode("ids"))
     return members.toDF("group", "id"), sizes.where(F.col("size") > limit).drop("size")
@@ -90,6 +94,15 @@ def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> Da
     return _as_links(roots.union(_find_roots(seats, payloads, matcher)))
 
 
+def components_of(links: DataFrame) -> DataFrame:
+    """Each linked ``id`` with its ``group``: the smallest id that it is connected to.
+
+    Tasks first contract the links that they hold, which spares most of the rounds across tasks.
+    """
+    stars = links.distinct().mapInArrow(_contract, "id long, root long")
+    return connected_components(stars, "id", "root").toDF("id", "group")
+
+
 def block_capacity(members: DataFrame) -> int:
     """The bytes of one block: a task's even share of ``members``, within fixed bounds."""
     total = members.agg(F.sum(F.col("bytes") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
@@ -157,6 +170,18 @@ def _as_links(roots: DataFrame) -> DataFrame:
     return roots.where(F.col("id") != F.col("root")).select("id", "root")
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _BATCHES_PER_CONTRACTION):
+        ids, ends = np.unique(np.stack(pa.Table.from_batches(some).columns), return_inverse=True)
+        roots, ends = np.arange(len(ids)), ends.reshape(2, -1)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch({"id": ids, "root": ids[roots]})
+
+
 def _flood(n_items: int, matches: Matches) -> np.ndarray:
     """The first item that each item is connected to. Connected items are not compared again."""
     roots, unreached = np.arange(n_items), np.arange(n_items)

@@ -23,6 +23,7 @@ from starsift.llm.blocks import (
     RIGHT,
     Matches,
     block_capacity,
+    components_of,
     link_groups,
     link_small_groups,
     map_blocks,
@@ -31,7 +32,6 @@ from starsift.llm.blocks import (
 )
 from starsift.llm.lattice import LatticeTables
 from starsift.llm.tables import pin
-from starsift.operators.components import connected_components
 from starsift.operators.joins import lookup_join
 
 _SMALL_GROUP = 200
@@ -72,8 +72,8 @@ def embedding_duplicates(
     )
     vectors = _distinct_vectors(rows)
     tables = LatticeTables(min_cosine, recall, vectors.count())
-    components = connected_components(_verified_links(vectors, tables, min_cosine), "id", "root")
-    members = pin(components.toDF("id", "group").join(vectors, "id"), "linked-vectors")
+    components = components_of(_verified_links(vectors, tables, min_cosine))
+    members = pin(components.join(vectors, "id"), "linked-vectors")
     firsts = members.groupBy("group").agg(F.min("first").alias("lowest"))
     linked = lookup_join(_count_links(members, min_cosine), firsts, "group")
     outcomes = vectors.join(linked, "id", "left").select(

@@ -2,7 +2,7 @@
 
 Documents with equal shingle sets are collapsed first. A chosen-path forest over MinHash sketches
 then gathers the sets that may be similar, and only these are read again and compared in full. So
-every link is exact, and a text without a candidate never leaves the task that scans it.
+every link is exact, and full sets are built only for the few texts that have a candidate.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ from starsift.llm.arrays import (
     sums_between,
     word_hashes,
 )
-from starsift.llm.blocks import Matches, link_groups
+from starsift.llm.blocks import Matches, components_of, link_groups
 from starsift.llm.chosen_path import Forest, candidate_links, minwise_sketch
 from starsift.llm.tables import attach, pin, row_key, whole_text
-from starsift.operators.components import connected_components
 from starsift.operators.joins import lookup_join
 
 _SHINGLE_BYTES = 8
@@ -124,7 +123,7 @@ def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text: str
     sets = pin(sets.withColumn("id", F.monotonically_increasing_id()), "sets")
 
     texts = docs.select(row_key(id_column, text).alias("key"), whole_text(text).alias("text"))
-    components = _similar_sets(sets, texts, similarity).withColumnRenamed("node", "id")
+    components = _similar_sets(sets, texts, similarity).toDF("id", "component")
     shared = (
         sets.join(components, "id", "left")
         .where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
@@ -141,8 +140,7 @@ def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text: str
 def _similar_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of the distinct sets, with every link confirmed on full sets."""
     forest = Forest(similarity.percent / 100, similarity.recall)
-    candidates = candidate_links(sets, forest, similarity.leaf_size)
-    clusters = connected_components(candidates, "id", "root").toDF("id", "group")
+    clusters = components_of(candidate_links(sets, forest, similarity.leaf_size))
     size = F.col("n_shingles") * _SHINGLE_BYTES
     members = clusters.join(sets, "id").select("group", "id", "first.key", size.alias("bytes"))
     members = pin(members, "candidates")
@@ -151,11 +149,11 @@ def _similar_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
         found = _shingle_sets(batch, similarity.shingle_words)
         return pa.array([shingles.tobytes() for shingles in found], pa.binary())
 
-    wanted = lookup_join(texts, members.select("key", "id"), "key").dropDuplicates(["id"])
+    wanted = texts.join(members.select("key", "id"), "key").dropDuplicates(["id"])
     payload = map_column(wanted, F.col("text"), pack, "binary")
     full_sets = pin(wanted.select("id", payload.alias("payload")), "full-sets")
     links = link_groups(members, full_sets, lambda block: _exact_matcher(block, similarity.percent))
-    return connected_components(links, "id", "root")
+    return components_of(links)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
