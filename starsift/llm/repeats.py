@@ -13,6 +13,7 @@ of a run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import batched
 
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import (
@@ -33,8 +34,7 @@ from starsift.llm.arrays import (
     occurs_twice,
 )
 from starsift.llm.suffix_index import Sampling, SuffixIndex
-from starsift.llm.tables import attach, digest, pin, row_key, unused_name, whole_text, write_table
-from starsift.operators.joins import lookup_join
+from starsift.llm.tables import attach, pin, row_key, unused_name, whole_text, write_table
 from starsift.operators.rows import union_all
 from starsift.scratch import scratch_path, short_lived_scratch
 
@@ -140,16 +140,14 @@ def _repeated_spans(texts: DataFrame, matches: DataFrame, sampling: Sampling) ->
         places = F.collect_set(F.struct("start", "end", "lead")).alias("places")
         wanted = matches.where(F.col("lead").isNotNull()).groupBy("key").agg(places)
         fetch = partial(_fetch_pieces, head_bytes=sampling.head_bytes)
-        pieces = pin(map_batches(lookup_join(texts, wanted, "key"), fetch, _PIECE), "pieces")
+        pieces = pin(map_batches(texts.join(wanted, "key"), fetch, _PIECE), "pieces")
         widths = sorted({sampling.reach, sampling.stride, 1}, reverse=True)
-        for width, narrower in zip(widths, [*widths[1:], None], strict=True):
+        for width, narrower in zip(widths, [*widths[1:], 1], strict=True):
             ranked = pieces.repartitionByRange("core", "key", "start").sortWithinPartitions("core")
-            compare = partial(_compare_neighbours, width=width, length=sampling.length)
+            compare = partial(_compare_neighbours, sampling.length, width, narrower)
             compared = pin(map_batches(ranked, compare, _PIECE), "compared")
             found.append(compared.where(F.col("core").isNull()).select(*span))
             pieces = compared.where(F.col("core").isNotNull())
-            if narrower:
-                pieces = _narrow(pieces, width, narrower)
         # What is left are single windows, and each batch has passed on at most one per core.
         n_alike = F.count("*").over(Window.partitionBy("core"))
         found.append(pieces.withColumn("n_alike", n_alike).where("n_alike > 1").select(*span))
@@ -169,10 +167,11 @@ def _fetch_pieces(texts: pa.RecordBatch, head_bytes: int) -> tuple:
     return texts["key"].take(owners), starts, ends, cores, leads, flanks
 
 
-def _compare_neighbours(pieces: pa.RecordBatch, width: int, length: int) -> list[pa.Array]:
+def _compare_neighbours(length: int, width: int, narrower: int, pieces: pa.RecordBatch) -> list:
     """The spans that repeat within a batch sorted by core, as rows without a core.
 
-    The first and the last run may go on in other batches, so their distinct pieces follow.
+    The first and the last run may go on in other batches, so their distinct pieces follow, cut
+    ``narrower``.
     """
     cores = pieces["core"]
     runs = bounds_of(pc.not_equal(cores[1:], cores[:-1]))
@@ -180,7 +179,7 @@ def _compare_neighbours(pieces: pa.RecordBatch, width: int, length: int) -> list
     piece, shift = enumerate_runs(np.diff(bounds) - width + 2)
     alignment = runs[piece] * width + np.asarray(pieces["lead"])[piece] - shift
     windows = _rolling_hashes(data, bounds[piece] + shift, width - 1)
-    repeated = np.flatnonzero(occurs_twice(windows + mix(alignment.astype(np.uint64))))
+    repeated = np.flatnonzero(occurs_twice(mix(windows) + alignment.astype(np.uint64)))
     begins = (np.diff(repeated, prepend=-2) > 1) | (shift[repeated] == 0)
     first, last = repeated[begins], repeated[np.roll(begins, -1)]
     origins = np.asarray(pieces["start"])[piece[first]]
@@ -189,10 +188,10 @@ def _compare_neighbours(pieces: pa.RecordBatch, width: int, length: int) -> list
         "start": pa.array(origins + shift[first], pa.int32()),
         "end": pa.array(origins + shift[last] + length, pa.int32()),
     }
-    outer = pa.table(pieces).append_column("place", [np.arange(len(runs))])
-    outer = outer.filter((runs == 0) | (runs == runs[-1]))
-    distinct = outer.group_by(["core", "lead", "flanks"], use_threads=False)
-    passed_on = pa.table(pieces).take(distinct.aggregate([("place", "min")])["place_min"])
+    outer = pieces.filter((runs == 0) | (runs == runs[-1])).to_pylist()
+    distinct = {(one["core"], one["lead"], one["flanks"]): one for one in outer}
+    cut = [part for one in distinct.values() for part in _narrow(one, width, narrower)]
+    passed_on = pa.Table.from_pylist(cut, pieces.schema)
     both = pa.concat_tables([passed_on, pa.table(spans)], promote_options="default")
     return [column.combine_chunks() for column in both.columns]
 
@@ -208,32 +207,25 @@ def _rolling_hashes(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarr
     return (sums[starts + size] - sums[starts]) * powers(pow(_BASE, -1, 2**64))[starts]
 
 
-def _narrow(pieces: DataFrame, width: int, narrower: int) -> DataFrame:
-    """Cut pieces of up to ``width`` windows into ones of up to ``narrower``, which divides it.
+def _narrow(piece: dict, width: int, narrower: int) -> Iterator[dict]:
+    """Cut a piece of up to ``width`` windows into ones of up to ``narrower``, which divides it.
 
     A window is known by how many bytes it has left of the core. Those with ``gain`` to
     ``gain + narrower - 1`` such bytes form one piece, whose core grows by all that they share.
     """
-    lead, gain, grown = F.col("lead"), F.col("gain"), width - narrower
-    least = lead + width - 1 - F.length("flanks")
-    gains = F.sequence(least - least % narrower, lead, F.lit(narrower))
-    most_left, least_left = F.least(lead, gain + narrower - 1), F.greatest(least, gain)
-
-    def flank(start: Column, end: Column) -> Column:
-        return F.col("flanks").substr(start + 1, end - start)
-
-    core_start, core_end = lead - gain, lead - gain + grown
-    left = flank(lead - most_left, core_start)
-    right = flank(core_end, lead + width - 1 - least_left)
-    core = F.concat("core", flank(core_start, core_end), gain.cast("string").cast("binary"))
-    return pieces.withColumn("gain", F.explode(gains)).select(
-        "key",
-        (F.col("start") + lead - most_left).alias("start"),
-        (F.col("end") + least - least_left).alias("end"),
-        digest(core).alias("core"),
-        (most_left - gain).alias("lead"),
-        F.concat(left, right).alias("flanks"),
-    )
+    lead, flanks = piece["lead"], piece["flanks"]
+    least = lead + width - 1 - len(flanks)
+    for gain in range(least - least % narrower, lead + 1, narrower):
+        cut_before, cut_after = max(lead - (gain + narrower - 1), 0), max(gain - least, 0)
+        core_start, core_end = lead - gain, lead - gain + width - narrower
+        yield {
+            "key": piece["key"],
+            "start": piece["start"] + cut_before,
+            "end": piece["end"] - cut_after,
+            "core": xxhash.xxh3_128_digest(piece["core"] + flanks[core_start:core_end], gain),
+            "lead": core_start - cut_before,
+            "flanks": flanks[cut_before:core_start] + flanks[core_end : len(flanks) - cut_after],
+        }
 
 
 def _merge_spans(lists: pa.Array) -> pa.Array:
