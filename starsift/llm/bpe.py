@@ -5,15 +5,17 @@ encoding their bytes together gives the same two tokens back. So the encoder wal
 tries the longest token first, and backs up where no compatible token follows. A position that led
 nowhere is never tried again, which makes the time linear in the text.
 
-Both directions work on each row alone, so they shuffle nothing.
+The short pieces of a batch take these steps side by side, as arrays. Both directions work on each
+row alone, so they shuffle nothing.
 """
 
 from __future__ import annotations
 
 import base64
 import math
-from array import array
 from collections.abc import Mapping
+from functools import cache, cached_property
+from itertools import chain, islice, product
 from pathlib import Path
 
 import ahocorasick
@@ -31,7 +33,10 @@ from starsift.llm.tables import whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MEMO_ENTRIES = 400_000
-_LONGEST_MEMOISED_WORD = 64
+_MEMO_PAIRS = 2_097_143
+_SHORT_BYTES = 128
+_MATCHES_AT_ONCE = 1 << 20
+_NONE = -1
 
 
 def encode_texts(
@@ -68,23 +73,27 @@ class Tokenizer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._pattern = regex.compile(pattern)
-        self._ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         by_rank = {rank: token for token, rank in ranks.items()}
         self._spellings = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        self._sizes = {rank: len(token) for token, rank in ranks.items() if len(token) == 1}
+        self._sizes = np.asarray(pc.binary_length(self._spellings).fill_null(0), np.int64)
         self._halves: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
-        for rank in sorted(by_rank):
-            self._learn_merge(by_rank[rank].decode("latin-1"), rank)
+        mergeable = {token: rank for token, rank in ranks.items() if len(token) == 1}
+        for token in sorted(ranks, key=ranks.get):
+            self._learn_merge(token, ranks[token], mergeable)
+        self._whole_only = np.array([ranks[token] for token in ranks.keys() - mergeable], int)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._next_shorter: dict[int, int | None] = {}
-        for token, rank in self._ids.items():
-            if rank in self._sizes:
-                self._automaton.add_word(token, rank)
-                prefixes = (self._ids.get(token[:end]) for end in range(len(token) - 1, 0, -1))
-                self._next_shorter[rank] = next((p for p in prefixes if p in self._sizes), None)
+        self._next_shorter = np.full(len(self._sizes), _NONE)
+        for token, rank in mergeable.items():
+            if len(token) > 2:
+                self._automaton.add_word(token.decode("latin-1"), rank)
+            for end in range(1, len(token)):
+                self._next_shorter[rank] = mergeable.get(token[:end], self._next_shorter[rank])
         self._automaton.make_automaton()
-        self._known_pairs: dict[int, bool] = {}
+        # Tokens of one or two bytes match nearly everywhere, and a table finds them more cheaply.
+        openings = map(bytes, product(range(256), repeat=2))
+        self._by_two_bytes = np.array([mergeable.get(two, ranks[two[:1]]) for two in openings])
+        self._by_byte = np.array([ranks[bytes([byte])] for byte in range(256)])
         self._known_words: dict[bytes, bytes] = {}
 
     @classmethod
@@ -98,9 +107,10 @@ class Tokenizer:
         data, text_bounds = flat_bytes(texts)
         word_bounds = self._word_bounds(data, text_bounds)
         words = cut_bytes(data, word_bounds).dictionary_encode()
-        known = self._known_words.get
         spellings = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([known(w) or self._encode_word(w) for w in spellings], pa.binary())
+        encoded = pa.array(list(map(self._known_words.get, spellings)), pa.binary())
+        unknown = np.asarray(encoded.is_null())
+        encoded = pc.replace_with_mask(encoded, unknown, self._encode_words(spellings[unknown]))
         packed_ids, ends = flat_bytes(encoded.take(words.indices))
         ids = packed_ids.view(np.int32)
         id_bounds = ends[np.searchsorted(word_bounds, text_bounds)] // ids.itemsize
@@ -128,43 +138,97 @@ class Tokenizer:
         cuts[text_bounds] = True
         return np.flatnonzero(cuts)
 
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = array("i")
-        for match in self._pattern.findall(word.decode(errors="replace")):
-            piece = match.encode().decode("latin-1")
-            ids.extend([self._ids[piece]] if piece in self._ids else self._backtrack(piece))
-        packed = ids.tobytes()
-        if len(word) <= _LONGEST_MEMOISED_WORD:
-            _remember(self._known_words, word, packed)
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
+        """The ids of each word, packed as bytes. Those of short words are remembered."""
+        split = [self._pattern.findall(word.decode(errors="replace")) for word in words]
+        pieces = pa.array(list(chain.from_iterable(split)), pa.binary())
+        data, bounds = flat_bytes(pieces)
+        firsts, stops, longest = bounds[:-1], bounds[1:], self._longest_matches(data, bounds)
+        # Each token of the result is noted at its last byte.
+        path = np.full(len(data), _NONE)
+        # A token that no merge makes still counts where it is a whole piece.
+        whole = pc.index_in(pieces, self._spellings.take(self._whole_only))
+        path[stops[np.asarray(whole.is_valid())] - 1] = self._whole_only[whole.drop_null()]
+        sizes = np.where(whole.is_null(), stops - firsts, 0)
+        short, long = (sizes > 0) & (sizes <= _SHORT_BYTES), sizes > _SHORT_BYTES
+        self._backtrack_together(longest, path, firsts[short], stops[short])
+        for first, stop in zip(firsts[long], stops[long], strict=True):
+            path[first:stop] = self._backtrack(longest[first:stop].tolist())
+        ids = path[path != _NONE].astype(np.int32)
+        id_bounds = bounds_of(path != _NONE)[bounds[bounds_of(list(map(len, split)))]]
+        packed = cut_bytes(ids.view(np.uint8), id_bounds * ids.itemsize)
+
+        if len(self._known_words) >= _MEMO_ENTRIES:
+            self._known_words.clear()
+        fresh = zip(words, packed.to_numpy(zero_copy_only=False), strict=True)
+        self._known_words.update(entry for entry in fresh if len(entry[0]) <= _SHORT_BYTES)
         return packed
 
-    def _backtrack(self, piece: str) -> list[int]:
-        sizes = self._sizes
-        longest = [0] * len(piece)
-        for last, token in self._automaton.iter(piece):
-            longest[last + 1 - sizes[token]] = token
-        dead_ends = bytearray(len(piece) + 1)
-        tokens: list[int] = []
+    def _longest_matches(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte, the longest token that starts there and stays within its piece."""
+        firsts = np.repeat(bounds[:-1], np.diff(bounds))
+        best = np.append(self._by_byte[data], 0)
+        inner = np.flatnonzero(firsts[1:] == firsts[:-1])
+        best[inner] = self._by_two_bytes.reshape(256, 256)[data[inner], data[inner + 1]]
+        text = data.tobytes().decode("latin-1")
+        matches = chain.from_iterable(self._automaton.iter(text) if self._automaton else ())
+        while len(some := np.fromiter(islice(matches, 2 * _MATCHES_AT_ONCE), np.int64)):
+            lasts, tokens = some[::2], some[1::2]
+            sizes = self._sizes[tokens]
+            starts = lasts + 1 - sizes
+            np.maximum.at(best, starts, np.where(starts >= firsts[lasts], sizes << 32 | tokens, 0))
+        return best & 0xFFFFFFFF
+
+    def _backtrack(self, longest: list[int]) -> list[int]:
+        """The path through one piece, given the longest token at each of its bytes."""
+        sizes, shorter = self._sizes.item, self._next_shorter.item
+        compatible = cache(self._stay_apart)
+        path, dead_ends = [_NONE] * len(longest), bytearray(len(longest))
         start, token = 0, longest[0]
         while True:
-            end = start + sizes[token]
-            if not dead_ends[end] and (not tokens or self._compatible(tokens[-1], token)):
-                tokens.append(token)
-                if end == len(piece):
-                    return tokens
+            end = start + sizes(token)
+            if not dead_ends[end - 1] and (not start or compatible(path[start - 1], token)):
+                path[end - 1] = token
+                if end == len(longest):
+                    return path
                 start, token = end, longest[end]
-            elif (token := self._next_shorter[token]) is None:
-                dead_ends[start] = True
-                token = tokens.pop()
-                start -= sizes[token]
-
-    def _compatible(self, left: int, right: int) -> bool:
-        pair = left << 32 | right
-        verdict = self._known_pairs.get(pair)
-        if verdict is None:
-            verdict = self._stay_apart(left, right)
-            _remember(self._known_pairs, pair, verdict)
-        return verdict
+            elif (token := shorter(token)) == _NONE:
+                token, path[start - 1], dead_ends[start - 1] = path[start - 1], _NONE, True
+                start -= sizes(token)
+
+    def _backtrack_together(
+        self, longest: np.ndarray, path: np.ndarray, first: np.ndarray, stop: np.ndarray
+    ) -> None:
+        """Fill in ``path`` as :meth:`_backtrack` would, taking one step in all pieces at a time."""
+        dead_ends = np.zeros(len(path), bool)
+        start, token = first, longest[first]
+        while len(start):
+            end, shorter = start + self._sizes[token], self._next_shorter[token]
+            before, fits = path[start - 1], ~dead_ends[end - 1]
+            follows = np.flatnonzero(fits & (start > first))
+            fits[follows] = self._compatible(before[follows], token[follows])
+            stuck = ~fits & (shorter == _NONE)
+            path[end[fits] - 1] = token[fits]
+            path[start[stuck] - 1], dead_ends[start[stuck] - 1] = _NONE, True
+            token = np.select([fits, stuck], [longest[end], before], shorter)
+            start = np.select([fits, stuck], [end, start - self._sizes[before]], start)
+            going = np.flatnonzero(start < stop)
+            first, stop, start, token = first[going], stop[going], start[going], token[going]
+
+    @cached_property
+    def _known_pairs(self) -> np.ndarray:
+        """A memo of fixed size. An entry is a pair of ids, with the verdict in its lowest bit."""
+        return np.full(_MEMO_PAIRS, _NONE)
+
+    def _compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = lefts * len(self._sizes) + rights
+        entries = self._known_pairs[pairs % _MEMO_PAIRS]
+        missed = np.flatnonzero(entries >> 1 != pairs)
+        new, places = np.unique(pairs[missed], return_inverse=True)
+        verdicts = [self._stay_apart(*divmod(pair, len(self._sizes))) for pair in new.tolist()]
+        self._known_pairs[new % _MEMO_PAIRS] = learnt = new << 1 | np.array(verdicts, bool)
+        entries[missed] = learnt[places]
+        return entries & 1 == 1
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges at the seam, latest first, and see whether one across it came earlier."""
@@ -179,17 +243,10 @@ class Tokenizer:
                 return True
         return False
 
-    def _learn_merge(self, token: str, rank: int) -> None:
+    def _learn_merge(self, token: bytes, rank: int, mergeable: dict[bytes, int]) -> None:
         """Find the two earlier tokens from which this one is merged, if there are any."""
         for cut in range(1, len(token)):
-            halves = self._ids.get(token[:cut]), self._ids.get(token[cut:])
-            if all(half in self._sizes for half in halves) and self._stay_apart(*halves):
-                self._halves[rank], self._merges[halves] = halves, rank
-                self._sizes[rank] = len(token)
+            halves = mergeable.get(token[:cut]), mergeable.get(token[cut:])
+            if None not in halves and self._stay_apart(*halves):
+                self._halves[rank], self._merges[halves], mergeable[token] = halves, rank, rank
                 return
-
-
-def _remember(memo: dict, key: object, value: object) -> None:
-    if len(memo) >= _MEMO_ENTRIES:
-        memo.clear()
-    memo[key] = value
