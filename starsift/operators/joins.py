@@ -78,15 +78,20 @@ def expanding_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 class Lookup:
-    """A table with few rows per ``key``, measured once for any number of joins."""
+    """A table with few rows per ``key``, measured once for any number of joins.
 
-    def __init__(self, table: DataFrame, key: str):
-        if not looks_small(table) and not is_scan(table):
+    One that is known to be ``large`` in any real use is not measured, and never broadcast.
+    """
+
+    def __init__(self, table: DataFrame, key: str, large: bool = False):
+        if large:
+            table = table.hint("shuffle_hash")
+        elif not looks_small(table) and not is_scan(table):
             # The estimate may be far too high, so the table is stored before it is ruled out.
             table = materialize(table, "lookup")
         self.table = table
         self.key = key
-        self.is_broadcast = fits_broadcast(table)
+        self.is_broadcast = not large and fits_broadcast(table)
 
     def join(self, rows: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
         """Join ``rows`` to the table. ``how`` is inner, left, left_semi or left_anti.
