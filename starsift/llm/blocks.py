@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import bounds_of, map_batches
-from starsift.llm.tables import pin
+from starsift.llm.tables import pin, salted_join, shuffled_join
 from starsift.operators.components import connected_components
 from starsift.operators.joins import HotKeys, lookup_join
 
@@ -37,17 +37,16 @@ _BATCHES_PER_CONTRACTION = 100
 def shared_buckets(placed: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """Sort out the buckets that hold several items, from rows of ``bucket`` and ``id``.
 
-    Returns the members (``group``, ``id``) of buckets up to ``limit`` items, with equal buckets
-    given once, and the larger buckets (``bucket``, ``pivot``), each with one member drawn by hash.
+    Returns the members (``group``, ``id``) of the buckets of up to ``limit`` items, with equal
+    buckets given once, and the members of the larger ones.
     """
-    pivot = F.min_by("id", F.xxhash64("bucket", "id"))
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size"), pivot.alias("pivot"))
-    sizes = pin(sizes.where(F.col("size") > 1), "buckets")
-    small = sizes.where(F.col("size") <= limit).select("bucket")
-    small = lookup_join(placed, small, "bucket", hot=HotKeys(sizes, "bucket", weight="size"))
-    lists = small.groupBy("bucket").agg(F.sort_array(F.collect_set("id")).alias("ids"))
-    members = lists.select("ids").distinct().select(F.xxhash64("ids"), F.explode("ids"))
-    return members.toDF("group", "id"), sizes.where(F.col("size") > limit).drop("size")
+    sizes = pin(placed.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+    shared = salted_join(placed, sizes, "bucket", hot=HotKeys(sizes, "bucket", weight="count"))
+    shared, is_small = pin(shared, "shared-buckets"), F.col("count") <= limit
+    lists = shared.where(is_small).groupBy("bucket").agg(F.collect_set("id").alias("ids"))
+    lists = lists.select(F.sort_array("ids").alias("ids")).distinct()
+    small = lists.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
+    return small, shared.where(~is_small).select(F.col("bucket").alias("group"), "id")
 
 
 def link_small_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
@@ -149,7 +148,8 @@ def map_blocks(
         return np.repeat(np.asarray(batch["group"]), sizes), ids, list(map(len, contents)), values
 
     items = F.sort_array(F.collect_list(F.struct("side", "id", "payload")))
-    loaded = seats.join(payloads.select("id", "payload"), "id").repartition("group", "block")
+    loaded = shuffled_join(seats, payloads.select("id", "payload"), "id")
+    loaded = loaded.repartition("group", "block")
     blocks = loaded.groupBy("group", "block").agg(items.alias("items")).drop("block")
     return map_batches(blocks, each_block, f"group long, id long, bytes long, {output} long")
 

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import enumerate_runs, flat_bytes, map_batches, mix
 from starsift.llm.blocks import Matches, link_small_groups, shared_buckets
-from starsift.llm.tables import pin
-from starsift.operators.joins import lookup_join
+from starsift.llm.tables import pin, salted_join
 from starsift.operators.rows import union_all
 
 N_TOKENS = 128
@@ -57,8 +56,9 @@ def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFram
         leaves.append(small)
         if large.isEmpty():
             break
-        pivots = large.join(sets.toDF("pivot", "pivot_sketch"), "pivot")
-        members = lookup_join(placed, pivots, "bucket").join(sets, "id")
+        pivots = large.groupBy("group").agg(F.min_by("id", F.xxhash64("group", "id")).alias("id"))
+        pivots = pivots.join(sets, "id").toDF("pivot", "group", "pivot_sketch")
+        members = salted_join(large, pivots, "group").join(sets, "id")
         moved = pin(map_batches(members, forest.split, "id long, bucket long, root long"), "nodes")
         links.append(moved.where(F.col("root").isNotNull()).drop("bucket"))
         placed = moved.where(F.col("root").isNull()).drop("root")
@@ -92,7 +92,7 @@ class Forest:
         shared = (tokens == _token_matrix(members["pivot_sketch"])).sum(axis=1)
         is_near = shared >= self.min_shared_tokens
         near, far = np.flatnonzero(is_near), np.flatnonzero(~is_near)
-        parents = np.asarray(members["bucket"]).view(np.uint64)
+        parents = np.asarray(members["group"]).view(np.uint64)
         owners, nodes = self._descend(tokens, far, parents[far])
         return (
             members["id"].take(np.concatenate([near, owners])),

@@ -31,8 +31,8 @@ from starsift.llm.blocks import (
     shared_buckets,
 )
 from starsift.llm.lattice import LatticeTables
-from starsift.llm.tables import pin
-from starsift.operators.joins import lookup_join
+from starsift.llm.tables import pin, salted_join
+from starsift.operators.joins import HotKeys, lookup_join
 
 _SMALL_GROUP = 200
 _ROWS_AT_ONCE = 512
@@ -75,14 +75,15 @@ def embedding_duplicates(
     components = components_of(_verified_links(vectors, tables, min_cosine))
     members = pin(components.join(vectors, "id"), "linked-vectors")
     firsts = members.groupBy("group").agg(F.min("first").alias("lowest"))
-    linked = lookup_join(_count_links(members, min_cosine), firsts, "group")
+    counts = _count_links(members, min_cosine)
+    linked = salted_join(counts, firsts, "group", hot=HotKeys(members, "group"))
     outcomes = vectors.join(linked, "id", "left").select(
         "digest",
         (F.col("n_rows") - 1 + F.zeroifnull("n_links")).alias("n_links"),
         F.coalesce("lowest", "first").alias("first"),
     )
     component = F.coalesce("first", "own")
-    return lookup_join(rows, outcomes.where("n_links > 0"), "digest", "left").select(
+    return salted_join(rows, outcomes.where("n_links > 0"), "digest", "left").select(
         F.col("own").alias(id_column),
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -123,8 +124,7 @@ def _verified_links(vectors: DataFrame, tables: LatticeTables, min_cosine: float
     links = link_small_groups(small, vectors, matcher)
     if large.isEmpty():
         return links
-    crowded = lookup_join(placed, large.select("bucket"), "bucket").join(vectors, "id")
-    crowded = pin(crowded.select(F.col("bucket").alias("group"), "id", "bytes"), "crowded-cells")
+    crowded = pin(large.join(vectors, "id").select("group", "id", "bytes"), "crowded-cells")
     return links.union(link_groups(crowded, vectors, matcher))
 
 

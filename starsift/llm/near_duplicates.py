@@ -28,8 +28,7 @@ from starsift.llm.arrays import (
 )
 from starsift.llm.blocks import Matches, components_of, link_groups
 from starsift.llm.chosen_path import Forest, candidate_links, minwise_sketch
-from starsift.llm.tables import attach, pin, row_key, whole_text
-from starsift.operators.joins import lookup_join
+from starsift.llm.tables import attach, pin, row_key, salted_join, shuffled_join, whole_text
 
 _SHINGLE_BYTES = 8
 
@@ -131,8 +130,8 @@ def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text: str
     )
     shared = pin(shared, "shared-sets")
     firsts = shared.groupBy("component").agg(F.min("first").alias("first"))
-    classes = lookup_join(shared.drop("first"), firsts, "component").drop("component")
-    return lookup_join(rows.drop("sketch"), classes, "digest", "left").select(
+    classes = salted_join(shared.drop("first"), firsts, "component").drop("component")
+    return salted_join(rows.drop("sketch"), classes, "digest", "left").select(
         "own", "n_shingles", F.coalesce("first", "own").alias("first")
     )
 
@@ -149,7 +148,7 @@ def _similar_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
         found = _shingle_sets(batch, similarity.shingle_words)
         return pa.array([shingles.tobytes() for shingles in found], pa.binary())
 
-    wanted = texts.join(members.select("key", "id"), "key").dropDuplicates(["id"])
+    wanted = shuffled_join(texts, members.select("key", "id"), "key").dropDuplicates(["id"])
     payload = map_column(wanted, F.col("text"), pack, "binary")
     full_sets = pin(wanted.select("id", payload.alias("payload")), "full-sets")
     links = link_groups(members, full_sets, lambda block: _exact_matcher(block, similarity.percent))

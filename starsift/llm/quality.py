@@ -33,6 +33,7 @@ from starsift.llm.arrays import (
     word_hashes,
 )
 from starsift.llm.tables import attach, pin, unused_name, whole_text
+from starsift.operators.joins import lookup_join
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -169,7 +170,7 @@ def judge(
     by_stratum = calibration.select(F.struct("stratum"), "cutoffs").toDF("key", cutoffs)
     broken = (F.when(rule.rejects(F.col(cutoffs)[rule.name]), rule.name) for rule in rules)
     return (
-        attach(measured, F.struct(F.col(stratum).alias("stratum")), by_stratum, skewed=True)
+        attach(measured, F.struct(F.col(stratum).alias("stratum")), by_stratum, join=lookup_join)
         .withColumn("broken_rules", F.array_compact(F.array(*broken)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
         .drop(cutoffs)

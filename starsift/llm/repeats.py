@@ -34,7 +34,15 @@ from starsift.llm.arrays import (
     occurs_twice,
 )
 from starsift.llm.suffix_index import Sampling, SuffixIndex
-from starsift.llm.tables import attach, pin, row_key, unused_name, whole_text, write_table
+from starsift.llm.tables import (
+    attach,
+    pin,
+    row_key,
+    shuffled_join,
+    unused_name,
+    whole_text,
+    write_table,
+)
 from starsift.operators.rows import union_all
 from starsift.scratch import scratch_path, short_lived_scratch
 
@@ -140,7 +148,7 @@ def _repeated_spans(texts: DataFrame, matches: DataFrame, sampling: Sampling) ->
         places = F.collect_set(F.struct("start", "end", "lead")).alias("places")
         wanted = matches.where(F.col("lead").isNotNull()).groupBy("key").agg(places)
         fetch = partial(_fetch_pieces, head_bytes=sampling.head_bytes)
-        pieces = pin(map_batches(texts.join(wanted, "key"), fetch, _PIECE), "pieces")
+        pieces = pin(map_batches(shuffled_join(texts, wanted, "key"), fetch, _PIECE), "pieces")
         widths = sorted({sampling.reach, sampling.stride, 1}, reverse=True)
         for width, narrower in zip(widths, [*widths[1:], 1], strict=True):
             ranked = pieces.repartitionByRange("core", "key", "start").sortWithinPartitions("core")

@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.identifiers import digits_of, find_identifiers, locate, may_hold_identifiers
-from starsift.llm.tables import attach, constant, digest, pin, unused_name, whole_text
-from starsift.operators.joins import lookup_join
+from starsift.llm.tables import attach, constant, digest, pin, salted_join, unused_name, whole_text
 from starsift.operators.rows import with_column_once
 
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
@@ -85,7 +84,7 @@ def sanitise(
 
     name = unused_name(docs, "edits")
     wanted, edits = _is_of_interest(whole_text(text), policy), _edits(found).toDF("key", name)
-    marked = attach(docs.where(wanted), digest(whole_text(text)), edits, skewed=True)
+    marked = attach(docs.where(wanted), digest(whole_text(text)), edits, join=salted_join)
     marked = marked.union(docs.where(~wanted).withColumn(name, F.lit(None)))
     added = {output: F.coalesce(_apply_edits(whole_text(text), F.col(name)), F.col(text))}
     if spans:
@@ -139,7 +138,7 @@ def _recurring_entities(texts: DataFrame, mentions: DataFrame, policy: Policy) -
         F.count("*").alias("n_texts"), F.sum("n_copies").alias("n_entity")
     )
     recurring = counts.where(F.col("n_texts") >= policy.min_texts).drop("n_texts")
-    return pin(lookup_join(mentioned.drop("n_copies"), recurring, "entity"), "entities")
+    return pin(salted_join(mentioned.drop("n_copies"), recurring, "entity"), "entities")
 
 
 def _disclosures(
@@ -160,7 +159,7 @@ def _disclosures(
     information = F.log2(corpus.count() / F.col("n_entity"))
     pmi = information + F.log2(F.col("n_both") / F.col("n_term"))
     return (
-        lookup_join(pin(together, "co-occurrences"), anywhere, "term")
+        salted_join(pin(together, "co-occurrences"), anywhere, "term")
         .where((pmi > 0) & (pmi >= information / policy.alpha))
         .select("entity", "term", pmi.alias("pmi"), information.alias("information"))
     )
@@ -176,7 +175,7 @@ def _judge_terms(
     terms = texts.join(mentioned, "key").select("key", "entity", F.explode(_terms()).alias("own"))
     broader = policy.generalise(F.col("own"))
     forms = terms.withColumn("term", F.explode(F.array_compact(F.array("own", broader))))
-    hits = lookup_join(forms.withColumn("pair", F.struct("entity", "term")), risky, "pair")
+    hits = salted_join(forms.withColumn("pair", F.struct("entity", "term")), risky, "pair")
     judged = hits.groupBy("key", "own").agg(
         F.bool_or(F.col("term") == F.col("own")).alias("risky"),
         F.bool_and(F.col("term") != broader).alias("broader_is_safe"),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import HotKeys, Lookup
 from starsift.scratch import scratch_path
 from starsift.session import using_settings
 
@@ -48,17 +49,34 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def shuffled_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a narrower table that grows with the corpus, and so is not broadcast at any size.
+
+    The key should be spread evenly. A rare pile of repeated rows is left to Spark's adaptive split.
+    """
+    return rows.join(other.hint("shuffle_hash"), key, how)
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """As :func:`shuffled_join`, for a key whose hot values in ``rows`` must be split."""
+    return Lookup(other, key, large=True).join(rows, how, hot)
+
+
 def attach(
-    docs: DataFrame, key: Column, results: DataFrame, how: str = "left", skewed: bool = False
+    docs: DataFrame,
+    key: Column,
+    results: DataFrame,
+    how: str = "left",
+    join: Callable[..., DataFrame] = shuffled_join,
 ) -> DataFrame:
     """Join ``docs`` to ``results`` where the expression ``key`` equals their column ``key``.
 
     The caller's columns pass through under neutral names, so they may be called anything. One that
-    is named like a result column is replaced by it. A key that is ``skewed`` by nature is salted;
-    the rare pile of repeated rows under any other is left to Spark's adaptive split.
+    is named like a result column is replaced by it.
     """
     neutral = [f"_{place}" for place in range(len(docs.columns))]
-    join = lookup_join if skewed else DataFrame.join
     joined = join(docs.select("*", key).toDF(*neutral, "key"), results, "key", how)
     added = [name for name in results.columns if name != "key" and name in joined.columns]
     replaced = {name.lower() for name in added}
