@@ -31,7 +31,7 @@ from starsift.llm.blocks import (
     shared_buckets,
 )
 from starsift.llm.lattice import LatticeTables
-from starsift.llm.tables import pin, salted_join
+from starsift.llm.tables import pin, pinned, salted_join
 from starsift.operators.joins import HotKeys, lookup_join
 
 _SMALL_GROUP = 200
@@ -39,6 +39,7 @@ _ROWS_AT_ONCE = 512
 _DOUBLE_BYTES = 8
 
 
+@pinned
 def embedding_duplicates(
     embeddings: DataFrame,
     min_cosine: float = 0.93,

@@ -28,7 +28,15 @@ from starsift.llm.arrays import (
 )
 from starsift.llm.blocks import Matches, components_of, link_groups
 from starsift.llm.chosen_path import Forest, candidate_links, minwise_sketch
-from starsift.llm.tables import attach, pin, row_key, salted_join, shuffled_join, whole_text
+from starsift.llm.tables import (
+    attach,
+    pin,
+    pinned,
+    row_key,
+    salted_join,
+    shuffled_join,
+    whole_text,
+)
 
 _SHINGLE_BYTES = 8
 
@@ -95,10 +103,13 @@ def drop_near_duplicates(
     surplus = pin(verdicts.where(~F.col("is_first") | (F.col("count") > 1)), "surplus")
     key = row_key(id_column, text)
     single = attach(docs, key, surplus.select("key"), "left_anti")
+    if surplus.where("is_first").isEmpty():
+        return single
     repeated = attach(docs, key, surplus.where("is_first").select("key"), "left_semi")
     return single.union(repeated.dropDuplicates([id_column, text]))
 
 
+@pinned
 def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text: str) -> DataFrame:
     """Each row's ``n_shingles``, its ``own`` identity and that of the ``first`` of its class."""
     identity = F.struct(

@@ -37,14 +37,14 @@ from starsift.llm.suffix_index import Sampling, SuffixIndex
 from starsift.llm.tables import (
     attach,
     pin,
+    pinned,
     row_key,
     shuffled_join,
     unused_name,
     whole_text,
-    write_table,
 )
 from starsift.operators.rows import union_all
-from starsift.scratch import scratch_path, short_lived_scratch
+from starsift.scratch import scratch_path
 
 _PIECE = "key binary, start int, end int, core binary, lead int, flanks binary"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -124,45 +124,49 @@ def _mark(docs: DataFrame, spans: DataFrame, id_column: str, text: str) -> DataF
     return marked.withColumn("kept_bytes", kept)
 
 
+@pinned
 def _spans_in_new_index(
     docs: DataFrame, min_length: int, n_batches: int, id_column: str, text: str
+) -> DataFrame:
+    matches = _matches_in_new_index(docs, min_length, n_batches, id_column, text)
+    return _repeated_spans(_keyed_texts(docs, id_column, text), matches, Sampling(min_length))
+
+
+@pinned
+def _matches_in_new_index(
+    docs: DataFrame, min_length: int, n_batches: int, id_column: str, text: str
 ) -> DataFrame:
     if n_batches < 1:
         raise ValueError("there must be at least one batch")
-    spark = docs.sparkSession
-    batch = F.pmod(F.xxhash64(id_column), F.lit(n_batches))
-    matches_path = scratch_path(spark, "matches")
-    with short_lived_scratch():
-        index = SuffixIndex(spark, scratch_path(spark, "suffix-index"), min_length)
-        for number in range(n_batches):
-            index_texts(index, docs.where(batch == number), id_column, text)
-        matches = write_table(index.matches(), matches_path)
-    return _repeated_spans(_keyed_texts(docs, id_column, text), matches, index.sampling)
+    spark, batch = docs.sparkSession, F.pmod(F.xxhash64(id_column), F.lit(n_batches))
+    index = SuffixIndex(spark, scratch_path(spark, "suffix-index"), min_length)
+    for number in range(n_batches):
+        index_texts(index, docs.where(batch == number), id_column, text)
+    return index.matches()
 
 
+@pinned
 def _repeated_spans(texts: DataFrame, matches: DataFrame, sampling: Sampling) -> DataFrame:
     """The merged ``spans`` of each ``key`` that has any."""
-    path, span = scratch_path(texts.sparkSession, "spans"), ("key", "start", "end")
+    span = ("key", "start", "end")
     found = [matches.where(F.col("lead").isNull()).select(*span)]
-    with short_lived_scratch():
-        places = F.collect_set(F.struct("start", "end", "lead")).alias("places")
-        wanted = matches.where(F.col("lead").isNotNull()).groupBy("key").agg(places)
-        fetch = partial(_fetch_pieces, head_bytes=sampling.head_bytes)
-        pieces = pin(map_batches(shuffled_join(texts, wanted, "key"), fetch, _PIECE), "pieces")
-        widths = sorted({sampling.reach, sampling.stride, 1}, reverse=True)
-        for width, narrower in zip(widths, [*widths[1:], 1], strict=True):
-            ranked = pieces.repartitionByRange("core", "key", "start").sortWithinPartitions("core")
-            compare = partial(_compare_neighbours, sampling.length, width, narrower)
-            compared = pin(map_batches(ranked, compare, _PIECE), "compared")
-            found.append(compared.where(F.col("core").isNull()).select(*span))
-            pieces = compared.where(F.col("core").isNotNull())
-        # What is left are single windows, and each batch has passed on at most one per core.
-        n_alike = F.count("*").over(Window.partitionBy("core"))
-        found.append(pieces.withColumn("n_alike", n_alike).where("n_alike > 1").select(*span))
-        spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-        by_text = union_all(found).groupBy("key").agg(spans)
-        merged = map_column(by_text, F.col("spans"), _merge_spans, _SPANS)
-        return write_table(by_text.withColumn("spans", merged), path)
+    places = F.collect_set(F.struct("start", "end", "lead")).alias("places")
+    wanted = matches.where(F.col("lead").isNotNull()).groupBy("key").agg(places)
+    fetch = partial(_fetch_pieces, head_bytes=sampling.head_bytes)
+    pieces = pin(map_batches(shuffled_join(texts, wanted, "key"), fetch, _PIECE), "pieces")
+    widths = sorted({sampling.reach, sampling.stride, 1}, reverse=True)
+    for width, narrower in zip(widths, [*widths[1:], 1], strict=True):
+        ranked = pieces.repartitionByRange("core", "key", "start").sortWithinPartitions("core")
+        compare = partial(_compare_neighbours, sampling.length, width, narrower)
+        compared = pin(map_batches(ranked, compare, _PIECE), "compared")
+        found.append(compared.where(F.col("core").isNull()).select(*span))
+        pieces = compared.where(F.col("core").isNotNull())
+    # What is left are single windows, and each batch has passed on at most one per core.
+    n_alike = F.count("*").over(Window.partitionBy("core"))
+    found.append(pieces.withColumn("n_alike", n_alike).where("n_alike > 1").select(*span))
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    by_text = union_all(found).groupBy("key").agg(spans)
+    return by_text.withColumn("spans", map_column(by_text, F.col("spans"), _merge_spans, _SPANS))
 
 
 def _fetch_pieces(texts: pa.RecordBatch, head_bytes: int) -> tuple:

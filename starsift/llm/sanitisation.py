@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.identifiers import digits_of, find_identifiers, locate, may_hold_identifiers
-from starsift.llm.tables import attach, constant, digest, pin, salted_join, unused_name, whole_text
+from starsift.llm.tables import (
+    attach,
+    constant,
+    digest,
+    pin,
+    pinned,
+    salted_join,
+    unused_name,
+    whole_text,
+)
 from starsift.operators.rows import with_column_once
 
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
@@ -75,15 +84,8 @@ def sanitise(
     row is kept. Copies of a text each count towards the probabilities, but are one text as
     evidence.
     """
-    corpus = docs.select(whole_text(text).alias("text"))
-    texts = _texts_of_interest(corpus, policy)
-    mentions = pin(_mentions(texts, policy), "mentions")
-    verdicts = pin(_judge_terms(corpus, texts, mentions, policy), "risky-terms")
-    terms = _located_terms(texts.join(verdicts, "key", "left_semi")).drop("kind")
-    found = mentions.unionByName(terms.join(verdicts, ["key", "term"]), allowMissingColumns=True)
-
-    name = unused_name(docs, "edits")
-    wanted, edits = _is_of_interest(whole_text(text), policy), _edits(found).toDF("key", name)
+    name, wanted = unused_name(docs, "edits"), _is_of_interest(whole_text(text), policy)
+    edits = _plan_edits(docs.select(whole_text(text).alias("text")), policy).toDF("key", name)
     marked = attach(docs.where(wanted), digest(whole_text(text)), edits, join=salted_join)
     marked = marked.union(docs.where(~wanted).withColumn(name, F.lit(None)))
     added = {output: F.coalesce(_apply_edits(whole_text(text), F.col(name)), F.col(text))}
@@ -103,6 +105,16 @@ def disclosures(docs: DataFrame, policy: Policy = Policy(), text: str = "text")
     return _disclosures(corpus, texts, mentioned, policy)
 
 
+@pinned
+def _plan_edits(corpus: DataFrame, policy: Policy) -> DataFrame:
+    texts = _texts_of_interest(corpus, policy)
+    mentions = pin(_mentions(texts, policy), "mentions")
+    verdicts = pin(_judge_terms(corpus, texts, mentions, policy), "risky-terms")
+    terms = _located_terms(texts.join(verdicts, "key", "left_semi")).drop("kind")
+    judged = terms.join(verdicts, ["key", "term"])
+    return _edits(mentions.unionByName(judged, allowMissingColumns=True))
+
+
 def _is_of_interest(text: Column, policy: Policy) -> Column:
     if policy.protected_words:
         return may_hold_identifiers(text) | F.arrays_overlap(_terms(text), _protected(policy))
@@ -203,7 +215,7 @@ def _edits(found: DataFrame) -> DataFrame:
     span = F.struct("kind", "start", "end", "replacement").alias("span")
     edit = F.struct("place", "covered", "byte_start", "byte_end", span)
     visible = placed.where(~is_term | (F.col("byte_end") > F.col("covered")))
-    return visible.groupBy("key").agg(F.sort_array(F.collect_list(edit)))
+    return visible.groupBy("key").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
 
 
 def _apply_edits(text: Column, edits: Column) -> Column:

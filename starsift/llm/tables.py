@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import HotKeys, Lookup
-from starsift.scratch import scratch_path
+from starsift.scratch import scratch_path, short_lived_scratch
 from starsift.session import using_settings
 
 # Once a table is written, nothing reads the shuffles behind it again.
@@ -42,6 +43,18 @@ def pin(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def pinned(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step on a table pin its result, and remove the tables that it pinned on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+        path = scratch_path(rows.sparkSession, step.__name__.strip("_"))
+        with short_lived_scratch():
+            return write_table(step(rows, *args, **options), path)
+
+    return run
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new, tightly compressed table, free the shuffles that fed it, and read it back."""
     with using_settings(rows.sparkSession, RELEASE_SHUFFLES):
