@@ -180,10 +180,11 @@ def _paragraph_features(
 
 
 def _draw_paragraphs(docs: DataFrame, text: str, count: int) -> list[str]:
-    paragraphs = docs.select(F.explode(F.split(whole_text(text), _PARAGRAPH_BREAK)).alias("text"))
-    usable = paragraphs.where(F.length("text").between(1, 2000))
-    drawn = usable.select(F.xxhash64("text"), "text").orderBy(1).limit(count).collect()
-    return sorted({paragraph for _, paragraph in drawn})
+    share = count / max(docs.count(), 1)
+    drawn = docs.where(F.abs(F.xxhash64(whole_text(text)) / 2.0**63) <= share)
+    paragraphs = drawn.select(F.explode(F.split(whole_text(text), _PARAGRAPH_BREAK)).alias("text"))
+    usable = paragraphs.where(F.length("text").between(1, 2000)).distinct()
+    return [row.text for row in usable.orderBy(F.xxhash64("text")).take(count)]
 
 
 def _examples(
