@@ -52,16 +52,21 @@ def json_string(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """Any JSON number as a double. Numeric strings and booleans are null."""
-    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin(
-        "BIGINT", "DECIMAL", "DOUBLE"
-    )
-    return F.when(is_number, value.try_cast("double"))
+    return F.when(_type_of(value).isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+
+
+def json_double(value: Column) -> Column:
+    """As :func:`json_number`, but also NaN and the infinities, which JSON writers must quote."""
+    special = json_string(value).isin("NaN", "Infinity", "-Infinity")
+    return F.coalesce(json_number(value), F.when(special, value.try_cast("double")))
 
 
 def json_bigint(value: Column) -> Column:
     """A whole JSON number that fits 64 bits, so ``5.0`` is 5 and ``3.5`` is null."""
     whole = value.try_cast("bigint")
-    return F.when(whole == json_number(value), whole)
+    # A decimal may have a fraction that is too small to show in a double.
+    fractional = (_type_of(value) == "DECIMAL") & F.to_json(value).rlike(r"\.[0-9]*[1-9]")
+    return F.when((whole == json_number(value)) & ~fractional, whole)
 
 
 def json_int(value: Column) -> Column:
@@ -72,3 +77,7 @@ def json_int(value: Column) -> Column:
 def json_date(value: Column) -> Column:
     """The day with which a JSON string starts."""
     return parse_leading_day(json_string(value))
+
+
+def _type_of(value: Column) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.updates import sort_out_lines
 from starsift.plans.dataset import Dataset
+from starsift.reports.fields import audit_fields
 from starsift.scratch import scratch_path
 from starsift.sources.corpus import parse_content_lines, parse_label_lines
 from starsift.sources.feed import read_records
@@ -33,6 +34,11 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("line_id", "kind", "reason", "line")
 
 
+def audit_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every JSON field of the feed, how often it is missing, null, read or silently lost."""
+    return audit_fields(Dataset(spark, data_dir)["feed_lines"])
+
+
 def read_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the label file in typed fields, marked as well-formed or not."""
     return parse_label_lines(Dataset(spark, data_dir)["label_lines"])

@@ -1,7 +1,8 @@
 """Readers of the bulk dumps: three JSON-lines files, two CSV files and plain text files.
 
-Schemas are fixed, so nothing is inferred and unknown JSON fields are ignored. A JSON line
-without an id, such as one that is cut off, gives no row.
+Schemas are fixed, so nothing is inferred and unknown JSON fields are ignored. JSON lines follow the
+rules of the feed, so one that is no record gives no row. As dumps are often exported tables, their
+fractional fields may also hold a quoted NaN or infinity.
 """
 
 from __future__ import annotations
@@ -11,21 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-# The member of a business's attributes that holds its price class.
-PRICE_FIELD = "RestaurantsPriceRange2"
-
-SIGNUP_FIELD = "member_since"
-
-# The fields that are read from each kind of JSON line.
-BUSINESS_JSON = (
-    "business_id string, name string, city string, state string, postal_code string, "
-    "latitude double, longitude double, stars double, review_count bigint, is_open int, "
-    f"categories string, attributes struct<{PRICE_FIELD}: string>"
-)
-REVIEW_JSON = (
-    "review_id string, business_id string, user_id string, text string, stars double, date date"
-)
-USER_JSON = "user_id string, average_stars double, review_count bigint, member_since date"
+from starsift.functions.json_fields import json_double
+from starsift.sources.records import SIGNUP_FIELD, parse_lines
 
 # The income file is addressed by position: c2 names the area and c7 is its household income.
 INCOME_CSV = ", ".join(f"c{position} string" for position in range(9))
@@ -41,21 +29,23 @@ CSV_DIALECT = {
 
 def read_business_dump(spark: SparkSession, path: str) -> DataFrame:
     """Businesses, with the nested price class as the text column ``price_raw``."""
-    businesses = spark.read.schema(BUSINESS_JSON).json(path).dropna(subset="business_id")
-    return businesses.withColumn("price_raw", F.col("attributes")[PRICE_FIELD]).drop("attributes")
+    return _read_dump(spark, path, "business")
 
 
 def read_review_dump(spark: SparkSession, path: str) -> DataFrame:
     """Reviews. Stars may be written ``5`` or ``5.0``; a fraction is null."""
-    reviews = spark.read.schema(REVIEW_JSON).json(path).dropna(subset="review_id")
-    whole = F.col("stars").try_cast("int")
-    return reviews.withColumn("stars", F.when(whole == F.col("stars"), whole))
+    return _read_dump(spark, path, "review")
 
 
 def read_user_dump(spark: SparkSession, path: str, signup_field: str = SIGNUP_FIELD) -> DataFrame:
     """Every user. Sites name the day of sign-up differently; here it becomes ``member_since``."""
-    users = spark.read.schema(USER_JSON.replace(SIGNUP_FIELD, f"`{signup_field}`")).json(path)
-    return users.dropna(subset="user_id").withColumnRenamed(signup_field, SIGNUP_FIELD)
+    return _read_dump(spark, path, "user", signup_field)
+
+
+def skim_field(spark: SparkSession, path: str, field: str) -> DataFrame:
+    """A string field of every JSON line, found without parsing: good enough to count hot keys."""
+    value = F.regexp_extract("value", rf'"{field}"\s*:\s*"([^"]*)"', 1)
+    return spark.read.text(path).select(F.nullif(value, F.lit("")).alias(field))
 
 
 def read_income_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -83,3 +73,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
     )
     return spark.read.text(path).select(position.alias("line_id"), F.col("value").alias("line"))
+
+
+def _read_dump(
+    spark: SparkSession, path: str, kind: str, signup_field: str = SIGNUP_FIELD
+) -> DataFrame:
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    parsed = parse_lines(lines, kind, signup_field, json_double)
+    return parsed.where(F.col("reason").isNull()).drop("line", "reason")

@@ -1,80 +1,29 @@
 """The change feed: raw JSON lines that carry new and changed reviews, businesses and users.
 
-A feed has the columns ``line_id``, ``arrived_at``, ``kind`` and ``line``. A line is a *record* if
-it is exactly one JSON object whose id is a non-empty string. Everything here works on batch and
-streaming DataFrames alike.
+A feed has the columns ``line_id``, ``arrived_at``, ``kind`` and ``line``. Every line is either a
+record or rejected. Everything here works on batch and streaming DataFrames alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.json_fields import (
-    json_bigint,
-    json_date,
-    json_int,
-    json_member,
-    json_number,
-    json_object,
-    json_string,
-)
-from starsift.operators.rows import with_column_once
-from starsift.sources.dumps import PRICE_FIELD
+from starsift.functions.json_fields import json_date, json_string
+from starsift.sources.records import ID_FIELDS, SIGNUP_FIELD, parse_lines, rejection, with_object
 
 # Of several records with one id, the last in this order is the current one.
 ARRIVAL_ORDER = ("arrived_at", "line_id")
 
-ID_FIELDS = {"review": "review_id", "business": "business_id", "user": "user_id"}
 
-
-def _price(attributes: Column) -> Column:
-    return json_string(json_member(attributes, PRICE_FIELD))
-
-
-_FIELD_READERS = {
-    "review": {
-        "review_id": json_string,
-        "business_id": json_string,
-        "user_id": json_string,
-        "text": json_string,
-        "stars": json_int,
-        "date": json_date,
-    },
-    "business": {
-        "business_id": json_string,
-        "name": json_string,
-        "city": json_string,
-        "state": json_string,
-        "postal_code": json_string,
-        "latitude": json_number,
-        "longitude": json_number,
-        "stars": json_number,
-        "review_count": json_bigint,
-        "is_open": json_int,
-        "categories": json_string,
-        "attributes": _price,
-    },
-    "user": {
-        "user_id": json_string,
-        "average_stars": json_number,
-        "review_count": json_bigint,
-        "member_since": json_date,
-    },
-}
-
-
-def read_records(feed: DataFrame, kind: str) -> DataFrame:
+def read_records(feed: DataFrame, kind: str, signup_field: str = SIGNUP_FIELD) -> DataFrame:
     """The records of one kind, typed like that kind's dump, after ``arrived_at`` and ``line_id``.
 
     A field that is missing or of another JSON type is null. Repeated ids all stay.
     """
-    readers = _FIELD_READERS[kind]
-    lines = feed.where(F.col("kind") == kind)
-    parsed = with_column_once(lines, "_object", json_object(F.col("line"), readers))
-    fields = [read(F.col("_object")[name]).alias(name) for name, read in readers.items()]
-    records = parsed.select(*ARRIVAL_ORDER, *fields).where(F.col(ID_FIELDS[kind]) != "")
-    return records.withColumnRenamed("attributes", "price_raw")
+    lines = feed.where(F.col("kind") == kind).select(*ARRIVAL_ORDER, "line")
+    parsed = parse_lines(lines, kind, signup_field)
+    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
 
 
 def inspect_lines(feed: DataFrame) -> DataFrame:
@@ -88,16 +37,10 @@ def inspect_lines(feed: DataFrame) -> DataFrame:
         *(F.when(kind == name, json_string(parsed[field])) for name, field in ID_FIELDS.items())
     )
     accepted = F.col("record_id").isNotNull()
-    reason = (
-        F.when(accepted, None)
-        .when(~kind.isin(*ID_FIELDS), "unknown_kind")
-        .when(F.col("line").rlike(r"\A\s*\z"), "blank")
-        .when(parsed.isNull(), "not_object")
-        .otherwise("no_id")
-    )
+    reason = F.when(kind.isin(*ID_FIELDS), rejection(F.col("record_id"))).otherwise("unknown_kind")
     review_date = F.when(accepted & (kind == "review"), json_date(parsed["date"]))
     return (
-        with_column_once(feed, "_object", json_object(F.col("line"), [*ID_FIELDS.values(), "date"]))
+        with_object(feed, [*ID_FIELDS.values(), "date"])
         .withColumn("record_id", F.nullif(own_id, F.lit("")))
         .withColumns({"review_date": review_date, "reason": reason})
         .drop("_object")

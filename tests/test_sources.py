@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starsift.jobs.extracts import export_reviews
+from starsift.reports.fields import audit_fields
 from starsift.session import using_settings
 from starsift.sources import dumps
 from starsift.sources.corpus import parse_content_lines, parse_label_lines
@@ -67,9 +68,70 @@ def test_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
     assert rows_of(inspect_lines(feed).select("line_id", "record_id").dropna()) == expected
 
 
+def test_every_line_is_a_record_or_rejected_whatever_is_nested_in_it(spark):
+    rng = random.Random(2)
+    names = ["stars", "date", "attributes", "review_count", "a", "a"]
+
+    def members(depth):
+        return [f'"{rng.choice(names)}": {value(depth)}' for _ in range(rng.randrange(4))]
+
+    def value(depth):
+        if depth and rng.random() < 0.6:
+            return rng.choice(["{%s}", "[{%s}]"]) % ", ".join(members(depth - 1))
+        return rng.choice(["1", "2.50", '"x"', "null", "1e999", "9" * 50])
+
+    rows = []
+    for number, kind in enumerate(["review", "business", "user"] * 300):
+        own_id = f'"{kind}_id": {"7" if number % 5 == 0 else json.dumps("x")}'
+        rows.append((number, "2018-07-01", kind, "{%s}" % ", ".join([*members(3), own_id])))
+    # A new session has none of the settings that earlier readers made.
+    feed = feed_frame(spark.newSession(), rows)
+    kinds = ["review", "business", "user"]
+    records = [row.line_id for kind in kinds for row in read_records(feed, kind).collect()]
+    assert sorted(records) == [number for number in range(900) if number % 5]
+    rejected = inspect_lines(feed).select("line_id", "reason").dropna()
+    assert rows_of(rejected) == [(number, "no_id") for number in range(0, 900, 5)]
+
+
+def test_dump_and_feed_read_the_same_lines_alike(spark, tmp_path):
+    lines = [
+        '{"business_id": "a", "is_open": 1.0, "review_count": 20.0, "name": 5}',
+        '{"business_id": "b", "attributes": {"x": 1, "x": 2, "RestaurantsPriceRange2": "2"}}',
+        '{"business_id": ""}',
+        '{"business_id": 7}',
+    ]
+    (tmp_path / "business.json").write_text("\n".join(lines))
+    dump = dumps.read_business_dump(spark.newSession(), str(tmp_path))
+    feed = feed_frame(spark, [(0, "2018-07-01", "business", line) for line in lines])
+    assert rows_of(dump) == rows_of(read_records(feed, "business").select(*dump.columns))
+    fields = dump.select("business_id", "is_open", "review_count", "name", "price_raw")
+    assert rows_of(fields) == [("a", 1, 20, None, None), ("b", None, None, None, "2")]
+
+
+def test_the_field_audit_shows_what_the_schemas_lose(spark, caplog):
+    lines = [
+        ("user", '{"user_id": "u", "joined": "2015-03-01", "review_count": "3"}'),
+        ("user", '{"user_id": "u", "joined": null, "review_count": "3", "review_count": 3.0}'),
+        ("user", '{"joined": "2015-03-01"}'),
+        ("business", '{"business_id": "b", "attributes": {"a": 1, "a": 2}, " N\\u0061me": "x"}'),
+        ("business", '{"business_id": "b", "attributes": "None"}'),
+    ]
+    feed = feed_frame(spark, [(0, "2018-07-01", *line) for line in lines])
+    audit = {row[:2]: row[2:] for row in audit_fields(feed).collect()}
+    assert len(audit) == 24 and "no user record has a usable member_since" in caplog.text
+    assert audit["user", "member_since"] == (True, 2, 2, 0, 0, 0)
+    assert audit["user", "joined"] == (False, 2, 0, 1, 0, 1)
+    assert audit["user", "review_count"] == audit["business", "attributes"] == (True, 2, 0, 0, 1, 1)
+    assert audit["business", " Name"] == (False, 2, 1, 0, 0, 1)
+    assert audit["review", "text"] == (True, 0, 0, 0, 0, 0)
+    renamed = audit_fields(feed, signup_field="joined").where("field IN ('joined', 'member_since')")
+    assert rows_of(renamed) == [("user", "joined", True, 2, 0, 1, 1, 0)]
+
+
 def test_a_field_of_another_type_is_null_and_spoils_nothing(spark):
     stars = {"5": 5, "5.0": 5, "5e0": 5, "-7": -7, "3.5": None, '"5"': None, "true": None}
     stars |= {"2147483648": None, "1e999": None, "1e-30": None, "[5]": None}
+    stars |= {"4.00000000000000001": None, "4.00000000000000000": 4, "50.0": 50}
     lines = [f'{{"review_id": "r", "stars": {raw}, "user_id": 1, "text": " a "}}' for raw in stars]
     records = read_records(review_feed(spark, lines), "review")
     assert rows_of(records.select("line_id", "stars", "user_id", "text")) == [
