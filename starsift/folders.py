@@ -70,15 +70,24 @@ class Folder:
         draft.move_to(self / name)
 
 
-class TemporaryFolder(Folder):
+class NewFolder(Folder):
+    """A path that is still unused, so that whatever comes to lie there is this run's own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.path)
+
+    def discard(self) -> None:
+        """Remove the folder."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(NewFolder):
     """A new, uniquely named folder under ``parent``. It is removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/starsift-{uuid.uuid4().hex}")
         self.make()
         self._system.deleteOnExit(self._path)
-
-    def discard(self) -> None:
-        """Remove the folder ahead of time."""
-        self._system.delete(self._path, True)
-        self._system.cancelDeleteOnExit(self._path)

@@ -1,4 +1,4 @@
-"""Keyed tables on plain Parquet, with upserts that cost only as much as the rows they bring.
+"""Keyed tables on plain files, with upserts that cost only as much as the rows they bring.
 
 Each upsert writes a new numbered folder under its table, and counts once Spark has marked that
 folder ``_SUCCESS``. A write that stops partway is therefore never seen, and nothing is changed in
@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starsift.folders import Folder
+from starsift.folders import Folder, NewFolder
 from starsift.operators.rows import last_per_key, one_per_key, union_all
 from starsift.operators.sizing import broadcast_if_small, fits_broadcast
 
@@ -26,7 +29,18 @@ MAX_COMMITS = 12
 # Compaction leaves the oldest folder alone until the later ones reach this share of its size.
 REWRITE_SHARE = 0.25
 
+# An upsert also compacts a table whose later folders have grown to this many times the oldest.
+MAX_GROWTH = 3
+
+# Up to this many keys, a lookup reads only the pages that can hold them.
+MAX_POINT_LOOKUPS = 1000
+
+KEEP_SUPERSEDED = 100
+
 _DEFINITION_FILE = "_definition.json"
+_FORMAT_FILE = "_format"
+_HAS_EVERY_KEY = "_WHOLE"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "orc.row.index.stride": "1000"}
 _COMMIT_NAME = re.compile(r"(?P<number>\d+)_(?P<oldest>\d+)(?:_(?P<progress>[\w-]+))?")
 
 
@@ -36,7 +50,8 @@ class TableSpec:
 
     Of two rows with one key, the one with the higher ``version`` columns wins, and without such
     columns the one written later. In an ``additive`` table their values add up instead. Files are
-    sorted by ``sort_by`` so that filters can skip data.
+    sorted by ``sort_by`` so that filters can skip data. If that is the key, they also hold
+    separate ranges of it, so that a small lookup reads little of even a huge table.
     """
 
     name: str
@@ -68,11 +83,32 @@ class _Commit:
 
 
 class Store:
-    """A folder that holds keyed tables by name."""
+    """A folder that holds keyed tables by name.
+
+    ``file_format`` is any of Spark's file formats, and ``options`` go to its reader and writer. A
+    store remembers its format, which is Parquet unless another is given at the start.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Of the superseded folders that a table has itself written since it was opened, it keeps the
+    latest ``keep_superseded`` for reads that are still running, and removes the others.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str | None = None,
+        options: Mapping[str, str] | None = None,
+        keep_superseded: int = KEEP_SUPERSEDED,
+    ):
         self.spark = spark
+        self.options = dict(options or {})
+        self.keep_superseded = keep_superseded
         self._folder = Folder(spark, path)
+        self.file_format = file_format or "parquet"
+        if (self._folder / _FORMAT_FILE).exists():
+            self.file_format = self._folder.read_note(_FORMAT_FILE)
+        if file_format not in (None, self.file_format):
+            raise ValueError(f"{path} holds {self.file_format} tables, not {file_format}")
 
     def path(self, name: str) -> str:
         """Where a table, or anything else that belongs to this store, is kept."""
@@ -80,13 +116,15 @@ class Store:
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """Open a table, creating it and the store if absent. Existing rows are kept."""
-        return KeyedTable(self._folder / spec.name, spec)
+        if not (self._folder / _FORMAT_FILE).exists():
+            self._folder.make().write_note(_FORMAT_FILE, self.file_format)
+        return KeyedTable(self, spec)
 
     def tables(self) -> list[KeyedTable]:
         """Every table that has been created in this store."""
         folders = (self._folder / name for name in self._folder.names())
         defined = (folder for folder in folders if (folder / _DEFINITION_FILE).exists())
-        return [KeyedTable(folder, TableSpec.stored_in(folder)) for folder in defined]
+        return [KeyedTable(self, TableSpec.stored_in(folder)) for folder in defined]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table that must already exist."""
@@ -98,9 +136,11 @@ class Store:
 class KeyedTable:
     """A table with at most one row per key. Get one from :meth:`Store.table`."""
 
-    def __init__(self, folder: Folder, spec: TableSpec):
+    def __init__(self, store: Store, spec: TableSpec):
         self.spec = spec
-        self._folder = folder
+        self._store = store
+        self._folder = folder = Folder(store.spark, store.path(spec.name))
+        self._written: dict[_Commit, NewFolder] = {}
         self._key = list(spec.key)
         self._schema = StructType.fromDDL(spec.columns)
         if not (folder / _DEFINITION_FILE).exists():
@@ -114,8 +154,14 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``. Only those rows are merged."""
-        wanted = broadcast_if_small(keys.select(*self._key).distinct())
-        return self._settle(self._scan(self._live_commits()).join(wanted, self._key, "left_semi"))
+        wanted, rows = keys.select(*self._key).distinct(), self._scan(self._live_commits())
+        if self.spec.sort_by == self.spec.key:
+            leading = [row[0] for row in wanted.take(MAX_POINT_LOOKUPS + 1)]
+            if len(leading) <= MAX_POINT_LOOKUPS:
+                # Lists of up to ten values reach the files one by one, and longer ones as a range.
+                lists = (F.col(self._key[0]).isin(*some) for some in batched(leading, 10))
+                rows = rows.where(reduce(or_, lists, F.lit(False)))
+        return self._settle(rows.join(broadcast_if_small(wanted), self._key, "left_semi"))
 
     def is_new(self) -> bool:
         """Whether no write has been completed yet."""
@@ -123,24 +169,24 @@ class KeyedTable:
 
     def upsert(
         self, rows: DataFrame, latest_by: Sequence[str] = (), progress: str | None = None
-    ) -> None:
-        """Merge ``rows`` into the table by key, as its spec says. Null keys are an error.
+    ) -> DataFrame:
+        """Merge ``rows`` into the table by key, as its spec says, and return them as written.
 
-        Columns are matched by name and cast to the table's types. Within ``rows``, the highest in
-        ``latest_by`` stands for its key; that one shuffle also spreads them evenly over the files.
-        ``progress`` is a mark that is committed together with the rows, by which a restarted job
-        can tell how far it got.
+        Null keys are an error. Columns are matched by name and cast to the table's types. Within
+        ``rows``, the highest in ``latest_by`` stands for its key; that one shuffle also spreads
+        them evenly over the files. ``progress`` is a mark that is committed together with the rows,
+        by which a restarted job can tell how far it got.
         """
         order = latest_by or self.spec.version
         extra = (name for name in order if name not in self._schema.names)
         conformed = rows.select(*map(self._conform, self._schema), *extra)
-        self._commit(self._combine(conformed, order), progress)
-        if len(self._live_commits()) > MAX_COMMITS:
-            self.compact(full=False)
+        commit = self._commit(self._combine(conformed, order), progress or self.progress())
+        self._tidy_up()
+        return self._merge([commit])
 
     def progress(self) -> str | None:
         """The latest progress mark given to :meth:`upsert`, if any."""
-        marks = [commit.progress for commit in self._live_commits() if commit.progress is not None]
+        marks = [commit.progress for commit in self._live_commits() if commit.progress]
         return marks[-1] if marks else None
 
     def compact(self, full: bool = True) -> None:
@@ -150,7 +196,7 @@ class KeyedTable:
         """
         commits = self._live_commits()
         if not full and commits:
-            oldest, *later = ((self._folder / commit.name).size() for commit in commits)
+            oldest, *later = self._sizes(commits)
             if sum(later) < REWRITE_SHARE * oldest:
                 commits = commits[1:]
         if len(commits) > 1:
@@ -170,16 +216,43 @@ class KeyedTable:
             value = F.coalesce(value, refusal)
         return value.alias(field.name)
 
-    def _commit(self, rows: DataFrame, progress: str | None, oldest: int | None = None) -> None:
+    def _commit(self, rows: DataFrame, progress: str | None, oldest: int | None = None) -> _Commit:
         number = max((commit.number for commit in self._all_commits()), default=0) + 1
         commit = _Commit(number, oldest or number, progress)
         if not _COMMIT_NAME.fullmatch(commit.name):
             raise ValueError(f"a progress mark takes letters, digits and dashes: {progress!r}")
-        stored = rows.select(*self._schema.names)
-        if self.spec.sort_by:
+        stored, options = rows.select(*self._schema.names), self._store.options
+        if self.spec.sort_by == self.spec.key:
+            stored, options = stored.orderBy(*self._key), _SMALL_PAGES | options
+        elif self.spec.sort_by:
             stored = stored.sortWithinPartitions(*self.spec.sort_by)
+        folder = NewFolder(self._folder.spark, f"{self._folder.path}/{commit.name}")
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.path}/{commit.name}")
+        writer.options(**options).save(folder.path, self._store.file_format)
+        self._written[commit] = folder
+        return commit
+
+    def _tidy_up(self) -> None:
+        """Keep reads cheap after an upsert, and let go of this run's oldest superseded folders."""
+        commits = self._live_commits()
+        unused = [commit for commit in self._written if commit not in commits]
+        for commit in unused[: max(len(unused) - self._store.keep_superseded, 0)]:
+            self._written.pop(commit).discard()
+        oldest, *later = self._sizes(commits)
+        if later and later[-1] >= (1 - REWRITE_SHARE) * oldest and self._is_reload(commits):
+            (self._folder / commits[-1].name).write_note(_HAS_EVERY_KEY, "")
+        elif len(commits) > MAX_COMMITS or (len(later) > 1 and sum(later) >= MAX_GROWTH * oldest):
+            self.compact(full=False)
+
+    def _is_reload(self, commits: list[_Commit]) -> bool:
+        """Whether the last folder replaces every earlier row. Only the keys are read."""
+        if self.spec.version or self.spec.additive:
+            return False
+        earlier, last = self._scan(commits[:-1]), self._scan(commits[-1:])
+        return earlier.join(last, self._key, "left_anti").isEmpty()
+
+    def _sizes(self, commits: list[_Commit]) -> list[int]:
+        return [(self._folder / commit.name).size() for commit in commits]
 
     def _all_commits(self) -> list[_Commit]:
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
@@ -192,6 +265,8 @@ class KeyedTable:
             absorbed = live and commit.number >= live[-1].oldest
             if not absorbed and (self._folder / f"{commit.name}/_SUCCESS").exists():
                 live.append(commit)
+                if (self._folder / f"{commit.name}/{_HAS_EVERY_KEY}").exists():
+                    break
         return live[::-1]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
@@ -201,7 +276,8 @@ class KeyedTable:
             return spark.range(0).select(*nulls, F.lit(0).alias("_commit"))
         return union_all(
             spark.read.schema(self._schema)
-            .parquet(f"{self._folder.path}/{commit.name}")
+            .options(**self._store.options)
+            .load(f"{self._folder.path}/{commit.name}", self._store.file_format)
             .withColumn("_commit", F.lit(commit.number))
             for commit in commits
         )
@@ -217,16 +293,22 @@ class KeyedTable:
         return self._combine(scanned, [*self.spec.version, "_commit"]).select(*self._schema.names)
 
     def _merge(self, commits: list[_Commit]) -> DataFrame:
-        """Overlay the oldest folder with the later ones, regrouping only the keys they touch."""
+        """The rows of several folders, of which each has a key at most once."""
         base = self._scan(commits[:1])
         if len(commits) <= 1:
             return base.drop("_commit")
         changes = self._scan(commits[1:])
-        touched = broadcast_if_small(changes.select(*self._key))
-        if self.spec.version or self.spec.additive:
-            # Old rows still have a say here. Picking them out pays only if it takes no shuffle.
-            if not fits_broadcast(touched):
-                return self._settle(base.unionByName(changes))
-            changes = changes.unionByName(base.join(touched, self._key, "left_semi"))
+        if not (self.spec.version or self.spec.additive):
+            # A row stands unless a later folder has its key, so filters reach every wide scan.
+            later = broadcast_if_small(changes.select(*self._key, "_commit")).alias("later")
+            same_key = [F.expr(f"own.{name} = later.{name}") for name in self._key]
+            replaced = [*same_key, F.expr("own._commit < later._commit")]
+            standing = self._scan(commits[:-1]).alias("own").join(later, replaced, "left_anti")
+            return standing.unionByName(self._scan(commits[-1:])).drop("_commit")
+        # Old rows still have a say here. Picking them out pays only if it takes no shuffle.
+        if not fits_broadcast(changes.select(*self._key)):
+            return self._settle(base.unionByName(changes))
+        touched = F.broadcast(changes.select(*self._key))
+        changes = changes.unionByName(base.join(touched, self._key, "left_semi"))
         untouched = base.join(touched, self._key, "left_anti").select(*self._schema.names)
         return untouched.unionByName(self._settle(changes))

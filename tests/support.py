@@ -32,6 +32,8 @@ _SPARK_TYPES = {
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample dataset at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -78,10 +80,11 @@ def stopping_at(table_name: str, after_write: bool = False):
     upsert = KeyedTable.upsert
 
     def interrupted(table, *args, **options):
-        if table.spec.name != table_name or after_write:
+        if table.spec.name != table_name:
+            return upsert(table, *args, **options)
+        if after_write:
             upsert(table, *args, **options)
-        if table.spec.name == table_name:
-            raise RuntimeError("stopped on purpose")
+        raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(KeyedTable, "upsert", interrupted)

@@ -11,7 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starsift.sources import store as store_module
-from starsift.sources.store import TableSpec
+from starsift.sources.store import Store, TableSpec
+from tests.event_log import logged
 from tests.support import frame, plan_of, rows_of
 
 PLAIN = TableSpec("plain", "id string, n bigint", key=("id",))
@@ -121,3 +122,48 @@ def test_few_changes_neither_rewrite_nor_shuffle_a_large_table(spark, store, bat
     assert rows_of(table.read()) == rows
     assert len(rows) == 20_001
     assert ("1", 2) in rows
+
+
+def test_a_reload_replaces_the_earlier_folders_outright(store, batch):
+    table = store.table(PLAIN)
+    table.upsert(batch(("a", 1), ("b", 2)), progress="first")
+    reloaded = table.upsert(batch(("a", 3), ("b", 4)))
+    assert sorted(table.read().inputFiles()) == sorted(reloaded.inputFiles())
+    assert len(table.superseded()) == 1 and table.progress() == "first"
+
+
+def test_a_filter_reaches_every_scan_of_more_than_the_key(store, batch):
+    table = store.table(PLAIN)
+    for rows in [[("a", 1), ("b", 1), ("c", 1)], [("a", 2), ("d", 1)], [("b", 2), ("d", 2)]]:
+        table.upsert(batch(*rows))
+    chosen = table.read().where("n = 1")
+    scans = [line for line in plan_of(chosen).splitlines() if "n:bigint" in line]
+    assert len(scans) == 3 and all("EqualTo(n,1)" in scan for scan in scans)
+    assert rows_of(chosen) == [("c", 1)]
+
+
+def test_many_upserts_leave_few_folders_and_spare_those_of_earlier_runs(spark, tmp_path, batch):
+    Store(spark, str(tmp_path)).table(ADDITIVE).upsert(batch(("a", 1)))
+    (earlier,) = tmp_path.glob("plain/0*")
+    table = Store(spark, str(tmp_path), keep_superseded=3).table(ADDITIVE)
+    for _ in range(50):
+        table.upsert(batch(("a", 1)))
+    assert rows_of(table.read()) == [("a", 51)]
+    assert earlier.exists() and len(list(tmp_path.glob("plain/0*"))) <= 12
+
+
+def test_a_small_lookup_reads_little_of_a_large_table_sorted_by_key(spark, store, batch):
+    table = store.table(replace(VERSIONED, sort_by=("id",)))
+    table.upsert(spark.range(400_000).withColumn("n", F.col("id")))
+    wanted = [(str(n), n) for n in range(0, 400_000, 40_000)]
+    with logged(spark) as run:
+        assert rows_of(table.lookup(batch(*wanted))) == sorted(wanted)
+    assert run.rows_read() < 15_000
+
+
+def test_a_store_remembers_its_format_and_passes_on_its_options(spark, tmp_path, batch):
+    Store(spark, str(tmp_path), "orc", {"compression": "zlib"}).table(PLAIN).upsert(batch(("a", 1)))
+    rows = Store(spark, str(tmp_path)).read(PLAIN)
+    assert rows_of(rows) == [("a", 1)] and rows.inputFiles()[0].endswith(".zlib.orc")
+    with pytest.raises(ValueError, match="holds orc"):
+        Store(spark, str(tmp_path), "parquet")
