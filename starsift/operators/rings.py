@@ -10,31 +10,35 @@ capped or sampled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.components import connected_components
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import expanding_join, lookup_join
+from starsift.operators.ranking import total_before
 from starsift.scratch import materialize
+from starsift.session import rows_per_task
 
 _EVENT = ("business_id", "date", "stars")
 
+# The bits in one of Spark's bitmaps, and the most users of a block that are listed instead.
+_BLOCK_SIZE = 32_768
+_MOST_LISTED = 32
+
 
 def find_rings(reviews: DataFrame) -> DataFrame:
     """Each linked user with ``ring_id`` (its smallest user), ``ring_size`` and ``n_links``."""
     users, visits = _visit_graph(reviews)
     seats = materialize(_cliques(visits), "cliques")
-    members = materialize(
-        connected_components(seats, "user", "anchor")
-        .withColumnRenamed("node", "user")
-        .join(_link_counts(seats), "user")
-        .join(users.select("user_id", F.col("user.node").alias("user")), "user"),
-        "ring-members",
-    )
+    components = connected_components(seats, "user", "anchor").withColumnRenamed("node", "user")
+    numbered = total_before(components, "component", ["user"], F.lit(1), "number")
+    names = users.select("user_id", F.col("user.node").alias("user"))
+    members = materialize(numbered.join(names, "user").join(_twins(seats), "user"), "ring-members")
     rings = members.groupBy("component").agg(
         F.min("user_id").alias("ring_id"), F.count("*").alias("ring_size")
     )
-    return lookup_join(members, rings, "component").select(
+    counted = lookup_join(members, _link_counts(seats, members), "twins")
+    return lookup_join(counted, rings, "component").select(
         "user_id", "ring_id", "ring_size", "n_links"
     )
 
@@ -69,7 +73,7 @@ def _paths_down(visits: DataFrame, ends: str, via: str) -> DataFrame:
         F.col(ends).alias("start"),
         F.col("business_id").alias("start_business"),
     )
-    paths = lookup_join(visits.withColumn("via", F.col(via)["node"]), starts, "via")
+    paths = expanding_join(visits.withColumn("via", F.col(via)["node"]), starts, "via")
     pair = F.struct(F.col("start.node").alias("one"), F.col(ends)["node"].alias("other"))
     return paths.where(F.col("start") > F.col(ends)).select(
         pair.alias("clique"), "via", "start_business", "business_id"
@@ -89,7 +93,6 @@ def _cliques(visits: DataFrame) -> DataFrame:
         .select(
             "clique",
             F.explode(F.array("clique.one", "clique.other")).alias("user"),
-            F.lit(2).cast("bigint").alias("size"),
             F.least("clique.one", "clique.other").alias("anchor"),
         )
     )
@@ -98,50 +101,62 @@ def _cliques(visits: DataFrame) -> DataFrame:
         .where(F.col("start_business") != F.col("business_id"))
         .select("clique", F.col("via").alias("user"))
     )
+    at_both_events = materialize(at_both_events, "event-pairs")
     crowds = (
         at_both_events.groupBy("clique")
         .agg(F.count("*").alias("size"), F.min("user").alias("anchor"))
         .where(F.col("size") > 1)
     )
-    return lookup_join(at_both_events, crowds, "clique").unionByName(couples)
+    return lookup_join(at_both_events, crowds.drop("size"), "clique").unionByName(couples)
 
 
-def _link_counts(seats: DataFrame) -> DataFrame:
-    """``n_links``: how many others sit in any of a user's cliques.
-
-    A farm of accounts is counted without listing its links. Users with the same cliques are twins
-    and are handled as one, and a user's largest clique, the *home*, counts by its size alone.
-    """
-    # A 128-bit digest of the set stands in for a list of cliques, which could be any length.
+def _twins(seats: DataFrame) -> DataFrame:
+    """A 128-bit digest of each user's cliques. Users who share it have the same number of links."""
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "clique")) for half in (0, 1)))
-    profiles = materialize(
-        seats.groupBy("user").agg(
-            fingerprint.alias("twins"), F.max(F.struct("size", "clique")).alias("home")
-        ),
-        "profiles",
-    )
-    delegates = profiles.groupBy("twins", "home").agg(
-        F.min("user").alias("user"), F.count("*").alias("n_twins")
-    )
-    seated = materialize(lookup_join(seats, delegates, "user"), "delegates")
-    n_links = F.col("home.size") - 1 + F.zeroifnull("n_away")
-    counted = lookup_join(profiles, _links_away_from_home(seated), "twins", "left")
-    return counted.select("user", n_links.alias("n_links"))
+    return seats.groupBy("user").agg(fingerprint.alias("twins"))
 
 
-def _links_away_from_home(seated: DataFrame) -> DataFrame:
-    """``n_away``: for each set of twins, the users in its other cliques who are not in its home.
+def _link_counts(seats: DataFrame, members: DataFrame) -> DataFrame:
+    """``n_links`` for each set of ``twins``: how many others sit in any of their cliques.
 
-    Who in a clique is a stranger to a home is worked out once, for all visitors from that home.
+    A ring's users are numbered without gaps and cut into blocks. What a clique has of one block is
+    a *cell*, held as a bitmap unless it is nearly empty. A user's links are then counted in the
+    union of their cells, so the links of a farm are never listed, however its cliques overlap.
     """
-    members = seated.select("clique", F.col("user").alias("other"), "n_twins")
-    trips = seated.where(F.col("clique") != F.col("home.clique")).select(
-        "twins", F.struct("clique", F.col("home.clique").alias("home")).alias("trip")
-    )
-    strangers = (
-        lookup_join(members, trips.select("trip.*").distinct(), "clique")
-        .join(members.withColumnRenamed("clique", "home"), ["home", "other"], "left_anti")
-        .select(F.struct("clique", "home").alias("trip"), "other", "n_twins")
+    number = F.col("number")
+    cell = F.struct("clique", F.floor(number / _BLOCK_SIZE).alias("block")).alias("cell")
+    seated = lookup_join(seats, members.select("user", "number"), "user")
+    cells = seated.groupBy(cell).agg(F.collect_list(number % _BLOCK_SIZE).alias("bits"))
+    cells, is_listed = materialize(cells, "cells"), F.size("bits") <= _MOST_LISTED
+    bitmaps = cells.where(~is_listed).select("cell", F.explode("bits").alias("bit"))
+    bitmaps = bitmaps.groupBy("cell").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+
+    delegates = members.groupBy("twins").agg(F.min("user").alias("user"))
+    own = materialize(lookup_join(seats, delegates, "user").select("twins", "clique"), "delegates")
+    parts = cells.select("cell", "cell.*", F.when(is_listed, F.col("bits")).alias("bits"))
+    met = materialize(expanding_join(own, parts, "clique").drop("clique"), "cells-met")
+    n_met = _count_unions(met, bitmaps).groupBy("twins").agg(F.sum("n_met").alias("n_met"))
+    return n_met.select("twins", (F.col("n_met") - 1).alias("n_links"))
+
+
+def _count_unions(met: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """``n_met``: how many users are in any of the cells that some ``twins`` meet in one block."""
+    spark, group = met.sparkSession, ["twins", "block"]
+    listed = met.select(*group, F.explode("bits").alias("bit"))
+    listed = listed.groupBy(group).agg(F.collect_set("bit").alias("bits"))
+    rows = met.where(F.col("bits").isNull()).unionByName(listed, allowMissingColumns=True)
+    n_tasks = spark.sparkContext.defaultParallelism + met.count() // rows_per_task(spark)
+    # The rows are put in order while they are narrow, so broadcast bitmaps are merged in passing.
+    arranged = rows.repartition(n_tasks, *group).sortWithinPartitions(*group)
+
+    def is_unset(bit: Column) -> Column:
+        byte = F.col("bitmap").substr(F.shiftright(bit.cast("int"), 3) + 1, F.lit(1))
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 0
+
+    n_met = F.bitmap_count("bitmap") + F.size(F.filter(F.coalesce("bits", F.array()), is_unset))
+    return (
+        lookup_join(arranged, bitmaps, "cell", "left")
+        .groupBy(group)
+        .agg(F.bitmap_or_agg("bitmap").alias("bitmap"), F.first("bits", True).alias("bits"))
+        .select("twins", n_met.alias("n_met"))
     )
-    met = lookup_join(trips, strangers, "trip").drop("trip").distinct()
-    return met.groupBy("twins").agg(F.sum("n_twins").alias("n_away"))

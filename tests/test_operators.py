@@ -5,16 +5,18 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import joins
 from starsift.operators.components import connected_components
-from starsift.operators.joins import SALT, HotKeys, lookup_join, vocabulary_join
+from starsift.operators.joins import SALT, HotKeys, expanding_join, lookup_join, vocabulary_join
 from starsift.operators.ranking import top_per_group, total_before
 from starsift.operators.rings import find_rings
 from starsift.operators.rows import count_items, last_per_key
 from starsift.session import BROADCAST_BYTES, ROWS_PER_TASK, using_settings
+from tests.event_log import logged
 from tests.support import frame, plan_of, rows_of
 
 POSTS = "user_id string, business_id string, date date, stars int"
@@ -46,9 +48,33 @@ def test_salt_splits_hot_keys_evenly_and_no_others(spark, skewed):
     assert rows_of(copies) == [(0, 5), (4, 1)]
 
 
-def test_a_small_lookup_is_broadcast(spark, skewed):
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "KEY_CLASSES", 4)
+    rows = spark.range(10_000, numPartitions=10).select((F.col("id") % 50).alias("key"))
+    with using_settings(spark, {ROWS_PER_TASK: "20"}):
+        groups = HotKeys(rows, "key").split(rows, "key").groupBy("key", SALT).count()
+    assert groups.agg(F.max("count")).first()[0] == 20
+
+
+def test_a_small_file_of_many_rows_is_not_broadcast(spark, tmp_path):
+    spark.range(3_000_000).select(F.lit(7).alias("key")).write.parquet(path := str(tmp_path / "t"))
+    assert not joins.Lookup(spark.read.parquet(path), "key").is_broadcast
+
+
+def test_an_expanding_join_is_divided_by_its_output(spark, skewed):
+    right = skewed.where("id < 300").withColumnRenamed("id", "other")
+    with using_settings(spark, {ROWS_PER_TASK: "5000"}):
+        joined = expanding_join(skewed, right, "key")
+    assert rows_of(joined) == rows_of(skewed.join(right, "key"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000
+
+
+def test_a_small_lookup_is_broadcast_unless_the_session_forbids_it(spark, skewed):
+    lookup = frame(spark, "key bigint", [(0,)])
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(lookup_join(skewed, frame(spark, "key bigint", [(0,)]), "key"))
+        assert not joins.Lookup(lookup, "key").is_broadcast
+        with using_settings(spark, {BROADCAST_BYTES: "1000"}):
+            plan = plan_of(lookup_join(skewed, lookup, "key"))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
 
@@ -161,3 +187,17 @@ def test_a_huge_farm_and_a_huge_crowd_are_handled_without_pairing_them_up(spark)
     rings = find_rings(frame(spark, POSTS, posts))
     summary = rings.groupBy("ring_id", "ring_size", "n_links").count()
     assert rows_of(summary) == [("bot00000", size, size - 1, size)]
+
+
+@pytest.mark.parametrize("size", [300, 50_000])
+def test_a_farm_that_overlaps_only_partly_is_counted_without_listing_links(spark, size):
+    """Each account rates 6 of 30 businesses, so the larger farm has 850 million links."""
+    rng = random.Random(3)
+    choices = [rng.sample(range(30), 6) for _ in range(size)]
+    posts = [(f"{n:05}", str(rated), DAY, 5) for n, own in enumerate(choices) for rated in own]
+    with logged(spark) as run:
+        rings = rows_of(find_rings(frame(spark, POSTS, posts)))
+    assert run.most_rows_written_by_a_task() < 1_000_000
+    masks = np.array([sum(1 << business for business in own) for own in choices], np.uint32)
+    n_links = [int((np.bitwise_count(masks & mask) > 1).sum()) - 1 for mask in masks]
+    assert rings == [(f"{n:05}", "00000", size, count) for n, count in enumerate(n_links)]
