@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STAR_VALUES = (1, 2, 3, 4, 5)
+HIGH_STARS = 4
+LOW_STARS = 2
+PERIODS = ("year", "quarter", "month", "week")
 
 
 def is_rated(stars: str = "stars") -> Column:
@@ -13,14 +16,21 @@ def is_rated(stars: str = "stars") -> Column:
     return F.col(stars).between(1, 5)
 
 
-def is_high(stars: str = "stars") -> Column:
-    """Whether a rating is praise: four or five stars."""
-    return F.col(stars).between(4, 5)
+def is_high(stars: str = "stars", bound: int = HIGH_STARS) -> Column:
+    """Whether a rating is praise: by default four or five stars."""
+    return F.col(stars).between(bound, 5)
 
 
-def is_low(stars: str = "stars") -> Column:
-    """Whether a rating is blame: one or two stars."""
-    return F.col(stars).between(1, 2)
+def is_low(stars: str = "stars", bound: int = LOW_STARS) -> Column:
+    """Whether a rating is blame: by default one or two stars."""
+    return F.col(stars).between(1, bound)
+
+
+def period_of(day: str, period: str) -> Column:
+    """A column named like the period: the year as a number, or a shorter period's first day."""
+    if period not in PERIODS:
+        raise ValueError(f"a period is one of {', '.join(PERIODS)}, not {period!r}")
+    return (F.year(day) if period == "year" else F.trunc(day, period)).alias(period)
 
 
 def usable_stars(stars: str = "stars") -> Column:

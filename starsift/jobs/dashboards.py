@@ -1,25 +1,55 @@
-"""The data behind the dashboards, from the loaded tables and a saved model."""
+"""The data behind the dashboards and the moderation queue, from the store and a saved model."""
 
 from __future__ import annotations
 
+from starsift.functions.ratings import HIGH_STARS, LOW_STARS
 from starsift.jobs.extracts import publish_review_facts
-from starsift.jobs.scoring import attach_predictions, store_predictions
+from starsift.jobs.scoring import PREDICTION, update_predictions
 from starsift.operators.classifier import load_model
 from starsift.operators.restaurants import as_dump_columns
 from starsift.reports import ratings, verdicts
+from starsift.scratch import materialize, short_lived_scratch
 from starsift.sources.exports import publish
 from starsift.sources.store import Store
 from starsift.sources.tables import BUSINESS, INCOME, REVIEW, USER
 
+QUEUE = "moderation_queue"
 
-def publish_dashboards(store: Store, model_path: str, folder: str) -> None:
-    """Score the stored reviews once, keep the verdicts, and write tables to a new ``folder``."""
+
+def roll_out(
+    store: Store,
+    model_path: str,
+    folder: str,
+    period: str = "year",
+    high: int = HIGH_STARS,
+    low: int = LOW_STARS,
+) -> int:
+    """Put a saved model into service, and return how many reviews it had to score.
+
+    Only reviews without this model's verdict are scored, so a second run scores none. The queue
+    and both deception dashboards in ``folder`` are then rebuilt from the stored verdicts. Ratings
+    from ``high`` up are praise, those up to ``low`` are blame, and trends go by ``period``.
+    """
+    reviews = store.read(REVIEW)
+    n_scored = update_predictions(store, load_model(model_path), as_dump_columns(reviews))
+    with short_lived_scratch():
+        stored = store.read(PREDICTION).select("review_id", "p_genuine", "prediction")
+        rated = reviews.select("review_id", "business_id", "r_stars", "r_date")
+        scored = materialize(rated.join(stored, "review_id"), "scored")
+        tables = {
+            QUEUE: verdicts.most_suspicious(as_dump_columns(scored)),
+            "deceptive_vs_genuine": verdicts.deceptive_vs_genuine(scored, high, low),
+            "genuine_ratings": verdicts.genuine_ratings(scored, period),
+        }
+        for name, rows in tables.items():
+            publish(rows, f"{folder}/{name}", replace=True)
+    return n_scored
+
+
+def publish_rating_dashboards(store: Store, folder: str, period: str = "year") -> None:
+    """Write the two tables in ``folder`` that need no model, replacing earlier ones."""
     reviews, restaurants = store.read(REVIEW), store.read(BUSINESS)
-    store_predictions(store, load_model(model_path), as_dump_columns(reviews))
-    scored = attach_predictions(reviews, store)
-    successes = ratings.successful_restaurant_years(as_dump_columns(reviews), restaurants)
-    publish(successes, f"{folder}/successful_restaurants")
-    publish(verdicts.deceptive_vs_genuine(scored), f"{folder}/deceptive_vs_genuine")
-    publish(verdicts.genuine_years(scored), f"{folder}/genuine_ratings")
+    successes = ratings.successful_ratings(as_dump_columns(reviews), restaurants, period=period)
+    publish(successes, f"{folder}/successful_restaurants", replace=True)
     facts = ratings.review_facts(reviews, restaurants, store.read(INCOME), store.read(USER))
     publish_review_facts(facts, f"{folder}/review_facts")

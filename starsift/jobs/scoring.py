@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import clean_text
-from starsift.operators.classifier import load_model, score_reviews
+from starsift.operators.classifier import load_model, model_id, score_reviews
 from starsift.operators.rows import last_per_key
 from starsift.scratch import materialize
 from starsift.sources.exports import read_csv, write_csv
@@ -15,9 +15,12 @@ from starsift.sources.feed import ARRIVAL_ORDER, read_records
 from starsift.sources.store import Store, TableSpec
 from starsift.sources.tables import REVIEW
 
-# A digest of the scored text is kept with each verdict, so edits show without reading old texts.
+# Each verdict names its model and keeps a digest of the scored text, so one that a new model or an
+# edit has outdated shows without reading old texts.
 PREDICTION = TableSpec(
-    "prediction", "review_id string, text_digest binary, prediction double", key=("review_id",)
+    "prediction",
+    "review_id string, model_id string, text_digest binary, p_genuine double, prediction double",
+    key=("review_id",),
 )
 
 
@@ -34,22 +37,43 @@ def export_scored_reviews(store: Store, model_path: str, export_path: str) -> Da
     return read_csv(store.spark, export_path, export.schema)
 
 
-def store_predictions(store: Store, model: PipelineModel, reviews: DataFrame) -> None:
-    """Score the ``text`` of ``reviews`` where it lies, and upsert the verdicts by ``review_id``."""
-    scored = score_reviews(model, reviews, "text").withColumn("text_digest", _digest("text"))
-    store.table(PREDICTION).upsert(scored)
+def store_predictions(store: Store, model: PipelineModel, reviews: DataFrame) -> DataFrame:
+    """Score the ``text`` of ``reviews`` where it lies, and upsert and return the verdicts."""
+    origin = {"model_id": F.lit(model_id(model)), "text_digest": _digest("text")}
+    return store.table(PREDICTION).upsert(score_reviews(model, reviews, "text").withColumns(origin))
 
 
-def rescore_changes(store: Store, model_path: str, feed: DataFrame) -> DataFrame:
-    """Score only the feed's new and edited reviews, and upsert their verdicts.
+def update_predictions(store: Store, model: PipelineModel, reviews: DataFrame) -> int:
+    """Score the ``reviews`` that lack this model's verdict on their text, and return how many."""
+    current = store.table(PREDICTION).read().where(F.col("model_id") == model_id(model))
+    current = current.select(F.col("review_id").alias("scored_id"), "text_digest")
+    same = (F.col("review_id") == F.col("scored_id")) & _is_scored_text()
+    return store_predictions(store, model, reviews.join(current, same, "left_anti")).count()
 
-    Returns every stored verdict with its ``status`` (new, changed or kept) and its former value.
+
+def rescore_changes(
+    store: Store, model_path: str, feed: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Score the feed's new and edited reviews, and any that another model has judged.
+
+    ``reviews`` holds the texts as they were before the feed, and is read only for the latter.
+    Returns every stored verdict with its former value and its ``status``: new, changed, kept, or
+    outdated where only the model is new. It fails if an outdated verdict's text is nowhere.
     """
-    table = store.table(PREDICTION)
+    table, model = store.table(PREDICTION), load_model(model_path)
+    outdated = F.col("model_id") != model_id(model)
     records = read_records(feed, "review").select("review_id", *ARRIVAL_ORDER, "text")
+    stale = table.read().where(outdated)
+    if any_stale := not stale.isEmpty():
+        earlier = reviews.select("review_id", "text").join(stale, "review_id", "left_semi")
+        records = records.unionByName(earlier, allowMissingColumns=True)
     latest = materialize(last_per_key(records, ["review_id"], ARRIVAL_ORDER), "latest-texts")
-    status = F.when(F.col("prediction").isNull(), "new").when(
-        ~_digest("text").eqNullSafe(F.col("text_digest")), "changed"
+    if any_stale and (orphan := stale.join(latest, "review_id", "left_anti").first()):
+        raise ValueError(f"review {orphan.review_id} has another model's verdict, but no text")
+    status = (
+        F.when(F.col("prediction").isNull(), "new")
+        .when(~_is_scored_text(), "changed")
+        .when(outdated, "outdated")
     )
     changes = materialize(
         latest.join(table.lookup(latest), "review_id", "left")
@@ -57,7 +81,7 @@ def rescore_changes(store: Store, model_path: str, feed: DataFrame) -> DataFrame
         .dropna(subset="status"),
         "changed-texts",
     )
-    store_predictions(store, load_model(model_path), changes)
+    store_predictions(store, model, changes)
     before = F.when(F.col("status").isNull(), F.col("prediction")).otherwise(F.col("before"))
     return (
         table.read()
@@ -77,5 +101,9 @@ def attach_predictions(reviews: DataFrame, store: Store) -> DataFrame:
     return reviews.join(predictions, "review_id", "left")
 
 
+def _is_scored_text() -> Column:
+    return _digest("text").eqNullSafe(F.col("text_digest"))
+
+
 def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))

@@ -18,6 +18,9 @@ from starsift.scratch import cached, materialize
 # Listed from the simplest on, since the first of equally good settings wins.
 DEFAULT_GRID = tuple(Settings(reg, weight) for reg in (0.0, 0.1) for weight in (1, 4))
 
+# The settings that cross-validation usually prefers to the unregularised default.
+TUNED_SETTINGS = Settings(reg=0.1)
+
 
 def train_model(examples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> PipelineModel:
     """Fit on all examples outside the hold-out. ``examples`` should be a stored table."""
@@ -42,7 +45,10 @@ def tune_and_save(
 ) -> DataFrame:
     """Cross-validate ``grid``, save the best setting refitted on all examples, and report."""
     spark = examples.sparkSession
-    with cached(classifier.hashed_examples(examples)) as hashed:
+    n_partitions, *others = {settings.n_partitions for settings in grid}
+    if others:
+        raise ValueError("the settings of one grid share their examples, and so their partitions")
+    with cached(classifier.hashed_examples(examples, n_partitions)) as hashed:
         n_examples = hashed.count()
         areas = cross_validate(hashed, grid)
         best = max(grid, key=lambda settings: areas[settings] or 0.0)

@@ -6,10 +6,12 @@ cleaning and feature weights, so a review's score depends on nothing but that re
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
@@ -29,19 +31,26 @@ logger = logging.getLogger(__name__)
 
 MODEL_INPUT = "model_text"
 
-# Every solver step returns one gradient per partition, so a partition has to be worth that.
-_FEWEST_EXAMPLES_PER_TASK = 25_000
-_MOST_EXAMPLES_PER_TASK = 250_000
+SOLVER_PARTITIONS = 4
+
+# Stands for the infinite log odds of a model that has seen only one class.
+_CERTAIN_LOG_ODDS = 750.0
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How the regression is fitted. ``reg`` is an L2 penalty, or L1 where ``elastic_net`` is 1."""
+    """How the regression is fitted. ``reg`` is an L2 penalty, or L1 where ``elastic_net`` is 1.
+
+    ``n_partitions`` is the number of tasks in each solver step; allow one for every 250,000
+    examples or so. It sets the order of floating-point sums, which moves a fit that stops before it
+    converges. So it is a setting of the model, and never follows the cluster or the input.
+    """
 
     reg: float = 0.0
     deceptive_weight: int = DECEPTIVE_WEIGHT
     elastic_net: float = 0.0
     max_iterations: int = 100
+    n_partitions: int = SOLVER_PARTITIONS
 
 
 DEFAULT_SETTINGS = Settings()
@@ -49,14 +58,36 @@ DEFAULT_SETTINGS = Settings()
 
 def train_classifier(examples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> PipelineModel:
     """Fit a model on all ``examples``: a ``review`` and its ``label`` per ``user_id``."""
-    with cached(hashed_examples(examples)) as hashed:
+    with cached(hashed_examples(examples, settings.n_partitions)) as hashed:
         training_set = TrainingSet(hashed)
     return complete_model(training_set.fit(settings))
 
 
-def score_reviews(model: PipelineModel, reviews: DataFrame, text: str) -> DataFrame:
-    """Add ``p_genuine`` and ``prediction`` for the column ``text``. Null is scored as empty."""
-    return apply_model(model, reviews.withColumn(MODEL_INPUT, F.col(text))).drop(MODEL_INPUT)
+def score_reviews(
+    model: PipelineModel, reviews: DataFrame, text: str, log_odds: bool = False
+) -> DataFrame:
+    """Add what :func:`apply_model` does for the column ``text``. Null is scored as empty."""
+    rows = reviews.withColumn(MODEL_INPUT, F.col(text))
+    return apply_model(model, rows, log_odds).drop(MODEL_INPUT)
+
+
+def bucket_pushes(model: PipelineModel) -> np.ndarray:
+    """How much one occurrence of a token in each hash bucket adds to the log odds of deception."""
+    *_, weighting, regression = model.stages
+    return -weighting.idf.toArray() * regression.coefficients.toArray()
+
+
+def with_bucket(rows: DataFrame, token: str) -> DataFrame:
+    """Add the hash ``bucket`` in which every model counts the column ``token``."""
+    hashed = _hashing().stages[-1].transform(rows.withColumn("_tokens", F.array(token)))
+    return hashed.select(*rows.columns, F.unwrap_udt("_counts")["indices"][0].alias("bucket"))
+
+
+def model_id(model: PipelineModel) -> str:
+    """A digest of all that a model has learnt, so it is the same wherever the model is saved."""
+    learnt = np.append(bucket_pushes(model), model.stages[-1].intercept)
+    # Adding zero makes negative zeros positive, which saving does not keep apart.
+    return hashlib.sha256((learnt + 0.0).tobytes()).hexdigest()[:16]
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
@@ -70,26 +101,19 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def arrange_for_solver(examples: DataFrame) -> DataFrame:
-    """Partition and sort examples by ``user_id``, in as many partitions as their number warrants.
+def arrange_for_solver(examples: DataFrame, n_partitions: int) -> DataFrame:
+    """Partition and sort examples by ``user_id``.
 
     The fixed layout fixes the order of floating-point sums within each task, so a refit gives the
     same model however the input happened to be ordered.
     """
-    n_examples = examples.count()
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(
-        min(cores, n_examples // _FEWEST_EXAMPLES_PER_TASK),
-        math.ceil(n_examples / _MOST_EXAMPLES_PER_TASK),
-        1,
-    )
     return examples.repartition(n_partitions, "user_id").sortWithinPartitions("user_id")
 
 
-def hashed_examples(examples: DataFrame) -> DataFrame:
+def hashed_examples(examples: DataFrame, n_partitions: int) -> DataFrame:
     """The examples with bucket counts in place of ``review``, arranged for the solver."""
     hashed = _hashing().transform(examples.withColumnRenamed("review", MODEL_INPUT))
-    return arrange_for_solver(hashed.select("user_id", "label", "_counts"))
+    return arrange_for_solver(hashed.select("user_id", "label", "_counts"), n_partitions)
 
 
 class TrainingSet:
@@ -129,12 +153,21 @@ def complete_model(fitted: PipelineModel) -> PipelineModel:
     return PipelineModel([*_hashing().stages, *fitted.stages])
 
 
-def apply_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``p_genuine`` and ``prediction`` to rows that have the model's input column."""
+def apply_model(model: PipelineModel, rows: DataFrame, log_odds: bool = False) -> DataFrame:
+    """Add ``p_genuine`` and ``prediction`` to rows that have the model's input column.
+
+    ``log_odds`` also adds the log odds of deception, which still tell reviews apart where the
+    probability has rounded to 0 or 1. They are always finite.
+    """
     p_genuine = vector_to_array("_probability")[1]
     scored = with_column_once(model.transform(rows), "p_genuine", p_genuine)
-    prediction = F.when(F.col("p_genuine") > 0.5, GENUINE).otherwise(DECEPTIVE)
-    return scored.select(*rows.columns, "p_genuine", prediction.alias("prediction"))
+    added = [F.when(F.col("p_genuine") > 0.5, GENUINE).otherwise(DECEPTIVE).alias("prediction")]
+    if log_odds:
+        margin = vector_to_array("_margin")[0]
+        if math.isinf(model.stages[-1].intercept):
+            margin = F.signum(margin) * _CERTAIN_LOG_ODDS
+        added.append(margin.alias("log_odds"))
+    return scored.select(*rows.columns, "p_genuine", *added)
 
 
 def _hashing() -> PipelineModel:

@@ -77,6 +77,27 @@ def sweep_cutoffs(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration_bands(scored: DataFrame, n_bands: int = 10) -> DataFrame:
+    """The predicted and observed deceptive share in each equal ``band`` of ``p_genuine``.
+
+    Empty bands are included. A positive ``gap`` means that the model suspects too much there.
+    """
+    band = F.least(F.floor(F.col("p_genuine") * n_bands), F.lit(n_bands - 1))
+    every_band = scored.sparkSession.range(0, n_bands, numPartitions=1).toDF("band")
+    return (
+        scored.select(band.alias("band"), "label", "p_genuine")
+        .unionByName(every_band, allowMissingColumns=True)
+        .groupBy(F.col("band").cast("int").alias("band"))
+        .agg(
+            F.count("label").alias("n_test"),
+            F.count_if(is_deceptive()).alias("n_deceptive"),
+            F.avg(1 - F.col("p_genuine")).alias("predicted_share"),
+        )
+        .withColumn("observed_share", F.try_divide("n_deceptive", "n_test"))
+        .withColumn("gap", F.col("predicted_share") - F.col("observed_share"))
+    )
+
+
 def cross_validate(
     hashed: DataFrame, grid: Sequence[Settings], n_folds: int = 3, seed: int = SEED
 ) -> dict[Settings, float | None]:

@@ -1,22 +1,23 @@
 """Training, evaluating and applying the deception classifier.
 
-Each plan starts from the raw corpus. Training is repeatable, so they all use the same model.
+A plan that applies a model takes the ``model_path`` of a saved one. Without it, the plan trains the
+default model from the raw corpus; training is repeatable, so all plans then use the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs import scoring, training
-from starsift.operators.classifier import load_model, save_model, score_reviews
-from starsift.operators.evaluation import evaluate_holdout, sweep_cutoffs
+from starsift.jobs import dashboards, scoring, training
+from starsift.operators.classifier import load_model, save_model, score_reviews, train_classifier
+from starsift.operators.evaluation import calibration_bands, evaluate_holdout, sweep_cutoffs
 from starsift.operators.examples import mark_holdout
 from starsift.operators.restaurants import as_dump_columns, restaurant_reviews
 from starsift.operators.reviews import business_texts, distinct_reviews
 from starsift.operators.sizing import use_all_cores
 from starsift.plans.dataset import Dataset, scratch_store
-from starsift.reports import tokens, verdicts, words
+from starsift.reports import moderation, tokens, verdicts, words
 from starsift.scratch import materialize, scratch_path
 from starsift.sources.tables import REVIEW
 
@@ -29,17 +30,24 @@ def train_deception_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("user_id", "label", "is_test", "p_genuine", "prediction")
 
 
-def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_metrics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The classifier's confusion counts, accuracy and ROC area on its hold-out."""
-    examples = Dataset(spark, data_dir).stored_examples
-    metrics = evaluate_holdout(training.score_holdout(training.train_model(examples), examples))
-    return metrics.select(examples.agg(F.count("*")).scalar().alias("n_examples"), "*")
+    data = Dataset(spark, data_dir, model_path)
+    return evaluate_holdout(_scored_holdout(data)).select(_n_examples(data), "*")
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Hold-out precision and recall at every cut-off, to choose how readily reviews are flagged."""
-    examples = Dataset(spark, data_dir).stored_examples
-    return sweep_cutoffs(training.score_holdout(training.train_model(examples), examples))
+    return sweep_cutoffs(_scored_holdout(Dataset(spark, data_dir, model_path)))
+
+
+def score_calibration(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """The hold-out's predicted and observed deceptive share in ten bands of probability."""
+    data = Dataset(spark, data_dir, model_path)
+    bands = calibration_bands(_scored_holdout(data))
+    return bands.select("band", _n_examples(data), *bands.columns[1:])
 
 
 def tune_deception_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,67 +61,126 @@ def fit_token_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.token_odds(Dataset(spark, data_dir).stored_examples)
 
 
-def score_reviews_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_reviews_export(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Every stored review with the saved model's verdict, exported as CSV and read back."""
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    data, store = Dataset(spark, data_dir, model_path), scratch_store(spark)
     store.table(REVIEW).upsert(data.kept_reviews)
-    training.train_and_save(data.stored_examples, store.path("model"))
-    return scoring.export_scored_reviews(store, store.path("model"), scratch_path(spark, "scored"))
+    return scoring.export_scored_reviews(store, data.saved_model, scratch_path(spark, "scored"))
 
 
-def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_predictions(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Every stored review, with its original text, beside the verdict stored under its id."""
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    data, store = Dataset(spark, data_dir, model_path), scratch_store(spark)
     store.table(REVIEW).upsert(data.kept_reviews)
-    model = training.train_model(data.stored_examples)
-    scoring.store_predictions(store, model, as_dump_columns(store.read(REVIEW)))
+    scoring.store_predictions(store, data.model, as_dump_columns(store.read(REVIEW)))
     return scoring.attach_predictions(store.read(REVIEW), store)
 
 
-def rescore_changed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_changed_reviews(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Stored verdicts after only the feed's new and edited reviews are scored again."""
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
-    model = training.train_model(data.stored_examples)
-    save_model(spark, model, store.path("model"))
-    scoring.store_predictions(store, model, use_all_cores(data["reviews"]))
-    return scoring.rescore_changes(store, store.path("model"), data["feed_lines"])
+    data, store = Dataset(spark, data_dir, model_path), scratch_store(spark)
+    scoring.store_predictions(store, data.model, use_all_cores(data["reviews"]))
+    return scoring.rescore_changes(store, data.saved_model, data["feed_lines"], data["reviews"])
 
 
-def deceptive_high_vs_genuine_low(spark: SparkSession, data_dir: str) -> DataFrame:
+def roll_out_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each stored review's verdict before and after a tuned model replaces the default one."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    reviews = store.table(REVIEW).upsert(data.kept_reviews)
+    old = scoring.store_predictions(store, data.model, as_dump_columns(reviews))
+    if model_path is None:
+        tuned = train_classifier(data.stored_examples, training.TUNED_SETTINGS)
+        save_model(spark, tuned, model_path := store.path("model"))
+    # The second run stands for a restart, and finds nothing left to score.
+    for _ in range(2):
+        dashboards.roll_out(store, model_path, store.path("dashboards"))
+    old = old.selectExpr("review_id", "model_id AS old_model_id", "prediction AS old_prediction")
+    queue = spark.read.parquet(store.path(f"dashboards/{dashboards.QUEUE}"))
+    verdict = ["old_model_id", "model_id", "old_prediction", "p_genuine", "prediction"]
+    return (
+        reviews.join(old, "review_id")
+        .join(store.read(scoring.PREDICTION), "review_id")
+        .join(queue.selectExpr("review_id", "rank AS queue_rank"), "review_id", "left")
+        .select("review_id", "business_id", *verdict, "queue_rank")
+    )
+
+
+def deceptive_high_vs_genuine_low(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each restaurant's high-star deceptive reviews against its low-star genuine ones."""
-    return verdicts.deceptive_vs_genuine(_scored_restaurant_reviews(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir, model_path)
+    return verdicts.deceptive_vs_genuine(_scored_restaurant_reviews(data))
 
 
-def genuine_rating_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def genuine_rating_patterns(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each restaurant's yearly rating with and without the reviews that the model flags."""
-    return verdicts.genuine_years(_scored_restaurant_reviews(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir, model_path)
+    return verdicts.genuine_ratings(_scored_restaurant_reviews(data))
 
 
-def deceptive_share_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def deceptive_share_by_income(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Whether flagged reviews are more common in richer or in poorer areas."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_path)
     return verdicts.flagged_share_by_income(_scored_restaurant_reviews(data), data.income)
 
 
-def moderation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def moderation_queue(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """The five most suspicious reviews of every business, for a person to check."""
-    data = Dataset(spark, data_dir)
-    model = training.train_model(data.stored_examples)
-    scored = score_reviews(model, use_all_cores(data["reviews"]), "text")
+    data = Dataset(spark, data_dir, model_path)
+    scored = score_reviews(data.model, use_all_cores(data["reviews"]), "text")
     scores = scored.select("review_id", "business_id", "stars", "p_genuine")
     return verdicts.most_suspicious(materialize(distinct_reviews(scores, "business_id"), "scores"))
 
 
-def genuine_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_flagged_reviews(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """The five tokens that pushed each flagged review most towards deceptive."""
+    data = Dataset(spark, data_dir, model_path)
+    return moderation.explain_flags(data.model, use_all_cores(data["reviews"]))
+
+
+def reviewer_risk_profiles(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Each account's flagged reviews beside its pace, age, extreme ratings and disagreement."""
+    data = Dataset(spark, data_dir, model_path)
+    scored = score_reviews(data.model, use_all_cores(data["reviews"]), "text")
+    scored = materialize(distinct_reviews(scored.drop("text", "p_genuine"), "user_id"), "scores")
+    return moderation.risk_profiles(scored, data["reviewers"])
+
+
+def genuine_term_counts(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each business's term counts with and without flagged reviews, for clouds free of fakes."""
-    data = Dataset(spark, data_dir)
-    model = training.train_model(data.stored_examples)
-    scored = score_reviews(model, business_texts(data["reviews"]), "text")
+    data = Dataset(spark, data_dir, model_path)
+    scored = score_reviews(data.model, business_texts(data["reviews"]), "text")
     return words.genuine_terms(scored, data.lexicon())
 
 
+def _scored_holdout(data: Dataset) -> DataFrame:
+    return training.score_holdout(data.model, data.stored_examples)
+
+
+def _n_examples(data: Dataset) -> Column:
+    return data.stored_examples.agg(F.count("*")).scalar().alias("n_examples")
+
+
 def _scored_restaurant_reviews(data: Dataset) -> DataFrame:
     """The review table's rows with verdicts. Repeats are dropped once the text is gone."""
-    model = training.train_model(data.stored_examples)
     reviews = restaurant_reviews(use_all_cores(data["reviews"]), data.restaurant_zip_codes)
-    return distinct_reviews(score_reviews(model, reviews, "review").drop("review"))
+    return distinct_reviews(score_reviews(data.model, reviews, "review").drop("review"))

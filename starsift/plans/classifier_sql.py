@@ -66,3 +66,17 @@ SELECT t.business_id, term, count(*) AS n, count(*) FILTER (prediction = 1) AS n
 FROM {data.terms(data.REVIEWS)} t JOIN {_REVIEWS} USING (review_id)
 GROUP BY ALL HAVING count(*) >= 5
 """
+
+REVIEWER_RISK_PROFILES_FROM_SCORES = f"""
+SELECT user_id, count(*) AS n_reviews, max(n_that_day) AS max_per_day,
+       (min(date) - min(member_since))::INT AS first_review_days,
+       avg((stars IN (1, 5))::INT) FILTER (stars BETWEEN 1 AND 5) AS extreme_share,
+       avg(abs(stars - others)) FILTER (stars BETWEEN 1 AND 5) AS avg_deviation,
+       count(*) FILTER (prediction = 0) AS n_deceptive
+FROM (
+    SELECT *, count(date) OVER (PARTITION BY user_id, date) AS n_that_day,
+           (SELECT avg(stars) FROM {data.RATED_REVIEWS} other
+            WHERE other.business_id = own.business_id AND other.user_id <> own.user_id) AS others
+    FROM {_REVIEWS} own WHERE user_id IS NOT NULL
+) LEFT JOIN reviewers USING (user_id) GROUP BY ALL
+"""

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.jobs.training import train_model
+from starsift.operators.classifier import load_model, save_model
 from starsift.operators.examples import distinct_labels, labelled_examples
 from starsift.operators.income import zip_income
 from starsift.operators.restaurants import (
@@ -18,8 +21,9 @@ from starsift.operators.reviews import distinct_reviews
 from starsift.operators.terms import Lexicon
 from starsift.scratch import materialize, scratch_path
 from starsift.sources.corpus import read_labels, read_texts
-from starsift.sources.dumps import BUSINESS_JSON, INCOME_CSV, PRICE_FIELD, USER_JSON
+from starsift.sources.dumps import INCOME_CSV
 from starsift.sources.lemmas import lemma_dictionary
+from starsift.sources.records import PRICE_FIELD
 from starsift.sources.store import Store
 
 _LINES = "line_id bigint, line string"
@@ -29,8 +33,12 @@ SCHEMAS = {
     "reviews": (
         "review_id string, business_id string, user_id string, text string, stars int, date date"
     ),
-    "businesses": BUSINESS_JSON.lower(),
-    "reviewers": USER_JSON,
+    "businesses": (
+        "business_id string, name string, city string, state string, postal_code string, "
+        "latitude double, longitude double, stars double, review_count bigint, is_open int, "
+        f"categories string, attributes struct<{PRICE_FIELD.lower()}: string>"
+    ),
+    "reviewers": "user_id string, average_stars double, review_count bigint, member_since date",
     "feed_lines": "line_id bigint, arrived_at timestamp_ntz, kind string, line string",
     "label_lines": _LINES,
     "content_lines": _LINES,
@@ -47,9 +55,10 @@ SCHEMAS = {
 class Dataset:
     """The inputs under ``data_dir``. A query opens only the tables that it asks for."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, model_path: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._model_path = model_path
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
@@ -116,6 +125,21 @@ class Dataset:
         """The examples, written out once for the many passes that training makes."""
         return materialize(self.examples.select("user_id", "review", "label"), "examples")
 
+    @cached_property
+    def model(self) -> PipelineModel:
+        """The model saved at ``model_path``, or without one the default, trained on the corpus."""
+        if self._model_path:
+            return load_model(self._model_path)
+        return train_model(self.stored_examples)
+
+    @cached_property
+    def saved_model(self) -> str:
+        """A path at which :attr:`model` is saved."""
+        if self._model_path:
+            return self._model_path
+        save_model(self.spark, self.model, path := scratch_path(self.spark, "model"))
+        return path
+
     def lexicon(self, lowercase: bool = True, keep_breaks: bool = False) -> Lexicon:
         """The dataset's lemma dictionary and stop words."""
         dictionary = lemma_dictionary(self["lemma_lines"])

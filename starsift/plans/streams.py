@@ -11,10 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.jobs.training import train_and_save
 from starsift.operators.classifier import load_model
 from starsift.plans.dataset import Dataset, scratch_store
-from starsift.scratch import scratch_path, short_lived_scratch
+from starsift.scratch import short_lived_scratch
 from starsift.sources.feed import ARRIVAL_ORDER
 from starsift.sources.store import Store
 from starsift.streaming import classification, ingest, refresh, totals
@@ -58,11 +57,12 @@ def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.current_ratings(store)
 
 
-def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_reviews(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """The saved model's score for every review record, as it arrives."""
-    data, model_path = Dataset(spark, data_dir), scratch_path(spark, "model")
-    train_and_save(data.stored_examples, model_path)
-    model = load_model(model_path)
+    data = Dataset(spark, data_dir, model_path)
+    model = load_model(data.saved_model)
     store = _backfill(classification.start_scoring, data["feed_lines"], model=model)
     return classification.read_scores(store)
 

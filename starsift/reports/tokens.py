@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-import logging
-
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.functions.labels import GENUINE, is_deceptive, is_genuine
 from starsift.functions.ratings import pooled_mean
 from starsift.functions.text import tokenize
-from starsift.operators.classifier import arrange_for_solver
+from starsift.operators.classifier import SOLVER_PARTITIONS, arrange_for_solver
 from starsift.operators.evaluation import has_both_classes
 from starsift.operators.features import MIN_DOC_FREQ
 from starsift.operators.joins import vocabulary_join
+from starsift.operators.ranking import total_before
 from starsift.operators.reviews import distinct_reviews
-from starsift.scratch import checkpoint
-
-logger = logging.getLogger(__name__)
+from starsift.scratch import checkpoint, materialize
 
-_WHOLE_VOCABULARY = 2**31 - 1
-_MAX_SOLVER_STEPS = 1_000
+_BALLAST_VALUE = 1e20
+_FEATURES_PER_BALLAST_ROW = 4096
 
 
 def token_contrast(examples: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
@@ -45,20 +43,27 @@ def token_contrast(examples: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> Dat
 
 
 def token_odds(
-    examples: DataFrame, penalty: float = 0.005, min_doc_freq: int = MIN_DOC_FREQ
+    examples: DataFrame,
+    penalty: float = 0.005,
+    min_doc_freq: int = MIN_DOC_FREQ,
+    n_partitions: int = SOLVER_PARTITIONS,
+    max_steps: int = 10_000,
 ) -> DataFrame:
     """The factor by which each common token's presence multiplies the odds of being genuine.
 
     This is a logistic regression on unhashed, unscaled presence features, fitted to convergence
     with ``penalty`` times the sum of squared weights. It has no rows unless both classes occur.
+    It fails if ``max_steps`` do not suffice. The solver sees only the tokens' numbers.
     """
-    weights = _fit_weights(examples, penalty, min_doc_freq)
     doc_freq = (F.col("n_deceptive") + F.col("n_genuine")).alias("doc_freq")
-    return (
-        token_contrast(examples, min_doc_freq)
-        .join(examples.sparkSession.createDataFrame(weights), "token")
-        .select("token", doc_freq, F.exp("weight").alias("odds_ratio"))
-    )
+    common = token_contrast(examples, min_doc_freq).select("token", doc_freq, F.lit(0).alias("all"))
+    numbered = total_before(common, "all", ["token"], F.lit(1), "feature").drop("all")
+    vocabulary, weights = materialize(numbered, "vocabulary"), np.zeros(0)
+    if has_both_classes(examples) and not vocabulary.isEmpty():
+        rows = checkpoint(arrange_for_solver(_presence_rows(examples, vocabulary), n_partitions))
+        weights = _fit_weights(rows, penalty, max_steps)
+    odds = pa.table({"feature": np.arange(len(weights)), "odds_ratio": np.exp(weights)})
+    return vocabulary.join(examples.sparkSession.createDataFrame(odds), "feature").drop("feature")
 
 
 def unseen_tokens_by_year(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -80,51 +85,51 @@ def unseen_tokens_by_year(reviews: DataFrame, vocabulary: DataFrame) -> DataFram
     )
 
 
-def _fit_weights(examples: DataFrame, penalty: float, min_doc_freq: int) -> pa.Table:
-    """The fitted model as a table of ``token`` and ``weight``."""
-    schema = pa.schema({"token": pa.string(), "weight": pa.float64()})
-    if not has_both_classes(examples):
-        return schema.empty_table()
-    texts = examples.select("user_id", "label", tokenize("review").alias("tokens"))
-    presence = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        minDF=min_doc_freq,
-        vocabSize=_WHOLE_VOCABULARY,
-        binary=True,
-    ).fit(texts)
-    vocabulary = presence.vocabulary
-    if not vocabulary:
-        return schema.empty_table()
-    # The column's metadata has an entry per token, and would travel with every task.
-    rows = presence.transform(texts).withMetadata("features", {})
-    rows = rows.select("user_id", "label", "features", F.lit(1.0).alias("weight"))
-    rows = checkpoint(arrange_for_solver(rows.unionByName(_ballast(examples, len(vocabulary)))))
+def _fit_weights(rows: DataFrame, penalty: float, max_steps: int) -> np.ndarray:
     # MLlib halves its penalty, so the strength is doubled.
     model = LogisticRegression(
         regParam=2 * penalty,
         standardization=False,
         weightCol="weight",
         tol=1e-14,
-        maxIter=_MAX_SOLVER_STEPS,
+        maxIter=max_steps,
     ).fit(rows)
-    if model.summary.totalIterations >= _MAX_SOLVER_STEPS:
-        logger.warning("token weights did not converge in %d steps", _MAX_SOLVER_STEPS)
-    return pa.table([vocabulary, model.coefficients.toArray()], schema=schema)
+    if model.summary.totalIterations >= max_steps:
+        raise RuntimeError(f"the token weights did not converge in {max_steps} steps")
+    return model.coefficients.toArray()
 
 
-def _ballast(examples: DataFrame, n_features: int) -> DataFrame:
-    """A row that speeds up the solver without moving the optimum.
+def _presence_rows(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The examples as sparse vectors, followed by ballast that speeds up the solver.
 
     MLlib divides each feature by its deviation even when told not to standardise. That makes the
-    penalty on rare tokens very steep, so the solver's steps grow with the corpus. This row adds 0.1
-    to every variance, which evens the scales out, yet it is so light that its pull on any weight
-    is below 1e-20. It sorts after all real rows.
+    penalty on rare tokens very steep, so the solver's steps grow with the corpus. The ballast adds
+    0.1 to every variance, which evens the scales out, yet it is so light that its pull on any
+    weight is below 1e-20.
     """
-    size = 1e20
-    return examples.agg(
-        (F.max("user_id") + 1).alias("user_id"),
-        F.lit(GENUINE).alias("label"),
-        array_to_vector(F.array_repeat(F.lit(size), n_features)).alias("features"),
-        (F.count("*") * 0.1 / size**2).alias("weight"),
+    n_features = vocabulary.count()
+    n_examples, last_user = examples.agg(F.count("*"), F.max("user_id")).first()
+    token = F.explode_outer(F.array_distinct(tokenize("review"))).alias("token")
+    tokens = examples.select("user_id", "label", token)
+    known = vocabulary_join(tokens, vocabulary, "token", "doc_freq", "left")
+    real = known.groupBy("user_id", "label").agg(_vector(n_features, 1.0))
+    user = last_user + 1 + F.floor(F.col("feature") / _FEATURES_PER_BALLAST_ROW)
+    ballast = vocabulary.groupBy(user).agg(
+        F.lit(GENUINE),
+        _vector(n_features, _BALLAST_VALUE),
+        F.lit(n_examples * 0.1 / _BALLAST_VALUE**2),
+    )
+    return real.withColumn("weight", F.lit(1.0)).union(ballast)
+
+
+def _vector(n_features: int, value: float) -> Column:
+    """The aggregate of a group's ``feature`` numbers as a sparse vector with one value at each."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(n_features).alias("size"),
+        F.sort_array(F.collect_list("feature")).alias("indices"),
+        F.array_repeat(F.lit(value), F.count("feature").cast("int")).alias("values"),
     )
+    # Spark has no function that makes a sparse vector, but it can read one from JSON.
+    written = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"].alias("features")

@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 
 from starsift.functions.geography import income_band
 from starsift.functions.labels import is_deceptive, is_genuine
-from starsift.functions.ratings import is_high, is_low, is_rated, pooled_mean
+from starsift.functions.ratings import (
+    HIGH_STARS,
+    LOW_STARS,
+    is_high,
+    is_low,
+    is_rated,
+    period_of,
+    pooled_mean,
+)
 from starsift.operators.joins import lookup_join
 from starsift.operators.ranking import top_per_group
 
 
-def deceptive_vs_genuine(scored: DataFrame) -> DataFrame:
+def deceptive_vs_genuine(
+    scored: DataFrame, high_stars: int = HIGH_STARS, low_stars: int = LOW_STARS
+) -> DataFrame:
     """Per business, how much of the praise looks bought and how much of the blame looks real."""
-    high, low = is_high("r_stars"), is_low("r_stars")
+    high, low = is_high("r_stars", high_stars), is_low("r_stars", low_stars)
     return scored.groupBy("business_id").agg(
         F.count("*").alias("n_reviews"),
         F.count_if(high).alias("n_high"),
@@ -27,12 +37,12 @@ def deceptive_vs_genuine(scored: DataFrame) -> DataFrame:
     )
 
 
-def genuine_years(scored: DataFrame) -> DataFrame:
-    """Each business's yearly mean rating, over all reviews and over the genuine ones alone."""
+def genuine_ratings(scored: DataFrame, period: str = "year") -> DataFrame:
+    """Each business's mean rating by period, over all reviews and over the genuine ones alone."""
     genuine_stars = F.when(is_genuine("prediction"), F.col("r_stars"))
     return (
         scored.where(is_rated("r_stars") & F.col("r_date").isNotNull())
-        .groupBy("business_id", F.year("r_date").alias("year"))
+        .groupBy("business_id", period_of("r_date", period))
         .agg(
             F.count("*").alias("n_reviews"),
             F.avg("r_stars").alias("avg_stars"),

@@ -1,8 +1,11 @@
 """The classifier and everything built on its scores, against brute force and held-out data."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,24 +13,32 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from starsift.functions.text import tokenize
-from starsift.jobs import scoring, training
+from starsift.jobs import dashboards, scoring, training
 from starsift.operators.classifier import (
     Settings,
     load_model,
+    model_id,
     save_model,
     score_reviews,
     train_classifier,
 )
-from starsift.operators.evaluation import evaluate_holdout, roc_area, sweep_cutoffs
+from starsift.operators.evaluation import (
+    calibration_bands,
+    evaluate_holdout,
+    roc_area,
+    sweep_cutoffs,
+)
 from starsift.operators.examples import labelled_examples, mark_holdout
 from starsift.operators.reviews import distinct_reviews
 from starsift.plans import classifier as plans
 from starsift.plans import classifier_sql, streams
 from starsift.plans.dataset import Dataset
 from starsift.plans.features import hashed_term_counts
+from starsift.reports.moderation import explain_flags
 from starsift.reports.tokens import token_odds
 from starsift.sources.corpus import read_labels, read_texts
 from starsift.sources.feed import read_records
+from starsift.sources.tables import REVIEW
 from starsift.streaming.classification import score_feed
 from tests.support import (
     assert_matches_sql,
@@ -54,6 +65,12 @@ def model(data):
     return training.train_model(data.stored_examples)
 
 
+@pytest.fixture(scope="module")
+def model_path(spark, model, tmp_path_factory):
+    save_model(spark, model, path := str(tmp_path_factory.mktemp("model")))
+    return path
+
+
 @pytest.fixture(scope="module")
 def text_scores(data, model, tmp_path_factory):
     """SQL for the model's scores of every distinct text, so that DuckDB can build on them."""
@@ -119,6 +136,22 @@ def test_neither_the_holdout_nor_the_row_order_affects_the_model(data):
     assert coefficients(shuffled) == coefficients(original)
 
 
+def test_the_model_does_not_depend_on_the_number_of_cores():
+    script = """
+import sys
+from starsift.operators.classifier import Settings, model_id, train_classifier
+from starsift.session import build_session
+
+examples = build_session("cores", {"spark.master": sys.argv[1]}).range(60_000).selectExpr(
+    "id AS user_id", "concat_ws(' ', id % 97, id % 1009) AS review", "double(hash(id) > 0) AS label"
+)
+print(model_id(train_classifier(examples, Settings(max_iterations=8))))
+"""
+    commands = ([sys.executable, "-c", script, f"local[{cores}]"] for cores in (1, 3))
+    one, other = (subprocess.check_output(run, cwd=Path(__file__).parents[1]) for run in commands)
+    assert one == other and one.strip()
+
+
 def test_deceptive_examples_count_four_times(spark):
     examples = frame(spark, EXAMPLES, [(n, "same", float(n >= 10)) for n in range(70)])
     scored = score_reviews(train_classifier(examples), examples, "review")
@@ -168,6 +201,24 @@ def test_the_sweep_matches_brute_force(spark, scores):
     assert_same_rows(sweep_cutoffs(frame(spark, SCORES, scores)).collect(), expected)
 
 
+def test_calibration_matches_brute_force(spark, scores):
+    scores, expected = [row for row in scores if not 0.3 <= row[1] < 0.4], []
+    for band in range(10):
+        own = [(1 - p, 1 - label) for label, p, _ in scores if min(int(10 * p), 9) == band]
+        predicted, observed = np.mean(own, axis=0).tolist() if own else (None, None)
+        gap = predicted - observed if own else None
+        expected.append((band, len(own), sum(fake for _, fake in own), predicted, observed, gap))
+    assert_same_rows(calibration_bands(frame(spark, SCORES, scores)).collect(), expected)
+
+
+def test_calibration_covers_the_holdout(spark, odd_dir, model_path):
+    bands = plans.score_calibration(spark, odd_dir, model_path).collect()
+    metrics = plans.holdout_metrics(spark, odd_dir, model_path).first()
+    assert [band.n_examples for band in bands] == [metrics.n_examples] * 10
+    assert sum(band.n_test for band in bands) == metrics.n_test
+    assert sum(band.n_deceptive for band in bands) == metrics.caught + metrics.missed
+
+
 def test_an_empty_or_one_sided_holdout_has_no_rates(spark):
     nothing = frame(spark, SCORES, [])
     assert rows_of(evaluate_holdout(nothing)) == [(0, 0, 0, 0, 0, None, None)]
@@ -229,6 +280,12 @@ def test_token_odds_need_both_classes_and_a_common_token(spark, labels):
     assert token_odds(examples).isEmpty()
 
 
+def test_token_odds_that_have_not_converged_are_an_error(spark):
+    rows = [(n, f"a{n % 2} b{n % 3}", float(n % 5 > n % 3)) for n in range(60)]
+    with pytest.raises(RuntimeError, match="did not converge"):
+        token_odds(frame(spark, EXAMPLES, rows), max_steps=1)
+
+
 @pytest.mark.parametrize(
     "plan",
     [
@@ -240,13 +297,65 @@ def test_token_odds_need_both_classes_and_a_common_token(spark, labels):
         plans.deceptive_share_by_income,
         plans.moderation_queue,
         plans.genuine_term_counts,
+        plans.reviewer_risk_profiles,
     ],
     ids=lambda plan: plan.__name__,
 )
-def test_plans_match_sql_given_the_score_of_each_text(spark, odd_dir, text_scores, plan):
+def test_plans_match_sql_given_each_texts_score(spark, odd_dir, model_path, text_scores, plan):
     sql = getattr(classifier_sql, f"{plan.__name__.upper()}_FROM_SCORES")
     with_scores = f"WITH text_scores AS (FROM {text_scores}) {sql}"
-    assert assert_matches_sql(plan(spark, odd_dir), with_scores, odd_dir) > 0
+    assert assert_matches_sql(plan(spark, odd_dir, model_path), with_scores, odd_dir) > 0
+
+
+def test_a_push_is_what_the_log_odds_lose_without_the_token(spark, data, model, model_path):
+    tokens = dict(distinct_reviews(data["reviews"]).select("review_id", tokenize("text")).collect())
+    variants = [
+        (review_id, left_out, " ".join(token for token in own if token != left_out))
+        for review_id, own in tokens.items()
+        for left_out in {None, *own}
+    ]
+    variants = frame(spark, "review_id string, token string, text string", variants)
+    scored = score_reviews(model, variants, "text", log_odds=True).drop("text").collect()
+    odds = {row[:2]: row.log_odds for row in scored}
+    explained = plans.explain_flagged_reviews(spark, data.data_dir, model_path).collect()
+    flagged = {row.review_id for row in scored if row.token is None and row.prediction == 0}
+    assert {row.review_id for row in explained} == flagged != set()
+    for review_id in flagged:
+        pushes = {one: odds[review_id, None] - odds[review_id, one] for one in tokens[review_id]}
+        best = sorted((push for push in pushes.values() if push > 1e-9), reverse=True)[:5]
+        rows = sorted(row for row in explained if row.review_id == review_id)
+        assert [row.push for row in rows] == pytest.approx(best or [None])
+        for row in rows:
+            assert row.p_genuine == pytest.approx(np.exp(-np.logaddexp(0, row.log_odds)))
+            assert row.push == pytest.approx(pushes.get(row.token))
+            assert row.n == (tokens[review_id].count(row.token) or None)
+
+
+def test_a_flag_that_no_token_explains_gets_one_finite_row(spark):
+    harsh = train_classifier(frame(spark, EXAMPLES, [(1, "", 0.0)]))
+    reviews = frame(spark, "review_id string, business_id string, text string", [("r", None, None)])
+    assert rows_of(explain_flags(harsh, reviews)) == [("r", 1, None, 0.0, 750.0, None, None, None)]
+
+
+def test_a_roll_out_replaces_the_verdicts_and_the_queue(spark, data):
+    rows = plans.roll_out_model(spark, data.data_dir).collect()
+    ((old_id, new_id),) = {(row.old_model_id, row.model_id) for row in rows}
+    assert old_id != new_id and len(rows) == data.stored_reviews.count()
+    seen = Counter()
+    for row in sorted(rows, key=lambda row: (row.p_genuine, row.review_id)):
+        seen[row.business_id] += 1
+        assert row.queue_rank == (seen[row.business_id] if seen[row.business_id] <= 5 else None)
+        assert row.prediction == float(row.p_genuine > 0.5)
+
+
+def test_a_roll_out_scores_only_what_lacks_its_models_verdict(spark, data, model, store, tmp_path):
+    n_reviews = store.table(REVIEW).upsert(data.kept_reviews).count()
+    path, n_scored = store.path("model"), []
+    for saved in (model, model, train_classifier(data.stored_examples, QUICK)):
+        save_model(spark, saved, path)
+        n_scored.append(dashboards.roll_out(store, path, str(tmp_path / "dashboards")))
+        assert store.read(scoring.PREDICTION).first().model_id == model_id(saved)
+    assert n_scored == [n_reviews, 0, n_reviews]
 
 
 def test_a_stream_scores_like_a_batch(spark, data, model):
@@ -254,17 +363,18 @@ def test_a_stream_scores_like_a_batch(spark, data, model):
     assert rows_of(streamed) == rows_of(score_feed(model, data["feed_lines"]))
 
 
-def test_unchanged_reviews_are_not_scored_again(spark, store):
-    """The second model flags everything, so a verdict that stays genuine was not recomputed."""
+def test_reviews_are_scored_again_only_for_a_new_text_or_a_new_model(spark, store):
+    """The harsh model flags everything, so a verdict that stays genuine was not recomputed."""
     lenient, harsh = (train_classifier(frame(spark, EXAMPLES, [(1, "", x)])) for x in (1.0, 0.0))
     texts = [("same", "a"), ("edited", "a"), ("silent", "a"), ("null", None), ("emptied", None)]
     reviews = frame(spark, "review_id string, text string", texts)
-    scoring.store_predictions(store, lenient, reviews)
+    verdicts = scoring.store_predictions(store, harsh, reviews)
+    store.table(scoring.PREDICTION).upsert(verdicts.withColumn("prediction", F.lit(1.0)))
     save_model(spark, harsh, store.path("model"))
     edits = [("same", "b"), ("same", "a"), ("edited", "A"), ("null", 5), ("emptied", ""), ("n", "")]
     lines = [{"review_id": review_id, "text": text} for review_id, text in edits]
     feed = feed_frame(spark, [(n, "2018-07-01", "review", line) for n, line in enumerate(lines)])
-    assert rows_of(scoring.rescore_changes(store, store.path("model"), feed)) == [
+    assert rows_of(scoring.rescore_changes(store, store.path("model"), feed, reviews)) == [
         ("edited", "changed", 1.0, 0.0),
         ("emptied", "changed", 1.0, 0.0),
         ("n", "new", None, 0.0),
@@ -277,3 +387,9 @@ def test_unchanged_reviews_are_not_scored_again(spark, store):
         ("edited",),
         ("emptied",),
     ]
+
+    save_model(spark, lenient, store.path("model"))
+    with pytest.raises(ValueError, match="review silent has another model's verdict"):
+        scoring.rescore_changes(store, store.path("model"), feed, reviews.limit(0))
+    rescored = scoring.rescore_changes(store, store.path("model"), feed, reviews)
+    assert rows_of(rescored.select("status", "prediction")) == [("outdated", 1.0)] * 6
