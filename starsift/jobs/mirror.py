@@ -4,11 +4,15 @@ The feed is applied in steps of whole arrival days. A step writes the ledger fir
 inserts from replacements needs the tables as they were, and then the three tables. Each of these
 four writes commits the step's last day as its progress mark. A restart therefore finishes just
 the writes that are missing, and the ledger ends up as in an unbroken run.
+
+A line may still turn up after its day is booked. Each run finds those by counting, applies them and
+corrects the ledger.
 """
 
 from __future__ import annotations
 
-from datetime import date
+import logging
+from datetime import date, timedelta
 from functools import partial
 from itertools import batched, islice
 
@@ -18,9 +22,12 @@ from pyspark.sql import functions as F
 from starsift.operators.rows import union_all
 from starsift.scratch import materialize
 from starsift.session import run_together
-from starsift.sources.feed import ARRIVAL_ORDER, ID_FIELDS, inspect_lines, read_records
+from starsift.sources.feed import ARRIVAL_ORDER, inspect_lines, read_records
+from starsift.sources.records import ID_FIELDS, SIGNUP_FIELD
 from starsift.sources.store import KeyedTable, Store, TableSpec
 
+logger = logging.getLogger(__name__)
+
 MIRRORS = {
     "review": TableSpec(
         "all_reviews",
@@ -65,25 +72,37 @@ def apply_feed(
     through: date | None = None,
     days_per_step: int = 7,
     max_steps: int | None = None,
+    signup_field: str = SIGNUP_FIELD,
 ) -> None:
     """Apply the arrival days that are not in the ledger yet, in at most ``max_steps`` steps.
 
-    A day is applied once, so on a live feed ``through`` must name a day that is over.
+    Late lines make every day from theirs on be applied again, so on a live feed ``through`` should
+    name a day that is over. A stop during that repair may book a late insert as a replacement.
     """
     lines = feed.where(F.col("kind").isin(*MIRRORS))
     ledger = store.table(LEDGER)
     tables = {kind: store.table(spec) for kind, spec in MIRRORS.items()}
 
+    def apply(kind: str, after: date | None, last_day: date) -> None:
+        records = read_records(_arrived(lines, after, last_day), kind, signup_field)
+        tables[kind].upsert(records, latest_by=ARRIVAL_ORDER, progress=last_day.isoformat())
+
     def advance(kind: str, last_day: date) -> None:
         if (done := _last_day(tables[kind])) != last_day:
-            records = read_records(_arrived(lines, after=done, through=last_day), kind)
-            tables[kind].upsert(records, latest_by=ARRIVAL_ORDER, progress=last_day.isoformat())
+            apply(kind, done, last_day)
 
     def catch_up(last_day: date) -> None:
         run_together(store.spark, (partial(advance, kind, last_day) for kind in tables))
 
     if booked := _last_day(ledger):
         catch_up(booked)
+        if late_day := _first_late_day(_arrived(lines, None, booked), ledger):
+            logger.warning("lines of %s came after it was booked, and are applied now", late_day)
+            eve = late_day - timedelta(days=1)
+            recounted = _ledger_entries(_arrived(lines, eve, booked), tables)
+            corrected = materialize(_with_booked_inserts(recounted, ledger), "corrections")
+            run_together(store.spark, (partial(apply, kind, eve, booked) for kind in tables))
+            ledger.upsert(corrected)
     pending = _arrived(lines, booked, through).select(F.to_date("arrived_at")).distinct()
     days = sorted(day for (day,) in pending.collect())
     for *_, last_day in islice(batched(days, days_per_step), max_steps):
@@ -106,6 +125,22 @@ def _arrived(lines: DataFrame, after: date | None, through: date | None) -> Data
     return lines
 
 
+def _first_late_day(lines: DataFrame, ledger: KeyedTable) -> date | None:
+    """The earliest day that has more lines of some kind than the ledger has booked."""
+    counts = lines.groupBy(F.col("arrived_at").cast("date").alias("day"), "kind").count()
+    compared = counts.join(ledger.read(), ["day", "kind"], "left")
+    return compared.where(F.col("count") > F.zeroifnull("n_lines")).agg(F.min("day")).first()[0]
+
+
+def _with_booked_inserts(recounted: DataFrame, ledger: KeyedTable) -> DataFrame:
+    """A recount takes the ids that were inserted the first time for replacements; undo that."""
+    booked = ledger.read().select("day", "kind", F.col("n_inserted").alias("n_booked"))
+    moved = F.zeroifnull("n_booked")
+    return recounted.join(booked, ["day", "kind"], "left").withColumns(
+        {"n_inserted": F.col("n_inserted") + moved, "n_replaced": F.col("n_replaced") - moved}
+    )
+
+
 def _ledger_entries(lines: DataFrame, tables: dict[str, KeyedTable]) -> DataFrame:
     """An id that its table lacks is inserted on the day of its first record; all else replaces."""
     day = F.col("arrived_at").cast("date").alias("day")

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.operators.joins import Lookup
 from starsift.operators.restaurants import restaurant_reviews
-from starsift.sources.feed import ARRIVAL_ORDER, ID_FIELDS, inspect_lines, read_records
+from starsift.scratch import cached
+from starsift.sources.feed import ARRIVAL_ORDER, inspect_lines
+from starsift.sources.records import ID_FIELDS, parse_lines
 from starsift.sources.store import TableSpec
 from starsift.sources.tables import REVIEW
 from starsift.streaming.runner import StreamRunner
@@ -40,10 +43,12 @@ def start_review_upserts(
 ) -> StreamingQuery:
     """Upsert the arriving reviews of the restaurants in ``zip_codes``; quarantine bad lines."""
     reviews, quarantine = runner.store.table(LIVE_REVIEW), runner.store.table(QUARANTINE)
+    restaurants = Lookup(zip_codes, "business_id")
 
     def write(lines: DataFrame, _: int) -> None:
-        reviews.upsert(restaurant_reviews(read_records(lines, "review"), zip_codes))
-        quarantine.upsert(inspect_lines(lines).dropna(subset="reason"))
+        with cached(parse_lines(lines, "review")) as parsed:
+            reviews.upsert(restaurant_reviews(parsed.where(F.isnull("reason")), restaurants))
+            quarantine.upsert(parsed.dropna(subset="reason"))
 
     return runner.each_batch(LIVE_REVIEW.name, feed.where(F.col("kind") == "review"), write)
 

@@ -1,9 +1,9 @@
 """A classifier that is refitted as labelled reviews arrive, and scoring that follows it.
 
 Two streams share a store. The first adds each batch of labelled pairs to the corpus, fits a
-candidate, and promotes it if it passes the hold-out check. The second scores each batch of the
-feed with the newest promoted version. A user's side of the hold-out never changes, so no version
-has been trained on the examples by which it is checked.
+candidate once enough have come, and promotes it if it passes the hold-out check. The second scores
+each batch of the feed with the newest promoted version. A user's side of the hold-out never
+changes, so no version has been trained on the examples by which it is checked.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from starsift.operators.examples import mark_holdout, pair_with_labels
 from starsift.operators.rows import first_per_key
 from starsift.scratch import materialize
 from starsift.sources.corpus import read_labels, read_texts
-from starsift.sources.store import Store, TableSpec
+from starsift.sources.store import KeyedTable, Store, TableSpec
 from starsift.streaming.classification import SCORE_COLUMNS, score_feed
 from starsift.streaming.runner import StreamRunner
 
@@ -33,6 +33,7 @@ CORPUS = TableSpec(
     "user_id bigint, date date, content_line_id bigint, label_line_id bigint, prod_id bigint, "
     "review string, label double",
     key=("user_id",),
+    sort_by=("user_id",),
 )
 
 # ``live_auc`` is what the version that was live scored on the same hold-out.
@@ -45,17 +46,26 @@ MODEL_VERSIONS = TableSpec(
 
 LIVE_SCORES = TableSpec("live_scores", f"{SCORE_COLUMNS}, version bigint", key=("line_id",))
 
+_EARLIEST = ("date", "content_line_id", "label_line_id")
+
 
 @dataclass(frozen=True)
 class RefreshPolicy:
-    """How candidates are fitted, and the hold-out check that they must pass.
+    """When and how candidates are fitted, and the hold-out check that they must pass.
 
-    They are regularised, because early versions see few examples.
+    A fit reads the whole corpus, so it waits until the pairs received have grown by the share
+    ``min_growth`` since the last one. All fits together then cost a fixed multiple of the latest.
+    Candidates are regularised, because early versions see few examples.
     """
 
     settings: Settings = Settings(reg=0.1, max_iterations=30)
     min_auc: float = 0.6
     max_decline: float = 0.01
+    min_growth: float = 0.1
+
+    def is_due(self, n_pairs: int, n_pairs_at_last_fit: int) -> bool:
+        """Whether enough pairs have arrived for another fit."""
+        return n_pairs - n_pairs_at_last_fit >= max(self.min_growth * n_pairs_at_last_fit, 1)
 
     def accepts(self, auc: float | None, live_auc: float | None) -> bool:
         """Whether a candidate clearly beats chance and is about as good as the live version."""
@@ -71,23 +81,23 @@ def start_refitting(
     label_lines: DataFrame,
     policy: RefreshPolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
-    """Fit and check a new version, numbered like its batch, whenever labelled pairs arrive.
-
-    Each version is fitted on the whole corpus, so give this job a long interval, such as a day.
-    """
+    """Add arriving pairs to the corpus, and try a version, numbered like its batch, when due."""
     store = runner.store
     corpus, versions = store.table(CORPUS), store.table(MODEL_VERSIONS)
 
     def refit(batch: DataFrame, version: int) -> None:
         # Even a repeated batch is read in full, which the join needs in order to save its state.
         arrived = materialize(batch, "pairs")
-        if versions.progress() == str(version) or arrived.isEmpty():
-            return
-        rivals = corpus.lookup(arrived).unionByName(arrived)
-        earliest = ["date", "content_line_id", "label_line_id"]
-        corpus.upsert(first_per_key(rivals, ["user_id"], earliest))
-        examples = materialize(corpus.read().select("user_id", "review", "label"), "examples")
-        versions.upsert(_try_candidate(store, examples, version, policy), progress=str(version))
+        last_batch, n_pairs = _progress(corpus)
+        if last_batch != version and (n_arrived := arrived.count()):
+            n_pairs += n_arrived
+            rivals = corpus.lookup(arrived).unionByName(arrived)
+            firsts = first_per_key(rivals, ["user_id"], _EARLIEST)
+            corpus.upsert(firsts, progress=f"{version}-{n_pairs}")
+        if policy.is_due(n_pairs, _progress(versions)[1]):
+            examples = corpus.read().select("user_id", "review", "label")
+            outcome = _try_candidate(store, examples, version, policy)
+            versions.upsert(outcome, progress=f"{version}-{n_pairs}")
 
     pairs = pair_with_labels(read_texts(content_lines), read_labels(label_lines))
     return runner.each_batch(MODEL_VERSIONS.name, pairs, refit)
@@ -131,6 +141,12 @@ def version_history(store: Store) -> DataFrame:
     return history.fillna(0, ["n_scored", "n_flagged"])
 
 
+def _progress(table: KeyedTable) -> tuple[int | None, int]:
+    """The batch that last wrote to a table, and how many pairs had arrived by then."""
+    batch, _, n_pairs = (table.progress() or "").partition("-")
+    return int(batch) if batch else None, int(n_pairs or 0)
+
+
 def _try_candidate(
     store: Store, examples: DataFrame, version: int, policy: RefreshPolicy
 ) -> DataFrame:

@@ -13,13 +13,15 @@ from starsift.operators.sizing import estimated_bytes
 from starsift.scratch import scratch_path
 
 _ARCHIVE_BYTES_PER_STATE_PARTITION = 1024**3
+_BATCH_BYTES_PER_CORE = 256 * 1024**2
 
 
 class Replay:
     """Offers archived tables as file streams, which together deliver every row exactly once.
 
     ``streams`` has one streaming DataFrame per table. Looping over :meth:`deliveries` makes the
-    slices arrive; in between, a job is started or resumed and left to catch up.
+    slices arrive; in between, a job is started or resumed and left to catch up, in batches of a
+    bounded size.
     """
 
     def __init__(self, *tables: DataFrame, n_slices: int = 3):
@@ -44,5 +46,7 @@ class Replay:
     def _prepare(self, table: DataFrame, folder: Folder) -> DataFrame:
         dealt = table.withColumn("slice", F.monotonically_increasing_id() % self._n_slices)
         dealt.write.partitionBy("slice").parquet((folder / "waiting").path)
-        reader = table.sparkSession.readStream.schema(table.schema)
+        spark = table.sparkSession
+        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
         return reader.option("recursiveFileLookup", True).parquet((folder / "inbox").make().path)

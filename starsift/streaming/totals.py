@@ -40,6 +40,7 @@ REVIEW_VERSIONS = TableSpec(
     "review_id string, business_id string, stars int, arrived_at timestamp_ntz, line_id bigint",
     key=("review_id",),
     version=ARRIVAL_ORDER,
+    sort_by=("review_id",),
 )
 
 RATING_TOTALS = TableSpec(

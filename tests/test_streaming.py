@@ -169,6 +169,17 @@ def test_the_holdout_check(auc, live_auc, accepted):
     assert refresh.DEFAULT_POLICY.accepts(auc, live_auc) is accepted
 
 
+def test_a_few_new_pairs_join_the_corpus_without_a_refit(inbox, runner, store):
+    policy = refresh.RefreshPolicy(Settings(max_iterations=1))
+    sides = inbox.stream("content_lines"), inbox.stream("label_lines")
+    for users in (range(40), range(40, 43)):
+        inbox.add("content_lines", *((n, f"{n} 1 2014-1-1 plain") for n in users))
+        inbox.add("label_lines", *((n, f"{n} 1 5 1 2014-1-1") for n in users))
+        refresh.start_refitting(runner, *sides, policy).awaitTermination()
+    assert store.read(refresh.CORPUS).count() == 43
+    assert rows_of(store.read(refresh.MODEL_VERSIONS).select("version", "n_examples")) == [(0, 40)]
+
+
 def test_live_scoring_switches_only_to_versions_that_pass(inbox, runner, store):
     policy = refresh.RefreshPolicy(Settings(reg=0.1, deceptive_weight=1, max_iterations=5))
     sides = inbox.stream("content_lines"), inbox.stream("label_lines")
