@@ -11,7 +11,7 @@ from starsift.reports import ratings
 def successful_rating_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How successful restaurants were rated, year by year."""
     data = Dataset(spark, data_dir)
-    return ratings.successful_restaurant_years(data["reviews"], data.restaurants)
+    return ratings.successful_ratings(data["reviews"], data.restaurants)
 
 
 def ratings_by_income_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,12 @@ def top_restaurants_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.best_restaurants_by_city(data["reviews"], data.restaurants)
 
 
+def nearby_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's price and rating beside those of its five nearest rivals within 10 km."""
+    data = Dataset(spark, data_dir)
+    return ratings.nearest_competitors(data["reviews"], data.restaurants)
+
+
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's rating by month, over the trailing twelve months and to date."""
     return ratings.monthly_trend(Dataset(spark, data_dir)["reviews"])

@@ -86,3 +86,22 @@ SELECT cohort_year, (year(date) - cohort_year)::INT AS years_since, cohort_size,
        count(DISTINCT user_id) AS n_active, count(*) AS n_reviews, avg(stars) AS avg_stars
 FROM members JOIN {data.RATED_REVIEWS} USING (user_id) WHERE date >= member_since GROUP BY ALL
 """
+
+NEARBY_COMPETITORS = f"""
+WITH places AS (
+    SELECT b_id, pricerange, latitude, longitude,
+           (SELECT avg(stars) FROM {data.RATED_REVIEWS} WHERE business_id = b_id) AS avg_stars
+    FROM {data.RESTAURANTS} WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), pairs AS (
+    SELECT a, b, 2 * 6371 * asin(least(1, sqrt(
+        sin(radians(b.latitude - a.latitude) / 2) ^ 2
+        + cos(radians(a.latitude)) * cos(radians(b.latitude))
+          * sin(radians(b.longitude - a.longitude) / 2) ^ 2))) AS distance_km
+    FROM places a JOIN places b ON a.b_id <> b.b_id
+)
+SELECT a.b_id AS business_id,
+       row_number() OVER (PARTITION BY a.b_id ORDER BY round(distance_km, 6), b.b_id)::INT AS rank,
+       b.b_id AS competitor_id, distance_km, a.pricerange, b.pricerange AS competitor_pricerange,
+       a.avg_stars, b.avg_stars AS competitor_avg_stars
+FROM pairs WHERE distance_km <= 10 QUALIFY rank <= 5
+"""

@@ -14,31 +14,38 @@ from starsift.functions.geography import INCOME_BAND_WIDTH, income_band
 from starsift.functions.ratings import (
     is_high,
     is_rated,
+    period_of,
     pooled_mean,
     star_counts,
     total,
     usable_stars,
 )
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import HotKeys, lookup_join
+from starsift.operators.neighbours import nearest_neighbours
 from starsift.operators.ranking import top_per_group
 from starsift.operators.reviews import rated_reviews
+from starsift.scratch import materialize
 
 _AREA = ("state", "county", "zip_code")
 
 
-def successful_restaurant_years(
-    reviews: DataFrame, restaurants: DataFrame, min_stars: float = 4, min_reviews: int = 20
+def successful_ratings(
+    reviews: DataFrame,
+    restaurants: DataFrame,
+    min_stars: float = 4,
+    min_reviews: int = 20,
+    period: str = "year",
 ) -> DataFrame:
-    """The yearly star distribution of each restaurant that the site shows as a success."""
+    """The star distribution, by period, of each restaurant that the site shows as a success."""
     successful = restaurants.where(
         F.col("b_stars").between(min_stars, 5) & (F.col("review_count") >= min_reviews)
     )
-    years = (
+    periods = (
         rated_reviews(reviews, "date")
-        .groupBy("business_id", F.year("date").alias("year"))
+        .groupBy("business_id", period_of("date", period))
         .agg(F.count("*").alias("n_reviews"), *star_counts(), F.avg("stars").alias("avg_stars"))
     )
-    return years.join(successful, F.col("business_id") == F.col("b_id"), "left_semi")
+    return periods.join(successful, F.col("business_id") == F.col("b_id"), "left_semi")
 
 
 def ratings_by_category(reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -83,6 +90,21 @@ def best_restaurants_by_city(
     )
 
 
+def nearest_competitors(
+    reviews: DataFrame, restaurants: DataFrame, k: int = 5, max_km: float = 10.0
+) -> DataFrame:
+    """Each restaurant's ``k`` nearest others within ``max_km``, with both prices and ratings."""
+    avg_stars = (F.col("star_sum") / F.col("n_reviews")).alias("avg_stars")
+    own = _with_totals(restaurants, reviews).select("business_id", "pricerange", avg_stars)
+    own = materialize(own, "standings")
+    rivals = own.toDF("competitor_id", "competitor_pricerange", "competitor_avg_stars")
+    pair = ["business_id", "rank", "competitor_id", "distance_km"]
+    pairs = nearest_neighbours(restaurants, "b_id", k, max_km).toDF(*pair).join(own, "business_id")
+    return lookup_join(pairs, rivals, "competitor_id").select(
+        *pair, "pricerange", "competitor_pricerange", "avg_stars", "competitor_avg_stars"
+    )
+
+
 def monthly_trend(reviews: DataFrame) -> DataFrame:
     """Each business's mean rating by month, over the trailing twelve months, and to date."""
     months = (
@@ -182,9 +204,16 @@ def area_rollup(stored_reviews: DataFrame, income: DataFrame) -> DataFrame:
 
 
 def review_facts(
-    stored_reviews: DataFrame, restaurants: DataFrame, income: DataFrame, users: DataFrame
+    stored_reviews: DataFrame,
+    restaurants: DataFrame,
+    income: DataFrame,
+    users: DataFrame,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The dashboards' wide table: each review, without text, with restaurant, area and author."""
+    """The dashboards' wide table: each review, without text, with restaurant, area and author.
+
+    ``hot`` may bring counts of ``user_id`` and ``business_id`` that an earlier join has made.
+    """
     review = ["review_id", "business_id", "zip_code", "user_id", "r_stars", "r_date"]
     restaurant = ["name", "city", "state", "pricerange", "b_stars"]
     area = ["county", "avg_income"]
@@ -193,8 +222,10 @@ def review_facts(
     places = restaurants.withColumnsRenamed({"b_id": "business_id", "postal_code": "zip_code"})
     places = lookup_join(places, income.select("zip_code", *area), "zip_code", "left")
     facts = stored_reviews.select(*review)
-    facts = lookup_join(facts, authors.select("user_id", *author), "user_id", "left")
-    facts = lookup_join(facts, places.select("business_id", *restaurant, *area), "business_id")
+    hot = hot or HotKeys(facts, "user_id", "business_id")
+    facts = lookup_join(facts, authors.select("user_id", *author), "user_id", "left", hot)
+    places = places.select("business_id", *restaurant, *area)
+    facts = lookup_join(facts, places, "business_id", hot=hot)
     return facts.select(*review, F.year("r_date").alias("year"), *restaurant, *area, *author)
 
 
