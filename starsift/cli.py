@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs import dashboards, load, mirror, scoring, training, updates
+from starsift.functions.geography import DEFAULT_MARKET, Market
+from starsift.functions.ratings import HIGH_STARS, LOW_STARS, PERIODS
+from starsift.jobs import dashboards, load, markets, migration, mirror, scoring, training, updates
 from starsift.operators.classifier import DEFAULT_SETTINGS, Settings, load_model
 from starsift.operators.evaluation import evaluate_holdout, has_both_classes
 from starsift.operators.examples import labelled_examples
@@ -19,19 +23,23 @@ from starsift.operators.restaurants import as_dump_columns
 from starsift.operators.terms import CLOUD_SIZE, Lexicon
 from starsift.plans.catalog import PLANS
 from starsift.plans.dataset import Dataset
+from starsift.reports.fields import audit_fields
 from starsift.reports.words import word_clouds
 from starsift.scratch import materialize
 from starsift.session import build_session
+from starsift.sources import dumps
 from starsift.sources.corpus import read_labels, read_texts
-from starsift.sources.dumps import SIGNUP_FIELD, read_lines
+from starsift.sources.dumps import read_lines
 from starsift.sources.exports import publish, write_csv
 from starsift.sources.lemmas import english_stop_words, lemma_dictionary
-from starsift.sources.store import Store
+from starsift.sources.records import SIGNUP_FIELD
+from starsift.sources.store import KEEP_SUPERSEDED, Store
 from starsift.sources.tables import REVIEW
 from starsift.streaming import classification, ingest, refresh, totals
 from starsift.streaming.runner import StreamRunner
 
 _PREVIEW_ROWS = 100
+_FIVE_PATHS = "INCOME ZIP BUSINESS REVIEW USER"
 
 # Each entry starts a job from the runner, the dataset, and a function that opens a table's stream.
 _STREAMS = {
@@ -73,17 +81,40 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the raw dumps into the four keyed tables."""
-    paths = load.DumpPaths(*args.paths) if args.paths else load.DumpPaths.under(args.input_dir)
-    store = Store(spark, args.store)
-    load.run_load(store, paths, args.full_county_names, args.signup_field)
+    store = _store(spark, args)
+    load.run_load(store, _paths(args), args.full_county_names, args.signup_field, _market(args))
     load.row_counts(store).show()
 
 
+def _add_market(spark: SparkSession, args: Namespace) -> None:
+    """Extend a loaded store with further states or another category, and show what it gained."""
+    paths = _paths(args)
+    markets.add_market(
+        _store(spark, args),
+        _market(args),
+        dumps.read_income_csv(spark, paths.income),
+        dumps.read_zip_csv(spark, paths.zip_codes),
+        dumps.read_business_dump(spark, paths.businesses),
+        dumps.read_review_dump(spark, paths.reviews),
+    ).orderBy("table_name", "state").show(_PREVIEW_ROWS)
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy the four tables to another store, verify every row, and show a profile of the copy."""
+    target = Store(spark, args.target, args.target_format, dict(args.target_option))
+    migration.migrate(_store(spark, args), target).show(_PREVIEW_ROWS)
+
+
+def _audit_fields(spark: SparkSession, args: Namespace) -> None:
+    """Show which JSON fields of a dataset's feed are missing, unexpected or ill-typed."""
+    _deliver(audit_fields(Dataset(spark, args.data_dir)["feed_lines"], args.signup_field), args)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a dataset's feed lines into the loaded tables."""
-    store, feed = Store(spark, args.store), Dataset(spark, args.data_dir)["feed_lines"]
-    updates.merge_users(store, feed)
-    updates.merge_restaurants(store, feed)
+    store, feed = _store(spark, args), Dataset(spark, args.data_dir)["feed_lines"]
+    updates.merge_users(store, feed, args.signup_field)
+    updates.merge_restaurants(store, feed, _market(args))
     updates.merge_reviews(store, feed)
     if args.file_lines:
         updates.sort_out_lines(feed, args.file_lines).groupBy("reason").count().show()
@@ -92,21 +123,22 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _mirror(spark: SparkSession, args: Namespace) -> None:
     """Bring unfiltered copies of the dumps up to date from the feed, and show the ledger."""
-    store, data = Store(spark, args.store), Dataset(spark, args.data_dir)
+    store, data = _store(spark, args), Dataset(spark, args.data_dir)
     mirror.start_mirrors(store, data["reviews"], data.businesses, data["reviewers"])
-    mirror.apply_feed(store, data["feed_lines"], args.through, max_steps=args.max_steps)
+    options = {"max_steps": args.max_steps, "signup_field": args.signup_field}
+    mirror.apply_feed(store, data["feed_lines"], args.through, **options)
     store.read(mirror.LEDGER).orderBy(F.desc("day"), "kind").show(_PREVIEW_ROWS)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the upserts of each table into one folder. No other job may be writing."""
-    for table in Store(spark, args.store).tables():
+    for table in _store(spark, args).tables():
         table.compact()
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table needs any more, for a retention job to delete."""
-    for table in Store(spark, args.store).tables():
+    for table in _store(spark, args).tables():
         for path in table.superseded():
             print(path)
 
@@ -119,21 +151,26 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     if not has_both_classes(examples):
         raise SystemExit("the corpus needs both deceptive and genuine examples")
     if args.tune:
-        training.tune_and_save(examples, args.model).show()
+        grid = [replace(trial, n_partitions=args.partitions) for trial in training.DEFAULT_GRID]
+        training.tune_and_save(examples, args.model, grid).show()
     else:
-        settings = Settings(args.reg, args.deceptive_weight, args.elastic_net, args.max_iterations)
+        settings = Settings(
+            args.reg, args.deceptive_weight, args.elastic_net, args.max_iterations, args.partitions
+        )
         training.train_and_save(examples, args.model, settings)
         evaluate_holdout(training.score_holdout(load_model(args.model), examples)).show()
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Classify every stored review with a saved model and export the result as CSV."""
-    scoring.export_scored_reviews(Store(spark, args.store), args.model, args.export)
+    scoring.export_scored_reviews(_store(spark, args), args.model, args.export)
 
 
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
-    """Write the dashboards' tables from the stored reviews and a saved model."""
-    dashboards.publish_dashboards(Store(spark, args.store), args.model, args.output)
+    """Put a saved model into service, and write the moderation queue and all dashboard tables."""
+    store = _store(spark, args)
+    dashboards.roll_out(store, args.model, args.output, args.period, args.high, args.low)
+    dashboards.publish_rating_dashboards(store, args.output, args.period)
 
 
 def _word_cloud(spark: SparkSession, args: Namespace) -> None:
@@ -144,23 +181,47 @@ def _word_cloud(spark: SparkSession, args: Namespace) -> None:
     else:
         stop_words = english_stop_words(spark)
     lexicon = Lexicon(dictionary, stop_words, args.lowercase, args.keep_breaks)
-    reviews = as_dump_columns(Store(spark, args.store).read(REVIEW))
+    reviews = as_dump_columns(_store(spark, args).read(REVIEW))
     _deliver(word_clouds(reviews, lexicon, args.business_ids or None, args.size), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
-    _deliver(PLANS[args.name](spark, args.data_dir), args)
+    plan = PLANS[args.name]
+    if args.model:
+        if "model_path" not in inspect.signature(plan).parameters:
+            raise SystemExit(f"{args.name} does not use a saved model")
+        plan = partial(plan, model_path=args.model)
+    _deliver(plan(spark, args.data_dir), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in a dataset's table folders."""
     data = Dataset(spark, args.data_dir)
-    runner = StreamRunner(Store(spark, args.store), args.interval)
+    runner = StreamRunner(_store(spark, args), args.interval)
     stream = partial(data.stream, files_per_batch=args.files_per_batch)
     _STREAMS[args.job](runner, data, stream).awaitTermination()
 
 
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    return Store(spark, args.store, args.format, dict(args.option), args.keep_superseded)
+
+
+def _paths(args: Namespace) -> load.DumpPaths:
+    return load.DumpPaths(*args.paths) if args.paths else load.DumpPaths.under(args.input_dir)
+
+
+def _market(args: Namespace) -> Market:
+    return Market(dict(args.state) or DEFAULT_MARKET.states, args.category)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.parquet:
         publish(result, args.parquet)
@@ -173,7 +234,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 class _NoneOrFivePaths(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None):
         if len(values) not in (0, 5):
-            parser.error("give no paths or five: INCOME ZIP BUSINESS REVIEW USER")
+            parser.error(f"give no paths or five: {_FIVE_PATHS}")
         setattr(namespace, self.dest, values)
 
 
@@ -181,8 +242,25 @@ def _build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starsift", description="Restaurant review analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     store = ArgumentParser(add_help=False)
     store.add_argument("--store", default="store", help="folder of the keyed tables (%(default)s)")
+    store.add_argument("--format", help="file format of a new store (parquet)")
+    store.add_argument("--option", **pairs, help="an option of that format's reader and writer")
+    store.add_argument(
+        "--keep-superseded",
+        type=int,
+        default=KEEP_SUPERSEDED,
+        help="how many of this run's superseded folders a table keeps (%(default)s)",
+    )
+    inputs = ArgumentParser(add_help=False)
+    inputs.add_argument("paths", nargs="*", action=_NoneOrFivePaths, help=_FIVE_PATHS)
+    inputs.add_argument("--input-dir", default=".", help="where they lie if no paths are given")
+    market = ArgumentParser(add_help=False)
+    market.add_argument("--state", **pairs, help="a state to cover, such as Vermont=VT")
+    market.add_argument("--category", default=DEFAULT_MARKET.category, help="(%(default)s)")
+    signup = ArgumentParser(add_help=False)
+    signup.add_argument("--signup-field", default=SIGNUP_FIELD, help="JSON name of the sign-up day")
     output = ArgumentParser(add_help=False)
     formats = output.add_mutually_exclusive_group()
     formats.add_argument("--parquet", metavar="DIR", help="write to this new Parquet folder")
@@ -200,17 +278,24 @@ def _build_parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    add = command("load", _load, store)
-    add("paths", nargs="*", action=_NoneOrFivePaths, help="INCOME ZIP BUSINESS REVIEW USER")
-    add("--input-dir", default=".", help="where the five inputs lie if no paths are given")
+    add = command("load", _load, inputs, store, market, signup)
     add("--full-county-names", action="store_true", help="also match counties of several words")
-    add("--signup-field", default=SIGNUP_FIELD, help="the user dump's name for the sign-up day")
 
-    add = command("merge", _merge, store)
+    command("add-market", _add_market, inputs, store, market)
+
+    add = command("migrate", _migrate, store)
+    add("target", help="folder of the other store")
+    add("--target-format", help="its file format, such as orc")
+    add("--target-option", **pairs, help="an option of that format's reader and writer")
+
+    add = command("audit-fields", _audit_fields, signup, output)
+    add("data_dir")
+
+    add = command("merge", _merge, store, market, signup)
     add("data_dir")
     add("--file-lines", metavar="DIR", help="also file the lines here, by kind or as quarantined")
 
-    add = command("mirror", _mirror, store)
+    add = command("mirror", _mirror, store, signup)
     add("data_dir")
     yesterday = date.today() - timedelta(days=1)
     add("--through", type=date.fromisoformat, default=yesterday, help="last day (yesterday)")
@@ -229,6 +314,7 @@ def _build_parser() -> ArgumentParser:
     add("--elastic-net", type=float, default=DEFAULT_SETTINGS.elastic_net)
     add("--deceptive-weight", type=int, default=DEFAULT_SETTINGS.deceptive_weight)
     add("--max-iterations", type=int, default=DEFAULT_SETTINGS.max_iterations)
+    add("--partitions", type=int, default=DEFAULT_SETTINGS.n_partitions, help="solver tasks")
 
     add = command("score", _score, store)
     add("model", help="folder of the saved model")
@@ -236,7 +322,10 @@ def _build_parser() -> ArgumentParser:
 
     add = command("dashboards", _dashboards, store)
     add("model", help="folder of the saved model")
-    add("output", help="new folder for the Parquet tables")
+    add("output", help="folder for the Parquet tables")
+    add("--period", choices=PERIODS, default="year")
+    add("--high", type=int, default=HIGH_STARS, help="fewest stars that are praise (%(default)s)")
+    add("--low", type=int, default=LOW_STARS, help="most stars that are blame (%(default)s)")
 
     add = command("word-cloud", _word_cloud, store, output)
     add("business_ids", nargs="*", help="put -- before an id that starts with a dash")
@@ -250,6 +339,7 @@ def _build_parser() -> ArgumentParser:
     add = command("query", _query, output, epilog=f"queries:\n{listing}")
     add("name", choices=PLANS, metavar="name")
     add("data_dir")
+    add("--model", help="folder of a saved model; without it the default model is trained first")
 
     add = command("stream", _stream, store, epilog="The scoring job uses the model in STORE/model.")
     add("job", choices=_STREAMS)

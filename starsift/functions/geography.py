@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The states that the analysis covers, with their postal codes.
+# The states that the analysis covers by default, with their postal codes.
 STATE_CODES = {
     "Arizona": "AZ",
     "Illinois": "IL",
@@ -19,10 +22,20 @@ STATE_CODES = {
 INCOME_BAND_WIDTH = 10_000
 
 
-def state_code(label: Column | str) -> Column:
+class Market(NamedTuple):
+    """The ``states`` covered, by name with their codes, and the text sought among categories."""
+
+    states: Mapping[str, str] = STATE_CODES
+    category: str = "Restaurant"
+
+
+DEFAULT_MARKET = Market()
+
+
+def state_code(label: Column | str, market: Market = DEFAULT_MARKET) -> Column:
     """The lower-case code of the state after an area label's first comma; null if not covered."""
     name = F.lower(F.trim(F.get(F.split(label, ","), 1)))
-    codes = F.create_map(*(F.lit(text.lower()) for pair in STATE_CODES.items() for text in pair))
+    codes = F.create_map(*(F.lit(text.lower()) for pair in market.states.items() for text in pair))
     return F.try_element_at(codes, name)
 
 

@@ -5,13 +5,16 @@ Every step is an upsert, so the load can be rerun, or restarted after any failur
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.geography import DEFAULT_MARKET, Market
 from starsift.operators.income import zip_income
+from starsift.operators.joins import HotKeys
 from starsift.operators.restaurants import (
     open_restaurants,
     restaurant_reviews,
@@ -20,9 +23,12 @@ from starsift.operators.restaurants import (
 from starsift.operators.rows import union_all
 from starsift.session import run_together
 from starsift.sources import dumps
+from starsift.sources.records import SIGNUP_FIELD
 from starsift.sources.store import Store
 from starsift.sources.tables import BUSINESS, CORE_TABLES, INCOME, REVIEW, USER
 
+logger = logging.getLogger(__name__)
+
 
 class DumpPaths(NamedTuple):
     """Where the five inputs lie. Each is a file or a folder of files."""
@@ -44,14 +50,15 @@ def run_load(
     store: Store,
     paths: DumpPaths,
     full_county_names: bool = False,
-    signup_field: str = dumps.SIGNUP_FIELD,
+    signup_field: str = SIGNUP_FIELD,
+    market: Market = DEFAULT_MARKET,
 ) -> None:
     """Load all four tables. Reviews come after the two tables that decide which of them to keep."""
     for spec in CORE_TABLES:
         store.table(spec)
     independent_loads = [
-        partial(load_income, store, paths.income, paths.zip_codes, full_county_names),
-        partial(load_businesses, store, paths.businesses),
+        partial(load_income, store, paths.income, paths.zip_codes, full_county_names, market),
+        partial(load_businesses, store, paths.businesses, market),
         partial(load_users, store, paths.users, signup_field),
     ]
     run_together(store.spark, independent_loads)
@@ -59,28 +66,41 @@ def run_load(
 
 
 def load_income(
-    store: Store, income_path: str, zip_path: str, full_county_names: bool = False
+    store: Store,
+    income_path: str,
+    zip_path: str,
+    full_county_names: bool = False,
+    market: Market = DEFAULT_MARKET,
 ) -> None:
     """Store each covered ZIP code with its county's household income."""
     areas = dumps.read_income_csv(store.spark, income_path)
     zip_codes = dumps.read_zip_csv(store.spark, zip_path)
-    store.table(INCOME).upsert(zip_income(areas, zip_codes, full_county_names))
+    store.table(INCOME).upsert(zip_income(areas, zip_codes, full_county_names, market))
 
 
-def load_businesses(store: Store, path: str) -> None:
+def load_businesses(store: Store, path: str, market: Market = DEFAULT_MARKET) -> None:
     """Store the open restaurants of the covered states."""
-    store.table(BUSINESS).upsert(open_restaurants(dumps.read_business_dump(store.spark, path)))
+    businesses = dumps.read_business_dump(store.spark, path)
+    store.table(BUSINESS).upsert(open_restaurants(businesses, market))
 
 
 def load_reviews(store: Store, path: str) -> None:
     """Store the reviews of stored restaurants whose ZIP code has a stored income row."""
     reviews = dumps.read_review_dump(store.spark, path)
-    store.table(REVIEW).upsert(restaurant_reviews(reviews, stored_zip_codes(store)))
+    hot = HotKeys(dumps.skim_field(store.spark, path, "business_id"), "business_id")
+    store.table(REVIEW).upsert(restaurant_reviews(reviews, stored_zip_codes(store), hot))
 
 
-def load_users(store: Store, path: str, signup_field: str = dumps.SIGNUP_FIELD) -> None:
+def load_users(store: Store, path: str, signup_field: str = SIGNUP_FIELD) -> None:
     """Store every user."""
-    store.table(USER).upsert(dumps.read_user_dump(store.spark, path, signup_field))
+    written = store.table(USER).upsert(dumps.read_user_dump(store.spark, path, signup_field))
+    warn_if_undated(written, signup_field)
+
+
+def warn_if_undated(users: DataFrame, signup_field: str) -> None:
+    """Log a warning if no user has a day of sign-up: the field probably has another name."""
+    if users.dropna(subset=SIGNUP_FIELD).isEmpty() and not users.isEmpty():
+        logger.warning("no user has a date in %r; name the sign-up field", signup_field)
 
 
 def stored_zip_codes(store: Store) -> DataFrame:

@@ -9,22 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.jobs.load import stored_zip_codes
+from starsift.functions.geography import DEFAULT_MARKET, Market
+from starsift.jobs.load import stored_zip_codes, warn_if_undated
 from starsift.operators.restaurants import open_restaurants, restaurant_reviews
 from starsift.sources.exports import publish
 from starsift.sources.feed import ARRIVAL_ORDER, inspect_lines, read_records
+from starsift.sources.records import SIGNUP_FIELD
 from starsift.sources.store import Store
 from starsift.sources.tables import BUSINESS, REVIEW, USER
 
 
-def merge_users(store: Store, feed: DataFrame) -> None:
+def merge_users(store: Store, feed: DataFrame, signup_field: str = SIGNUP_FIELD) -> None:
     """Apply the feed's user records to the user table."""
-    store.table(USER).upsert(read_records(feed, "user"), latest_by=ARRIVAL_ORDER)
+    users = read_records(feed, "user", signup_field)
+    warn_if_undated(store.table(USER).upsert(users, latest_by=ARRIVAL_ORDER), signup_field)
 
 
-def merge_restaurants(store: Store, feed: DataFrame) -> None:
+def merge_restaurants(store: Store, feed: DataFrame, market: Market = DEFAULT_MARKET) -> None:
     """Apply the business records that qualify. A restaurant that has closed keeps its last row."""
-    restaurants = open_restaurants(read_records(feed, "business"))
+    restaurants = open_restaurants(read_records(feed, "business"), market)
     store.table(BUSINESS).upsert(restaurants, latest_by=ARRIVAL_ORDER)
 
 

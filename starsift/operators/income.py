@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.geography import (
-    STATE_CODES,
+    DEFAULT_MARKET,
+    Market,
     county_first_word,
     county_full_name,
     state_code,
@@ -17,7 +18,9 @@ from starsift.operators.ranking import top_per_group
 COUNTY_KEY = ["state", "county"]
 
 
-def county_incomes(areas: DataFrame, full_names: bool = False) -> DataFrame:
+def county_incomes(
+    areas: DataFrame, full_names: bool = False, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """Per covered state and county name: the highest ``avg_income`` of ``n_areas`` such areas.
 
     An area goes by its first word, or with ``full_names`` by its whole name. Header, nation and
@@ -25,7 +28,7 @@ def county_incomes(areas: DataFrame, full_names: bool = False) -> DataFrame:
     """
     name = county_full_name if full_names else county_first_word
     return (
-        areas.withColumns({"state": state_code("c2"), "county": name("c2")})
+        areas.withColumns({"state": state_code("c2", market), "county": name("c2")})
         .dropna(subset="state")
         .groupBy(COUNTY_KEY)
         .agg(
@@ -35,22 +38,27 @@ def county_incomes(areas: DataFrame, full_names: bool = False) -> DataFrame:
     )
 
 
-def covered_zip_codes(zip_codes: DataFrame) -> DataFrame:
+def covered_zip_codes(zip_codes: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """The ZIP code rows of the covered states, with state and county in lower case."""
     lowered = zip_codes.select("zip_code", *(F.lower(name).alias(name) for name in COUNTY_KEY))
-    return lowered.where(F.col("state").isin([code.lower() for code in STATE_CODES.values()]))
+    return lowered.where(F.col("state").isin([code.lower() for code in market.states.values()]))
 
 
-def zip_income(areas: DataFrame, zip_codes: DataFrame, full_names: bool = False) -> DataFrame:
+def zip_income(
+    areas: DataFrame,
+    zip_codes: DataFrame,
+    full_names: bool = False,
+    market: Market = DEFAULT_MARKET,
+) -> DataFrame:
     """The income table: each ZIP code with its county's income, which may be null.
 
     A ZIP code in several counties takes the richest. By default counties are matched by the first
     word of the income file's name, so those of several words are missed; ``full_names`` finds them.
     """
     matches = (
-        covered_zip_codes(zip_codes)
+        covered_zip_codes(zip_codes, market)
         .dropna(subset="zip_code")
-        .join(county_incomes(areas, full_names), COUNTY_KEY)
+        .join(county_incomes(areas, full_names, market), COUNTY_KEY)
     )
     richest = top_per_group(matches, ["zip_code"], [F.desc("avg_income"), *COUNTY_KEY], k=1)
     return richest.select("zip_code", *COUNTY_KEY, "avg_income")

@@ -8,37 +8,38 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.geography import STATE_CODES
+from starsift.functions.geography import DEFAULT_MARKET, Market
 from starsift.functions.parsing import price_range
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import HotKeys, Lookup, lookup_join
 
 # What the review table calls three of the dump's columns.
 _STORED_NAMES = {"text": "review", "stars": "r_stars", "date": "r_date"}
 
 
-def _requirements() -> dict[str, Column]:
+def _requirements(market: Market) -> dict[str, Column]:
     """What a business must meet, under the name of the failure to meet it."""
     return {
         "not_open": F.col("is_open") == 1,
-        "other_state": F.col("state").isin(*STATE_CODES.values()),
-        "not_restaurant": F.col("categories").contains("Restaurant"),
+        "other_state": F.col("state").isin(*market.states.values()),
+        "not_restaurant": F.col("categories").contains(market.category),
     }
 
 
-def is_open_restaurant() -> Column:
-    """Whether a business is an open restaurant in a covered state. Case matters, and null fails."""
-    return reduce(and_, _requirements().values())
+def is_open_restaurant(market: Market = DEFAULT_MARKET) -> Column:
+    """Whether a business is open and belongs to the market. Case matters, and null fails."""
+    return reduce(and_, _requirements(market).values())
 
 
-def disqualification() -> Column:
+def disqualification(market: Market = DEFAULT_MARKET) -> Column:
     """The first requirement of :func:`is_open_restaurant` that a business fails, or null."""
-    return F.coalesce(*(F.when(met, None).otherwise(why) for why, met in _requirements().items()))
+    requirements = _requirements(market).items()
+    return F.coalesce(*(F.when(met, None).otherwise(why) for why, met in requirements))
 
 
-def open_restaurants(businesses: DataFrame) -> DataFrame:
+def open_restaurants(businesses: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """The open restaurants as rows of the business table. Extra columns pass through."""
     return (
-        businesses.where(is_open_restaurant())
+        businesses.where(is_open_restaurant(market))
         .withColumnRenamed("business_id", "b_id")
         .withColumns({"pricerange": price_range("price_raw"), "b_stars": F.col("stars")})
         .drop("is_open", "price_raw", "stars")
@@ -53,12 +54,15 @@ def restaurant_zip_codes(restaurants: DataFrame, income: DataFrame) -> DataFrame
     return lookup_join(places, income.select("zip_code"), "zip_code", "left_semi")
 
 
-def restaurant_reviews(reviews: DataFrame, zip_codes: DataFrame) -> DataFrame:
+def restaurant_reviews(
+    reviews: DataFrame, zip_codes: DataFrame | Lookup, hot: HotKeys | None = None
+) -> DataFrame:
     """The reviews of the restaurants in :func:`restaurant_zip_codes`, as review table rows.
 
     Repeated reviews stay repeated, and extra columns pass through.
     """
-    return lookup_join(reviews, zip_codes, "business_id").withColumnsRenamed(_STORED_NAMES)
+    lookup = zip_codes if isinstance(zip_codes, Lookup) else Lookup(zip_codes, "business_id")
+    return lookup.join(reviews, hot=hot).withColumnsRenamed(_STORED_NAMES)
 
 
 def as_dump_columns(stored_reviews: DataFrame) -> DataFrame:

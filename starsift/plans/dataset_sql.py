@@ -34,21 +34,27 @@ RESTAURANTS = f"""(
     WHERE {IS_RESTAURANT}
 )"""
 
-AREAS = rf"""(
+
+def areas_of(states: str) -> str:
+    """The parsed income rows of some states."""
+    return rf"""(
     SELECT lower(c2) AS area, code,
            lower(split_part(split_part(c2, ',', 1), ' ', 1)) AS short_name,
            regexp_replace(lower(trim(split_part(c2, ',', 1), ' ')), ' county$', '') AS full_name,
            CASE WHEN regexp_full_match(c7, ' *[+-]?[0-9]{{1,9}}(\.[0-9]+)? *')
                 THEN split_part(c7, '.', 1)::INT END AS avg_income
-    FROM county_income JOIN {STATES} ON state_name = lower(trim(split_part(c2, ',', 2), ' '))
+    FROM county_income JOIN {states} ON state_name = lower(trim(split_part(c2, ',', 2), ' '))
 )"""
 
 
-def income_by(county_name: str) -> str:
+AREAS = areas_of(STATES)
+
+
+def income_by(county_name: str, areas: str = AREAS) -> str:
     """The income table when areas go by ``short_name`` or by ``full_name``."""
     return f"""(
     SELECT zip_code, code AS state, {county_name} AS county, avg_income
-    FROM zip_codes z JOIN {AREAS} ON code = lower(z.state) AND {county_name} = lower(z.county)
+    FROM zip_codes z JOIN {areas} ON code = lower(z.state) AND {county_name} = lower(z.county)
     WHERE zip_code IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY zip_code ORDER BY avg_income DESC NULLS LAST, code, {county_name}) = 1

@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs import extracts, mirror, updates
+from starsift.functions.geography import Market
+from starsift.jobs import extracts, markets, migration, mirror, updates
+from starsift.operators.joins import HotKeys
+from starsift.operators.restaurants import restaurant_reviews
+from starsift.operators.reviews import distinct_reviews
 from starsift.plans.dataset import Dataset, scratch_store
 from starsift.reports.ratings import review_facts
 from starsift.scratch import scratch_path
+from starsift.sources.store import Store
 from starsift.sources.tables import BUSINESS, INCOME, REVIEW, USER
 
+FOOD_MARKET = Market(
+    {"Arizona": "AZ", "Alabama": "AL", "Louisiana": "LA", "South Carolina": "SC", "Vermont": "VT"},
+    category="Food",
+)
+
 
 def upsert_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after the feed's user records are merged into the dump."""
@@ -29,14 +39,29 @@ def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table after the feed's new and edited reviews are merged into it."""
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
-    store.table(BUSINESS).upsert(data.restaurants)
-    store.table(INCOME).upsert(data.income)
-    store.table(REVIEW).upsert(data.kept_reviews)
+    data = Dataset(spark, data_dir)
+    store = _restaurant_store(data)
     updates.merge_reviews(store, data["feed_lines"])
     return store.read(REVIEW)
 
 
+def add_market_to_store(
+    spark: SparkSession, data_dir: str, market: Market = FOOD_MARKET
+) -> DataFrame:
+    """What each table and state of a loaded store gains from a further market."""
+    data = Dataset(spark, data_dir)
+    inputs = data["county_income"], data["zip_codes"], data.businesses, data["reviews"]
+    return markets.add_market(_restaurant_store(data), market, *inputs)
+
+
+def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of every column after a loaded store is copied to ORC and verified."""
+    data = Dataset(spark, data_dir)
+    source = _restaurant_store(data)
+    source.table(USER).upsert(data["reviewers"])
+    return migration.migrate(source, Store(spark, scratch_path(spark, "store"), "orc"))
+
+
 def resume_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily ledger of applying the feed in two runs: one step, and then whatever is left."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
@@ -55,5 +80,16 @@ def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored review with its restaurant, area income and author, written by state."""
     data = Dataset(spark, data_dir)
-    facts = review_facts(data.stored_reviews, data.restaurants, data.income, data["reviewers"])
+    hot = HotKeys(data["reviews"], "user_id", "business_id")
+    reviews = distinct_reviews(restaurant_reviews(data["reviews"], data.restaurant_zip_codes, hot))
+    facts = review_facts(reviews, data.restaurants, data.income, data["reviewers"], hot)
     return extracts.publish_review_facts(facts, scratch_path(spark, "review-facts"))
+
+
+def _restaurant_store(data: Dataset) -> Store:
+    """A new store with the business, income and review tables as the load fills them."""
+    store = scratch_store(data.spark)
+    store.table(BUSINESS).upsert(data.restaurants)
+    store.table(INCOME).upsert(data.income)
+    store.table(REVIEW).upsert(data.kept_reviews)
+    return store

@@ -57,3 +57,56 @@ JOIN {data.RESTAURANTS} b ON b_id = business_id
 JOIN {data.INCOME} USING (zip_code)
 LEFT JOIN reviewers u USING (user_id)
 """
+
+_FOOD_STATES = """(
+    VALUES ('arizona', 'az'), ('alabama', 'al'), ('louisiana', 'la'), ('south carolina', 'sc'),
+           ('vermont', 'vt')
+) AS states(state_name, code)"""
+
+_FOOD_PLACES = """(
+    SELECT business_id AS b_id, state, postal_code FROM businesses
+    WHERE is_open = 1 AND state IN ('AZ', 'AL', 'LA', 'SC', 'VT') AND contains(categories, 'Food')
+)"""
+
+
+def _keys(income: str, places: str) -> str:
+    return f"""(
+    SELECT 'income' AS table_name, zip_code AS key, upper(state) AS state FROM {income}
+    UNION SELECT 'business', b_id, state FROM {places}
+    UNION SELECT 'review', review_id, state FROM reviews JOIN {places} ON b_id = business_id
+          WHERE postal_code IN (SELECT zip_code FROM {income})
+)"""
+
+
+ADD_MARKET_TO_STORE = f"""
+SELECT table_name, coalesce(market.state, loaded.state) AS state,
+       count(*) - count(loaded.state) AS n_added, count(market.state || loaded.state) AS n_replaced,
+       count(*) - count(market.state) AS n_untouched, count(*) AS n_rows
+FROM {_keys(data.INCOME, data.RESTAURANTS)} loaded
+FULL JOIN {_keys(data.income_by("short_name", data.areas_of(_FOOD_STATES)), _FOOD_PLACES)} market
+    USING (table_name, key)
+GROUP BY ALL
+"""
+
+
+def _profile(name: str, rows: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, column_name, unnest(profile) FROM (
+    SELECT struct_pack(
+        n_rows := count(*), n_null := count(*) - count(COLUMNS(*)),
+        n_distinct := count(DISTINCT COLUMNS(*)),
+        n_chars := CASE WHEN typeof(min(COLUMNS(*))) = 'VARCHAR'
+                        THEN coalesce(sum(length(COLUMNS(*)::VARCHAR)), 0)::BIGINT END)
+    FROM {rows}
+) UNPIVOT (profile FOR column_name IN (COLUMNS(*)))
+"""
+
+
+MIGRATE_STORE = " UNION ALL ".join(
+    [
+        _profile("user", "reviewers"),
+        _profile("income", data.INCOME),
+        _profile("business", data.RESTAURANTS),
+        _profile("review", data.STORED_REVIEWS),
+    ]
+)

@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 
 from starsift.cli import main
-from starsift.jobs import load, mirror, updates
+from starsift.jobs import load, migration, mirror, updates
 from starsift.plans import storage_sql
 from starsift.plans.dataset import Dataset
 from starsift.reports.words import word_clouds
 from starsift.sources.store import Store
 from starsift.sources.tables import BUSINESS, CORE_TABLES, INCOME, REVIEW, USER
 from tests.odd_data import write_dataset
-from tests.support import assert_matches_sql, feed_row, plan_of, rows_of, stopping_at
+from tests.support import assert_matches_sql, feed_frame, feed_row, plan_of, rows_of, stopping_at
 
 INCOME_CSV = """\
 id,id2,GEO.display-label,a,b,c,d,code
@@ -152,6 +152,38 @@ def test_merging_again_or_compacting_changes_nothing(spark, inputs, tmp_path, ca
     assert f"{path}/review/" in capsys.readouterr().out
 
 
+def test_the_feed_may_name_the_signup_day_differently(spark, store, caplog):
+    feed = feed_frame(spark, [(1, "2018-07-01", "user", {"user_id": "u", "joined": "2015-03-01"})])
+    updates.merge_users(store, feed, signup_field="joined")
+    assert store.read(USER).first().member_since == date(2015, 3, 1) and not caplog.text
+    updates.merge_users(store, feed)
+    assert "no user has a date in 'member_since'" in caplog.text
+
+
+def test_a_market_can_be_loaded_first_or_added_twice(spark, inputs, loaded, tmp_path):
+    options = ["--input-dir", inputs, "--store", str(tmp_path)]
+    main(["load", *options, "--state", "North Carolina=NC"])
+    assert Store(spark, str(tmp_path)).read(BUSINESS).isEmpty()
+    for _ in range(2):
+        main(["add-market", *options, "--state", "Wisconsin=WI", "--category", "Pizza"])
+        assert contents(Store(spark, str(tmp_path))) == contents(Store(spark, loaded))
+
+
+def test_a_migration_can_be_restarted(spark, loaded, tmp_path, caplog):
+    command = ["migrate", str(tmp_path), "--store", loaded, "--target-format", "orc"]
+    with stopping_at(REVIEW.name):
+        main(command)
+    main(command)
+    assert contents(Store(spark, str(tmp_path))) == contents(Store(spark, loaded))
+    assert "user.member_since is null in every row" in caplog.text
+
+
+def test_a_migration_fails_if_the_format_changes_a_value(spark, loaded, tmp_path):
+    # By default CSV is read line by line, which tears a review with a line break apart.
+    with pytest.raises(RuntimeError, match="copy of review differs"):
+        migration.migrate(Store(spark, loaded), Store(spark, str(tmp_path), "csv"))
+
+
 def test_training_and_scoring_hand_over_through_the_saved_model(spark, inputs, loaded, tmp_path):
     model, export = str(tmp_path / "model"), str(tmp_path / "export")
     main(["train", model, "--labels", f"{inputs}/labels.txt", "--texts", f"{inputs}/texts.txt"])
@@ -166,6 +198,7 @@ def test_training_and_scoring_hand_over_through_the_saved_model(spark, inputs, l
     praise = spark.read.parquet(str(tmp_path / "deceptive_vs_genuine"))
     assert rows_of(praise) == [("green", 3, 3, 0, n_flagged, 0)]
     assert spark.read.parquet(str(tmp_path / "review_facts" / "state=WI")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "moderation_queue")).count() == 3
 
 
 def test_word_cloud_of_a_stored_business(inputs, loaded, tmp_path):
@@ -210,3 +243,15 @@ def test_the_ledger_survives_stops_within_a_step(spark, odd_dir, tmp_path):
     finished = sorted(tmp_path.rglob("*"))
     main(["mirror", odd_dir, "--store", str(tmp_path)])
     assert sorted(tmp_path.rglob("*")) == finished
+
+
+def test_a_line_that_comes_after_its_day_was_booked_is_applied(spark, store):
+    def user(line_id, day, user_id):
+        return line_id, f"2018-07-0{day}", "user", {"user_id": user_id, "review_count": line_id}
+
+    punctual, late = [user(1, 1, "a"), user(2, 2, "a")], [user(3, 1, "a"), user(4, 1, "b")]
+    for lines in (punctual, punctual + late):
+        mirror.apply_feed(store, feed_frame(spark, lines))
+    users = store.read(mirror.MIRRORS["user"]).select("user_id", "review_count")
+    assert rows_of(users) == [("a", 2), ("b", 4)]
+    assert [row[2:] for row in rows_of(store.read(mirror.LEDGER))] == [(3, 0, 2, 1), (1, 0, 0, 1)]

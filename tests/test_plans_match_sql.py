@@ -6,13 +6,14 @@ import importlib.util
 import pytest
 
 from starsift.plans.catalog import PLANS
-from tests.support import assert_matches_sql, plan_of
+from starsift.session import using_settings
+from tests.event_log import logged
+from tests.support import assert_matches_sql
 
 SLOW_OPERATORS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 # Between them, these take every branch that depends on a table's size.
 SIZE_DEPENDENT = [
-    "dashboard_extract",
     "distinctive_business_terms",
     "lemma_gaps",
     "lemmatize_reviews",
@@ -23,7 +24,6 @@ SIZE_DEPENDENT = [
     "reviewer_rings",
     "spread_deception_risk",
     "stream_monthly_ratings",
-    "unseen_token_rate",
     "upsert_reviews",
 ]
 
@@ -40,10 +40,9 @@ SQL = {name: sql for name, plan in PLANS.items() if (sql := _sql_beside(plan))}
 
 @pytest.mark.parametrize("name", SQL)
 def test_on_odd_rows(spark, odd_dir, name):
-    result = PLANS[name](spark, odd_dir)
-    assert assert_matches_sql(result, SQL[name], odd_dir) > 0
-    plan = plan_of(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    with logged(spark) as run:
+        assert assert_matches_sql(PLANS[name](spark, odd_dir), SQL[name], odd_dir) > 0
+    assert run.plans and not list(filter(run.count_nodes, SLOW_OPERATORS))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -51,9 +50,19 @@ def test_on_the_paths_for_huge_tables(spark, odd_dir, as_if_huge, name):
     assert_matches_sql(PLANS[name](spark, odd_dir), SQL[name], odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "n_scans"), [("dashboard_extract", 2), ("review_tfidf", 1), ("unseen_token_rate", 1)]
+)
+def test_huge_reviews_are_not_read_again_for_each_join(spark, odd_dir, as_if_huge, name, n_scans):
+    with using_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}), logged(spark) as run:
+        assert_matches_sql(PLANS[name](spark, odd_dir), SQL[name], odd_dir)
+    assert run.count_nodes("FileScan", "/reviews.parquet") == n_scans
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "add_market_to_store",
         "area_rating_rollup",
         "bias_adjusted_ratings",
         "business_word_cloud",
