@@ -237,8 +237,7 @@ def _apply_edits(text: Column, edits: Column) -> Column:
 
 
 def _terms(text: Column | str = "text") -> Column:
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0))
-    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0))
 
 
 def _located_terms(texts: DataFrame) -> DataFrame:
