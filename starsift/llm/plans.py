@@ -23,6 +23,7 @@ from starsift.llm.packing import pack_documents
 from starsift.llm.repeats import find_repeats
 from starsift.llm.sanitisation import sanitise
 from starsift.llm.tables import pin, whole_text
+from starsift.operators.sizing import use_all_cores
 from starsift.scratch import scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -34,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, spread over all cores even if they lie in one small file."""
+    return use_all_cores(read_table(spark, data_dir, "documents"))
+
+
 def load_tokenizer(folder: str | None = None) -> Tokenizer:
     """The standard vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return Tokenizer.from_rank_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
@@ -42,7 +48,7 @@ def load_tokenizer(folder: str | None = None) -> Tokenizer:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
     tokenizer = load_tokenizer()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
+    encoded = encode_texts(read_documents(spark, data_dir), tokenizer)
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decode_tokens(encoded.select("doc_id", "token_ids"), tokenizer).select(
         "doc_id",
@@ -80,13 +86,13 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class, where documents that share 85% of their 3-word shingles are linked."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return near_duplicate_classes(docs, Similarity(shingle_words=3, percent=85))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses with all repeated strings of 400 bytes, and a digest of the rest."""
-    marked = find_repeats(read_table(spark, data_dir, "documents"), min_length=400)
+    marked = find_repeats(read_documents(spark, data_dir), min_length=400)
     n_bytes = F.octet_length(whole_text("text")).cast("bigint")
     return marked.select(
         "doc_id",
@@ -108,7 +114,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(spelled, ",")
 
-    return sanitise(read_table(spark, data_dir, "documents")).select(
+    return sanitise(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listing(*PATTERNS), 256).alias("base_sha256"),
@@ -124,7 +130,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 512 to 8,192 tokens."""
-    return pack_texts(read_table(spark, data_dir, "documents"), load_tokenizer())
+    return pack_texts(read_documents(spark, data_dir), load_tokenizer())
 
 
 def pack_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -135,14 +141,14 @@ def pack_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence families that each document states, and the paragraphs that state them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scanned = scan_licenses(docs, train_license_model(docs))
     return scanned.select("doc_id", "license", "licenses", "findings")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict, with cutoffs calibrated for each language."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "lang", "text")
     measured = pin(quality.measure(docs).drop("text"), "measured")
     calibration = quality.calibrate(measured, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
