@@ -97,8 +97,10 @@ def components_of(links: DataFrame) -> DataFrame:
     """Each linked ``id`` with its ``group``: the smallest id that it is connected to.
 
     Tasks first contract the links that they hold, which spares most of the rounds across tasks.
+    The links are sorted for that, so that a task which is run again gives the same stars.
     """
-    stars = links.distinct().mapInArrow(_contract, "id long, root long")
+    ordered = links.distinct().sortWithinPartitions("root", "id")
+    stars = ordered.mapInArrow(_contract, "id long, root long")
     return connected_components(stars, "id", "root").toDF("id", "group")
 
 
