@@ -20,6 +20,9 @@ _CONCURRENT_JOBS = 12
 _SESSION_DEFAULTS = {
     # Recording each expression's Python call site costs several extra JVM calls apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many small steps then compile each piece of generated code once, and quickly.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

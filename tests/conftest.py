@@ -12,6 +12,9 @@ _TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.driver.memory": "4g",
+    # Tiny jobs gain nothing from the optimising compiler, or from a checksum beside every file.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # A zone with daylight saving, so that nothing can quietly rely on UTC.
     "spark.sql.session.timeZone": "America/Chicago",
 }

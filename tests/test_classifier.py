@@ -226,18 +226,24 @@ def test_an_empty_or_one_sided_holdout_has_no_rates(spark):
     assert roc_area(frame(spark, SCORES, [(1.0, 0.9, 1.0)])) is None
 
 
-def test_the_model_finds_deception_in_held_out_examples(spark):
-    metrics = plans.holdout_metrics(spark, sample_dir("sf0.1")).first()
+@pytest.fixture(scope="module")
+def sample(spark):
+    """The largest sample dataset, and the path of the default model trained on it."""
+    return sample_dir("sf0.1"), Dataset(spark, sample_dir("sf0.1")).saved_model
+
+
+def test_the_model_finds_deception_in_held_out_examples(spark, sample):
+    metrics = plans.holdout_metrics(spark, *sample).first()
     assert metrics.n_examples >= 5000
     assert abs(metrics.n_test - metrics.n_examples / 10) <= 1.5 * metrics.n_examples**0.5
     assert metrics.auc > 0.65
-    middle = plans.threshold_sweep(spark, sample_dir("sf0.1")).where("cutoff_pct = 50").first()
+    middle = plans.threshold_sweep(spark, *sample).where("cutoff_pct = 50").first()
     assert middle.n_caught == metrics.caught
     assert middle.n_flagged == metrics.caught + metrics.false_alarms
 
 
-def test_a_plausible_share_of_unlabelled_reviews_is_flagged(spark):
-    scored = plans.score_reviews_export(spark, sample_dir("sf0.1"))
+def test_a_plausible_share_of_unlabelled_reviews_is_flagged(spark, sample):
+    scored = plans.score_reviews_export(spark, *sample)
     assert 0.05 <= scored.agg(F.avg(1 - F.col("prediction"))).first()[0] <= 0.4
 
 
@@ -358,8 +364,8 @@ def test_a_roll_out_scores_only_what_lacks_its_models_verdict(spark, data, model
     assert n_scored == [n_reviews, 0, n_reviews]
 
 
-def test_a_stream_scores_like_a_batch(spark, data, model):
-    streamed = streams.stream_score_reviews(spark, data.data_dir)
+def test_a_stream_scores_like_a_batch(spark, data, model, model_path):
+    streamed = streams.stream_score_reviews(spark, data.data_dir, model_path)
     assert rows_of(streamed) == rows_of(score_feed(model, data["feed_lines"]))
 
 

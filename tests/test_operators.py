@@ -189,9 +189,12 @@ def test_a_huge_farm_and_a_huge_crowd_are_handled_without_pairing_them_up(spark)
     assert rows_of(summary) == [("bot00000", size, size - 1, size)]
 
 
-@pytest.mark.parametrize("size", [300, 50_000])
+@pytest.mark.parametrize("size", [950, 50_000])
 def test_a_farm_that_overlaps_only_partly_is_counted_without_listing_links(spark, size):
-    """Each account rates 6 of 30 businesses, so the larger farm has 850 million links."""
+    """Each account rates 6 of 30 businesses, so the larger farm has 850 million links.
+
+    In the smaller one, about half of the cliques are small enough to be listed.
+    """
     rng = random.Random(3)
     choices = [rng.sample(range(30), 6) for _ in range(size)]
     posts = [(f"{n:05}", str(rated), DAY, 5) for n, own in enumerate(choices) for rated in own]
