@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.sizing import fits_broadcast, is_scan, looks_small
+from starsift.operators.sizing import estimated_bytes, fits_broadcast, is_scan, looks_small
 from starsift.scratch import materialize
 from starsift.session import rows_per_task
 
@@ -21,6 +21,8 @@ COMMON_WORD_SHARE = 5e-6
 
 SALT = "_salt"
 
+_CHEAP_SCAN_BYTES = 64 * 1024 * 1024
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
@@ -130,7 +132,7 @@ class HotKeys:
 
     def has_any(self, key: str) -> bool:
         """Whether any value of the column is hot."""
-        return not self._salts_of(key).isEmpty()
+        return not self._fits_one_task and not self._salts_of(key).isEmpty()
 
     def split(self, rows: DataFrame, key: str) -> DataFrame:
         """Give each row one salt. It follows the input partition, so even exact copies spread."""
@@ -140,6 +142,14 @@ class HotKeys:
         """Repeat each row once for every salt of its key."""
         return self._add_salt(lookup, key, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
 
+    @cached_property
+    def _fits_one_task(self) -> bool:
+        """A small stored table is counted first, which is cheaper than grouping it."""
+        if not is_scan(self._rows) or estimated_bytes(self._rows) > _CHEAP_SCAN_BYTES:
+            return False
+        n_rows = self._rows.agg(F.sum(self._weight)).first()[0] or 0
+        return n_rows <= rows_per_task(self._rows.sparkSession)
+
     @cached_property
     def _salts(self) -> DataFrame:
         hashes = F.posexplode(F.array(*map(F.xxhash64, self._keys))).alias("_column", "_hash")

@@ -6,7 +6,7 @@ from starsift.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, usin
 from starsift.sources.store import Store
 from tests import odd_data
 
-_TEST_SETTINGS = {
+TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
@@ -22,7 +22,7 @@ _TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("starsift tests", _TEST_SETTINGS)
+    session = build_session("starsift tests", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

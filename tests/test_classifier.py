@@ -141,14 +141,18 @@ def test_the_model_does_not_depend_on_the_number_of_cores():
 import sys
 from starsift.operators.classifier import Settings, model_id, train_classifier
 from starsift.session import build_session
+from tests.conftest import TEST_SETTINGS
 
-examples = build_session("cores", {"spark.master": sys.argv[1]}).range(60_000).selectExpr(
+spark = build_session("cores", TEST_SETTINGS | {"spark.master": sys.argv[1]})
+examples = spark.range(60_000).selectExpr(
     "id AS user_id", "concat_ws(' ', id % 97, id % 1009) AS review", "double(hash(id) > 0) AS label"
 )
 print(model_id(train_classifier(examples, Settings(max_iterations=8))))
 """
     commands = ([sys.executable, "-c", script, f"local[{cores}]"] for cores in (1, 3))
-    one, other = (subprocess.check_output(run, cwd=Path(__file__).parents[1]) for run in commands)
+    root = Path(__file__).parents[1]
+    runs = [subprocess.Popen(command, cwd=root, stdout=subprocess.PIPE) for command in commands]
+    one, other = (run.communicate()[0] for run in runs)
     assert one == other and one.strip()
 
 
