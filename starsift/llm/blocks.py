@@ -18,6 +18,7 @@ from starsift.llm.arrays import bounds_of, map_batches
 from starsift.llm.tables import pin, salted_join, shuffled_join
 from starsift.operators.components import connected_components
 from starsift.operators.joins import HotKeys, lookup_join
+from starsift.session import rows_per_task
 
 # Given one item of a block and some others, by their places: which of the others match it?
 Matches = Callable[[int, np.ndarray], np.ndarray]
@@ -41,8 +42,9 @@ def shared_buckets(placed: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]
     buckets given once, and the members of the larger ones.
     """
     sizes = pin(placed.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
-    shared = salted_join(placed, sizes, "bucket", hot=HotKeys(sizes, "bucket", weight="count"))
-    shared, is_small = pin(shared, "shared-buckets"), F.col("count") <= limit
+    is_small = F.col("count") <= limit
+    hot = HotKeys(sizes.where(~is_small), "bucket", weight="count")
+    shared = pin(salted_join(placed, sizes, "bucket", hot=hot), "shared-buckets")
     lists = shared.where(is_small).groupBy("bucket").agg(F.collect_set("id").alias("ids"))
     lists = lists.select(F.sort_array("ids").alias("ids")).distinct()
     small = lists.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
@@ -97,10 +99,11 @@ def components_of(links: DataFrame) -> DataFrame:
     """Each linked ``id`` with its ``group``: the smallest id that it is connected to.
 
     Tasks first contract the links that they hold, which spares most of the rounds across tasks.
-    The links are sorted for that, so that a task which is run again gives the same stars.
+    The links are stored for that, so that a task which is run again gives the same stars.
     """
-    ordered = links.distinct().sortWithinPartitions("root", "id")
-    stars = ordered.mapInArrow(_contract, "id long, root long")
+    stored = pin(links, "links")
+    n_tasks = 1 + stored.count() // rows_per_task(links.sparkSession)
+    stars = stored.coalesce(n_tasks).mapInArrow(_contract, "id long, root long")
     return connected_components(stars, "id", "root").toDF("id", "group")
 
 

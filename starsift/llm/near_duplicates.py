@@ -140,7 +140,7 @@ def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text: str
         .select("digest", "first", F.coalesce("component", "id").alias("component"))
     )
     shared = pin(shared, "shared-sets")
-    firsts = shared.groupBy("component").agg(F.min("first").alias("first"))
+    firsts = pin(shared.groupBy("component").agg(F.min("first").alias("first")), "firsts")
     classes = salted_join(shared.drop("first"), firsts, "component").drop("component")
     return salted_join(rows.drop("sketch"), classes, "digest", "left").select(
         "own", "n_shingles", F.coalesce("first", "own").alias("first")
