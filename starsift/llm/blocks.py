@@ -98,7 +98,7 @@ def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> Da
 def components_of(links: DataFrame) -> DataFrame:
     """Each linked ``id`` with its ``group``: the smallest id that it is connected to.
 
-    Tasks first contract the links that they hold, which spares most of the rounds across tasks.
+    Tasks first contract the links that they hold, which spares most of the passes across tasks.
     The links are stored for that, so that a task which is run again gives the same stars.
     """
     stored = pin(links, "links")

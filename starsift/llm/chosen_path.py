@@ -28,8 +28,8 @@ from starsift.operators.rows import union_all
 N_TOKENS = 128
 
 # A set's path depends on nothing but its own tokens, so several levels need only one shuffle.
-_LEVELS_PER_ROUND = 5
-_PLANNED_ROUNDS = 2
+_LEVELS_PER_PASS = 5
+_PLANNED_PASSES = 2
 _ELEMENTS_AT_ONCE = 2048
 _MULTIPLIERS = mix(np.arange(1, N_TOKENS + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | 1
 
@@ -109,7 +109,7 @@ class Forest:
     def _descend(
         self, tokens: np.ndarray, owners: np.ndarray, nodes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        for _ in range(_LEVELS_PER_ROUND):
+        for _ in range(_LEVELS_PER_PASS):
             n_children = (1 / self.threshold + (nodes >> 11) / 2**53).astype(np.int64)
             parents, places = enumerate_runs(n_children)
             owners, choices = owners[parents], mix(nodes[parents] + places.astype(np.uint64))
@@ -121,7 +121,7 @@ def _trees_needed(threshold: float, miss: float) -> int:
     """From the chance that all the paths which a pair at the threshold shares in a tree die out."""
     fork_chance, n_children = math.modf(1 / threshold)
     extinct = 0.0
-    for _ in range(_PLANNED_ROUNDS * _LEVELS_PER_ROUND):
+    for _ in range(_PLANNED_PASSES * _LEVELS_PER_PASS):
         lost = 1 - threshold * (1 - extinct)
         extinct = lost**n_children * (1 - fork_chance + fork_chance * lost)
     return math.ceil(math.log(miss, extinct)) if extinct else 1

@@ -42,6 +42,7 @@ _DOUBLE_BYTES = 8
 @pinned
 def embedding_duplicates(
     embeddings: DataFrame,
+    /,
     min_cosine: float = 0.93,
     recall: float = 0.995,
     id_column: str = "vec_id",
