@@ -6,6 +6,8 @@ last return the columns of ``docs``, with ``n_chars`` following any change of th
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from starsift.llm.repeats import remove_repeats
 from starsift.llm.sanitisation import sanitise
 from starsift.llm.tables import write_table
 from starsift.scratch import scratch_path, short_lived_scratch
+from starsift.session import build_session
 
 # Fifty words take at least this many bytes even if they are short.
 SHORTEST_REPEAT_BYTES = 200
@@ -56,15 +59,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result and reading it back for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result and reading it back for the next.
+
+    The results go to new tables under ``output``, named like their stages. Without it they last
+    only until the application ends. An empty corpus gives empty tables.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        path = f"{output}/{name}" if output else scratch_path(spark, name)
         with short_lived_scratch():
             docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.corpus, args.output)
+
+
 def _recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    main()

@@ -168,15 +168,15 @@ def test_a_burst_is_five_times_the_mean_of_the_thirty_days_before(spark):
     assert_same_rows(behaviour.burst_days(reviews).collect(), [*bursts, ("b", JAN, 25, 0, 12, 7)])
 
 
-def test_author_bias_after_two_rounds(data):
+def test_author_bias_after_two_iterations(data):
     # The mean is 3. Round one gives effects 0, 1/6 and -1/6, and biases 0, 5/42 and -5/36.
     adjusted = behaviour.adjust_for_author_bias(data["reviews"], iterations=2)
     effects = [("a", 3, 3.0, -5 / 336), ("b", 1, 4.0, 37 / 252), ("c", 1, 2.0, -31 / 216)]
     assert_same_rows(adjusted.collect(), [(*plain, 3 + effect) for *plain, effect in effects])
 
 
-def test_deception_risk_after_two_rounds(data):
-    # Round one gives the products 1/2 and 0, and the users 3/4 and 1/8.
+def test_deception_risk_after_two_iterations(data):
+    # The first gives the products 1/2 and 0, and the users 3/4 and 1/8.
     risks = known_deception.deception_risk(data.labelled_reviews, iterations=2)
     products = [("product", 7, 2, 7 / 16), ("product", 8, 1, 1 / 8)]
     assert_same_rows(risks.collect(), [*products, ("user", 1, 1, 23 / 32), ("user", 2, 2, 9 / 64)])
