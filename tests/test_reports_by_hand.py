@@ -169,7 +169,7 @@ def test_a_burst_is_five_times_the_mean_of_the_thirty_days_before(spark):
 
 
 def test_author_bias_after_two_iterations(data):
-    # The mean is 3. Round one gives effects 0, 1/6 and -1/6, and biases 0, 5/42 and -5/36.
+    # The mean is 3. The first gives effects 0, 1/6 and -1/6, and biases 0, 5/42 and -5/36.
     adjusted = behaviour.adjust_for_author_bias(data["reviews"], iterations=2)
     effects = [("a", 3, 3.0, -5 / 336), ("b", 1, 4.0, 37 / 252), ("c", 1, 2.0, -31 / 216)]
     assert_same_rows(adjusted.collect(), [(*plain, 3 + effect) for *plain, effect in effects])
