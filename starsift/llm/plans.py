@@ -152,5 +152,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = pin(quality.measure(docs).drop("text"), "measured")
     calibration = quality.calibrate(measured, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = quality.judge(measured, calibration)
+    verdicts = quality.apply_cutoffs(measured, calibration)
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "broken_rules")

@@ -156,7 +156,7 @@ def calibrate(
     return pin(strata.select("stratum", chosen).select("stratum", "chosen.*"), "cutoffs")
 
 
-def judge(
+def apply_cutoffs(
     measured: DataFrame,
     calibration: DataFrame,
     stratum: str = "lang",
@@ -194,7 +194,7 @@ def drop_low_quality(
     measured = measure(packed.toDF("row", "doc_id", "stratum", "text"))
     known = labels.select(F.col(id_column).alias("doc_id"), "quality")
     calibration = calibrate(measured, known, "stratum", risk, confidence)
-    return judge(measured, calibration, "stratum").where("kept").select("row.*")
+    return apply_cutoffs(measured, calibration, "stratum").where("kept").select("row.*")
 
 
 def binomial_cdf(k: int, n: int, p: float) -> float:

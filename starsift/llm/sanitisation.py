@@ -109,7 +109,7 @@ def disclosures(docs: DataFrame, policy: Policy = Policy(), text: str = "text")
 def _plan_edits(corpus: DataFrame, policy: Policy) -> DataFrame:
     texts = _texts_of_interest(corpus, policy)
     mentions = pin(_mentions(texts, policy), "mentions")
-    verdicts = pin(_judge_terms(corpus, texts, mentions, policy), "risky-terms")
+    verdicts = pin(_risky_terms(corpus, texts, mentions, policy), "risky-terms")
     terms = _located_terms(texts.join(verdicts, "key", "left_semi")).drop("kind")
     judged = terms.join(verdicts, ["key", "term"])
     return _edits(mentions.unionByName(judged, allowMissingColumns=True))
@@ -177,7 +177,7 @@ def _disclosures(
     )
 
 
-def _judge_terms(
+def _risky_terms(
     corpus: DataFrame, texts: DataFrame, mentions: DataFrame, policy: Policy
 ) -> DataFrame:
     """The ``kind`` and ``replacement`` of each ``term`` that is risky in the text of a ``key``."""
