@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starsift.operators.components import connected_components
 from starsift.operators.joins import expanding_join, lookup_join
 from starsift.operators.ranking import total_before
-from starsift.scratch import materialize
+from starsift.scratch import cached, materialize
 from starsift.session import rows_per_task
 
 _EVENT = ("business_id", "date", "stars")
@@ -146,17 +146,19 @@ def _count_unions(met: DataFrame, bitmaps: DataFrame) -> DataFrame:
     listed = listed.groupBy(group).agg(F.collect_set("bit").alias("bits"))
     rows = met.where(F.col("bits").isNull()).unionByName(listed, allowMissingColumns=True)
     n_tasks = spark.sparkContext.defaultParallelism + met.count() // rows_per_task(spark)
-    # The rows are put in order while they are narrow, so broadcast bitmaps are merged in passing.
-    arranged = rows.repartition(n_tasks, *group).sortWithinPartitions(*group)
 
     def is_unset(bit: Column) -> Column:
         byte = F.col("bitmap").substr(F.shiftright(bit.cast("int"), 3) + 1, F.lit(1))
         return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 0
 
     n_met = F.bitmap_count("bitmap") + F.size(F.filter(F.coalesce("bits", F.array()), is_unset))
-    return (
-        lookup_join(arranged, bitmaps, "cell", "left")
-        .groupBy(group)
-        .agg(F.bitmap_or_agg("bitmap").alias("bitmap"), F.first("bits", True).alias("bits"))
-        .select("twins", n_met.alias("n_met"))
-    )
+    # The rows are put in order while they are narrow, so broadcast bitmaps are merged in passing.
+    # Spark would move the sort behind the join, but relies on the order of a filled cache.
+    with cached(rows.repartition(n_tasks, *group).sortWithinPartitions(*group)) as arranged:
+        arranged.count()
+        unions = (
+            lookup_join(arranged, bitmaps, "cell", "left")
+            .groupBy(group)
+            .agg(F.bitmap_or_agg("bitmap").alias("bitmap"), F.first("bits", True).alias("bits"))
+        )
+        return materialize(unions.select("twins", n_met.alias("n_met")), "unions")

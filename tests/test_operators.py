@@ -201,6 +201,7 @@ def test_a_farm_that_overlaps_only_partly_is_counted_without_listing_links(spark
     with logged(spark) as run:
         rings = rows_of(find_rings(frame(spark, POSTS, posts)))
     assert run.most_rows_written_by_a_task() < 1_000_000
+    assert not any(task["Task Metrics"]["Disk Bytes Spilled"] for task in run.tasks)
     masks = np.array([sum(1 << business for business in own) for own in choices], np.uint32)
     n_links = [int((np.bitwise_count(masks & mask) > 1).sum()) - 1 for mask in masks]
     assert rings == [(f"{n:05}", "00000", size, count) for n, count in enumerate(n_links)]
