@@ -65,7 +65,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     slot_map = sharding.SlotMap.load(spark, maps)
     checksum = F.crc32(whole_text("text").cast("binary")).alias("text_crc32")
     placed = sharding.assign_shards(docs, slot_map)
-    placed = placed.select("doc_id", "size", checksum, "shard", "virtual_slot")
+    placed = pin(placed.select("doc_id", "size", checksum, "shard", "virtual_slot"), "placed")
     return sharding.number_rows(placed, ["doc_id", "text_crc32"], "slot").select(
         "doc_id",
         "size",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.folders import Folder
-from starsift.llm.tables import constant, whole_text
+from starsift.llm.tables import constant, pin, whole_text
 from starsift.operators.ranking import total_before
 
 RECORD_OVERHEAD_BYTES = 16
@@ -69,14 +69,14 @@ def plan_shards(
     """
     if not 0 < n_shards <= n_slots:
         raise ValueError("there must be at least one shard, and a slot for each")
-    copies = docs.groupBy(F.xxhash64(whole_text(text)).alias("hash")).agg(
-        F.count("*").alias("n_rows"), F.sum(_size(text)).alias("size")
-    )
-    n_rows, size = docs.agg(F.count("*"), F.zeroifnull(F.sum(_size(text)))).first()
+    records = pin(_records(docs, id_column, text), "record-sizes")
+    totals = F.count("*").alias("n_rows"), F.zeroifnull(F.sum("size")).alias("size")
+    n_rows, size = records.agg(*totals).first()
+    copies = records.groupBy("hash").agg(*totals)
     heavy = (2 * n_shards * F.col("n_rows") > n_rows) | (2 * n_shards * F.col("size") > size)
     scattered = sorted(row.hash for row in copies.where((F.col("n_rows") > 1) & heavy).collect())
     blank = SlotMap(1, n_shards, [0] * n_slots, scattered)
-    sizes = slot_sizes(docs, blank, id_column, text)
+    sizes = _sizes_by_slot(records, blank)
     return replace(blank, owners=_Layout(sizes, [None] * n_slots, n_shards).owners())
 
 
@@ -84,8 +84,7 @@ def slot_sizes(
     docs: DataFrame, slot_map: SlotMap, id_column: str = "doc_id", text: str = "text"
 ) -> list[int]:
     """The bytes that ``docs`` put in each virtual slot."""
-    sizes = dict(docs.groupBy(_slot(slot_map, id_column, text)).agg(F.sum(_size(text))).collect())
-    return [sizes.get(slot, 0) for slot in range(len(slot_map.owners))]
+    return _sizes_by_slot(_records(docs, id_column, text), slot_map)
 
 
 def rebalance(
@@ -114,7 +113,7 @@ def assign_shards(
     The size is the text's UTF-8 bytes plus 16, and a null text is empty. Repeated rows share a
     slot, and a null id is hashed like any other. Nothing is shuffled.
     """
-    slot = _slot(slot_map, id_column, text)
+    slot = _slot(slot_map, F.xxhash64(whole_text(text)), id_column)
     sized = docs.withColumns({"size": _size(text), "virtual_slot": slot})
     return sized.withColumn("shard", F.get(constant(slot_map.owners, "array<int>"), "virtual_slot"))
 
@@ -195,8 +194,17 @@ def _size(text: str) -> Column:
     return F.octet_length(whole_text(text)).cast("bigint") + RECORD_OVERHEAD_BYTES
 
 
-def _slot(slot_map: SlotMap, id_column: str, text: str) -> Column:
-    by_text = F.xxhash64(whole_text(text))
+def _records(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    narrow = docs.select(id_column, F.xxhash64(whole_text(text)), _size(text))
+    return narrow.toDF("id", "hash", "size")
+
+
+def _sizes_by_slot(records: DataFrame, slot_map: SlotMap) -> list[int]:
+    sizes = dict(records.groupBy(_slot(slot_map, F.col("hash"), "id")).sum("size").collect())
+    return [sizes.get(slot, 0) for slot in range(len(slot_map.owners))]
+
+
+def _slot(slot_map: SlotMap, by_text: Column, id_column: str) -> Column:
     scattered = F.array_contains(constant(slot_map.scattered, "array<bigint>"), by_text)
     key = F.when(scattered, F.xxhash64(by_text, id_column)).otherwise(by_text)
     return F.pmod(key, F.lit(len(slot_map.owners))).cast("int")
