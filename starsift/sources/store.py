@@ -194,13 +194,13 @@ class KeyedTable:
 
         Unless ``full``, a large table is not rewritten for the sake of a few changes.
         """
-        commits = self._live_commits()
-        if not full and commits:
+        commits, first_absorbed = self._live_commits(), 1
+        if not full and len(commits) > 1:
             oldest, *later = self._sizes(commits)
             if sum(later) < REWRITE_SHARE * oldest:
-                commits = commits[1:]
+                commits, first_absorbed = commits[1:], commits[1].oldest
         if len(commits) > 1:
-            self._commit(self._merge(commits), self.progress(), oldest=commits[0].oldest)
+            self._commit(self._merge(commits), self.progress(), oldest=first_absorbed)
 
     def superseded(self) -> list[str]:
         """Folders that no new read needs. They can be deleted once running reads have ended."""

@@ -130,6 +130,9 @@ def test_a_reload_replaces_the_earlier_folders_outright(store, batch):
     reloaded = table.upsert(batch(("a", 3), ("b", 4)))
     assert sorted(table.read().inputFiles()) == sorted(reloaded.inputFiles())
     assert len(table.superseded()) == 1 and table.progress() == "first"
+    table.upsert(batch(("c", 5)))
+    table.compact()
+    assert len(table.superseded()) == 3
 
 
 def test_a_filter_reaches_every_scan_of_more_than_the_key(store, batch):
