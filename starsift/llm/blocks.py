@@ -11,13 +11,13 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import bounds_of, map_batches
-from starsift.llm.tables import pin, salted_join, shuffled_join
+from starsift.llm.tables import pin, shuffled_join
 from starsift.operators.components import connected_components
-from starsift.operators.joins import HotKeys, lookup_join
+from starsift.operators.joins import HotKeys, Lookup, lookup_join
 from starsift.session import rows_per_task
 
 # Given one item of a block and some others, by their places: which of the others match it?
@@ -35,25 +35,32 @@ _PIVOTS = 6
 _BATCHES_PER_CONTRACTION = 100
 
 
-def shared_buckets(placed: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Sort out the buckets that hold several items, from rows of ``bucket`` and ``id``.
+def split_buckets(placed: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The members (``group``, ``id``) of buckets of up to ``limit`` items, and of larger ones.
 
-    Returns the members (``group``, ``id``) of the buckets of up to ``limit`` items, with equal
-    buckets given once, and the members of the larger ones.
+    ``placed`` has the columns ``bucket`` and ``id``. It is read three times, so it should be stored.
     """
-    sizes = pin(placed.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
-    is_small = F.col("count") <= limit
-    hot = HotKeys(sizes.where(~is_small), "bucket", weight="count")
-    shared = pin(salted_join(placed, sizes, "bucket", hot=hot), "shared-buckets")
-    lists = shared.where(is_small).groupBy("bucket").agg(F.collect_set("id").alias("ids"))
-    lists = lists.select(F.sort_array("ids").alias("ids")).distinct()
-    small = lists.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
-    return small, shared.where(~is_small).select(F.col("bucket").alias("group"), "id")
+    members = placed.select(F.col("bucket").alias("group"), "id")
+    sizes = pin(members.groupBy("group").count().where(F.col("count") > limit), "large-buckets")
+    large, hot = Lookup(sizes.select("group"), "group"), HotKeys(sizes, "group", weight="count")
+    in_large = pin(large.join(members, "left_semi", hot), "in-large-buckets")
+    return large.join(members, "left_anti", hot), in_large
 
 
 def link_small_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
-    """Links (``id``, ``root``) that connect all matching members of groups known to be small."""
-    seats = members.select("group", "id", F.lit(0).alias("block"), F.lit(BOTH).alias("side"))
+    """Links (``id``, ``root``) that connect all matching members of groups known to be small.
+
+    A lone member's payload is never fetched, and groups with the same members are compared once.
+    """
+    size = F.count("*").over(Window.partitionBy("group"))
+    shared = members.withColumn("size", size).where(F.col("size") > 1)
+    lists = shared.groupBy("group").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    seats = lists.select("ids").distinct().select(
+        F.xxhash64("ids").alias("group"),
+        F.explode("ids").alias("id"),
+        F.lit(0).alias("block"),
+        F.lit(BOTH).alias("side"),
+    )
     return _as_links(_find_roots(seats, payloads, matcher))
 
 

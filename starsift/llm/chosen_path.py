@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import enumerate_runs, flat_bytes, map_batches, mix
-from starsift.llm.blocks import Matches, link_small_groups, shared_buckets
-from starsift.llm.tables import pin, salted_join
+from starsift.llm.blocks import Matches, link_small_groups, split_buckets
+from starsift.llm.tables import pin, shuffled_join
+from starsift.operators.joins import HotKeys, lookup_join
 from starsift.operators.rows import union_all
+from starsift.operators.sizing import broadcast_if_small
 
 N_TOKENS = 128
 
@@ -52,13 +54,11 @@ def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFram
     placed = pin(map_batches(sets, forest.plant, "id long, bucket long"), "nodes")
     leaves, links = [], []
     while True:
-        small, large = shared_buckets(placed, leaf_size)
+        small, large = split_buckets(placed, leaf_size)
         leaves.append(small)
         if large.isEmpty():
             break
-        pivots = large.groupBy("group").agg(F.min_by("id", F.xxhash64("group", "id")).alias("id"))
-        pivots = pivots.join(sets, "id").toDF("pivot", "group", "pivot_sketch")
-        members = salted_join(large, pivots, "group").join(sets, "id")
+        members = _beside_pivots(large, sets)
         moved = pin(map_batches(members, forest.split, "id long, bucket long, root long"), "nodes")
         links.append(moved.where(F.col("root").isNotNull()).drop("bucket"))
         placed = moved.where(F.col("root").isNull()).drop("root")
@@ -66,6 +66,15 @@ def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFram
     return union_all([in_leaves, *links])
 
 
+def _beside_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member of a large node with its own sketch and that of the node's random pivot."""
+    drawn = members.groupBy("group").agg(F.min_by("id", F.xxhash64("group", "id")).alias("id"))
+    pivots = broadcast_if_small(pin(drawn, "pivots")).join(sets, "id")
+    pivots = pivots.toDF("pivot", "group", "pivot_sketch")
+    sketched = shuffled_join(members, sets, "id")
+    return lookup_join(sketched, pivots, "group", hot=HotKeys(members, "group"))
+
+
 class Forest:
     """Enough independent trees to find a pair right at ``threshold`` with probability ``recall``.
 

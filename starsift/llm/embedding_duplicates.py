@@ -28,7 +28,7 @@ from starsift.llm.blocks import (
     link_small_groups,
     map_blocks,
     pair_blocks,
-    shared_buckets,
+    split_buckets,
 )
 from starsift.llm.lattice import LatticeTables
 from starsift.llm.tables import pin, pinned, salted_join
@@ -121,7 +121,7 @@ def _verified_links(vectors: DataFrame, tables: LatticeTables, min_cosine: float
     place = partial(_place_in_cells, tables=tables)
     placed = map_batches(vectors.select("id", "scope", "payload"), place, "id long, bucket long")
     placed = pin(placed, "cells")
-    small, large = shared_buckets(placed, _SMALL_GROUP)
+    small, large = split_buckets(placed, _SMALL_GROUP)
     matcher = partial(_cosine_matcher, min_cosine=min_cosine)
     links = link_small_groups(small, vectors, matcher)
     if large.isEmpty():
