@@ -38,7 +38,7 @@ _BATCHES_PER_CONTRACTION = 100
 def split_buckets(placed: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """The members (``group``, ``id``) of buckets of up to ``limit`` items, and of larger ones.
 
-    ``placed`` has the columns ``bucket`` and ``id``. It is read three times, so it should be stored.
+    ``placed`` (bucket, id) is read three times, so it should be a stored table.
     """
     members = placed.select(F.col("bucket").alias("group"), "id")
     sizes = pin(members.groupBy("group").count().where(F.col("count") > limit), "large-buckets")

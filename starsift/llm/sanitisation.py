@@ -6,6 +6,9 @@ log p(e, t) / (p(e) p(t)) of it, with probabilities counted over all documents.
 mentioned, a term that discloses at least IC(e) / alpha is replaced by a more general term, or is
 removed if that too discloses as much (Sánchez and Batet, "C-sanitized", 2016).
 
+Entities that the very same texts mention, as in the editions of a directory, have the same counts.
+They form one *cohort*, and terms are paired with cohorts and not with each of their entities.
+
 Everything here is a built-in Spark function. Only texts that may mention an entity are shuffled;
 all others just add to the term counts.
 """
@@ -29,6 +32,7 @@ from starsift.llm.tables import (
     unused_name,
     whole_text,
 )
+from starsift.operators.joins import expanding_join
 from starsift.operators.rows import with_column_once
 
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
@@ -101,8 +105,10 @@ def disclosures(docs: DataFrame, policy: Policy = Policy(), text: str = "text")
     """
     corpus = docs.select(whole_text(text).alias("text"))
     texts = _texts_of_interest(corpus, policy)
-    mentioned = _recurring_entities(texts, _mentions(texts, policy), policy)
-    return _disclosures(corpus, texts, mentioned, policy)
+    mentions = pin(_mentions(texts, policy), "mentions")
+    entities = pin(_recurring_entities(texts, mentions, policy), "entities")
+    found = pin(_disclosures(corpus, texts, _cohorts(mentions, entities), policy), "disclosures")
+    return expanding_join(found, entities, "cohort").select("entity", "term", "pmi", "information")
 
 
 @pinned
@@ -144,13 +150,21 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _recurring_entities(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """The ``key`` of each text with each ``entity`` in it that enough texts mention."""
+    """Each ``entity`` that enough texts mention. Its ``cohort`` is a digest of their set."""
     mentioned = mentions.select("key", "entity").distinct().join(texts.drop("text"), "key")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "key")) for half in range(2))
     counts = mentioned.groupBy("entity").agg(
-        F.count("*").alias("n_texts"), F.sum("n_copies").alias("n_entity")
+        F.count("*").alias("n_texts"),
+        F.sum("n_copies").alias("n_entity"),
+        F.struct(*halves).alias("cohort"),
     )
-    recurring = counts.where(F.col("n_texts") >= policy.min_texts).drop("n_texts")
-    return pin(salted_join(mentioned.drop("n_copies"), recurring, "entity"), "entities")
+    return counts.where(F.col("n_texts") >= policy.min_texts).drop("n_texts")
+
+
+def _cohorts(mentions: DataFrame, entities: DataFrame) -> DataFrame:
+    """The ``key`` of each text with each ``cohort`` of the recurring ``entities`` in it."""
+    mentioned = salted_join(mentions.select("key", "entity"), entities, "entity")
+    return pin(mentioned.drop("entity").distinct(), "cohorts")
 
 
 def _disclosures(
@@ -163,7 +177,7 @@ def _disclosures(
 
     together = (
         one_per_term(texts.join(mentioned, "key"))
-        .groupBy("term", "entity", "n_entity")
+        .groupBy("term", "cohort", "n_entity")
         .agg(F.count("*").alias("n_texts"), F.sum("n_copies").alias("n_both"))
         .where(F.col("n_texts") >= policy.min_texts)
     )
@@ -173,7 +187,7 @@ def _disclosures(
     return (
         salted_join(pin(together, "co-occurrences"), anywhere, "term")
         .where((pmi > 0) & (pmi >= information / policy.alpha))
-        .select("entity", "term", pmi.alias("pmi"), information.alias("information"))
+        .select("cohort", "term", pmi.alias("pmi"), information.alias("information"))
     )
 
 
@@ -181,13 +195,13 @@ def _risky_terms(
     corpus: DataFrame, texts: DataFrame, mentions: DataFrame, policy: Policy
 ) -> DataFrame:
     """The ``kind`` and ``replacement`` of each ``term`` that is risky in the text of a ``key``."""
-    mentioned = _recurring_entities(texts, mentions, policy)
+    mentioned = _cohorts(mentions, _recurring_entities(texts, mentions, policy))
     risky = _disclosures(corpus, texts, mentioned, policy)
-    risky = pin(risky.select(F.struct("entity", "term").alias("pair")), "disclosures")
-    terms = texts.join(mentioned, "key").select("key", "entity", F.explode(_terms()).alias("own"))
+    risky = pin(risky.select(F.struct("cohort", "term").alias("pair")), "disclosures")
+    terms = texts.join(mentioned, "key").select("key", "cohort", F.explode(_terms()).alias("own"))
     broader = policy.generalise(F.col("own"))
     forms = terms.withColumn("term", F.explode(F.array_compact(F.array("own", broader))))
-    hits = salted_join(forms.withColumn("pair", F.struct("entity", "term")), risky, "pair")
+    hits = salted_join(forms.withColumn("pair", F.struct("cohort", "term")), risky, "pair")
     judged = hits.groupBy("key", "own").agg(
         F.bool_or(F.col("term") == F.col("own")).alias("risky"),
         F.bool_and(F.col("term") != broader).alias("broader_is_safe"),

@@ -6,12 +6,14 @@ Every address and number here is made up for the test.
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from starsift.llm.sanitisation import Policy, by_taxonomy, disclosures, sanitise
+from tests.event_log import logged
 from tests.llm.corpus import ODD_ROWS, documents, keeps_clashing_columns, with_clashing_columns
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -88,5 +90,34 @@ def test_disclosure_is_pointwise_mutual_information(letters):
     assert found["example"].pmi == pytest.approx(math.log2(30 * 3 / (3 * 7)))
 
 
+def test_disclosures_equal_counting_every_entity_on_its_own(spark):
+    chance, policy = random.Random(1), Policy(alpha=2)
+    parts = ["a@b.c d@e.f", "g@h.i", "j@k.l m@n.o p@q.r", *"stuvwxyz"]
+    texts = [" ".join(chance.sample(parts, 3)) for _ in range(40)]
+    texts += texts[:9]
+    expected = []
+    for address in set(re.findall(r"\S+@\S+", " ".join(texts))):
+        beside = [text for text in texts if address in text]
+        information = math.log2(len(texts) / len(beside))
+        for term, n_both in Counter(re.findall("[a-z]", " ".join(beside))).items():
+            pmi = information + math.log2(n_both / sum(term in text for text in texts))
+            n_texts = sum(term in text for text in set(beside))
+            if n_texts >= policy.min_texts and pmi >= information / policy.alpha:
+                expected.append((f"email:{address}", term, pmi, information))
+    found = disclosures(documents(spark, list(enumerate(texts))), policy)
+    assert_same_rows(found.collect(), expected)
+    assert len({entity for entity, *_ in expected}) == 6
+
+
+def test_the_editions_of_a_directory_are_not_paired_up_entry_by_entry(spark):
+    entries = [f"name{number} user{number}@example.org" for number in range(2000)]
+    texts = ["\n".join(entries[edition:]) for edition in range(4)]
+    texts += [f"plain names {note}" for note in "abcdefgh"]
+    with logged(spark) as run:
+        rows = sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert rows[0].sanitised.split("\n")[1:] == ["name1 [EMAIL]", *["nam* [EMAIL]"] * 1998]
+    assert run.most_rows_written_by_a_task() < 50 * len(entries)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []
