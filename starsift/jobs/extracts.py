@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starsift.operators.reviews import distinct_reviews
+from starsift.operators.reviews import sorted_reviews
 from starsift.operators.terms import CLOUD_SIZE, Lexicon
 from starsift.reports.words import word_clouds
 from starsift.sources.exports import publish, read_csv, write_csv
@@ -15,7 +15,7 @@ def export_reviews(reviews: DataFrame, path: str) -> DataFrame:
 
     A rerun replaces the earlier export.
     """
-    ordered = distinct_reviews(reviews).orderBy("review_id")
+    ordered = sorted_reviews(reviews)
     write_csv(ordered, path, replace=True)
     return read_csv(reviews.sparkSession, path, ordered.schema)
 

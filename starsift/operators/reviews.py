@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import is_rated
+from starsift.operators.joins import HotKeys
 
 
 def distinct_reviews(reviews: DataFrame, *required: str) -> DataFrame:
@@ -26,6 +27,17 @@ def rated_reviews(reviews: DataFrame, *required: str) -> DataFrame:
     return distinct_reviews(reviews.where(is_rated()), *required)
 
 
+def sorted_reviews(reviews: DataFrame) -> DataFrame:
+    """:func:`distinct_reviews` in ascending order of ``review_id``.
+
+    The shuffle that sorts also brings the copies together, so the texts move once. Only if the ids
+    show that one review has too many copies for a task are the copies merged ahead of it.
+    """
+    if not HotKeys(reviews, "review_id").has_any("review_id"):
+        reviews = reviews.repartitionByRange("review_id")
+    return distinct_reviews(reviews).orderBy("review_id")
+
+
 def business_texts(reviews: DataFrame) -> DataFrame:
     """:func:`distinct_reviews` that have a business and a text.
 

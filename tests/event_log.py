@@ -31,6 +31,10 @@ class Run:
     def rows_read(self) -> int:
         return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in self.tasks)
 
+    def bytes_shuffled(self) -> int:
+        written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self.tasks)
+        return sum(metrics["Shuffle Bytes Written"] for metrics in written)
+
     def most_rows_written_by_a_task(self) -> int:
         return max(
             metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

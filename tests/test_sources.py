@@ -17,6 +17,7 @@ from starsift.sources.corpus import parse_content_lines, parse_label_lines
 from starsift.sources.exports import publish, read_csv, write_csv
 from starsift.sources.feed import inspect_lines, read_records
 from starsift.sources.lemmas import english_stop_words, lemma_dictionary
+from tests.event_log import logged
 from tests.support import feed_frame, frame, lines_frame, plan_of, rows_of
 
 
@@ -211,13 +212,17 @@ def test_csv_keeps_every_text_exactly(spark, tmp_path):
     assert rows_of(read_csv(spark, path, rows.schema)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("n_hot_copies", [0, 5000])
 def test_export_replaces_the_last_one_with_sorted_files_that_others_can_read(
-    spark, tmp_path, as_if_huge
+    spark, tmp_path, as_if_huge, n_hot_copies
 ):
     columns = "review_id string, text string"
     reviews = [(f"r{n}", f'say "{n}",\nthen \\') for n in random.Random(3).sample(range(999), 200)]
     export_reviews(frame(spark, columns, [("earlier", "gone")]), str(tmp_path))
-    export_reviews(frame(spark, columns, reviews * 2), str(tmp_path))
+    delivered = frame(spark, columns, reviews * 2 + reviews[:1] * n_hot_copies)
+    with logged(spark) as run:
+        export_reviews(delivered, str(tmp_path))
+    assert run.most_rows_written_by_a_task() <= 2 * len(reviews)
     files, exported = sorted(tmp_path.glob("part-*.csv")), []
     for file in files:
         with file.open(newline="") as handle:
@@ -228,6 +233,14 @@ def test_export_replaces_the_last_one_with_sorted_files_that_others_can_read(
     assert exported == sorted(reviews)
 
 
+def test_export_shuffles_the_texts_once(spark, tmp_path):
+    rng = random.Random(4)
+    reviews = [(f"r{n}", rng.randbytes(2000).hex()) for n in range(200)]
+    with logged(spark) as run:
+        export_reviews(frame(spark, "review_id string, text string", reviews), str(tmp_path))
+    assert run.bytes_shuffled() < 1.2 * sum(len(text) for _, text in reviews)
+
+
 def test_publishing_again_drops_partitions_that_are_gone(spark, tmp_path):
     rows = frame(spark, "state string, n int", [("NC", 1), ("WI", 2)])
     with using_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
