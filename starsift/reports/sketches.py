@@ -87,15 +87,23 @@ def audience_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def vocabulary_growth(reviews: DataFrame) -> DataFrame:
-    """Distinct tokens to date for each year, and how many of them share a hash bucket."""
+    """Distinct tokens to date for each year, and how many of them share a hash bucket.
+
+    The texts are read twice so that none is shuffled. A repeated review cannot change a sketch, and
+    it is dropped from the counts once it is only a number.
+    """
+    dated = reviews.where(F.col("date").isNotNull()).withColumn("year", F.year("date"))
+    sketches = (
+        dated.select("year", F.explode_outer(tokenize("text")).alias("token"))
+        .groupBy("year")
+        .agg(F.hll_sketch_agg("token", _REGISTER_BITS).alias("sketch"))
+    )
+    sizes = dated.select("review_id", "year", F.size(tokenize("text")).alias("n_tokens"))
     return (
-        distinct_reviews(reviews, "date")
-        .select(F.year("date").alias("year"), F.explode_outer(tokenize("text")).alias("token"))
+        distinct_reviews(sizes)
         .groupBy("year")
-        .agg(
-            F.count("token").alias("n_tokens"),
-            F.hll_sketch_agg("token", _REGISTER_BITS).alias("sketch"),
-        )
+        .agg(F.sum("n_tokens").alias("n_tokens"))
+        .join(sketches, "year")
         .select("year", "n_tokens", _distinct_to_date().alias("vocabulary"))
         .withColumn("tokens_per_bucket", F.col("vocabulary") / N_BUCKETS)
     )

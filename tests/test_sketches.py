@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from starsift.plans import sketches
+from tests.event_log import logged
 from tests.odd_data import write_dataset
 
 
@@ -99,3 +100,14 @@ def test_vocabulary_growth(spark, reviews, data_dir):
         so_far.update(tokens[year])
         assert (n_tokens, vocabulary) == (len(tokens[year]), near(len(so_far)))
         assert per_bucket == vocabulary / 65_536
+
+
+def test_vocabulary_growth_shuffles_no_text(spark, tmp_path):
+    rng, words = random.Random(11), [f"w{number}" for number in range(500)]
+    texts = [" ".join(rng.choices(words, k=2000)) for _ in range(100)]
+    reviews = [(f"r{n}", None, None, text, None, date(2015, 1, 1)) for n, text in enumerate(texts)]
+    data_dir = write_dataset(tmp_path, {"reviews": reviews * 2})
+    with logged(spark) as run:
+        (row,) = sketches.approx_vocabulary_growth(spark, data_dir).collect()
+    assert (row.n_tokens, row.vocabulary) == (200_000, near(500))
+    assert run.bytes_shuffled() < sum(map(len, texts)) / 20
