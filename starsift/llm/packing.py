@@ -62,11 +62,8 @@ def pack_documents(
     total = F.greatest(F.col(length).cast("bigint"), F.lit(0))
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(longest))
     n_tokens = F.least(F.col("total") - F.col("token_start"), F.lit(longest)).cast("int")
-    # Repeated rows are counted and then numbered, so that they spread over the pools too.
     pieces = (
-        docs.groupBy(F.col(id_column).alias("id"), total.alias("total"))
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        _number_copies(docs.select(id_column, total).toDF("id", "total"), pool_size)
         .withColumn("token_start", F.explode(starts))
         .select("id", "copy", "token_start", n_tokens.alias("n_tokens"))
     )
@@ -129,6 +126,22 @@ def best_fit(sizes: list[int], costs: Costs) -> tuple[list[int], list[int], list
     return min(plans, key=lambda plan: sum(costs[capacity] for capacity in plan[2]))
 
 
+def _number_copies(rows: DataFrame, run_length: int) -> DataFrame:
+    """Number equal rows as ``copy`` 1, 2 and so on, so that they spread over the pools too.
+
+    They are counted, and the count is dealt over the tasks in runs before it becomes rows again.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.least(F.col("first") + (run_length - 1), "count")
+    return (
+        rows.groupBy(rows.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(run_length))))
+        .repartition(n_tasks, *rows.columns, "first")
+        .select(*rows.columns, F.explode(F.sequence("first", last)).alias("copy"))
+    )
+
+
 def _fill(sizes: list[int], costs: Costs, shortest: int) -> tuple[list[int], list[int], list[int]]:
     lengths, waiting = sorted(costs), sum(sizes)
     gaps: list[tuple[int, int]] = []

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from starsift.llm.packing import DEFAULT_COSTS, best_fit, build_sequences, pack_documents
+from tests.event_log import logged
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -47,6 +48,14 @@ def test_every_token_is_placed_once_with_little_padding(spark):
     assert rows_of(pack_documents(docs.repartition(5), pool_size=500)) == rows_of(packed)
 
 
+def test_no_task_gets_all_copies_of_a_row(spark):
+    docs = spark.range(40_000).selectExpr("7L AS doc_id", "70 AS n_tokens")
+    with logged(spark) as run:
+        placements = pack_documents(docs, pool_size=500).collect()
+    assert len(placements) == 40_000 and assert_well_packed(placements, DEFAULT_COSTS) > 0.95
+    assert run.most_rows_written_by_a_task() < 40_000 / 3
+
+
 def test_the_tightest_gap_is_filled_and_the_last_sequence_shrinks():
     sequences, offsets, capacities = best_fit([7, 6, 3, 3, 2], {4: 5.0, 10: 10.0})
     assert (sequences, offsets, capacities) == ([0, 1, 0, 1, 2], [0, 0, 7, 6, 0], [10, 10, 4])
