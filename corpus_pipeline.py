@@ -20,7 +20,7 @@ from starsift.llm.tables import write_table
 from starsift.scratch import scratch_path, short_lived_scratch
 from starsift.session import build_session
 
-# Fifty words take at least this many bytes even if they are short.
+# Over fifty words take this many bytes, unless they average fewer than three letters.
 SHORTEST_REPEAT_BYTES = 200
 
 
