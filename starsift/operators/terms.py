@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.text import tokenize_words
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import Lookup, lookup_join
 from starsift.operators.ranking import top_per_group
 from starsift.operators.rows import with_column_once
 
@@ -76,10 +80,49 @@ def top_terms(counts: DataFrame, k: int = CLOUD_SIZE) -> DataFrame:
 
 
 def lemma_sequences(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each distinct review's ``words`` in order, their ``lemmas``, and its ``terms``."""
-    words = F.posexplode_outer(tokenize_words("text", lexicon.lowercase, lexicon.keep_breaks))
-    placed = reviews.select("review_id", words.alias("position", "word"))
-    marked = mark_stop_words(lemmatize(placed, lexicon.dictionary), lexicon.stop_words, "term")
+    """Each distinct review's ``words`` in order, their ``lemmas``, and its ``terms``.
+
+    The words stay in their review's row, since a row per word takes many times the space of the
+    text and has to be sorted back. Only a lexicon too large to broadcast is joined word by word.
+    """
+    words = tokenize_words("text", lexicon.lowercase, lexicon.keep_breaks)
+    lists = reviews.select("review_id", words.alias("words"))
+    dictionary = lexicon.dictionary
+    if dictionary is None:
+        dictionary = reviews.sparkSession.range(0).selectExpr("'' AS form", "'' AS lemma")
+    forms = Lookup(dictionary.select("form", "lemma"), "form")
+    stops = Lookup(lexicon.stop_words, "word")
+    look_up = _look_up_in_rows if forms.is_broadcast and stops.is_broadcast else _look_up_by_join
+    return look_up(lists, forms.table, stops.table)
+
+
+def _look_up_in_rows(lists: DataFrame, dictionary: DataFrame, stop_words: DataFrame) -> DataFrame:
+    forms = lemmatize(dictionary.select(F.col("form").alias("word")), dictionary)
+    tables = mark_stop_words(forms, stop_words, "term"), stop_words.select(F.lower("word"))
+    shared = lists.sparkSession.sparkContext.broadcast([table.toArrow() for table in tables])
+
+    # Nested, so that it is shipped by value and executors need not have this package.
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = (column.combine_chunks() for table in shared.value for column in table.columns)
+        known, known_lemmas, known_as_stop, stops = columns
+        for batch in batches:
+            words = batch["words"].flatten()
+            entry = pc.index_in(words, value_set=known)
+            lemmas = pc.coalesce(known_lemmas.take(entry), words)
+            is_stop = pc.coalesce(known_as_stop.take(entry), pc.is_in(pc.ascii_lower(words), stops))
+            kept = np.flatnonzero(pc.invert(is_stop))
+            bounds = np.append(0, np.cumsum(batch["words"].value_lengths()))
+            terms = pa.ListArray.from_arrays(np.searchsorted(kept, bounds), lemmas.take(kept))
+            with_lemmas = batch.append_column("lemmas", pa.ListArray.from_arrays(bounds, lemmas))
+            yield with_lemmas.append_column("terms", terms)
+
+    result = lists.withColumns({"lemmas": F.col("words"), "terms": F.col("words")})
+    return lists.mapInArrow(look_up, result.schema)
+
+
+def _look_up_by_join(lists: DataFrame, dictionary: DataFrame, stop_words: DataFrame) -> DataFrame:
+    placed = lists.select("review_id", F.posexplode_outer("words").alias("position", "word"))
+    marked = mark_stop_words(lemmatize(placed, dictionary), stop_words, "term")
     kept = F.when(~F.col("is_stop"), F.col("term")).alias("kept")
     entry = F.when(F.col("word").isNotNull(), F.struct("position", "word", "term", kept))
     # Built apart from the aggregate, which would interpret the expression instead of compiling it.

@@ -35,6 +35,9 @@ class Run:
         written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self.tasks)
         return sum(metrics["Shuffle Bytes Written"] for metrics in written)
 
+    def bytes_spilled(self) -> int:
+        return sum(task["Task Metrics"]["Disk Bytes Spilled"] for task in self.tasks)
+
     def most_rows_written_by_a_task(self) -> int:
         return max(
             metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
