@@ -11,6 +11,7 @@ from starsift.functions.text import tokenize_words
 from starsift.operators.joins import lookup_join, vocabulary_join
 from starsift.operators.ranking import top_per_group, total_before
 from starsift.operators.reviews import business_texts, distinct_reviews, rated_reviews
+from starsift.operators.rows import count_items
 from starsift.operators.terms import CLOUD_SIZE, Lexicon, review_terms, term_counts, top_terms
 from starsift.scratch import materialize
 
@@ -88,15 +89,13 @@ def unknown_words(
     reviews: DataFrame, known_words: DataFrame, stop_words: DataFrame, k: int = 1000
 ) -> DataFrame:
     """The ``k`` most frequent words without digits that are neither known nor stop words."""
-    words = distinct_reviews(reviews, "text").select(
-        "review_id", F.explode(tokenize_words("text")).alias("word")
-    )
+    # Counted within each review's row, so a task holds its vocabulary and not every review's.
+    texts = distinct_reviews(reviews, "text").select("text")
+    words = count_items(texts, tokenize_words("text"), item="word", count="count").drop("text")
     expected = known_words.union(stop_words.select(F.lower("word"))).distinct()
     order = [F.desc("n"), "word"]
     return (
         lookup_join(words, expected, "word", "left_anti")
-        .groupBy("review_id", "word")
-        .count()
         .groupBy("word")
         .agg(F.sum("count").alias("n"), F.count("*").alias("n_reviews"))
         .where(~F.col("word").rlike(r"\d"))
