@@ -12,6 +12,7 @@ from starsift.operators.joins import lookup_join, vocabulary_join
 from starsift.operators.ranking import top_per_group, total_before
 from starsift.operators.reviews import business_texts, distinct_reviews, rated_reviews
 from starsift.operators.rows import count_items
+from starsift.operators.sizing import small_text_tasks
 from starsift.operators.terms import CLOUD_SIZE, Lexicon, review_terms, term_counts, top_terms
 from starsift.scratch import materialize
 
@@ -55,9 +56,11 @@ def term_ratings(reviews: DataFrame, lexicon: Lexicon, min_reviews: int = 5) ->
         .agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("avg_stars"))
         .where(F.col("n_reviews") >= min_reviews)
     )
+    with small_text_tasks(reviews):
+        frequent = materialize(frequent, "term-ratings")
     rated = rated_reviews(reviews, "business_id")
     overall = rated.groupBy("business_id").agg(F.avg("stars").alias("business_avg_stars"))
-    return lookup_join(materialize(frequent, "term-ratings"), overall, "business_id")
+    return lookup_join(frequent, overall, "business_id")
 
 
 def distinctive_terms(reviews: DataFrame, lexicon: Lexicon, k: int = 10) -> DataFrame:
