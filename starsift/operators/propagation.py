@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from starsift.operators.joins import SALT, HotKeys
 from starsift.operators.sizing import fits_broadcast
 from starsift.scratch import cached, materialize
+from starsift.session import SHUFFLE_PARTITIONS, rows_per_task, using_settings
 
 _ITERATIONS_PER_CHECKPOINT = 3
 
@@ -40,7 +42,11 @@ def alternate(
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     seconds = edges.groupBy(second.node).agg(start.alias("value"))
-    with _outlet(edges, first.node) as from_first, _outlet(edges, second.node) as from_second:
+    with (
+        using_settings(edges.sparkSession, {SHUFFLE_PARTITIONS: str(_n_tasks(edges))}),
+        _outlet(edges, first.node) as from_first,
+        _outlet(edges, second.node) as from_second,
+    ):
         for remaining in reversed(range(iterations)):
             firsts = from_second(seconds).groupBy(first.node).agg(*first.aggregates)
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
@@ -49,6 +55,17 @@ def alternate(
     return firsts, seconds
 
 
+def _n_tasks(edges: DataFrame) -> int:
+    """As many tasks as the edges fill, rounded up to the same number for every core.
+
+    Spark never merges the partitions of a cache, and every update writes a shuffle block for each
+    pair of partitions, so surplus ones soon cost more than the edges do.
+    """
+    spark = edges.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(edges.count() / (cores * rows_per_task(spark))), 1)
+
+
 @contextmanager
 def _outlet(edges: DataFrame, node: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that puts the ``value`` of each node of one side on that node's edges."""
@@ -57,10 +74,15 @@ def _outlet(edges: DataFrame, node: str) -> Iterator[Callable[[DataFrame], DataF
         yield lambda nodes: edges.join(F.broadcast(nodes.select(node, "value")), node)
         return
     hot = HotKeys(edges, node)
-    keys = [node, SALT]
-    with cached(hot.split(edges, node).repartition(*keys).sortWithinPartitions(*keys)) as arranged:
+    # Without a salt, the values already lie with their edges once they are aggregated.
+    salted = hot.has_any(node)
+    keys, keyed = ([node, SALT], hot.split(edges, node)) if salted else ([node], edges)
+
+    def values(nodes: DataFrame) -> DataFrame:
+        own = nodes.select(node, "value")
+        return hot.replicate(own, node) if salted else own
+
+    with cached(keyed.repartition(*keys).sortWithinPartitions(*keys)) as arranged:
         # Spark relies on a cache's partitioning and order only once the cache is filled.
         arranged.count()
-        yield lambda nodes: arranged.join(
-            hot.replicate(nodes.select(node, "value"), node).hint("merge"), keys
-        )
+        yield lambda nodes: arranged.join(values(nodes).hint("merge"), keys)
