@@ -23,6 +23,7 @@ from starsift.functions.labels import DECEPTIVE, GENUINE, is_deceptive
 from starsift.functions.text import tokenize_sql
 from starsift.operators.examples import DECEPTIVE_WEIGHT
 from starsift.operators.features import MIN_DOC_FREQ, N_BUCKETS
+from starsift.operators.hashing import hashed_counts
 from starsift.operators.rows import with_column_once
 from starsift.scratch import cached, checkpoint
 from starsift.sources.exports import refuse_foreign_files
@@ -112,7 +113,7 @@ def arrange_for_solver(examples: DataFrame, n_partitions: int) -> DataFrame:
 
 def hashed_examples(examples: DataFrame, n_partitions: int) -> DataFrame:
     """The examples with bucket counts in place of ``review``, arranged for the solver."""
-    hashed = _hashing().transform(examples.withColumnRenamed("review", MODEL_INPUT))
+    hashed = _transform(_hashing(), examples.withColumnRenamed("review", MODEL_INPUT))
     return arrange_for_solver(hashed.select("user_id", "label", "_counts"), n_partitions)
 
 
@@ -160,7 +161,7 @@ def apply_model(model: PipelineModel, rows: DataFrame, log_odds: bool = False) -
     probability has rounded to 0 or 1. They are always finite.
     """
     p_genuine = vector_to_array("_probability")[1]
-    scored = with_column_once(model.transform(rows), "p_genuine", p_genuine)
+    scored = with_column_once(_transform(model, rows), "p_genuine", p_genuine)
     added = [F.when(F.col("p_genuine") > 0.5, GENUINE).otherwise(DECEPTIVE).alias("prediction")]
     if log_odds:
         margin = vector_to_array("_margin")[0]
@@ -170,6 +171,17 @@ def apply_model(model: PipelineModel, rows: DataFrame, log_odds: bool = False) -
     return scored.select(*rows.columns, "p_genuine", *added)
 
 
+def _transform(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The rows of ``model.transform``, with the tokens hashed a batch at a time."""
+    for stage in model.stages:
+        if isinstance(stage, HashingTF) and not stage.getBinary():
+            counts = hashed_counts(stage.getInputCol(), stage.getNumFeatures())
+            rows = rows.withColumn(stage.getOutputCol(), counts)
+        else:
+            rows = stage.transform(rows)
+    return rows
+
+
 def _hashing() -> PipelineModel:
     statement = f"SELECT *, {tokenize_sql(MODEL_INPUT)} AS _tokens FROM __THIS__"
     counts = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=N_BUCKETS)
