@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from starsift.functions.ratings import HIGH_STARS, LOW_STARS
 from starsift.jobs.extracts import publish_review_facts
 from starsift.jobs.scoring import PREDICTION, update_predictions
@@ -9,6 +11,7 @@ from starsift.operators.classifier import load_model
 from starsift.operators.restaurants import as_dump_columns
 from starsift.reports import ratings, verdicts
 from starsift.scratch import materialize, short_lived_scratch
+from starsift.session import run_together
 from starsift.sources.exports import publish
 from starsift.sources.store import Store
 from starsift.sources.tables import BUSINESS, INCOME, REVIEW, USER
@@ -41,8 +44,8 @@ def roll_out(
             "deceptive_vs_genuine": verdicts.deceptive_vs_genuine(scored, high, low),
             "genuine_ratings": verdicts.genuine_ratings(scored, period),
         }
-        for name, rows in tables.items():
-            publish(rows, f"{folder}/{name}", replace=True)
+        jobs = (partial(publish, tables[name], f"{folder}/{name}", replace=True) for name in tables)
+        run_together(store.spark, jobs)
     return n_scored
 
 

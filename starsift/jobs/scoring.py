@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starsift.functions.text import clean_text
 from starsift.operators.classifier import load_model, model_id, score_reviews
 from starsift.operators.rows import last_per_key
-from starsift.scratch import materialize
+from starsift.operators.sizing import broadcast_if_small
+from starsift.scratch import materialize, short_lived_scratch
 from starsift.sources.exports import read_csv, write_csv
 from starsift.sources.feed import ARRIVAL_ORDER, read_records
 from starsift.sources.store import Store, TableSpec
@@ -44,11 +45,22 @@ def store_predictions(store: Store, model: PipelineModel, reviews: DataFrame) ->
 
 
 def update_predictions(store: Store, model: PipelineModel, reviews: DataFrame) -> int:
-    """Score the ``reviews`` that lack this model's verdict on their text, and return how many."""
+    """Score the ``reviews`` that lack this model's verdict on their text, and return how many.
+
+    They are found by id and digest. No text is shuffled if they are all, none or few of them.
+    """
     current = store.table(PREDICTION).read().where(F.col("model_id") == model_id(model))
-    current = current.select(F.col("review_id").alias("scored_id"), "text_digest")
-    same = (F.col("review_id") == F.col("scored_id")) & _is_scored_text()
-    return store_predictions(store, model, reviews.join(current, same, "left_anti")).count()
+    if current.isEmpty():
+        return store_predictions(store, model, reviews).count()
+    version = F.struct("review_id", "text_digest").alias("version")
+    texts = reviews.withColumn("text_digest", _digest("text")).select("review_id", "text", version)
+    with short_lived_scratch():
+        missing = texts.select("version").join(current.select(version), "version", "left_anti")
+        missing = materialize(missing, "unscored")
+        if missing.isEmpty():
+            return 0
+        unscored = texts.join(broadcast_if_small(missing), "version", "left_semi")
+        return store_predictions(store, model, unscored).count()
 
 
 def rescore_changes(

@@ -19,6 +19,7 @@ from starsift.operators.sizing import use_all_cores
 from starsift.plans.dataset import Dataset, scratch_store
 from starsift.reports import moderation, tokens, verdicts, words
 from starsift.scratch import materialize, scratch_path
+from starsift.session import run_together
 from starsift.sources.tables import REVIEW
 
 
@@ -92,14 +93,26 @@ def rescore_changed_reviews(
 def roll_out_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each stored review's verdict before and after a tuned model replaces the default one."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
-    reviews = store.table(REVIEW).upsert(data.kept_reviews)
-    old = scoring.store_predictions(store, data.model, as_dump_columns(reviews))
-    if model_path is None:
-        tuned = train_classifier(data.stored_examples, training.TUNED_SETTINGS)
-        save_model(spark, tuned, model_path := store.path("model"))
+    table, examples = store.table(REVIEW), data.stored_examples
+
+    def save_tuned_model() -> str:
+        tuned = train_classifier(examples, training.TUNED_SETTINGS)
+        save_model(spark, tuned, path := store.path("model"))
+        return path
+
+    # A fit keeps only as many cores busy as it has partitions, which leaves room for the others.
+    reviews, old_model, new_path = run_together(
+        spark,
+        [
+            lambda: table.upsert(data.kept_reviews),
+            lambda: data.model,
+            lambda: model_path or save_tuned_model(),
+        ],
+    )
+    old = scoring.store_predictions(store, old_model, as_dump_columns(reviews))
     # The second run stands for a restart, and finds nothing left to score.
     for _ in range(2):
-        dashboards.roll_out(store, model_path, store.path("dashboards"))
+        dashboards.roll_out(store, new_path, store.path("dashboards"))
     old = old.selectExpr("review_id", "model_id AS old_model_id", "prediction AS old_prediction")
     queue = spark.read.parquet(store.path(f"dashboards/{dashboards.QUEUE}"))
     verdict = ["old_model_id", "model_id", "old_prediction", "p_genuine", "prediction"]
