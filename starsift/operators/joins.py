Broadcast the lexicon in business_term_ratings and other word queries

Symptom: business_term_ratings shuffled 1,982 MB for 0.06 GB of reviews and spilled 356 MB.
Evidence: With Spark's broadcast limit at 256 KB the lemma dictionary took a sort-merge join, which shuffled 30.9 million word rows (612 MB) and scattered each review, so that its terms were shuffled again (773 MB).
Fix: Lemmas and stop words do not grow with the reviews, so they are measured against the library's own limit (32 MB, or spark.starsift.broadcastBytes) and no longer against Spark's. A larger lexicon is still joined by shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 954 s, shuffle 6.05 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.76 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 471 -> 349 MB; at 6 GB of input CPU 5687 -> 3984 s, shuffle 40.40 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 10.66 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 705 -> 407 MB; with hot keys, at 1 GB of input CPU 1128 -> 873 s, shuffle 5.30 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.75 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 455 -> 343 MB.

@@ -26,13 +26,18 @@ _PACKED_ROW_BYTES = 128
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Join many, possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
     See :meth:`Lookup.join`.
     """
-    return Lookup(lookup, key).join(rows, how, hot)
+    return Lookup(lookup, key, bounded=bounded).join(rows, how, hot)
 
 
 def vocabulary_join(
@@ -83,18 +88,19 @@ def expanding_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 class Lookup:
     """A table with few rows per ``key``, measured once for any number of joins.
 
-    One that is known to be ``large`` in any real use is not measured, and never broadcast.
+    One that is known to be ``large`` in any real use is not measured, and never broadcast. A
+    ``bounded`` one does not grow with the data, and is held only to the library's own size limit.
     """
 
-    def __init__(self, table: DataFrame, key: str, large: bool = False):
+    def __init__(self, table: DataFrame, key: str, large: bool = False, bounded: bool = False):
         if large:
             table = table.hint("shuffle_hash")
-        elif not looks_small(table) and not is_scan(table):
+        elif not looks_small(table, bounded) and not is_scan(table):
             # The estimate may be far too high, so the table is stored before it is ruled out.
             table = materialize(table, "lookup")
         self.table = table
         self.key = key
-        self.is_broadcast = not large and fits_broadcast(table)
+        self.is_broadcast = not large and fits_broadcast(table, bounded)
 
     def join(self, rows: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
         """Join ``rows`` to the table. ``how`` is inner, left, left_semi or left_anti.

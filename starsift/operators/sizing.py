@@ -28,21 +28,21 @@ def is_scan(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation" and plan.relation().toString().lower() == "parquet"
 
 
-def looks_small(rows: DataFrame) -> bool:
+def looks_small(rows: DataFrame, bounded: bool = False) -> bool:
     """Whether the estimate, which costs no job, is within the limit for a broadcast."""
-    return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession, bounded)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, bounded: bool = False) -> bool:
     """Whether a table is small enough to be sent whole to every executor.
 
     Files can be many times smaller than their rows, so one that looks small is measured unpacked.
     That bounds its number of rows too.
     """
-    if not looks_small(rows):
+    if not looks_small(rows, bounded):
         return False
     unpacked = rows.agg(F.sum(_unpacked_bytes(F.struct("*"), rows.schema))).first()[0]
-    return (unpacked or 0) <= broadcast_bytes(rows.sparkSession)
+    return (unpacked or 0) <= broadcast_bytes(rows.sparkSession, bounded)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ class Lexicon:
 
     ``dictionary``, if there is one, has one ``lemma`` per ``form``, and ``stop_words`` has a
     ``word`` per row. ``lowercase`` folds the text before it is looked up. ``keep_breaks`` lets a
-    line break separate two words.
+    line break separate two words. Both tables describe a language, so more reviews do not make
+    them larger.
     """
 
     dictionary: DataFrame | None
@@ -39,14 +40,15 @@ def lemmatize(words: DataFrame, dictionary: DataFrame | None) -> DataFrame:
     if dictionary is None:
         return words.withColumn("term", F.col("word"))
     lemmas = dictionary.select(F.col("form").alias("word"), F.col("lemma").alias("term"))
-    return lookup_join(words, lemmas, "word", "left").withColumn("term", F.coalesce("term", "word"))
+    looked_up = lookup_join(words, lemmas, "word", "left", bounded=True)
+    return looked_up.withColumn("term", F.coalesce("term", "word"))
 
 
 def mark_stop_words(rows: DataFrame, stop_words: DataFrame, column: str) -> DataFrame:
     """Add ``is_stop``: whether ``column`` is a stop word, ignoring case."""
     stops = stop_words.select(F.lower("word").alias("_folded"), F.lit(True).alias("is_stop"))
     folded = rows.withColumn("_folded", F.lower(column))
-    marked = lookup_join(folded, stops.distinct(), "_folded", "left")
+    marked = lookup_join(folded, stops.distinct(), "_folded", "left", bounded=True)
     return marked.select(*rows.columns, F.col("is_stop").isNotNull().alias("is_stop"))
 
 
@@ -90,8 +92,8 @@ def lemma_sequences(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     dictionary = lexicon.dictionary
     if dictionary is None:
         dictionary = reviews.sparkSession.range(0).selectExpr("'' AS form", "'' AS lemma")
-    forms = Lookup(dictionary.select("form", "lemma"), "form")
-    stops = Lookup(lexicon.stop_words, "word")
+    forms = Lookup(dictionary.select("form", "lemma"), "form", bounded=True)
+    stops = Lookup(lexicon.stop_words, "word", bounded=True)
     look_up = _look_up_in_rows if forms.is_broadcast and stops.is_broadcast else _look_up_by_join
     return look_up(lists, forms.table, stops.table)
 

@@ -39,13 +39,14 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
+def broadcast_bytes(spark: SparkSession, bounded: bool = False) -> int:
     """The unpacked size up to which a lookup table is sent whole to every executor.
 
-    It is 32 MB, unless the session has set this limit or Spark's own.
+    It is 32 MB, unless the session has set this limit or Spark's own. Spark's own guards against
+    tables that grow with the data, so it does not hold for a ``bounded`` one, such as a dictionary.
     """
     default = 32 * 1024 * 1024
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+    if not bounded and spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
         default = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(spark.conf.get(BROADCAST_BYTES, str(default)))
 
