Count each business's terms in one place in business_term_ratings

Symptom: business_term_ratings still shuffled 385 MB for 0.06 GB of reviews.
Evidence: Texts were dealt out by review, so every task held a part of most businesses and sent 10.3 million partial counts in all (229 MB), twice the size of the texts (109 MB).
Fix: Texts are shuffled by business, into tasks whose number follows the measured text, and repeats are dropped and terms counted there. A business heavier than the average task is still spread by review; the broadcast list of those has a fixed upper size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 954 s, shuffle 6.05 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.76 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 471 -> 349 MB; at 6 GB of input CPU 5687 -> 3984 s, shuffle 40.40 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 10.66 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 705 -> 407 MB; with hot keys, at 1 GB of input CPU 1128 -> 873 s, shuffle 5.30 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.75 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 455 -> 343 MB.

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one business, author or word holds much of a table."""
+"""Joins and summaries that stay balanced when one business, author or word holds much of a table."""
 
 from __future__ import annotations
 
@@ -24,6 +24,9 @@ SALT = "_salt"
 # Files with more than this for each row of a task seldom fit one, so counting them gains nothing.
 _PACKED_ROW_BYTES = 128
 
+# Tasks made of whole keys are uneven, so a core that ends early should find another.
+_TASKS_PER_CORE = 2
+
 
 def lookup_join(
     rows: DataFrame,
@@ -85,6 +88,30 @@ def expanding_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys), keys).drop(SALT)
 
 
+def summarise_per_key(
+    rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame], load: Column
+) -> DataFrame:
+    """``summarise(rows)`` in one shuffle, for a summary whose every grouping includes ``key``.
+
+    ``load`` is the share of a task that a row fills. The rows of each key are brought together, in
+    as many tasks as they fill. Keys heavier than the average task are summarised apart, by the
+    summary's own shuffles. ``rows`` are read up to three times, so they should be cheap.
+    """
+    loads = materialize(rows.groupBy(key).agg(F.sum(load).alias("_load")), "key-loads")
+    total, heaviest = loads.agg(F.sum("_load"), F.max("_load")).fillna(0).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # With an explicit count, Spark does not merge partitions for their small input.
+    n_tasks = max(math.ceil(total), _TASKS_PER_CORE * cores)
+    if heaviest <= total / n_tasks:
+        return summarise(rows.repartition(n_tasks, key))
+    own_class = _key_class(F.xxhash64(key))
+    hot_keys = loads.where(F.col("_load") > total / n_tasks)
+    hot = F.broadcast(hot_keys.select(own_class.alias("_class")).distinct())
+    light = rows.join(hot, own_class == F.col("_class"), "left_anti")
+    heavy = rows.join(hot, own_class == F.col("_class"), "left_semi")
+    return summarise(light.repartition(n_tasks, key)).unionByName(summarise(heavy))
+
+
 class Lookup:
     """A table with few rows per ``key``, measured once for any number of joins.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.text import tokenize_words
-from starsift.operators.joins import Lookup, lookup_join
+from starsift.operators.joins import Lookup, lookup_join, summarise_per_key
 from starsift.operators.ranking import top_per_group
 from starsift.operators.rows import with_column_once
+from starsift.session import rows_per_task, text_per_task
 
 CLOUD_SIZE = 100
 
@@ -74,6 +75,18 @@ def term_counts(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     return terms.groupBy("business_id", "term").agg(F.count("*").alias("n"))
 
 
+def per_business(reviews: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``summarise(reviews)`` for a summary of each business's own words, in tasks of bounded size.
+
+    While a business's reviews are scattered, their partial counts take more room than their texts.
+    So the texts move instead, unless the business has too much text for one task.
+    """
+    spark = reviews.sparkSession
+    load = F.zeroifnull(F.octet_length("text")) / text_per_task(spark) + 1 / rows_per_task(spark)
+    with_business = reviews.where(F.col("business_id").isNotNull())
+    return summarise_per_key(with_business, "business_id", summarise, load)
+
+
 def top_terms(counts: DataFrame, k: int = CLOUD_SIZE) -> DataFrame:
     """Each business's ``k`` most frequent terms, with a ``weight`` of 1 for the most frequent."""
     top = top_per_group(counts, ["business_id"], [F.desc("n"), "term"], k)

@@ -13,7 +13,14 @@ from starsift.operators.ranking import top_per_group, total_before
 from starsift.operators.reviews import business_texts, distinct_reviews, rated_reviews
 from starsift.operators.rows import count_items
 from starsift.operators.sizing import small_text_tasks
-from starsift.operators.terms import CLOUD_SIZE, Lexicon, review_terms, term_counts, top_terms
+from starsift.operators.terms import (
+    CLOUD_SIZE,
+    Lexicon,
+    per_business,
+    review_terms,
+    term_counts,
+    top_terms,
+)
 from starsift.scratch import materialize
 
 
@@ -48,16 +55,19 @@ def concat_reviews(reviews: DataFrame, piece_size: int = 200, separator: str = "
 
 def term_ratings(reviews: DataFrame, lexicon: Lexicon, min_reviews: int = 5) -> DataFrame:
     """The mean rating of a business's reviews that mention a term, beside its overall mean."""
+
+    def frequent_terms(texts: DataFrame) -> DataFrame:
+        return (
+            review_terms(business_texts(texts), lexicon)
+            .distinct()
+            .groupBy("business_id", "term")
+            .agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("avg_stars"))
+            .where(F.col("n_reviews") >= min_reviews)
+        )
+
     texts = reviews.where(is_rated()).select("business_id", "review_id", "stars", "text")
-    frequent = (
-        review_terms(business_texts(texts), lexicon)
-        .distinct()
-        .groupBy("business_id", "term")
-        .agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("avg_stars"))
-        .where(F.col("n_reviews") >= min_reviews)
-    )
     with small_text_tasks(reviews):
-        frequent = materialize(frequent, "term-ratings")
+        frequent = materialize(per_business(texts, frequent_terms), "term-ratings")
     rated = rated_reviews(reviews, "business_id")
     overall = rated.groupBy("business_id").agg(F.avg("stars").alias("business_avg_stars"))
     return lookup_join(frequent, overall, "business_id")

@@ -57,7 +57,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def text_per_task(spark: SparkSession) -> int:
-    """The packed bytes of text that one task should take apart into words."""
+    """The bytes of text that one task should take apart: unpacked if measured, else packed."""
     return int(spark.conf.get(TEXT_PER_TASK, str(4 * 1024 * 1024)))
 
 
