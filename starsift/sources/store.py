Stop shuffling each batch's counts in stream_term_counts

Symptom: stream_term_counts wrote 1,049 MB of shuffle and read 1,161 MB for 0.06 GB of reviews.
Evidence: Besides its words (126 MB), a batch of 37 MB of text shuffled its partial counts (73 MB) and then the finished counts again in the upsert (69 MB), in six tasks whatever its size.
Fix: The new reviews of a batch are stored once and counted business by business, in tasks whose number follows the text, and the counts are written where they lie. Only a busy business's counts are still shuffled. The stream's state and the table's layout stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1381 -> 1096 s, shuffle 8.19 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 4.20 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 8604 -> 5026 s, shuffle 42.68 -> 25.56 GB, spill 59.61 -> 0.00 GB, read 13.04 -> 25.30 GB, longest task 134 -> 26 s, peak JVM execution memory of a task 1774 -> 738 MB; with hot keys, at 1 GB of input CPU 1207 -> 963 s, shuffle 7.24 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 4.11 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -168,19 +168,25 @@ class KeyedTable:
         return not self._live_commits()
 
     def upsert(
-        self, rows: DataFrame, latest_by: Sequence[str] = (), progress: str | None = None
+        self,
+        rows: DataFrame,
+        latest_by: Sequence[str] = (),
+        progress: str | None = None,
+        unique: bool = False,
     ) -> DataFrame:
         """Merge ``rows`` into the table by key, as its spec says, and return them as written.
 
         Null keys are an error. Columns are matched by name and cast to the table's types. Within
         ``rows``, the highest in ``latest_by`` stands for its key; that one shuffle also spreads
-        them evenly over the files. ``progress`` is a mark that is committed together with the rows,
-        by which a restarted job can tell how far it got.
+        them evenly over the files. Rows that the caller knows to be ``unique`` by key skip it, and
+        are written as they lie. ``progress`` is a mark that is committed together with the rows, by
+        which a restarted job can tell how far it got.
         """
         order = latest_by or self.spec.version
         extra = (name for name in order if name not in self._schema.names)
         conformed = rows.select(*map(self._conform, self._schema), *extra)
-        commit = self._commit(self._combine(conformed, order), progress or self.progress())
+        combined = conformed if unique else self._combine(conformed, order)
+        commit = self._commit(combined, progress or self.progress())
         self._tidy_up()
         return self._merge([commit])
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.ratings import is_rated, star_counts
 from starsift.operators.joins import lookup_join
 from starsift.operators.reviews import business_texts, rated_reviews
-from starsift.operators.terms import Lexicon, term_counts
+from starsift.operators.terms import Lexicon, per_business, term_counts
 from starsift.scratch import materialize
 from starsift.sources.feed import ARRIVAL_ORDER, read_records
 from starsift.sources.store import Store, TableSpec
@@ -64,7 +64,10 @@ def start_term_counts(runner: StreamRunner, reviews: DataFrame, lexicon: Lexicon
             # A repeated batch must still be read, or its ids would not be remembered.
             new_reviews.count()
         else:
-            counts.upsert(term_counts(new_reviews, lexicon), progress=str(batch_id))
+            # Stored, since every further read of the batch would run its deduplication again.
+            stored = materialize(new_reviews.select("business_id", "text"), "new-reviews")
+            added = per_business(stored, lambda some: term_counts(some, lexicon))
+            counts.upsert(added, progress=str(batch_id), unique=True)
 
     texts = reviews.select("review_id", "business_id", "text")
     return runner.each_batch(TERM_COUNTS.name, business_texts(texts), write)

@@ -5,6 +5,8 @@ import pytest
 from starsift.operators.terms import Lexicon
 from starsift.reports.words import term_ratings
 from starsift.session import TEXT_PER_TASK, using_settings
+from starsift.streaming.runner import StreamRunner
+from starsift.streaming.totals import TERM_COUNTS, start_term_counts
 from tests.event_log import logged
 from tests.support import frame, rows_of
 
@@ -74,3 +76,24 @@ def test_neither_a_busy_business_nor_a_much_copied_review_meets_in_one_task(spar
         assert rows_of(counts) == [(1, 2), (30, 200), (3000, 2)]
     reads = (task["Task Metrics"]["Shuffle Read Metrics"] for task in run.tasks)
     assert max(read["Total Records Read"] for read in reads) < 1500
+
+
+@pytest.mark.parametrize(("n_others", "n_shuffles"), [(ALONE, 1), (AMONG_MANY, 0)])
+def test_a_batch_shuffles_only_busy_businesses_terms(
+    spark, lexicon, store, tmp_path, n_others, n_shuffles
+):
+    odd_reviews(spark, n_others).write.parquet(inbox := str(tmp_path / "inbox"))
+    reviews = spark.readStream.schema(REVIEWS).parquet(inbox)
+    runner = StreamRunner(store, state_partitions=2)
+    with logged(spark) as run:
+        start_term_counts(runner, reviews, lexicon).awaitTermination()
+    # A second batch, of nothing but repeats.
+    odd_reviews(spark, ALONE).write.parquet(inbox, mode="append")
+    start_term_counts(runner, reviews, lexicon).awaitTermination()
+    assert rows_of(store.read(TERM_COUNTS)) == [
+        ("cafe", "soup", 1),
+        ("diner", "cold", 1),
+        ("diner", "pie", 4),
+        ("diner", "soup", 1),
+    ]
+    assert shuffles_by_term(run) == n_shuffles

@@ -76,6 +76,17 @@ def test_a_failed_write_changes_nothing(store, batch):
     assert (rows_of(table.read()), table.progress()) == ([("a", 1)], "first")
 
 
+def test_unique_rows_are_written_without_a_shuffle_but_still_need_a_key(spark, store, batch):
+    table = store.table(ADDITIVE)
+    with logged(spark) as run:
+        table.upsert(batch(("a", 1), ("b", None)), unique=True)
+        table.upsert(batch(("a", 2)), unique=True)
+    assert run.bytes_shuffled() == 0
+    with pytest.raises(PySparkException, match="cannot store a null id"):
+        table.upsert(batch((None, 3)), unique=True)
+    assert rows_of(table.read()) == [("a", 3), ("b", None)]
+
+
 def test_a_write_that_stopped_just_short_of_its_marker_is_never_seen(store, batch):
     table = store.table(PLAIN)
     table.upsert(batch(("a", 1)))
