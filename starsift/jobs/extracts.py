@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starsift.operators.reviews import sorted_reviews
-from starsift.operators.terms import CLOUD_SIZE, Lexicon
+from starsift.operators.sizing import small_text_tasks
+from starsift.operators.terms import CLOUD_SIZE, Lexicon, per_business
 from starsift.reports.words import word_clouds
 from starsift.sources.exports import publish, read_csv, write_csv
 
@@ -32,5 +33,6 @@ def publish_word_profiles(
     reviews: DataFrame, lexicon: Lexicon, path: str, k: int = CLOUD_SIZE
 ) -> DataFrame:
     """Every business's top terms, sorted by business so that a lookup skips most of the data."""
-    profiles = word_clouds(reviews, lexicon, k=k)
-    return publish(profiles.sortWithinPartitions("business_id", "rank"), path)
+    with small_text_tasks(reviews):
+        profiles = per_business(reviews, lambda some: word_clouds(some, lexicon, k=k))
+        return publish(profiles.sortWithinPartitions("business_id", "rank"), path)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starsift.jobs.extracts import publish_word_profiles
 from starsift.operators.terms import Lexicon
 from starsift.reports.words import term_ratings
 from starsift.session import TEXT_PER_TASK, using_settings
@@ -26,6 +27,9 @@ ODD_REVIEWS = [
 # Alone, the businesses above are each too busy for one task. Among many others, they all fit.
 ALONE, AMONG_MANY = 0, 2000
 
+# Spark would hand all rows of any shuffle this small to one task.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture
 def lexicon(spark):
@@ -57,6 +61,10 @@ def test_no_reviews_give_no_ratings(spark, lexicon):
     assert term_ratings(frame(spark, REVIEWS, []), lexicon).isEmpty()
 
 
+def test_no_reviews_give_no_profiles(spark, lexicon, tmp_path):
+    assert publish_word_profiles(frame(spark, REVIEWS, []), lexicon, str(tmp_path / "t")).isEmpty()
+
+
 def test_ratings_of_businesses_that_fit_a_task_shuffle_no_terms(spark, lexicon):
     with logged(spark) as run:
         assert term_ratings(odd_reviews(spark, AMONG_MANY), lexicon, min_reviews=2).count() == 1
@@ -70,8 +78,7 @@ def test_neither_a_busy_business_nor_a_much_copied_review_meets_in_one_task(spar
         "3 AS stars",
         "'cold soup' AS text",
     )
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with using_settings(spark, {TEXT_PER_TASK: "4000", **unmerged}), logged(spark) as run:
+    with using_settings(spark, {TEXT_PER_TASK: "4000", **UNMERGED}), logged(spark) as run:
         counts = term_ratings(reviews, lexicon, min_reviews=1).groupBy("n_reviews").count()
         assert rows_of(counts) == [(1, 2), (30, 200), (3000, 2)]
     reads = (task["Task Metrics"]["Shuffle Read Metrics"] for task in run.tasks)
@@ -97,3 +104,28 @@ def test_a_batch_shuffles_only_busy_businesses_terms(
         ("diner", "soup", 1),
     ]
     assert shuffles_by_term(run) == n_shuffles
+
+
+@pytest.mark.parametrize("n_others", [ALONE, AMONG_MANY])
+def test_profiles_of_odd_reviews(spark, lexicon, tmp_path, n_others):
+    reviews = odd_reviews(spark, n_others)
+    assert rows_of(publish_word_profiles(reviews, lexicon, str(tmp_path / "t"), k=2)) == [
+        ("cafe", "soup", 1, 1, 1.0),
+        ("diner", "cold", 1, 2, 0.25),
+        ("diner", "pie", 4, 1, 1.0),
+    ]
+
+
+def test_more_reviews_are_profiled_in_more_tasks_and_not_larger_ones(spark, lexicon, tmp_path):
+    largest, cores = [], spark.sparkContext.defaultParallelism
+    for size in (200 * cores, 1000 * cores):
+        reviews = spark.range(size).selectExpr(
+            "string(id) AS review_id",
+            "string(id DIV 2) AS business_id",
+            "array_join(transform(sequence(1, 20), n -> hex(hash(id, n))), ' ') AS text",
+        )
+        with using_settings(spark, {TEXT_PER_TASK: "18000", **UNMERGED}), logged(spark) as run:
+            profiles = publish_word_profiles(reviews, lexicon, str(tmp_path / str(size)))
+        assert profiles.groupBy().sum("n").first()[0] == 20 * size
+        largest.append(run.most_rows_written_by_a_task())
+    assert largest[1] < 2 * largest[0]
